@@ -1,0 +1,169 @@
+"""Ordered work per key that never hands one task a key's whole history.
+
+A plain window over a key sorts all its rows in one task, and one shared login can hold a third of all
+pings. These operators first work within short blocks of each key's timeline, in parallel. A second
+pass joins up the blocks and needs only the rows at their edges: at most two per block.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbside.functions.times import EPOCH, MINUTE, Time, whole_units
+from kerbside.functions.values import quotient
+
+BLOCK = MINUTE
+_IDS_PER_BLOCK = 4096
+_LANE = ("_block", "_spread")
+
+
+def time_block(time: Time) -> Column:
+    """The number of the block that a time falls in."""
+    return whole_units(BLOCK, EPOCH, time)
+
+
+def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
+    """Add the structs `previous` and `following`: time and `columns` of the key's adjacent rows, or null.
+
+    Times must be set and distinct within a key.
+    """
+    row = F.struct(time, *columns)
+    block = Window.partitionBy(*keys, "_block").orderBy(time)
+    linked = rows.withColumn("_block", time_block(time)).withColumns(
+        {"previous": F.lag(row).over(block), "following": F.lead(row).over(block)}
+    )
+    at_edge = F.col("previous").isNull() | F.col("following").isNull()
+    edges = Window.partitionBy(*keys, *_LANE).orderBy(time)
+    return (
+        linked.withColumns(_lane(at_edge, F.lit(0), [F.col(time)]))
+        .withColumns(
+            {
+                "previous": F.coalesce("previous", F.lag(row).over(edges)),
+                "following": F.coalesce("following", F.lead(row).over(edges)),
+            }
+        )
+        .drop(*_LANE)
+    )
+
+
+def runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    continues: Callable[[Column, Column], Column],
+    *,
+    tiebreak: str | None = None,
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """Collapse each key's rows into longest runs in which `continues(previous_row, row)` holds.
+
+    One row per run: the keys; the structs `first`, `last` and `following` (the next run's first row, or
+    null); `length`; and the total of each column in `sums`. Times must be set, and either be distinct
+    within a key or come with a whole-number `tiebreak` that is.
+    """
+    order = [time, tiebreak] if tiebreak else [time]
+    row = F.struct(*order, *[name for name in rows.columns if name not in (*keys, *order)])
+    pieces = rows.select(
+        *keys,
+        *sums,
+        row.alias("first"),
+        row.alias("last"),
+        F.when(F.lit(False), row).alias("following"),
+        F.lit(True).alias("_leads"),
+        F.lit(1).alias("length"),
+    )
+    first = F.col("first")
+    blocks = [time_block(first[time]), F.lit(0)]
+    if tiebreak:
+        blocks.insert(0, F.struct(first[time], quotient(first[tiebreak], _IDS_PER_BLOCK)))
+    for block in blocks:
+        pieces = _join_pieces(pieces, keys, [first[name] for name in order], block, continues, sums)
+    return pieces.drop("_leads")
+
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column,
+    aggregates: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """Replace columns by their running `F.sum`, `F.max` or `F.min` per key, the row itself included.
+
+    `block` must never fall as `order` rises. Each block is opened by an extra row that carries the
+    aggregate of the key's earlier blocks.
+    """
+    blocked = rows.withColumn("_block", block)
+    totals = blocked.groupBy(*keys, "_block").agg(*[total(name).alias(name) for name, total in aggregates.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    openers = (
+        totals.withColumns({name: total(name).over(earlier) for name, total in aggregates.items()})
+        .dropna(how="all", subset=list(aggregates))
+        .withColumn("_opener", F.lit(True))
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(F.asc_nulls_last("_opener"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        blocked.unionByName(openers, allowMissingColumns=True)
+        .withColumns({name: total(name).over(so_far) for name, total in aggregates.items()})
+        .where(F.col("_opener").isNull())
+        .drop("_block", "_opener")
+    )
+
+
+def as_of_join(events: DataFrame, history: DataFrame, key: str, event_time: str, history_time: str) -> DataFrame:
+    """Add to each event the struct `matched`: its key's latest history row not after it, or null.
+
+    Both sides are sorted into one timeline, so the cost is their sum and not their product.
+    """
+    details = [name for name in history.columns if name not in (key, history_time)]
+    answers = history.dropna(subset=[key, history_time]).select(
+        key,
+        F.col(history_time).alias(event_time),
+        F.struct(history_time, *details).alias("matched"),
+        F.lit(False).alias("_is_event"),
+    )
+    timeline = events.withColumn("_is_event", F.lit(True)).unionByName(answers, allowMissingColumns=True)
+    carried = running(timeline, [key], [event_time, "_is_event"], time_block(event_time), {"matched": F.max})
+    return carried.where("_is_event").drop("_is_event")
+
+
+def _lane(at_edge: Column, block: Column, order: Sequence[Column]) -> dict[str, Column]:
+    """Rows that still lack a neighbour meet by block. Finished rows only pass through, evenly spread."""
+    return {"_block": F.when(at_edge, block), "_spread": F.when(~at_edge, F.xxhash64(*order))}
+
+
+def _join_pieces(
+    pieces: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    block: Column,
+    continues: Callable[[Column, Column], Column],
+    sums: Sequence[str],
+) -> DataFrame:
+    """Join adjacent pieces of runs within each block. `_leads` marks pieces whose predecessor is unknown."""
+    leads = F.col("_leads")
+    lane = Window.partitionBy(*keys, *_LANE).orderBy("_order")
+    previous = F.col("_previous")
+    attaches = leads & previous.isNotNull() & continues(previous, F.col("first"))
+    starts = F.sum(F.when(attaches, 0).otherwise(1)).over(lane.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        pieces.withColumns({**_lane(leads | F.col("following").isNull(), block, order), "_order": F.struct(*order)})
+        .withColumns(
+            {"_previous": F.lag("last").over(lane), "following": F.coalesce("following", F.lead("first").over(lane))}
+        )
+        .withColumn("_run", starts)
+        .groupBy(*keys, *_LANE, "_run")
+        .agg(
+            F.min_by("first", "_order").alias("first"),
+            F.max_by("last", "_order").alias("last"),
+            F.max_by("following", "_order").alias("following"),
+            F.bool_or(leads & previous.isNull()).alias("_leads"),
+            *[F.sum(name).alias(name) for name in ("length", *sums)],
+        )
+        .drop(*_LANE, "_run")
+    )

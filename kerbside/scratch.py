@@ -1,0 +1,40 @@
+"""Working space in the cluster's shared folder, `spark.checkpoint.dir`.
+
+What is written there survives the loss of any executor and is removed when the application ends.
+"""
+
+import re
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.files import SharedPath
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that every executor can reach."""
+    folder = SharedPath(spark, _shared_root(spark)).new_folder(f"kerbside-{purpose}")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into a table and read that back.
+
+    This cuts the lineage and tells the optimizer the true size, which decides what may be broadcast.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+    return context.getCheckpointDir()
