@@ -4,13 +4,19 @@ No plan reads the wall clock: each takes `now` as an argument, so that any run c
 All times are naive UTC.
 """
 
-from datetime import UTC, date, datetime, time
+import time
+from collections.abc import Iterator
+from datetime import UTC, date, datetime, timedelta
+from itertools import count
+from threading import Event
 
-# The reporting period that jobs cover when the caller names none.
+# The reporting period that jobs cover when the caller names none, and the part of it that models are tested on.
 PERIOD_START = datetime(2025, 3, 3)
+HOLDOUT_START = datetime(2025, 3, 14)
 AS_OF = datetime(2025, 3, 17, 14)
 
 LOCAL_ZONE = "Asia/Kolkata"
+CYCLE_INTERVAL = timedelta(seconds=60)
 
 
 def utc_now() -> datetime:
@@ -20,7 +26,7 @@ def utc_now() -> datetime:
 
 def midnight(day: date) -> datetime:
     """The start of a day."""
-    return datetime.combine(day, time.min)
+    return datetime(day.year, day.month, day.day)
 
 
 def parse_time(text: str | None) -> datetime | None:
@@ -29,3 +35,19 @@ def parse_time(text: str | None) -> datetime | None:
         return None
     parsed = datetime.fromisoformat(text)
     return parsed.astimezone(UTC).replace(tzinfo=None) if parsed.tzinfo else parsed
+
+
+def cycle_times(
+    first: datetime, interval: timedelta, cycles: int | None, stop: Event | None = None
+) -> Iterator[datetime]:
+    """The `now` of each cycle, handed out when it is due. Without `cycles` they go on until `stop` is set.
+
+    A cycle that overruns its interval is followed at once by the next; missed ones are not made up for.
+    """
+    stop = stop or Event()
+    started = began = time.monotonic()
+    for done in count(1):
+        yield first + timedelta(seconds=began - started)
+        if done == cycles or stop.wait(began + interval.total_seconds() - time.monotonic()):
+            return
+        began = time.monotonic()

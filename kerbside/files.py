@@ -21,6 +21,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
@@ -82,10 +86,6 @@ class SharedPath:
 class OwnFolder(SharedPath):
     """A folder that this run made with `new_folder`. No other kind of path can be moved or removed."""
 
-    @property
-    def name(self) -> str:
-        return self.path.rsplit("/", 1)[-1]
-
     def rename_to(self, target: SharedPath) -> bool:
         """Give the folder its final name in one step; false if another writer took that name first."""
         if target.exists() or not self._system.rename(self._handle, target._handle):

@@ -103,6 +103,13 @@ LABELS: dict[str, dict[int, str]] = {
     "request_source": {0: "ecom", 1: "API"},
 }
 
+# The code columns of each kind of record.
+ORDER_CODES = ("order_status", "order_source", "payment_mode", "issue", "cancel_reason")
+SELLER_CODES = ("seller_status", "outlet_status")
+RIDER_CODES = ("rider_status", "rider_state")
+TICKET_CODES = ("ticket_status", "type_ticket", "flag", "expired")
+REQUEST_CODES = ("request_status", "request_source")
+
 
 class OrderStatus:
     """The order statuses that rules single out, and groups of them."""
@@ -148,11 +155,11 @@ COMPLAINT_ISSUES = tuple(range(1, 11))
 GROCERY_CHAIN = 85
 
 
-def label(code_column: str) -> Column:
-    """The label of the code in that column; null for a null or unlisted code."""
-    labels = LABELS[code_column]
-    by_code = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
-    return F.try_element_at(by_code, F.col(code_column))
+def label(code_column: str, default: str | None = None, held_in: str | None = None) -> Column:
+    """The label of the code in that column, or of such a code `held_in` another; `default` if it has none."""
+    cases = " ".join(f"WHEN {code} THEN {text!r}" for code, text in LABELS[code_column].items())
+    known = F.expr(f"CASE {held_in or code_column} {cases} END")
+    return known if default is None else F.coalesce(known, F.lit(default))
 
 
 def label_columns(*code_columns: str) -> dict[str, Column]:

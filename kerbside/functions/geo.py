@@ -16,6 +16,10 @@ CHECKING_RADIUS_M = 6_371_000
 # Latitudes that handsets send while they have no fix.
 PLACEHOLDER_LATITUDES = (0.0, 28.47)
 
+GEO_POINT = "struct<lat:double,lon:double>"
+AXES = ("x", "y", "z")
+MAX_GEOHASH_LENGTH = 12
+
 _PLAIN_NUMBER = r"\A *-?[0-9]+(\.[0-9]+)? *\z"
 _GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _BASE_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -65,10 +69,11 @@ class Point(NamedTuple):
         """The lat/lon struct that map dashboards take; null off the globe, which they would refuse."""
         return F.when(self.in_range(), F.struct(self.latitude.alias("lat"), self.longitude.alias("lon")))
 
-    def unit_vector(self) -> tuple[Column, Column, Column]:
-        """The point in space, where poles and the date line need no special case."""
+    def in_space(self) -> dict[str, Column]:
+        """Metres from the centre of the globe along each axis, where poles and the date line are nothing special."""
         north, east = F.radians(self.latitude), F.radians(self.longitude)
-        return F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+        direction = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+        return {axis: share * TRACKING_RADIUS_M for axis, share in zip(AXES, direction)}
 
 
 def distance_m(origin: Point, target: Point, radius_m: float = TRACKING_RADIUS_M) -> Column:
@@ -101,7 +106,7 @@ def grid_cell(point: Point, cells_per_degree: int) -> list[Column]:
 
 
 def geohash(point: Point, length: int) -> Column:
-    """The standard geohash, up to 12 characters. A border belongs to the cell north or east of it."""
+    """The standard geohash. A border belongs to the cell north or east of it."""
     bits = 5 * length
     east = _spaced_bits(point.longitude, 360, (bits + 1) // 2)
     north = _spaced_bits(point.latitude, 180, bits // 2)

@@ -1,17 +1,19 @@
 """Business rules about orders that several boards, reports and streams must agree on."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.codes import ECOM_SOURCE, OrderStatus
+from kerbside.functions.codes import CASH_PAYMENT, ECOM_SOURCE, OrderStatus
 from kerbside.functions.times import MINUTE, day_of, exact_units, on_day, time_of_day, whole_units
+from kerbside.functions.values import flag
 
+# The stages that an order's times record, and the steps at which the rider's app records its position.
 STAGES = ("allot", "accept", "pickup", "delivered")
+TRIP_STEPS = ("acceptance", "arrival", "pickup", "delivered")
 
 # Minutes after the scheduled time, ends included, within which each stage is believable.
 PLAUSIBLE_MINUTES = {"allot": (0, 30), "accept": (0, 30), "pickup": (3, 50), "delivered": (10, 90)}
@@ -42,8 +44,7 @@ SLOTS = (
 )
 
 
-@dataclass(frozen=True)
-class ServiceLevels:
+class ServiceLevels(NamedTuple):
     """The minutes allowed from order to pickup and to delivery where a chain has agreed none."""
 
     pickup: int = 15
@@ -69,10 +70,23 @@ def met_delivery() -> Column:
     return exact_units(MINUTE, "order_time", "delivered_time") < F.col("delivered_sla")
 
 
+def sla_flags() -> dict[str, Column]:
+    """1 for a service level that was met, else 0, also while the stage has not been reached."""
+    return {"met_pickup_sla": flag(met_pickup()), "met_delivery_sla": flag(met_delivery())}
+
+
 def is_delivered() -> Column:
     return F.col("order_status") == OrderStatus.DELIVERED
 
 
+def is_cancelled() -> Column:
+    return F.col("order_status") == OrderStatus.CANCELLED
+
+
+def is_paid_in_cash() -> Column:
+    return F.col("payment_mode") == CASH_PAYMENT
+
+
 def is_regular() -> Column:
     """The order takes the normal course and is not a parcel run."""
     return (F.col("order_status") < OrderStatus.FIRST_EXCEPTION) & (F.col("order_source") != ECOM_SOURCE)

@@ -17,5 +17,5 @@ def is_complete_scan() -> Column:
 
 def state_times() -> list[Column]:
     """Aggregates over log rows: the last time each state was entered. A pivot that needs one shuffle."""
-    state, time = F.col("new_state"), F.col("action_time")
-    return [F.max(F.when(state == code, time)).alias(name) for code, name in STATE_COLUMNS.items()]
+    entered = "max(action_time) FILTER (WHERE new_state = {}) AS {}"
+    return [F.expr(entered.format(code, name)) for code, name in STATE_COLUMNS.items()]

@@ -1,17 +1,22 @@
 """Business rules about riders that several boards and reports must agree on."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbside.functions.codes import OrderStatus
+from kerbside.functions.codes import ACTIVE, Attendance, OrderStatus
+from kerbside.functions.geo import Point
+from kerbside.functions.text import matches_none
 from kerbside.functions.times import moment
 
+RIDER_DAY = ["rider_id", "attendance_date"]
+
 # Orders a day expected of each role: full hours and short hours.
 ORDER_TARGETS = {"FT": 8, "PRT": 4}
 Targets = Mapping[str, int]
+BANDS = PERFORMING, LOW_PERFORMING, NO_ORDERS = "performing", "low_performing", "no_orders"
 
 # Names of accounts that hold an order until a real rider is found.
 STAND_IN_NAMES = ("%dummy%", "%standby%", "%green%crate%")
@@ -25,6 +30,11 @@ PING_FRESHNESS = timedelta(minutes=15)
 PUNCTUALITY_MARGIN = timedelta(minutes=15)
 
 
+def is_active_person(excluded_names: Sequence[str] = DUMMY_NAMES) -> Column:
+    """The rider's account is in use and is not a dummy."""
+    return (F.col("rider_status") == ACTIVE) & matches_none("first_name", excluded_names)
+
+
 def order_target(targets: Targets) -> Column:
     """The daily target of `rider_role`, in any case; null for a role without one."""
     role = F.lower("rider_role")
@@ -35,9 +45,9 @@ def performance_band(targets: Targets) -> Column:
     """How a day's `order_count` compares with the target of the rider's role."""
     orders, target = F.col("order_count"), order_target(targets)
     return (
-        F.when((orders > 0) & (orders >= target), "performing")
-        .when((orders > 0) & (orders < target), "low_performing")
-        .otherwise("no_orders")
+        F.when((orders > 0) & (orders >= target), PERFORMING)
+        .when((orders > 0) & (orders < target), LOW_PERFORMING)
+        .otherwise(NO_ORDERS)
     )
 
 
@@ -49,9 +59,23 @@ def workload() -> list[Column]:
     ]
 
 
+def is_present() -> Column:
+    return F.col("attendance_status") == Attendance.PRESENT
+
+
 def is_early(actual: str, expected: str, margin: timedelta) -> Column:
     return moment(expected) - moment(actual) >= margin
 
 
 def is_late(actual: str, expected: str, margin: timedelta) -> Column:
     return moment(actual) - moment(expected) >= margin
+
+
+def is_timed_ping() -> Column:
+    """A ping says who sent it and when."""
+    return F.col("rider_id").isNotNull() & F.col("update_timestamp").isNotNull()
+
+
+def is_usable_ping() -> Column:
+    """A ping says who was where and when."""
+    return is_timed_ping() & Point.of().usable()

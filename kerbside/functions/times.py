@@ -4,9 +4,10 @@
 changes. These helpers use plain intervals instead, so they give the same answer in every session.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kerbside.clock import midnight
@@ -68,6 +69,11 @@ def week_start(time: Time) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def trailing_week(keys: Sequence[str], day: str) -> WindowSpec:
+    """A key's rows of a date and the six calendar days before it, for tables with one row per key and date."""
+    return Window.partitionBy(*keys).orderBy(F.unix_date(day)).rangeBetween(-6, Window.currentRow)
+
+
 def local_time(time: Time, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), moment(time))
 

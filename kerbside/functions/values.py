@@ -40,3 +40,7 @@ def ratio_to_tenth(count: Column | str, per: Column | str) -> Column:
 def money_sum(amount: Column | str) -> Column:
     """An exact total in which missing amounts count as 0."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+
+
+def weighted_mean(value: str, weight: str) -> Column:
+    return F.sum(F.col(value) * F.col(weight)) / F.sum(weight)

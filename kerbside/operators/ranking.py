@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.joins import lookup
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first `count` rows of each key in the given order, numbered from 1 in `place`."""
@@ -20,3 +22,14 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
 def latest_per_key(rows: DataFrame, keys: Sequence[str], stamps: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest stamps. Rows equal in key and stamps must be copies."""
     return top_per_key(rows, keys, [F.desc(stamp) for stamp in stamps], 1).drop("place")
+
+
+def with_rank(rows: DataFrame, key: str, score: str, name: str, *, spread_by: Sequence[str]) -> DataFrame:
+    """Add each row's rank within its key, highest score first and ties alike; null without a key or score.
+
+    Only a key's distinct scores are sorted, not its rows.
+    """
+    higher = Window.partitionBy(key).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
+    ranks = rows.groupBy(key, score).count().select(key, score, rank.alias(name))
+    return lookup(rows, ranks, [key, score], "left", spread_by=spread_by).select(*rows.columns, name)

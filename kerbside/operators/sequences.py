@@ -5,7 +5,10 @@ pings. These operators first work within short blocks of each key's timeline, in
 pass joins up the blocks and needs only the rows at their edges: at most two per block.
 """
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,17 @@ def time_block(time: Time) -> Column:
     return whole_units(BLOCK, EPOCH, time)
 
 
+def id_block(rows: DataFrame, name: str) -> Column:
+    """Blocks of distinct whole numbers, about as many as each is wide, so that neither pass gets a large group."""
+    least, greatest = rows.agg(F.min(name), F.max(name)).fillna(0).first()
+    return quotient(name, isqrt(greatest - least) + 1)
+
+
+def unchanged(*columns: str) -> Callable[[Column, Column], Column]:
+    """The rule for `runs` of equal values. Null equals null."""
+    return lambda before, after: reduce(operator.and_, [before[name].eqNullSafe(after[name]) for name in columns])
+
+
 def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str]) -> DataFrame:
     """Add the structs `previous` and `following`: time and `columns` of the key's adjacent rows, or null.
 

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from kerbside.files import SharedPath
+from kerbside.sinks.keyed_table import KeyedTable
 
 SCHEMA = "board string, cycle_time timestamp_ntz, row_count bigint, column_count int"
 
@@ -12,12 +13,14 @@ SCHEMA = "board string, cycle_time timestamp_ntz, row_count bigint, column_count
 class Heartbeats:
     """One row per board or stream of a store. Each job owns one file, so jobs never wait for each other."""
 
-    def __init__(self, spark: SparkSession, store_dir: str):
-        self._folder = SharedPath(spark, store_dir) / "heartbeats"
+    def __init__(self, store: SharedPath):
+        self._folder = store / "heartbeats"
 
-    def beat(self, board: str, cycle_time: datetime, row_count: int, column_count: int) -> None:
-        row = {"board": board, "cycle_time": cycle_time, "row_count": row_count, "column_count": column_count}
-        self._folder.publish_json(f"{board}.json", row)
+    def beat(self, table: KeyedTable, cycle_time: datetime) -> None:
+        """Report a table's last commit. It comes after the commit, so a failed heartbeat loses no rows."""
+        name = table.layout.name
+        shape = {"row_count": table.last_written, "column_count": len(table.schema)}
+        self._folder.publish_json(f"{name}.json", {"board": name, "cycle_time": cycle_time, **shape})
 
     def read(self) -> DataFrame:
         self._folder.make_folder()

@@ -7,58 +7,61 @@ or not at all, and rows and position cannot drift apart.
 """
 
 import operator
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbside.files import OwnFolder, SharedPath
+from kerbside.files import SharedPath
+from kerbside.operators.joins import KeySet
 from kerbside.operators.ranking import latest_per_key
 from kerbside.sources.schemas import check_schema
 
 COMMIT_COLUMN = "_commit"
-PRESENT_COLUMN = "_present"
+_PRESENT = "_present"
+
+Notes = Mapping[str, Any]
+Parts = Mapping[str, int]
 
 
 class ConcurrentWriterError(RuntimeError):
     """Another writer has changed the table since this one opened it."""
 
 
-@dataclass(frozen=True)
-class StagedChange:
-    """Rows that are written but not yet part of the table, with what was measured while writing them."""
+@dataclass(frozen=True, kw_only=True)
+class Layout:
+    """The name, key and columns of a keyed table.
+
+    The row written last wins, unless `version` names a column: then the greatest version wins, however
+    late an older one arrives, and rows cannot be deleted.
+    """
 
-    folder: OwnFolder
-    row_count: int
-    measures: Mapping[str, Any]
+    name: str
+    key: Sequence[str]
+    schema: str
+    version: str | None = None
 
 
 class KeyedTable:
     """A stored table with one row per key, as of the moment it was opened plus this object's own commits.
 
-    The row written last wins, unless `version` names a column: then the greatest version wins, however
-    late an older one arrives. Of two objects that write one table, the second to commit fails.
+    It is created by its first commit. Of two objects that write one table, the second to commit fails.
     """
 
     max_parts = 16
-    reader_grace_seconds = 3600
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str], version: str | None = None):
-        self.schema = StructType.fromDDL(schema)
-        self.key = list(key)
-        self._spark = spark
-        self._root = SharedPath(spark, folder)
-        self._stored_schema = f"{schema}, {COMMIT_COLUMN} bigint, {PRESENT_COLUMN} boolean"
-        self._precedence = [*([version] if version else []), COMMIT_COLUMN, PRESENT_COLUMN]
-        self._state = self._last_commit() or {"number": 0, "parts": {}, "notes": {}, "schema": self.schema.jsonValue()}
-        self._own_parts: dict[str, OwnFolder] = {}
-        self._superseded: list[tuple[float, OwnFolder]] = []
-        check_schema(folder, StructType.fromJson(self._state["schema"]), self.schema)
+
+    def __init__(self, store: SharedPath, layout: Layout):
+        self.layout = layout
+        self.folder = store / layout.name
+        self.schema = StructType.fromDDL(layout.schema)
+        self._precedence = [layout.version, COMMIT_COLUMN] if layout.version else [COMMIT_COLUMN]
+        empty = {"number": 0, "parts": {}, "written": 0, "notes": {}, "schema": self.schema.jsonValue()}
+        self._state = _last_commit(self.folder) or empty
+        check_schema(self.folder.path, StructType.fromJson(self._state["schema"]), self.schema)
 
     @property
     def commit_number(self) -> int:
@@ -66,130 +69,146 @@ class KeyedTable:
         return self._state["number"]
 
     @property
-    def notes(self) -> Mapping[str, Any]:
-        """What the job stored with its rows, as JSON values."""
+    def notes(self) -> Notes:
+        """What the job stored with its last commit, as JSON values."""
         return self._state["notes"]
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters and semi joins on key columns reach the scan."""
-        return self._resolve(self._state["parts"]).where(PRESENT_COLUMN).drop(COMMIT_COLUMN, PRESENT_COLUMN)
+    @property
+    def last_written(self) -> int:
+        """The number of keys that the last commit wrote."""
+        return self._state["written"]
+
+    def read(self, ids: KeySet | None = None) -> DataFrame:
+        """The current rows: all, or those with one of the `ids` in a key column."""
+        return self._resolve(self._state["parts"], ids).where(_PRESENT).drop(COMMIT_COLUMN, _PRESENT)
 
     def changes_since(self, commit_number: int) -> DataFrame:
-        """The keys changed after a commit, each with its row, `_commit`, and `_present` (false if deleted)."""
-        rows = self._scan(self._state["parts"])
+        """The current rows that were written after a commit, with the number of theirs in `_commit`."""
         is_new = F.col(COMMIT_COLUMN) > commit_number
-        if self._precedence[0] == COMMIT_COLUMN:
-            rows = rows.where(is_new)
-        return latest_per_key(rows, self.key, self._precedence).where(is_new)
-
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, notes: Mapping[str, Any] | None = None) -> int:
-        """Stage and commit in one go; returns the number of keys written."""
-        change = self.stage(rows, deleted)
-        self.commit(change, notes)
-        return change.row_count
-
-    def stage(
-        self, rows: DataFrame, deleted: DataFrame | None = None, measures: Mapping[str, Column] | None = None
-    ) -> StagedChange:
-        """Write `rows`, one per key, and the removal of those keys in `deleted` that are not among them.
-
-        `measures` are aggregates over `rows`, taken in the same pass. A column of the wrong type, or a
-        null in one declared NOT NULL, raises and leaves the table as it is.
+        parts = self._state["parts"]
+        ids = KeySet(self._scan(parts).where(is_new), self.layout.key[0]) if commit_number else None
+        return self._resolve(parts, ids).where(is_new & F.col(_PRESENT)).drop(_PRESENT)
+
+    def history(self, notes_schema: str) -> DataFrame:
+        """The notes of all commits, one row each."""
+        commits = self.folder / "commits"
+        commits.make_folder()
+        reader = commits.spark.read.schema(f"notes struct<{notes_schema}>")
+        return reader.json(commits.path, recursiveFileLookup=True).select("notes.*")
+
+    def upsert(self, rows: DataFrame, notes: Notes | None = None, deleted: DataFrame | None = None) -> None:
+        """Commit `rows`, one per key, and remove those keys of `deleted` that are not among them.
+
+        A column of the wrong type, or a null in one declared NOT NULL, raises and leaves the table as it is.
         """
-        check_schema(self._root.path, rows.schema, self.schema)
-        change = rows.withColumn(PRESENT_COLUMN, F.lit(True))
+        change = self._conform(rows, F.lit(0))
         if deleted is not None:
-            removals = deleted.select(*self.key, F.lit(False).alias(PRESENT_COLUMN))
-            change = latest_per_key(change.unionByName(removals, allowMissingColumns=True), self.key, [PRESENT_COLUMN])
-        required = {
-            field.name: F.coalesce(field.name, F.raise_error(f"{field.name} must not be null"))
-            for field in self.schema
-            if not field.nullable
-        }
-        number = F.lit(self.commit_number + 1).cast("bigint")
-        return self._write(change.withColumns({**required, COMMIT_COLUMN: number}), measures or {})
-
-    def commit(self, change: StagedChange, notes: Mapping[str, Any] | None = None, replace: bool = False) -> None:
-        """Make a staged change and the notes visible together. With `replace` it becomes the whole table."""
-        self._publish({} if replace else self._state["parts"], change, {**self.notes, **(notes or {})})
-        if len(self._state["parts"]) > self.max_parts:
-            self._compact()
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the table no longer reads. Those that earlier runs left are the operator's to delete."""
-        rows = self._root / "rows"
-        return [(rows / name).path for name in rows.glob("*") if name not in self._state["parts"]]
-
-    def _scan(self, parts: Sequence[str] | Mapping[str, int]) -> DataFrame:
-        reader = self._spark.read.schema(self._stored_schema)
-        rows = reader.parquet(*[(self._root / "rows" / name).path for name in parts])
-        return rows if parts else rows.where(F.lit(False))
-
-    def _resolve(self, parts: Mapping[str, int]) -> DataFrame:
+            if self.layout.version:
+                raise ValueError(f"{self.layout.name} keeps versions, so its rows cannot be deleted")
+            removals = deleted.select(*self.layout.key, *self._marks(F.lit(0), present=False))
+            change = latest_per_key(change.unionByName(removals, allowMissingColumns=True), self.layout.key, [_PRESENT])
+        self._commit(self._compacted(), self._write(change), notes)
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Commit `rows` as the whole table."""
+        self._commit({}, self._write(self._conform(rows, F.lit(0))), notes)
+
+    def upsert_in_steps(self, rows: DataFrame, step: Column, steps: Sequence[tuple[int, Notes]]) -> None:
+        """Write several upserts in one pass, then commit them one after the other.
+
+        `step` numbers each row's upsert from 0, and `steps` gives the row count and the notes of each.
+        """
+        name = (self.folder / "rows").new_folder(f"{self.commit_number + 1:010d}").name
+        numbered = self._conform(rows, step).withColumn("commit", F.col(COMMIT_COLUMN)).hint("rebalance", "commit")
+        numbered.write.mode("append").partitionBy("commit").parquet(self._part_path(name))
+        for row_count, notes in steps:
+            self._commit(self._compacted(), {f"{name}/commit={self.commit_number + 1}": row_count}, notes)
+
+    def _conform(self, rows: DataFrame, step: Column) -> DataFrame:
+        check_schema(self.layout.name, rows.schema, self.schema)
+        columns = [
+            name if field.nullable else F.coalesce(name, F.raise_error(f"{name} must not be null")).alias(name)
+            for name, field in zip(self.schema.names, self.schema)
+        ]
+        return rows.select(*columns, *self._marks(step, present=True))
+
+    def _marks(self, step: Column, present: bool) -> list[Column]:
+        return [(step + self.commit_number + 1).cast("bigint").alias(COMMIT_COLUMN), F.lit(present).alias(_PRESENT)]
+
+    def _part_path(self, name: str) -> str:
+        return (self.folder / "rows" / name).path
+
+    def _scan(self, parts: Parts | Sequence[str], ids: KeySet | None = None) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.layout.schema}, {COMMIT_COLUMN} bigint, {_PRESENT} boolean")
+        rows = reader.parquet(*map(self._part_path, parts))
+        if not parts:
+            return rows.where(F.lit(False))
+        return rows if ids is None else ids.restrict(rows, spread_by=self.layout.key)
+
+    def _resolve(self, parts: Parts, ids: KeySet | None = None) -> DataFrame:
         """The winning row of each key in these folders, which are given oldest first with their row counts."""
         if len(parts) <= 1:
-            return self._scan(parts)
+            return self._scan(parts, ids)
         oldest, *newer = parts
-        if parts[oldest] < 10 * sum(parts[name] for name in newer):
-            return latest_per_key(self._scan(parts), self.key, self._precedence)
+        if ids is not None or parts[oldest] < 10 * sum(parts[name] for name in newer):
+            return latest_per_key(self._scan(parts, ids), self.layout.key, self._precedence)
         # Most rows have not changed since the oldest folder was written, and need no sorting.
         bulk, changes = self._scan([oldest]), self._scan(newer)
-        same_key = reduce(operator.and_, [bulk[name].eqNullSafe(changes[name]) for name in self.key])
+        same_key = reduce(operator.and_, [bulk[name].eqNullSafe(changes[name]) for name in self.layout.key])
         contested = bulk.join(changes, same_key, "left_semi").unionByName(changes)
-        return bulk.join(changes, same_key, "left_anti").unionByName(
-            latest_per_key(contested, self.key, self._precedence)
-        )
+        winners = latest_per_key(contested, self.layout.key, self._precedence)
+        return bulk.join(changes, same_key, "left_anti").unionByName(winners)
 
-    def _write(self, rows: DataFrame, measures: Mapping[str, Column]) -> StagedChange:
-        folder = (self._root / "rows").new_folder(f"{self.commit_number + 1:010d}")
+    def _write(self, rows: DataFrame) -> Parts:
+        """Write rows into a new folder, which no reader knows of yet."""
+        folder = (self.folder / "rows").new_folder(f"{self.commit_number + 1:010d}")
         seen = Observation()
-        named = [measure.alias(name) for name, measure in measures.items()]
-        observed = rows.observe(seen, F.count("*").alias("_rows"), *named)
-        observed.selectExpr(*self.schema.names, COMMIT_COLUMN, PRESENT_COLUMN).write.mode("append").parquet(folder.path)
-        return StagedChange(folder, seen.get["_rows"], seen.get)
-
-    def _publish(self, kept: Mapping[str, int], change: StagedChange, notes: Mapping[str, Any]) -> None:
-        parts = {**kept, change.folder.name: change.row_count} if change.row_count else kept
-        number = self.commit_number + 1
-        commits = self._root / "commits"
-        draft = commits.new_folder("_draft")
-        (draft / "table.json").write_json({**self._state, "number": number, "parts": parts, "notes": notes})
-        if not draft.rename_to(commits / f"{number:010d}"):
-            draft.remove()
-            change.folder.remove()
-            raise ConcurrentWriterError(f"{self._root.path} has another writer")
-        self._state = self._commit_file(number).read_json()
-        self._own_parts[change.folder.name] = change.folder
-        self._tidy()
-
-    def _compact(self) -> None:
-        """Fold the newest folders into one, sorted by key. A much larger, older folder is left alone."""
-        kept = dict(self._state["parts"])
-        folded: dict[str, int] = {}
+        rows.observe(seen, F.count("*").alias("rows")).write.mode("append").parquet(folder.path)
+        if row_count := seen.get["rows"]:
+            return {folder.name: row_count}
+        folder.remove()
+        return {}
+
+    def _compacted(self) -> Parts:
+        """The table's folders, with the newest folded into one if there are many. Much larger ones are left alone."""
+        kept, folded = dict(self._state["parts"]), {}
+        if len(kept) < self.max_parts:
+            return kept
         while kept and (len(folded) < 2 or next(reversed(kept.values())) <= 2 * sum(folded.values())):
             folded = dict([kept.popitem(), *folded.items()])
         rows = self._resolve(folded)
-        if not kept:
-            rows = rows.where(PRESENT_COLUMN)
-        self._publish(kept, self._write(rows.orderBy(*self.key), {}), self.notes)
-
-    def _tidy(self) -> None:
-        """Remove the folders that this object wrote and replaced, once readers have had time to finish."""
-        now = time.monotonic()
-        for name in self._own_parts.keys() - self._state["parts"].keys():
-            self._superseded.append((now, self._own_parts.pop(name)))
-        while self._superseded and now - self._superseded[0][0] >= self.reader_grace_seconds:
-            self._superseded.pop(0)[1].remove()
-
-    def _commit_file(self, number: int) -> SharedPath:
-        return self._root / "commits" / f"{number:010d}" / "table.json"
-
-    def _last_commit(self) -> dict | None:
-        """Commits are numbered without gaps, so the last is found in a few probes rather than a listing."""
-        number, step = 0, 1
-        while step:
-            if self._commit_file(number + step).exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return self._commit_file(number).read_json() if number else None
+        return kept | self._write((rows if kept else rows.where(_PRESENT)).orderBy(*self.layout.key))
+
+    def _commit(self, kept: Parts, added: Parts, notes: Notes | None) -> None:
+        number = self.commit_number + 1
+        news = {"number": number, "parts": {**kept, **added}, "written": sum(added.values())}
+        draft = (self.folder / "commits").new_folder("_draft")
+        (draft / "table.json").write_json(self._state | news | ({} if notes is None else {"notes": notes}))
+        if not draft.rename_to(_commit_folder(self.folder, number)):
+            draft.remove()
+            raise ConcurrentWriterError(f"{self.folder.path} has another writer")
+        self._state = (_commit_folder(self.folder, number) / "table.json").read_json()
+
+
+def unused_folders(table_folder: SharedPath) -> list[str]:
+    """Row folders that later commits have replaced. They can be deleted once no reader of an old state is left."""
+    state = _last_commit(table_folder) or {"number": 0, "parts": {}}
+    in_use = {name.partition("/")[0] for name in state["parts"]}
+    rows = table_folder / "rows"
+    settled = [name for name in rows.glob("*") if int(name.partition("-")[0]) <= state["number"]]
+    return [(rows / name).path for name in settled if name not in in_use]
+
+
+def _commit_folder(table_folder: SharedPath, number: int) -> SharedPath:
+    return table_folder / "commits" / f"{number:010d}"
+
+
+def _last_commit(table_folder: SharedPath) -> dict | None:
+    """Commits are numbered without gaps, so the last is found in a few probes rather than a listing."""
+    number, step = 0, 1
+    while step:
+        if _commit_folder(table_folder, number + step).exists():
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    return (_commit_folder(table_folder, number) / "table.json").read_json() if number else None

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ EMPTIED_MARKER = "_EMPTIED"
 
 def replace_periods(
     rows: DataFrame,
-    folder: str,
+    folder: SharedPath,
     partition_by: Sequence[str],
     first: date | None = None,
     last: date | None = None,
@@ -27,35 +27,46 @@ def replace_periods(
 ) -> DataFrame:
     """Store `rows` as all there is for the periods from `first` to `last`, and return the stored table.
 
-    The first of `partition_by` is the period. The rebalance splits a busy day among many writers and
-    gives a quiet one a single file.
+    The first of `partition_by` is the period.
     """
-    spark, period = rows.sparkSession, partition_by[0]
-    root = SharedPath(spark, folder)
-    stored = {name.partition("=")[2] for name in root.glob(f"{period}=*")}
+    stored = folder.glob(_pattern(partition_by))
     written = Observation()
-    (
-        rows.hint("rebalance", *partition_by)
-        .observe(written, F.collect_set(F.col(period).cast("string")).alias("periods"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .format(file_format)
-        .save(folder)
-    )
-    root.make_folder()
-    rerun = {value for value in stored if (not first or value >= str(first)) and (not last or value <= str(last))}
-    for value in rerun - set(written.get["periods"]) if rerun else ():
-        log.warning("%s has no rows for %s any more; its old files can be deleted", folder, value)
-        (root / f"{period}={value}").publish_json(EMPTIED_MARKER, {period: value})
-    return read_periods(spark, folder, rows.schema, period, file_format)
+    periods = F.collect_set(F.col(partition_by[0]).cast("string")).alias("periods")
+    write_partitions(rows.hint("rebalance", *partition_by).observe(written, periods), folder, partition_by, file_format)
+    filled = set(written.get["periods"]) if stored else set()
+    for name in stored:
+        period = _period_of(name)
+        if period not in filled and (not first or period >= str(first)) and (not last or period <= str(last)):
+            log.warning("%s has no rows for %s any more; its old files can be deleted", folder.path, period)
+            (folder / name).publish_json(EMPTIED_MARKER, period)
+    return read_periods(folder, rows.schema, partition_by, file_format)
+
+
+def write_partitions(
+    rows: DataFrame, folder: SharedPath, partition_by: Sequence[str], file_format: str = "parquet"
+) -> None:
+    """Write the partitions that have rows, in place of what they held, and leave all others alone.
+
+    Rebalance the rows by `partition_by` first: that splits a busy day among many writers and gives a
+    quiet one a single file.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).format(file_format).save(folder.path)
 
 
 def read_periods(
-    spark: SparkSession, folder: str, schema: StructType, period: str, file_format: str = "parquet"
+    folder: SharedPath, schema: StructType, partition_by: Sequence[str], file_format: str = "parquet"
 ) -> DataFrame:
     """A table that `replace_periods` keeps."""
-    markers = SharedPath(spark, folder).glob(f"{period}=*/{EMPTIED_MARKER}")
-    emptied = [marker.partition("=")[2].partition("/")[0] for marker in markers]
-    rows = spark.read.schema(schema).format(file_format).load(folder).select(*schema.names)
-    return rows.where(~F.col(period).cast("string").isin(emptied)) if emptied else rows
+    folder.make_folder()
+    emptied = [_period_of(marker) for marker in folder.glob(f"{_pattern(partition_by)}/{EMPTIED_MARKER}")]
+    rows = folder.spark.read.schema(schema).format(file_format).load(folder.path).select(*schema.names)
+    return rows.where(~F.col(partition_by[0]).cast("string").isin(emptied)) if emptied else rows
+
+
+def _pattern(partition_by: Sequence[str]) -> str:
+    return "/".join(f"{name}=*" for name in partition_by)
+
+
+def _period_of(relative_path: str) -> str:
+    return relative_path.partition("/")[0].partition("=")[2]

@@ -1,5 +1,7 @@
 """The declared layout of every source table, and the check that a DataFrame keeps a declared layout."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import StructType
 
 SCHEMAS = {
@@ -66,6 +68,24 @@ SCHEMAS = {
 }
 
 
+class Feed(NamedTuple):
+    """A source whose rows say which record they are about and when they were written."""
+
+    table: str
+    key: str
+    stamp: str
+
+
+ORDER_FEED = Feed("delivery_orders", "order_id", "last_updated")
+VERIFICATION_FEED = Feed("order_verifications", "order_id", "timestamp_updated")
+REQUEST_FEED = Feed("delivery_requests", "request_id", "last_updated")
+CALL_LOG = Feed("order_calls", "order_id", "created")
+STATE_LOG = Feed("request_state_log", "request_id", "action_time")
+
+# The columns that tell the rows of the order feed apart.
+ORDER_VERSION = (ORDER_FEED.key, ORDER_FEED.stamp)
+
+
 class SchemaMismatchError(ValueError):
     """Columns are missing or have another type than was declared."""
 

@@ -1,9 +1,6 @@
 """The source tables of the operation, and the cleaned views of them that jobs share."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,76 +9,77 @@ from pyspark.sql.types import StructType
 from kerbside.files import SharedPath
 from kerbside.functions.geo import Point
 from kerbside.functions.parcels import is_complete_scan
+from kerbside.functions.riders import is_timed_ping, is_usable_ping
 from kerbside.functions.text import joined
-from kerbside.functions.times import DAY, floor_time, moment
+from kerbside.functions.times import DAY, day_of, floor_time, moment, within_days
 from kerbside.operators.joins import KeySet
 from kerbside.operators.ranking import latest_per_key
-from kerbside.sources.schemas import SCHEMAS, check_schema
+from kerbside.sources.schemas import ORDER_FEED, REQUEST_FEED, SCHEMAS, VERIFICATION_FEED, Feed, check_schema
 
 # A table that is extracted whole each time lies in numbered subfolders of this name; the last one counts.
-SNAPSHOT_PREFIX = "snapshot="
+SNAPSHOT_PREFIX = "snapshot"
 
 
 class Tables:
     """Reads `<data_dir>/<table>.parquet`, a file or a folder, with the table's declared schema.
 
-    `other_dirs` names, by table, folders to use instead of `data_dir`. One instance lists each table's
-    files once, so all that is computed from it sees the same rows; `fresh` looks again.
+    A keyword such as `rider_locations="..."` names another folder for that table. One instance lists
+    each table's files once, so all that is computed from it sees the same rows.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, other_dirs: Mapping[str, str | None] | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, **other_dirs: str | None):
         self.spark = spark
         self._data_dir = data_dir
-        self._other_dirs = dict(other_dirs or {})
+        self._other_dirs = other_dirs
         self._listed: dict[str, DataFrame] = {}
 
-    def fresh(self) -> Tables:
-        return Tables(self.spark, self._data_dir, self._other_dirs)
+    def locate(self, name: str) -> SharedPath:
+        """The file or folder that holds a table's rows."""
+        location = SharedPath(self.spark, self._other_dirs.get(name) or self._data_dir) / f"{name}.parquet"
+        snapshots = location.glob(f"{SNAPSHOT_PREFIX}-*")
+        return location / snapshots[-1] if snapshots else location
 
     def read(self, name: str) -> DataFrame:
         """A table as stored, with every version and repeat."""
         if name not in self._listed:
-            schema = StructType.fromDDL(SCHEMAS[name])
-            rows = self.spark.read.schema(schema).parquet(self._locate(name).path)
-            self._listed[name] = rows.drop(*set(rows.columns) - set(schema.names))
+            reader = self.spark.read.schema(SCHEMAS[name])
+            self._listed[name] = reader.parquet(self.locate(name).path, recursiveFileLookup=True)
         return self._listed[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that are in its folder and that arrive there."""
-        location = self._locate(name)
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        path = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-        # Spark would otherwise pass over files that are a week older than the newest.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
-
     def check(self, name: str) -> None:
         """Raise if the stored table lacks a declared column, which a plain read would fill with nulls."""
-        stored = self.spark.read.parquet(self._locate(name).path).schema
+        stored = self.spark.read.parquet(self.locate(name).path, recursiveFileLookup=True).schema
         check_schema(name, stored, StructType.fromDDL(SCHEMAS[name]))
 
+    def feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
+        """All rows of a feed, or those about the records in `ids`."""
+        rows = self.read(feed.table)
+        return rows if ids is None else ids.restrict(rows, spread_by=[rows.columns[0], feed.stamp])
+
     def current_orders(self, ids: KeySet | None = None) -> DataFrame:
         """The latest version of every order, or of those in `ids`."""
-        return self._current("delivery_orders", "order_id", "last_updated", ids)
+        return self._current(ORDER_FEED, ids)
 
     def current_orders_where(self, condition: Column) -> DataFrame:
         """The current orders that meet a selective condition, such as a day.
 
         Only orders with some version that meets it are shuffled; the rest of the history is not.
         """
-        candidates = KeySet(self.read("delivery_orders").where(condition), "order_id")
+        candidates = KeySet(self.feed(ORDER_FEED).where(condition), ORDER_FEED.key)
         return self.current_orders(candidates).where(condition)
 
+    def current_orders_on(self, time: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+        """The current orders whose `time` is set and lies in a range of days, either end of which may be open."""
+        in_range = within_days(time, first_day, last_day)
+        return self.current_orders_where(in_range) if first_day or last_day else self.current_orders().where(in_range)
+
     def current_verifications(self, ids: KeySet | None = None) -> DataFrame:
         """The latest state of every order's one-time code, or of the orders in `ids`."""
-        return self._current("order_verifications", "order_id", "timestamp_updated", ids)
+        return self._current(VERIFICATION_FEED, ids)
 
     def current_requests(self) -> DataFrame:
         """The latest version of every parcel request."""
-        return self._current("delivery_requests", "request_id", "last_updated", None)
+        return self._current(REQUEST_FEED, None)
 
     def riders(self) -> DataFrame:
         """Riders with their profile's fields as columns, `rider_name` and `has_profile`."""
@@ -92,6 +90,10 @@ class Tables:
     def sellers(self) -> DataFrame:
         return self.read("sellers")
 
+    def outlet_addresses(self) -> DataFrame:
+        """The `latitude` and `longitude` of each seller whose address is usable."""
+        return self.sellers().select("seller_id", "address.*").where(Point.of().usable())
+
     def clusters(self) -> DataFrame:
         return self.read("service_clusters")
 
@@ -104,39 +106,33 @@ class Tables:
 
     def fixes(self) -> DataFrame:
         """One usable ping per rider and time: the one that arrived last."""
-        return latest_per_key(self.usable_pings(), ["rider_id", "update_timestamp"], ["location_id"])
+        last = [F.max_by(name, "location_id").alias(name) for name in ("location_id", "latitude", "longitude")]
+        return self.usable_pings().groupBy("rider_id", "update_timestamp").agg(*last)
 
     def rider_days(self) -> DataFrame:
         """One attendance row per rider and date: a correction replaces what it corrects."""
         marked = self.read("rider_attendance").where("rider_id IS NOT NULL AND attendance_date IS NOT NULL")
         return latest_per_key(marked, ["rider_id", "attendance_date"], ["attendance_id"])
 
+    def sessions(self) -> DataFrame:
+        """Duty sessions that say who began them and when, with that day in `attendance_date`."""
+        begun = self.read("rider_sessions").where("rider_id IS NOT NULL AND in_time IS NOT NULL")
+        return begun.withColumn("attendance_date", day_of("in_time"))
+
     def duty_periods(self, now: datetime) -> DataFrame:
         """Sessions as `rider_id`, `start` and a later `end`. An open one ends at midnight or `now`."""
         cut_off = F.least(floor_time("in_time", DAY) + DAY, moment(now))
-        return (
-            self.read("rider_sessions")
-            .select("rider_id", F.col("in_time").alias("start"), F.coalesce("out_time", cut_off).alias("end"))
-            .where(F.col("rider_id").isNotNull() & (F.col("start") < F.col("end")))
-        )
+        ends = F.col("in_time").alias("start"), F.coalesce("out_time", cut_off).alias("end")
+        return self.sessions().select("rider_id", *ends).where(F.col("start") < F.col("end"))
 
     def scans(self) -> DataFrame:
         """The complete rows of the parcel state log."""
         return self.read("request_state_log").where(is_complete_scan())
 
-    def _current(self, feed: str, key: str, stamp: str, ids: KeySet | None) -> DataFrame:
-        versions = self.read(feed) if ids is None else ids.restrict(self.read(feed), spread_by=[stamp])
-        return latest_per_key(versions, [key], [stamp])
-
-    def _locate(self, name: str) -> SharedPath:
-        location = SharedPath(self.spark, self._other_dirs.get(name) or self._data_dir) / f"{name}.parquet"
-        snapshots = location.glob(f"{SNAPSHOT_PREFIX}*")
-        return location / snapshots[-1] if snapshots else location
-
-
-def is_timed_ping() -> Column:
-    return F.col("rider_id").isNotNull() & F.col("update_timestamp").isNotNull()
+    def _current(self, feed: Feed, ids: KeySet | None) -> DataFrame:
+        return latest_per_key(self.feed(feed, ids), [feed.key], [feed.stamp])
 
 
-def is_usable_ping() -> Column:
-    return is_timed_ping() & Point.of().usable()
+def latest_order_versions(versions: DataFrame) -> DataFrame:
+    """The newest of each order's versions among those given."""
+    return latest_per_key(versions, [ORDER_FEED.key], [ORDER_FEED.stamp])

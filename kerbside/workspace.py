@@ -1,9 +1,8 @@
-"""Working space in the cluster's shared folder, `spark.checkpoint.dir`.
+"""Where jobs keep things: a store that the caller names, and working space in `spark.checkpoint.dir`.
 
-What is written there survives the loss of any executor and is removed when the application ends.
+Both are shared by the whole cluster, so nothing is lost with an executor.
 """
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.files import SharedPath
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder that every executor can reach."""
+def open_store(spark: SparkSession, store_dir: str | None) -> SharedPath:
+    """The folder for a job's tables, positions and models. Without one, the job starts afresh in working space."""
+    return SharedPath(spark, store_dir) if store_dir else scratch_folder(spark, "store")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """A new, empty folder in the working space, which is removed when the application ends."""
     folder = SharedPath(spark, _shared_root(spark)).new_folder(f"kerbside-{purpose}")
     folder.remove_at_exit()
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -24,7 +28,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage and tells the optimizer the true size, which decides what may be broadcast.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    folder = scratch_folder(spark, purpose).path
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -34,7 +38,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
     return context.getCheckpointDir()
