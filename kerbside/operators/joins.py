@@ -32,11 +32,8 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, key: str):
         self._key = key
-        self._values = rows.select(key).dropna().distinct()
-        self._count, self._least, self._greatest = self._values.agg(F.count(key), F.min(key), F.max(key)).first()
-
-    def __len__(self) -> int:
-        return self._count
+        self.values = rows.select(key).dropna().distinct()
+        self._count, self._least, self._greatest = self.values.agg(F.count(key), F.min(key), F.max(key)).first()
 
     def restrict(self, rows: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
         """The rows whose key is in the set. An empty set reads nothing."""
@@ -44,7 +41,7 @@ class KeySet:
             return rows.where(F.lit(False))
         in_range = rows.where(F.col(self._key).between(self._least, self._greatest))
         size = self._count * _BYTES_PER_KEY
-        return _join_by_size(in_range, self._values, size, [self._key], "left_semi", spread_by)
+        return _join_by_size(in_range, self.values, size, [self._key], "left_semi", spread_by)
 
 
 def _join_by_size(

@@ -42,7 +42,7 @@ def broken_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     used = reduce(DataFrame.union, [_ids_in(tables, table, columns) for table, columns in LINKS.items()])
-    defined = [tables.read(table).selectExpr(f"'{kind}' AS kind", f"{kind} AS id") for kind, table in DEFINED_IN.items()]
+    defined = [tables.read(table).select(F.lit(kind), kind).toDF("kind", "id") for kind, table in DEFINED_IN.items()]
     known = reduce(DataFrame.union, defined).distinct().withColumn("known", F.lit(True))
     rows, missing = F.col("count"), F.col("id").isNull()
     unknown = ~missing & F.col("known").isNull()

@@ -73,9 +73,13 @@ class Cycle:
         (key,) = self._board.key
         return KeySet(reduce(DataFrame.union, [rows.select(key) for rows in (*self._changes.values(), *also)]), key)
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Commit the rows together with the positions, leave a heartbeat and return the whole board."""
-        self._table.upsert(rows, {"cycle_time": self._now, "positions": self._positions})
+    def publish(self, rows: DataFrame, replacing: KeySet | None = None) -> DataFrame:
+        """Commit the rows together with the positions, leave a heartbeat and return the whole board.
+
+        Keys in `replacing` that have no row any more are taken off the board.
+        """
+        notes = {"cycle_time": self._now, "positions": self._positions}
+        self._table.upsert(rows, notes, deleted=replacing.values if replacing else None)
         Heartbeats(self._store).beat(self._table, self._now)
         return self._table.read()
 

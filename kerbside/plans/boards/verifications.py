@@ -46,7 +46,7 @@ def verification_board(
     """Update the board of one-time codes, with stage delays and the distance between code entry and drop.
 
     The cycle takes the orders whose code or own state changed. It also takes today's open ones, because
-    their waiting time grows although nothing happens to them.
+    their waiting time grows although nothing happens to them. An order that loses its rider leaves the board.
     """
     tables = Tables(spark, data_dir)
     cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
@@ -72,7 +72,7 @@ def verification_board(
         "time_to_pickup": rounded_minutes("scheduled_time", "pickup_time"),
         "time_to_deliver": rounded_minutes("scheduled_time", "delivered_time"),
     }
-    return cycle.publish(checks.withColumns(shown))
+    return cycle.publish(checks.withColumns(shown), replacing=due)
 
 
 def _still_open(tables: Tables, day: date) -> DataFrame:

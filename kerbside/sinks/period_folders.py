@@ -58,7 +58,8 @@ def read_periods(
     folder: SharedPath, schema: StructType, partition_by: Sequence[str], file_format: str = "parquet"
 ) -> DataFrame:
     """A table that `replace_periods` keeps."""
-    folder.make_folder()
+    if not folder.glob(_pattern(partition_by)):
+        return folder.spark.createDataFrame([], schema)
     emptied = [_period_of(marker) for marker in folder.glob(f"{_pattern(partition_by)}/{EMPTIED_MARKER}")]
     rows = folder.spark.read.schema(schema).format(file_format).load(folder.path).select(*schema.names)
     return rows.where(~F.col(partition_by[0]).cast("string").isin(emptied)) if emptied else rows

@@ -1,0 +1,93 @@
+"""The block-wise operators against plain loops, on timelines that are dense in some blocks and skip others."""
+
+import random
+from datetime import timedelta
+from itertools import accumulate, groupby
+
+import pytest
+from pyspark.sql import Row
+from pyspark.sql import functions as F
+
+from kerbside.operators.sequences import as_of_join, id_block, running, runs, time_block, unchanged, with_neighbours
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import at
+
+SCHEMA = "key int, time timestamp_ntz, id bigint, state int"
+
+
+def timeline(seed: int, ties: bool = False) -> list[Row]:
+    """Rows in order of key, time and id. One key has most of them, and one a single row."""
+    chance, rows = random.Random(seed), []
+    steps = [0.000001, 1, 20, 59, 60, 3600, 90_000] + [0] * (8 if ties else 0)
+    ids = iter(chance.sample(range(-20_000, 20_000), 500))
+    for key, length in enumerate([400, 60, 2, 1]):
+        time, state = at("00:00"), 0
+        for _ in range(length):
+            time += timedelta(seconds=chance.choice(steps))
+            state = state if chance.random() < 0.7 else chance.choice([1, 2, None])
+            rows.append(Row(key=key, time=time, id=next(ids), state=state))
+    return sorted(rows, key=lambda row: row[:3])
+
+
+def frame(spark, rows):
+    return spark.createDataFrame(random.Random(0).sample(rows, len(rows)), SCHEMA)
+
+
+def by_key(rows):
+    return [list(group) for _, group in groupby(rows, lambda row: row.key)]
+
+
+def test_neighbours(spark):
+    rows, expected = timeline(1), []
+    for group in by_key(rows):
+        ids = [None, *(row.id for row in group), None]
+        expected += zip(ids, ids[1:], ids[2:])
+    linked = with_neighbours(frame(spark, rows), ["key"], "time", ["id"])
+    assert_same_rows(rows_of(linked.select("previous.id", "id", "following.id")), expected)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("ties", [False, True])
+def test_runs(spark, seed, ties):
+    rows, expected = timeline(seed, ties), []
+    for group in by_key(rows):
+        stays = [[row.id for row in stay] for _, stay in groupby(group, lambda row: row.state)]
+        expected += [(ids[0], ids[-1], after[0], len(ids), sum(ids)) for ids, after in zip(stays, [*stays[1:], [None]])]
+    found = runs(frame(spark, rows), ["key"], "time", unchanged("state"), tiebreak="id" if ties else None, sums=["id"])
+    assert_same_rows(rows_of(found.select("first.id", "last.id", "following.id", "length", "id")), expected)
+
+
+def test_running_sum_by_time(spark):
+    rows = timeline(3)
+    expected = [
+        (row.key, row.time, total)
+        for group in by_key(rows)
+        for row, total in zip(group, accumulate(row.id for row in group))
+    ]
+    summed = running(frame(spark, rows), ["key"], ["time"], time_block("time"), {"id": F.sum})
+    assert_same_rows(rows_of(summed.select("key", "time", "id")), expected)
+
+
+def test_running_maximum_by_id(spark):
+    rows = sorted(timeline(4), key=lambda row: (row.key, row.id))
+    expected = [
+        (row.id, newest)
+        for group in by_key(rows)
+        for row, newest in zip(group, accumulate((row.time for row in group), max))
+    ]
+    pings = frame(spark, rows)
+    newest = running(pings, ["key"], ["id"], id_block(pings, "id"), {"time": F.max})
+    assert_same_rows(rows_of(newest.select("id", "time")), expected)
+
+
+def test_as_of_join(spark):
+    history = [*timeline(5), Row(key=None, time=at("00:00"), id=1, state=1), Row(key=0, time=None, id=2, state=1)]
+    events = [*timeline(6, ties=True), *history[::7], *history[-2:], Row(key=9, time=at("12:00"), id=3, state=1)]
+
+    def answer(event: Row) -> int | None:
+        earlier = [row for row in history[:-2] if row.key == event.key and event.time and row.time <= event.time]
+        return earlier[-1].id if earlier else None
+
+    past = frame(spark, history).withColumnRenamed("time", "since")
+    matched = as_of_join(frame(spark, events), past, "key", "time", "since")
+    assert_same_rows(rows_of(matched.select("id", "matched.id")), [(event.id, answer(event)) for event in events])

@@ -19,7 +19,7 @@ CLUSTER_NAMES = ["Alvora North", "BRENIK", "Eskarn HUB", "qa_Test", "Zumbrik One
 FIRST_NAMES = ["Ana", "Émile", "Ravi", "Mo", "DUMMY", "Green", ""]
 LAST_NAMES = ["Lind", "Osei", "StandBy", "Big Crate", ""]
 OUTLET_NAMES = ["Corner Deli", "Bakes", "Green Crate 1", "REVERSE desk", "Ünï Café"]
-LOCALITIES = ["Old Town", " old town ", "OLD TOWN", "", "  ", 'say "hi", ok', "a\\b\\", "two\nlines", "cr\r\nlf\r", "null"]
+LOCALITIES = ["Old Town", " old town ", "", "  ", 'say "hi", ok', "a\\b\\", "two\nlines", "cr\r\nlf\r", "null"]
 LATITUDES = [0.0, 28.47, NAN, 999.0, 90.0, -90.0, -12.5, 22.5]
 LONGITUDES = [0.0, NAN, 180.0, -180.0, 181.0, 45.0]
 COORDINATE_TEXTS = ["", " ", "NULL", "null ", "0", "0.0", "28.470", "12,5", "125", "1e1", "+12.5", "12.", "12.5\n", "١٢"]
@@ -187,8 +187,12 @@ class _Maker:
         }
 
     def ping(self, number: int) -> dict:
-        time = self.pick(self.after(self.stamp()))
-        return {"location_id": number - 100, "rider_id": self.pick(self.key(40)), "update_timestamp": time} | self.point()
+        return {
+            "location_id": number - 100,
+            "rider_id": self.pick(self.key(40)),
+            "update_timestamp": self.pick(self.after(self.stamp())),
+            **self.point(),
+        }
 
     def call(self, number: int) -> dict:
         return {

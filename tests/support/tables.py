@@ -1,15 +1,17 @@
 """Source tables that a test builds row by row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbside.files import SharedPath
 from kerbside.sources.schemas import SCHEMAS
 
 
@@ -29,9 +31,40 @@ class SourceFolder:
     def add(self, name: str, rows: Sequence[Mapping]) -> None:
         """Append rows; the columns that they leave out are null."""
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-        pq.write_table(table, self.folder_of(name) / f"part-{next(self._numbers):05d}.parquet")
+        draft = self.folder_of(name) / ".draft"
+        pq.write_table(table, draft)
+        draft.rename(draft.with_name(f"part-{next(self._numbers):05d}.parquet"))
+
+    def add_one_of_each(self, chain_id: int = 1) -> None:
+        """Add the outlet, rider and cluster that `order` and `ping` point to."""
+        centre = {"latitude": 12.5, "longitude": 77.5}
+        profile = {"first_name": "Ana", "last_name": "Lind", "rider_role": "FT"}
+        self.add("service_clusters", [{"cluster_id": 2, "cluster_name": "Alvora", "city": "KVR"} | centre])
+        self.add("sellers", [{"seller_id": 2, "outlet_name": "Deli", "chain_id": chain_id, "address": centre}])
+        self.add("riders", [{"rider_id": 2, "cluster_id": 2, "rider_status": 1, "app_version": 20, "profile": profile}])
+
+    def run(self, job: Callable[..., DataFrame], **options) -> DataFrame:
+        """Run a job on these tables and this store."""
+        return job(SparkSession.active(), self.data_dir, self.store_dir, **options)
+
+    @property
+    def store(self) -> SharedPath:
+        return SharedPath(SparkSession.active(), self.store_dir)
 
 
 def at(clock: str, day: int = 17) -> datetime:
     """A time of day, such as '09:30' or '09:30:00.5', on a day counted from the start of March 2025."""
     return datetime.fromisoformat(f"2025-03-01T{clock}") + timedelta(days=day - 1)
+
+
+def order(order_id: int, last_updated: datetime, **changes) -> dict:
+    """A version of a regular order of outlet, rider and cluster 2, placed and due at 08:00 on the day of its stamp."""
+    placed = at("08:00", last_updated.day)
+    usual = {"order_status": 1, "order_source": 0, "order_time": placed, "scheduled_time": placed}
+    links = {"seller_id": 2, "rider_id": 2, "cluster_id": 2}
+    return {"order_id": order_id, "last_updated": last_updated} | usual | links | changes
+
+
+def ping(location_id: int, time: datetime, rider_id: int = 2, latitude: float = 12.5, longitude: float = 77.5) -> dict:
+    position = {"latitude": latitude, "longitude": longitude}
+    return {"location_id": location_id, "rider_id": rider_id, "update_timestamp": time} | position
