@@ -6,8 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import MICROSECOND, floor_time
-from kerbside.operators.sequences import BLOCK
+from kerbside.functions.times import MICROSECOND, MINUTE, floor_time
 
 
 def split_intervals(intervals: DataFrame, unit: timedelta) -> DataFrame:
@@ -31,7 +30,7 @@ def merge_intervals(
     not with its number of rows.
     """
     united = [F.min("start").alias("start"), F.max("end").alias("end"), *[F.sum(name).alias(name) for name in sums]]
-    block_end = floor_time("start", BLOCK) + BLOCK
+    block_end = floor_time("start", MINUTE) + MINUTE
     shared_moment = F.when(F.col("end") + gap >= block_end, block_end).otherwise(F.col("start"))
     bundles = intervals.groupBy(*keys, shared_moment.alias("_shared")).agg(*united)
 

@@ -1,19 +1,21 @@
 """The nearest few of one set of points to each of another, exactly, without pairing all with all."""
 
-import json
 import operator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import AXES, MAX_GEOHASH_LENGTH, Point, distance_m, geohash
+from kerbside.functions.values import or_zero
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top_per_key
 from kerbside.workspace import materialize
 
 # Up to this many targets travel with the plan, which spares the origins any shuffle.
-MAX_INLINE_TARGETS = 128
+MAX_INLINE_TARGETS = 512
 
 # A geohash cell has this many subcells, and is not divided once it holds no more targets than that.
 _FAN_OUT = 32
@@ -45,18 +47,37 @@ def nearest(
 
 
 def _among_few(origins: DataFrame, targets: list[Row], target_id: str, count: int, within_m: float) -> DataFrame:
-    layout = f"array<struct<{target_id}: bigint, latitude: double, longitude: double>>"
-    listed = F.from_json(F.lit(json.dumps([target.asDict() for target in targets])), layout)
-    measured = F.transform(
-        listed, lambda target: F.struct(distance_m(Point.of(), Point.of(target)).alias("distance_m"), target[target_id])
-    )
-    best = F.array(F.array_min(measured)) if count == 1 else F.slice(F.sort_array(measured), 1, count)
-    in_reach = F.filter(best, lambda target: target["distance_m"] <= within_m)
-    return origins.select("*", F.posexplode_outer(in_reach).alias("index", "target")).select(
-        *origins.columns, (F.col("index") + 1).alias("place"), f"target.{target_id}", "target.distance_m"
+    """Pick each origin's nearest targets in the task that holds it."""
+    schema = pa.schema({target_id: pa.int64(), "latitude": pa.float64(), "longitude": pa.float64()})
+    listed = pa.array(sorted(map(tuple, targets)), pa.struct(schema))
+    north, east = (listed.field(name).to_numpy() for name in Point._fields)
+
+    @F.arrow_udf(f"array<struct<{target_id}: bigint, latitude: double, longitude: double>>")
+    def best(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        ranked = _nearest_first(latitudes.to_numpy(), longitudes.to_numpy(), north, east, count)
+        return pa.ListArray.from_arrays(np.arange(len(ranked) + 1) * ranked.shape[1], listed.take(ranked.ravel()))
+
+    distance = distance_m(Point.of(), Point.of("target"))
+    in_reach = F.col("distance_m") <= within_m
+    found = {"place": F.col("index") + 1, target_id: F.col("target")[target_id], "distance_m": F.col("distance_m")}
+    return (
+        origins.select("*", F.posexplode_outer(best(*Point.of())).alias("index", "target"))
+        .withColumn("distance_m", distance)
+        .where(in_reach | (or_zero("index") == 0))
+        .select(*origins.columns, *[F.when(in_reach, value).alias(name) for name, value in found.items()])
     )
 
 
+def _nearest_first(
+    latitudes: np.ndarray, longitudes: np.ndarray, north: np.ndarray, east: np.ndarray, count: int
+) -> np.ndarray:
+    """For each point, the indexes of the nearest targets, by the term under the root of the haversine formula."""
+    slant = np.outer(np.cos(np.radians(latitudes)), np.cos(np.radians(north)))
+    term = np.sin(np.radians(north - latitudes[:, None]) / 2) ** 2
+    term += slant * np.sin(np.radians(east - longitudes[:, None]) / 2) ** 2
+    return term.argsort(axis=1, kind="stable")[:, :count]
+
+
 def _candidates(searches: DataFrame, origin_id: str, targets: DataFrame, count: int, within_m: float) -> DataFrame:
     """Pair each origin with a few targets that include its nearest, by descending through ever finer cells.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.times import SECOND, exact_units
-from kerbside.operators.sequences import id_block, running
+from kerbside.operators.timelines import Timelines, by_id, max_before
 from kerbside.sources.tables import Tables
 
 
@@ -14,17 +14,20 @@ def late_location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Where `last_is_late`, boards that pick the last ping received and boards that pick the newest show
     the rider in different places.
     """
-    pings = Tables(spark, data_dir).timed_pings().select("rider_id", "location_id", "update_timestamp")
-    late = F.col("update_timestamp") < F.col("newest")
-    return (
-        pings.withColumn("newest", F.col("update_timestamp"))
-        .transform(running, ["rider_id"], ["location_id"], id_block(pings, "location_id"), {"newest": F.max})
-        .groupBy("rider_id")
-        .agg(
+    lateness = F.greatest(exact_units(SECOND, "update_timestamp", "newest"), F.lit(0.0))
+
+    def per_rider(pings: DataFrame) -> DataFrame:
+        return pings.groupBy("rider_id").agg(
             F.count("*").alias("pings"),
-            F.count_if(late).alias("late_pings"),
-            F.max(exact_units(SECOND, "update_timestamp", "newest")).alias("max_lateness_seconds"),
+            F.count_if(lateness > 0).alias("late_pings"),
+            F.max(lateness).alias("max_lateness_seconds"),
             (F.count("*") - F.count_distinct("update_timestamp")).alias("repeated_pings"),
-            F.max_by(late, "location_id").alias("last_is_late"),
+            F.max_by(lateness > 0, "location_id").alias("last_is_late"),
         )
+
+    return (
+        Timelines.of(Tables(spark, data_dir).timed_pings(), "rider_id", ["location_id"], by_id("location_id"))
+        .with_columns(newest=max_before("update_timestamp"))
+        .apply(per_rider)
+        .rows()
     )

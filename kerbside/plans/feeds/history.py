@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import KeySet
-from kerbside.operators.sequences import runs, unchanged
+from kerbside.operators.timelines import following, previous
+from kerbside.plans.orders.lifecycle import version_timelines
 from kerbside.sinks.keyed_table import Layout, Notes
-from kerbside.sources.schemas import ORDER_FEED, ORDER_VERSION
+from kerbside.sources.schemas import ORDER_FEED
 from kerbside.sources.streams import stream_table
 from kerbside.streaming.runner import StreamJob
 
@@ -39,12 +40,15 @@ def order_version_history(spark: SparkSession, data_dir: str, store_dir: str | N
 
 
 def _periods(versions: DataFrame) -> DataFrame:
-    distinct = versions.select(*ORDER_VERSION, *TRACKED).distinct()
-    return runs(distinct, ["order_id"], "last_updated", unchanged(*TRACKED)).select(
-        "order_id",
-        F.col("first.last_updated").alias("valid_from"),
-        F.col("following.last_updated").alias("valid_to"),
-        *[f"first.{name}" for name in TRACKED],
-        F.col("length").alias("versions"),
-        F.col("following").isNull().alias("is_current"),
+    """Each longest run of an order's versions that are equal in the tracked columns."""
+    state = F.struct(*TRACKED)
+    begins = F.when(~state.eqNullSafe(F.col("state_before")), F.col("last_updated"))
+    return (
+        version_timelines(versions)
+        .with_columns(state_before=previous(state), replaced_at=following("last_updated"))
+        .with_columns(begun=previous(begins))
+        .rows()
+        .groupBy("order_id", F.coalesce(begins, "begun").alias("valid_from"), *TRACKED)
+        .agg(F.max_by("replaced_at", "last_updated").alias("valid_to"), F.count("*").alias("versions"))
+        .withColumn("is_current", F.col("valid_to").isNull())
     )

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from math import pi, sqrt
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,46 +15,47 @@ from kerbside.files import SharedPath
 from kerbside.functions.orders import is_delivered, met_delivery
 from kerbside.functions.times import MINUTE, exact_units, moment
 from kerbside.functions.values import flag, or_zero
-from kerbside.plans.models.duration import DurationModel, with_features
+from kerbside.plans.models.duration import DurationModel, credible_minutes, with_features
 from kerbside.plans.models.shelf import ModelShelf
 from kerbside.sources.tables import Tables
 from kerbside.workspace import materialize, open_store
 
 MODEL_NAME = "sla_breach_model"
+SPREAD_FILE = "spread.json"
 
 
 @dataclass(frozen=True)
 class BreachModel:
-    """A duration model, and a logistic regression that turns "minutes needed over minutes left" into a risk.
+    """A duration model, and how real durations spread around its predictions.
 
-    The limit runs from the time of ordering, so an order booked far ahead has little or none of it left.
+    Their ratio is taken to be log-logistic, with this `location` and `scale`. The risk is the chance of
+    needing more minutes than are left of the limit, so the model stays valid when a chain's limit changes.
     """
 
     duration: DurationModel
-    regression: LogisticRegressionModel
+    location: float
+    scale: float
 
     @staticmethod
     def train(deliveries: DataFrame, sellers: DataFrame, folder: SharedPath) -> None:
-        """Learn from finished deliveries with their `breached` flag, and store the model in `folder`."""
-        DurationModel.train(deliveries, sellers, folder)
-        strained = _with_strain(deliveries, DurationModel.load(folder))
-        # The regression iterates over counts per hundredth of strain, not over the orders. One expected
-        # outcome on either side keeps it defined while only one kind has been seen.
-        counts = strained.groupBy(F.round("strain", 2).alias("strain"), "breached").count()
-        prior = folder.spark.sql("VALUES (-1, 0, 1), (1, 1, 1)")
-        examples = _assembled(counts.union(prior))
-        regression = LogisticRegression(labelCol="breached", weightCol="count", regParam=1e-4, tol=1e-4).fit(examples)
-        regression.save((folder / "risk").path)
+        """Learn from finished deliveries and store the model in `folder`."""
+        predicted = DurationModel.train(deliveries, sellers, folder).predict(deliveries)
+        ratio = F.log(credible_minutes() / F.col("predicted_minutes"))
+        mean, deviation = predicted.agg(F.avg(ratio), F.stddev(ratio)).first()
+        (folder / SPREAD_FILE).write_json({"location": mean or 0.0, "scale": (deviation or 1.0) * sqrt(3) / pi})
 
     @classmethod
     def load(cls, folder: SharedPath) -> BreachModel:
-        return cls(DurationModel.load(folder), LogisticRegressionModel.load((folder / "risk").path))
+        return cls(DurationModel.load(folder), **(folder / SPREAD_FILE).read_json())
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Add `predicted_minutes` and the `risk` of a breach to rows from `with_features`."""
-        scored = self.regression.transform(_assembled(_with_strain(orders, self.duration)))
-        risk = vector_to_array(F.col("probability"))[1].alias("risk")
-        return scored.select(*orders.columns, "predicted_minutes", risk)
+        """Add `predicted_minutes` and the `risk` of a breach to rows from `with_features`.
+
+        The limit runs from the time of ordering, so an order booked far ahead has next to none of it left.
+        """
+        left = F.col("delivered_sla") - or_zero(exact_units(MINUTE, "order_time", "scheduled_time"))
+        room = F.log(F.greatest(left, F.lit(1.0)) / F.col("predicted_minutes"))
+        return self.duration.predict(orders).withColumn("risk", 1 / (1 + F.exp((room - self.location) / self.scale)))
 
 
 def sla_breach_model(
@@ -75,20 +75,17 @@ def sla_breach_model(
     version = shelf.new_version()
     BreachModel.train(deliveries.where(~held_out), tables.sellers(), version)
     scores = BreachModel.load(version).predict(deliveries.where(held_out)).select("order_id", "breached", "risk")
-
-    orders, breaches = deliveries.where(held_out).agg(F.count("*"), F.count_if(F.col("breached") == 1)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="breached")
-    area = evaluator.evaluate(scores) if 0 < breaches < orders else None
-    shelf.release(version, {"test_orders": orders, "test_breaches": breaches, "area_under_roc": area})
+    shelf.release(version, _test_results(scores))
     return scores
 
 
-def _with_strain(orders: DataFrame, duration: DurationModel) -> DataFrame:
-    """Add the logarithm of the predicted minutes over those left of the limit at the scheduled time."""
-    left = F.col("delivered_sla") - or_zero(exact_units(MINUTE, "order_time", "scheduled_time"))
-    strain = F.log(F.col("predicted_minutes") / F.greatest(left, F.lit(1.0)))
-    return duration.predict(orders).withColumn("strain", strain)
-
-
-def _assembled(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array("strain")))
+def _test_results(scores: DataFrame) -> dict[str, float | None]:
+    """How often a late order has a higher risk than one on time, from the counts per thousandth of risk."""
+    steps = scores.groupBy(F.round("risk", 3)).agg(F.sum("breached"), F.sum(1 - F.col("breached")))
+    _, late, on_time = np.reshape(sorted(steps.collect()), (-1, 3)).T
+    pairs, in_right_order = late.sum() * on_time.sum(), late @ (on_time.cumsum() - on_time / 2)
+    return {
+        "test_orders": int(late.sum() + on_time.sum()),
+        "test_breaches": int(late.sum()),
+        "area_under_roc": in_right_order / pairs if pairs else None,
+    }

@@ -57,6 +57,11 @@ def with_features(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def credible_minutes() -> Column:
+    """`actual_minutes` as a model may learn from them: held to what is credible, and null unless positive."""
+    return F.when(F.col("actual_minutes") > 0, F.least("actual_minutes", F.lit(MAX_CREDIBLE_MINUTES)))
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """A stored model. It takes rows from `with_features`."""
@@ -64,22 +69,22 @@ class DurationModel:
     regression: LinearRegressionModel
     outlet_delays: DataFrame
 
-    @staticmethod
-    def train(deliveries: DataFrame, sellers: DataFrame, folder: SharedPath) -> None:
+    @classmethod
+    def train(cls, deliveries: DataFrame, sellers: DataFrame, folder: SharedPath) -> DurationModel:
         """Learn from finished deliveries and store the model in `folder`."""
-        label = F.least("actual_minutes", F.lit(MAX_CREDIBLE_MINUTES))
-        examples = deliveries.where(F.col("actual_minutes") > 0).select("seller_id", *_FEATURES, label.alias("label"))
+        label = credible_minutes()
+        examples = deliveries.where(label.isNotNull()).select("seller_id", *_FEATURES, label.alias("label"))
         # One usual delivery is always among the examples, so that there is a model before the first real one.
         prior = folder.spark.range(1, numPartitions=1).selectExpr("NULL", *["0"] * len(_FEATURES), f"{USUAL_MINUTES}")
         regression = LinearRegression(solver="normal", regParam=1e-4).fit(_assembled(examples.union(prior)))
         regression.save((folder / "regression").path)
         delays = _outlet_delays(regression.transform(_assembled(examples)), sellers)
         delays.write.parquet((folder / "outlet_delays").path)
+        return cls(regression, _stored_delays(folder))
 
     @classmethod
     def load(cls, folder: SharedPath) -> DurationModel:
-        delays = folder.spark.read.schema("seller_id bigint, delay double").parquet((folder / "outlet_delays").path)
-        return cls(LinearRegressionModel.load((folder / "regression").path), delays)
+        return cls(LinearRegressionModel.load((folder / "regression").path), _stored_delays(folder))
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_minutes`, which are at least one."""
@@ -93,6 +98,10 @@ def _assembled(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
 
 
+def _stored_delays(folder: SharedPath) -> DataFrame:
+    return folder.spark.read.schema("seller_id bigint, delay double").parquet((folder / "outlet_delays").path)
+
+
 def _outlet_delays(fitted: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each outlet's mean error, drawn towards that of its category the fewer orders it has."""
     errors = fitted.groupBy("seller_id").agg(F.expr("sum(label - prediction) AS error"), F.count("*").alias("orders"))

@@ -9,29 +9,37 @@ from kerbside.clock import AS_OF, PERIOD_START
 from kerbside.functions.codes import OrderStatus, label
 from kerbside.functions.orders import callee
 from kerbside.functions.times import SECOND, exact_units, first_tick_from, moment, tick_time
-from kerbside.operators.sequences import as_of_join, runs, unchanged
-from kerbside.sources.schemas import ORDER_FEED, ORDER_VERSION
+from kerbside.operators.timelines import Timelines, by_minute, previous
+from kerbside.sources.schemas import ORDER_FEED
 from kerbside.sources.tables import Tables
 
 
+def version_timelines(versions: DataFrame) -> Timelines:
+    """Each order's versions in order of time, without the exact repeats."""
+    return Timelines.of(versions, "order_id", ["last_updated"], by_minute("last_updated"), winner="last_updated")
+
+
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move from one status to another, after how long, and how often the rider changes with it.
 
     Versions that leave the status as it is are part of one stay, and do not restart the wait.
     """
-    feed = Tables(spark, data_dir).feed(ORDER_FEED)
-    versions = feed.dropna(subset=["order_status"]).select(*ORDER_VERSION, "order_status", "rider_id").distinct()
-    stays = runs(versions, ["order_id"], "last_updated", unchanged("order_status"))
-    wait = exact_units(SECOND, "first.last_updated", "following.last_updated")
+    versions = Tables(spark, data_dir).feed(ORDER_FEED).dropna(subset=["order_status"])
+    wait = exact_units(SECOND, "since", "last_updated")
     return (
-        stays.where(F.col("following").isNotNull())
-        .groupBy(F.col("first.order_status").alias("from_status"), F.col("following.order_status").alias("to_status"))
+        version_timelines(versions)
+        .with_columns(before=previous(F.struct("order_status", "rider_id")))
+        .where(~F.col("before.order_status").eqNullSafe(F.col("order_status")))
+        .with_columns(since=previous("last_updated"))
+        .rows()
+        .dropna(subset=["since"])
+        .groupBy(F.col("before.order_status").alias("from_status"), F.col("order_status").alias("to_status"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("order_id").alias("order_count"),
             F.avg(wait).alias("mean_seconds"),
             F.max(wait).alias("max_seconds"),
-            F.count_if(F.col("last.rider_id") != F.col("following.rider_id")).alias("rider_swaps"),
+            F.count_if(F.col("before.rider_id") != F.col("rider_id")).alias("rider_swaps"),
         )
     )
 
@@ -83,14 +91,20 @@ def open_order_backlog(
 def calls_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who was phoned while orders were in each status, which shows where the process needs a human.
 
-    A call that precedes every known version of its order, or names none, is 'unmatched'.
+    Calls are sorted in among their order's versions rather than joined to all of them. One that precedes
+    every known version, or names no order, is 'unmatched'.
     """
     tables = Tables(spark, data_dir)
-    calls = tables.read("order_calls").groupBy("order_id", "created", callee().alias("callee")).count()
-    versions = tables.feed(ORDER_FEED).select(*ORDER_VERSION, "order_status").distinct()
-    status = label("order_status", "unknown", held_in="matched.order_status")
+    versions = tables.feed(ORDER_FEED).selectExpr("order_id", "last_updated AS created", "struct(order_status) version")
+    events = tables.read("order_calls").unionByName(versions, allowMissingColumns=True)
+    order = ["created", "call_id"]
+    known = label("order_status", "unknown", held_in="version.order_status")
+    status = F.when(F.col("version").isNull(), "unmatched").otherwise(known)
     return (
-        as_of_join(calls, versions, "order_id", "created", "last_updated")
-        .groupBy(F.when(F.col("matched").isNull(), "unmatched").otherwise(status).alias("status_then"), "callee")
-        .agg(F.sum("count").alias("calls"), F.count_distinct("order_id").alias("order_count"))
+        Timelines.of(events, "order_id", order, by_minute(*order), winner="created")
+        .with_columns(version=previous("version"))
+        .rows()
+        .dropna(subset=["call_id"])
+        .groupBy(status.alias("status_then"), callee().alias("callee"))
+        .agg(F.count("*").alias("calls"), F.count_distinct("order_id").alias("order_count"))
     )

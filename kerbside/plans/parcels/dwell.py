@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kerbside.clock import AS_OF
 from kerbside.functions.codes import RequestState
 from kerbside.functions.times import HOUR, exact_units, moment
-from kerbside.operators.sequences import runs, unchanged
+from kerbside.operators.timelines import following
+from kerbside.plans.parcels.stays import state_changes
 from kerbside.sources.tables import Tables
 
 
@@ -20,13 +21,13 @@ def request_state_dwell(
     Repeated scans of one state are one stay. A parcel that has reached a final state is never stuck.
     """
     tables = Tables(spark, data_dir)
-    stays = runs(tables.scans(), ["request_id"], "action_time", unchanged("new_state"), tiebreak="log_id")
-    state, since = F.col("first.new_state"), F.col("first.action_time")
-    hours = exact_units(HOUR, since, "following.action_time")
-    unfinished = F.col("following").isNull()
+    stays = state_changes(tables).with_columns(left_at=following("action_time")).rows()
+    state, since = F.col("new_state"), F.col("action_time")
+    hours = exact_units(HOUR, since, "left_at")
+    unfinished = F.col("left_at").isNull()
     stuck = unfinished & (since < moment(now - stuck_after)) & ~state.isin(*RequestState.FINAL)
     # Totals per parcel and state come first, so that a parcel with an endless log does not skew the join.
-    per_parcel = stays.groupBy("request_id", state.alias("new_state")).agg(
+    per_parcel = stays.groupBy("request_id", "new_state").agg(
         F.count_if(~unfinished).alias("finished"),
         F.sum(hours).alias("hours"),
         F.max(hours).alias("max_hours"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.codes import RequestState
-from kerbside.operators.sequences import runs, unchanged
+from kerbside.plans.parcels.stays import state_changes
 from kerbside.sources.tables import Tables
 
 SCHEMA = "client_id bigint, new_state int, moves_out bigint, delivery_chance double"
@@ -20,9 +20,10 @@ def parcel_delivery_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     return (
-        runs(tables.scans(), ["request_id"], "action_time", unchanged("new_state"), tiebreak="log_id")
-        .where(F.col("following").isNotNull())
-        .groupBy("request_id", F.col("first.new_state").alias("origin"), F.col("following.new_state").alias("target"))
+        state_changes(tables)
+        .rows()
+        .dropna(subset=["old_state"])
+        .groupBy("request_id", F.col("old_state").alias("origin"), F.col("new_state").alias("target"))
         .count()
         .join(tables.current_requests().dropna(subset=["client_id"]), "request_id")
         .groupBy("client_id", "origin", "target")

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import Point, distance_m
 from kerbside.functions.orders import is_delivered
 from kerbside.functions.riders import PING_FRESHNESS
-from kerbside.functions.values import or_zero
-from kerbside.operators.sequences import as_of_join, running, time_block, with_neighbours
+from kerbside.functions.times import MICROSECOND
+from kerbside.functions.values import flag, or_zero
+from kerbside.operators.timelines import following, previous, sum_before
+from kerbside.plans.tracking.tracks import TIME, fix, rider_tracks
 from kerbside.sources.tables import Tables
 
-# Exact sums, so that the difference of two readings loses nothing however far a rider has come.
-_METRES = "decimal(24,9)"
-
-# The order of rows at one instant. It leaves a fix at the very time of pickup or delivery outside the trip.
-_DELIVERY, _FIX, _PICKUP = range(3)
+# Sums of this type are exact, so the difference of two readings loses nothing however far a rider has come.
+_METRES = "decimal(17,9)"
 
 
 def delivery_location_check(
@@ -27,13 +26,14 @@ def delivery_location_check(
     Unlike the trip points that the app sends with the order, pings are not in the rider's hands.
     """
     tables = Tables(spark, data_dir)
+    address = F.when(Point.of().usable(), Point.of().struct()).alias("address")
     deliveries = (
         tables.current_orders()
         .where(is_delivered())
         .dropna(subset=["rider_id", "delivered_time"])
-        .select("order_id", "rider_id", "delivered_time", *Point._fields)
+        .select("order_id", "rider_id", F.col("delivered_time").alias(TIME), address)
     )
-    fresh = F.col("delivered_time") - F.col("matched.update_timestamp") <= freshness
+    ping = F.col("ping")
     verdict = (
         F.when(F.col("location_id").isNull(), "no_ping")
         .when(F.col("distance_m").isNull(), "no_address")
@@ -41,14 +41,17 @@ def delivery_location_check(
         .otherwise("near")
     )
     return (
-        as_of_join(deliveries, tables.fixes(), "rider_id", "delivered_time", "update_timestamp")
-        .withColumn("ping", F.when(fresh, F.col("matched")))
+        rider_tracks(tables, deliveries, ["order_id"])
+        .with_columns(ping=previous(fix(TIME, "location_id")))
+        .rows()
+        .dropna(subset=["order_id"])
+        .withColumn("ping", F.when(F.col(TIME) - ping[TIME] <= freshness, ping))
         .select(
             "order_id",
             "rider_id",
             "ping.location_id",
-            F.col("ping.update_timestamp").alias("ping_time"),
-            F.when(Point.of().usable(), distance_m(Point.of("ping"), Point.of())).alias("distance_m"),
+            ping[TIME].alias("ping_time"),
+            distance_m(Point.of(ping), Point.of("address")).alias("distance_m"),
         )
         .withColumn("verdict", verdict)
     )
@@ -61,60 +64,44 @@ def trip_distance_audit(spark: SparkSession, data_dir: str, *, max_ratio: float
     Orders are never joined to the fixes between their ends, so overlapping trips cost nothing extra.
     """
     tables = Tables(spark, data_dir)
-    timeline = _trip_ends(tables.current_orders()).unionByName(_legs(tables.fixes()), allowMissingColumns=True)
-    totals = {"fixes": F.sum, "metres": F.sum, "leg": F.max}
-    reading = F.struct(or_zero("fixes").alias("fixes"), "metres", "leg", "point")
-    trips = (
-        running(timeline, ["rider_id"], ["time", "kind"], time_block("time"), totals)
-        .where(F.col("kind") != _FIX)
-        .groupBy("order_id", "rider_id", "billed_km")
-        .agg(F.max_by(reading, "kind").alias("start"), F.min_by(reading, "kind").alias("end"))
-        .withColumn("fixes", F.col("end.fixes") - F.col("start.fixes"))
-    )
-    pickup, drop = Point.of("start.point"), Point.of("end.point")
-    first_fix, last_fix = Point.of("start.leg.target"), Point.of("end.leg.origin")
-    between_fixes = (F.col("end.metres") - F.col("end.leg.metres") - F.col("start.metres")).cast("double")
-    tracked = F.when(F.col("fixes") == 0, distance_m(pickup, drop)).otherwise(
-        distance_m(pickup, first_fix) + between_fixes + distance_m(last_fix, drop)
+    here, before, after = Point.of(), Point.of("before"), Point.of("after")
+    is_fix, is_pickup = F.col("order_id").isNull(), F.col("is_pickup")
+    # A trip's end lies beside the track: the pickup leads to the next fix, and the last fix to the drop.
+    detour = F.when(is_pickup, or_zero(distance_m(before, after)) - distance_m(here, after))
+    reading = F.col("metres") + detour.otherwise(distance_m(before, here)).cast(_METRES)
+    sign = F.when(is_pickup, -1).otherwise(1)
+    pickup, drop = (Point(*[end(name, is_pickup) for name in Point._fields]) for end in (F.max_by, F.min_by))
+
+    def trips(rows: DataFrame) -> DataFrame:
+        fixes = F.sum(F.col("fixes") * sign)
+        metres = F.when(fixes > 0, F.sum(F.when(is_pickup, -F.col("reading")).otherwise(F.col("reading"))))
+        tracked_km = F.coalesce(metres.cast("double"), distance_m(pickup, drop)) / 1000
+        ends = rows.where(~is_fix).withColumn("reading", reading).groupBy("order_id", "rider_id")
+        return ends.agg(fixes.alias("fixes"), tracked_km.alias("tracked_km"), F.max("billed_km").alias("billed_km"))
+
+    return (
+        rider_tracks(tables, _trip_ends(tables.current_orders()), ["order_id", "is_pickup"])
+        .with_columns(before=previous(fix()), after=following(fix()))
+        .with_columns(
+            fixes=sum_before(flag(is_fix)), metres=sum_before(F.when(is_fix, distance_m(before, here).cast(_METRES)))
+        )
+        .apply(trips)
+        .rows()
+        .withColumn("overbilled", F.col("billed_km") > F.col("tracked_km") * max_ratio)
     )
-    audited = trips.select("order_id", "rider_id", "fixes", (tracked / 1000).alias("tracked_km"), "billed_km")
-    return audited.withColumn("overbilled", F.col("billed_km") > F.col("tracked_km") * max_ratio)
 
 
 def _trip_ends(orders: DataFrame) -> DataFrame:
-    """The pickup and the delivery of every order that can be audited, each with its `time`, `kind` and `point`."""
-    points = {"pickup": Point.of_trip("pickup"), "delivered": Point.of_trip("delivered")}
-    billed = F.col("invoice.distance")
+    """The pickup and the drop of every order that can be audited. A fix at the instant of either is outside."""
+    billed, pickup, drop = F.col("invoice.distance"), Point.of_trip("pickup"), Point.of_trip("delivered")
     ends = [
-        F.struct(F.col(f"{step}_time").alias("time"), F.lit(kind).alias("kind"), points[step].struct().alias("point"))
-        for step, kind in (("pickup", _PICKUP), ("delivered", _DELIVERY))
+        F.struct(time.alias(TIME), F.lit(point is pickup).alias("is_pickup"), *point.columns())
+        for point, time in ((pickup, F.col("pickup_time")), (drop, F.col("delivered_time") - MICROSECOND))
     ]
+    both_usable = F.forall("ends", lambda end: F.coalesce(Point.of(end).usable(), F.lit(False)))
     return (
         orders.where(is_delivered() & F.col("rider_id").isNotNull() & (F.col("pickup_time") < F.col("delivered_time")))
-        .where((F.abs(billed) < float("inf")) & points["pickup"].usable() & points["delivered"].usable())
-        .select("order_id", "rider_id", billed.alias("billed_km"), F.inline(F.array(*ends)))
-    )
-
-
-def _legs(fixes: DataFrame) -> DataFrame:
-    """The way from each fix to the rider's next, at the time it begins. An untimed leg leads to the first fix."""
-    here, following = Point.of(), Point.of("following")
-    onward = F.struct(
-        F.col("update_timestamp").alias("time"),
-        F.coalesce(distance_m(here, following), F.lit(0.0)).cast(_METRES).alias("metres"),
-        here.struct().alias("origin"),
-        following.struct().alias("target"),
-    )
-    opening = F.struct(
-        F.lit(None).alias("time"),
-        F.lit(0).alias("metres"),
-        F.lit(None).alias("origin"),
-        here.struct().alias("target"),
-    )
-    legs = F.when(F.col("previous").isNull(), F.array(opening, onward)).otherwise(F.array(onward))
-    return (
-        with_neighbours(fixes, ["rider_id"], "update_timestamp", Point._fields)
-        .select("rider_id", F.explode(legs).alias("leg"))
-        .select("*", "leg.time", "leg.metres", F.lit(_FIX).alias("kind"))
-        .withColumn("fixes", F.col("time").isNotNull().cast("bigint"))
+        .where(F.abs(billed) < float("inf"))
+        .withColumn("ends", F.array(*ends))
+        .select("order_id", "rider_id", billed.alias("billed_km"), F.inline(F.when(both_usable, F.col("ends"))))
     )

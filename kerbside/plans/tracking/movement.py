@@ -2,13 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import Point, distance_m
 from kerbside.functions.riders import PING_FRESHNESS
 from kerbside.functions.times import SECOND, day_of, exact_units
-from kerbside.operators.sequences import runs, with_neighbours
+from kerbside.operators.timelines import previous
+from kerbside.plans.tracking.tracks import TIME, fix, rider_tracks
 from kerbside.sources.tables import Tables
 
 
@@ -20,20 +21,17 @@ def rider_daily_distance(
     A hop faster than any rider can go is a fault of the handset: it counts as a jump and adds no
     distance. A hop longer than `max_silence` counts as a gap in the tracking.
     """
-    keys = ["rider_id", "track_date"]
-    metres, seconds = F.col("metres"), F.col("seconds")
+    origin, metres, seconds = F.col("origin"), F.col("metres"), F.col("seconds")
     jump = metres > seconds * max_speed_m_s
-    hop = {
-        "metres": distance_m(Point.of("previous"), Point.of()),
-        "seconds": exact_units(SECOND, "previous.update_timestamp", "update_timestamp"),
-    }
     return (
-        Tables(spark, data_dir)
-        .fixes()
-        .withColumn("track_date", day_of("update_timestamp"))
-        .transform(with_neighbours, keys, "update_timestamp", Point._fields)
-        .withColumns(hop)
-        .groupBy(*keys)
+        rider_tracks(Tables(spark, data_dir))
+        .with_columns(origin=previous(fix(TIME)))
+        .rows()
+        .withColumn("track_date", day_of(TIME))
+        .withColumn("origin", F.when(day_of(origin[TIME]) == F.col("track_date"), origin))
+        .withColumn("metres", distance_m(Point.of(origin), Point.of()))
+        .withColumn("seconds", exact_units(SECOND, origin[TIME], TIME))
+        .groupBy("rider_id", "track_date")
         .agg(
             F.count("*").alias("fixes"),
             F.count_if(jump).alias("jumps"),
@@ -52,20 +50,22 @@ def rider_idle_stops(
     min_length: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """Where and for how long riders stood still: chains of fixes, each close to the one before in place and time."""
+    time, origin = F.col(TIME), F.col("origin")
+    linked = (time - origin[TIME] <= max_silence) & (distance_m(Point.of(origin), Point.of()) <= max_step_m)
 
-    def stood_still(before: Column, after: Column) -> Column:
-        soon = after["update_timestamp"] - before["update_timestamp"] <= max_silence
-        return soon & (distance_m(Point.of(before), Point.of(after)) <= max_step_m)
+    def chains(fixes: DataFrame) -> DataFrame:
+        return fixes.groupBy("rider_id", F.coalesce("begins", "begun").alias("stop_start")).agg(
+            F.max(time).alias("stop_end"),
+            F.count("*").alias("fixes"),
+            *[F.avg(name).alias(name) for name in Point._fields],
+        )
 
-    fixes = Tables(spark, data_dir).fixes().drop("location_id")
     return (
-        runs(fixes, ["rider_id"], "update_timestamp", stood_still, sums=Point._fields)
-        .select(
-            "rider_id",
-            F.col("first.update_timestamp").alias("stop_start"),
-            F.col("last.update_timestamp").alias("stop_end"),
-            F.col("length").alias("fixes"),
-            *[(F.col(name) / F.col("length")).alias(name) for name in Point._fields],
-        )
+        rider_tracks(Tables(spark, data_dir))
+        .with_columns(origin=previous(fix(TIME)))
+        .apply(lambda fixes: fixes.withColumn("begins", F.when(linked, None).otherwise(time)))
+        .with_columns(begun=previous("begins"))
+        .apply(chains)
+        .rows()
         .where(F.col("stop_end") - F.col("stop_start") >= min_length)
     )

@@ -104,11 +104,6 @@ class Tables:
     def usable_pings(self) -> DataFrame:
         return self.read("rider_locations").where(is_usable_ping())
 
-    def fixes(self) -> DataFrame:
-        """One usable ping per rider and time: the one that arrived last."""
-        last = [F.max_by(name, "location_id").alias(name) for name in ("location_id", "latitude", "longitude")]
-        return self.usable_pings().groupBy("rider_id", "update_timestamp").agg(*last)
-
     def rider_days(self) -> DataFrame:
         """One attendance row per rider and date: a correction replaces what it corrects."""
         marked = self.read("rider_attendance").where("rider_id IS NOT NULL AND attendance_date IS NOT NULL")

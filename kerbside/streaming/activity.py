@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.riders import PING_FRESHNESS, is_timed_ping
 from kerbside.operators.intervals import merge_intervals
-from kerbside.operators.joins import KeySet, lookup
+from kerbside.operators.joins import lookup
 from kerbside.sinks.keyed_table import Layout, Notes
 from kerbside.streaming.runner import StreamJob, cached
 
@@ -67,20 +67,22 @@ def stream_tracking_sessions(
     """
     job = StreamJob(spark, data_dir, store_dir, TRACKING_SESSIONS, live)
 
+    def merged(pieces: DataFrame) -> DataFrame:
+        return merge_intervals(pieces, ["rider_id"], max_silence, sums=["pings"])
+
     def merge(batch: DataFrame, notes: Notes) -> None:
-        with cached(batch) as pings:
-            reach = pings.groupBy("rider_id").agg(
-                (F.min("start") - max_silence).alias("earliest"), (F.max("end") + max_silence).alias("latest")
-            )
-            touched = (
-                job.table.read(KeySet(pings, "rider_id"))
-                .join(reach, "rider_id")
-                .where("last_ping >= earliest AND first_ping <= latest")
-                .drop("earliest", "latest")
-            )
-            pieces = touched.toDF(*pings.columns).union(pings)
-            merged = merge_intervals(pieces, ["rider_id"], max_silence, sums=["pings"])
-            job.table.upsert(merged.toDF(*touched.columns), notes, deleted=touched)
+        with cached(merged(batch)) as new, cached(_within_reach(job.table.read(), new, max_silence)) as touched:
+            periods = merged(touched.toDF(*new.columns).union(new))
+            job.table.upsert(periods.toDF(*touched.columns), notes, deleted=touched)
 
     times = job.source("rider_locations").where(is_timed_ping()).dropDuplicates(["rider_id", "update_timestamp"])
     return job.run(times.selectExpr("rider_id", "update_timestamp AS start", "start AS end", "1L AS pings"), merge)
+
+
+def _within_reach(stored: DataFrame, new: DataFrame, max_silence: timedelta) -> DataFrame:
+    """The stored periods that lie close to the stretch of time in which their rider has new pings."""
+    reach = new.groupBy("rider_id").agg(
+        (F.min("start") - max_silence).alias("earliest"), (F.max("end") + max_silence).alias("latest")
+    )
+    near = stored.join(reach, "rider_id").where("last_ping >= earliest AND first_ping <= latest")
+    return near.select(*stored.columns)

@@ -16,7 +16,6 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("kerbside-tests", local_cores=4, settings=settings)

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from kerbside import jobs
+from kerbside.operators.timelines import MIN_CROWDED_ROWS_SETTING
 from tests.support.compare import STATEMENTS, assert_matches_sql
 from tests.support.plans import plan_of
 
@@ -28,6 +29,7 @@ def test_job_agrees_with_its_sql_on_awkward_rows_in_an_unfriendly_session(
 ):
     # This zone moves its clocks on 9 March 2025, in the middle of the rows.
     configure("spark.sql.session.timeZone", "America/New_York")
+    configure(MIN_CROWDED_ROWS_SETTING, 100)
     result = getattr(jobs, name)(spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, name)
     plan = plan_of(result)
