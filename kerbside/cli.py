@@ -1,4 +1,7 @@
-"""The command line. Each job is a command, and each of its parameters an option of the same name."""
+"""The command line. Each job is a command, and each of its parameters an option of the same name.
+
+Options have the defaults of their parameters, except that `--now` goes by the wall clock.
+"""
 
 import argparse
 import inspect
@@ -75,4 +78,5 @@ def _option(parameter: inspect.Parameter, value_type: Any) -> dict[str, Any]:
     settings = {"type": value, "metavar": notation, "nargs": "*" if several else None}
     if parameter.default is parameter.empty:
         return settings | {"required": True}
-    return settings | {"default": parameter.default, "help": "default: %(default)s"}
+    default = "now" if parameter.name == "now" else parameter.default
+    return settings | {"default": default, "help": "default: %(default)s"}

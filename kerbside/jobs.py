@@ -2,7 +2,9 @@
 
 from kerbside.plans.audits.codes import code_usage_audit
 from kerbside.plans.audits.links import broken_reference_audit
+from kerbside.plans.audits.orders import order_consistency_audit
 from kerbside.plans.audits.pings import late_location_audit
+from kerbside.plans.audits.repeats import repeated_record_audit, shared_phone_audit
 from kerbside.plans.audits.requests import request_status_mismatch
 from kerbside.plans.boards.attendance import rider_attendance_board
 from kerbside.plans.boards.clean_orders import clean_order_board
@@ -27,7 +29,7 @@ from kerbside.plans.feeds.publish import publish_board
 from kerbside.plans.feeds.repair import stale_board_repair
 from kerbside.plans.feeds.retention import superseded_folders
 from kerbside.plans.feeds.trip_points import trip_point_validation
-from kerbside.plans.models.breach import sla_breach_model
+from kerbside.plans.models.breach import score_open_orders, sla_breach_model
 from kerbside.plans.models.delivery_time import delivery_time_model
 from kerbside.plans.models.demand import cluster_demand_forecast
 from kerbside.plans.orders.billing import chain_billing_statement
@@ -44,7 +46,12 @@ from kerbside.plans.places.demand import approx_busy_localities, delivery_hotspo
 from kerbside.plans.places.outlets import outlet_location_estimate, rider_waiting_points
 from kerbside.plans.places.proximity import nearest_cluster_audit, nearest_free_riders
 from kerbside.plans.riders.attendance import attendance_adherence_summary
-from kerbside.plans.riders.duty import cluster_supply_demand, rider_duty_hours, rider_utilization
+from kerbside.plans.riders.duty import (
+    cluster_supply_demand,
+    duty_tracking_coverage,
+    rider_duty_hours,
+    rider_utilization,
+)
 from kerbside.plans.riders.ledger import rider_cash_ledger
 from kerbside.plans.riders.performance import area_lead_scorecard, low_performer_streaks, rider_performance_history
 from kerbside.plans.riders.productivity import cluster_productivity_daily
@@ -62,7 +69,10 @@ from kerbside.streaming.verifications import stream_open_verifications
 JOBS = (
     code_usage_audit,
     broken_reference_audit,
+    order_consistency_audit,
     late_location_audit,
+    repeated_record_audit,
+    shared_phone_audit,
     request_status_mismatch,
     rider_attendance_board,
     clean_order_board,
@@ -90,6 +100,7 @@ JOBS = (
     superseded_folders,
     trip_point_validation,
     sla_breach_model,
+    score_open_orders,
     delivery_time_model,
     cluster_demand_forecast,
     chain_billing_statement,
@@ -117,6 +128,7 @@ JOBS = (
     attendance_adherence_summary,
     rider_duty_hours,
     rider_utilization,
+    duty_tracking_coverage,
     cluster_supply_demand,
     rider_cash_ledger,
     rider_performance_history,

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import MICROSECOND, MINUTE, floor_time
+from kerbside.functions.times import MICROSECOND, MINUTE, floor_time, whole_units
 
 
 def split_intervals(intervals: DataFrame, unit: timedelta) -> DataFrame:
@@ -25,12 +25,13 @@ def merge_intervals(
 ) -> DataFrame:
     """Unite each key's periods that overlap, touch or lie at most `gap` apart, adding up `sums`.
 
-    Periods that start in the same minute and reach its end must overlap, as must those that start
-    together. They are united before the shuffle, so a key's sort grows with the time it spans and
-    not with its number of rows.
+    Periods that start in the same short block of time and reach its end belong together, as do those
+    that start at one instant. They are united before the shuffle, so a key's sort grows with the time
+    it spans and not with its number of rows.
     """
     united = [F.min("start").alias("start"), F.max("end").alias("end"), *[F.sum(name).alias(name) for name in sums]]
-    block_end = floor_time("start", MINUTE) + MINUTE
+    block = max(gap, MINUTE)
+    block_end = floor_time("start", block) + block
     shared_moment = F.when(F.col("end") + gap >= block_end, block_end).otherwise(F.col("start"))
     bundles = intervals.groupBy(*keys, shared_moment.alias("_shared")).agg(*united)
 
@@ -43,3 +44,19 @@ def merge_intervals(
         .agg(*united)
         .drop("_period")
     )
+
+
+def covered_time(first: DataFrame, second: DataFrame, key: str, unit: timedelta) -> DataFrame:
+    """Per key, the units of time within periods of the `first` kind, of the `second`, and of `both`.
+
+    What is both is the two totals less the time that is either, so the periods are never paired up.
+    """
+    periods = first.withColumn("kind", F.lit("first")).unionByName(second.withColumn("kind", F.lit("second")))
+    length = whole_units(MICROSECOND, "start", "end")
+    totals = {kind: F.sum(F.when(F.col("kind") == kind, length).otherwise(0)) for kind in ("first", "second", "either")}
+    totals["both"] = totals["first"] + totals["second"] - totals.pop("either")
+    return (
+        merge_intervals(periods.withColumn("kind", F.explode(F.array("kind", F.lit("either")))), [key, "kind"])
+        .groupBy(key)
+        .agg(*[(total / (unit // MICROSECOND)).alias(name) for name, total in totals.items()])
+    )

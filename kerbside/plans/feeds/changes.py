@@ -1,6 +1,6 @@
 """What a consumer of the feeds has to take next."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +53,15 @@ def order_changes_since(
 
 
 def sla_refresh_set(
-    spark: SparkSession, data_dir: str, *, day: date = AS_OF.date(), position: datetime = AS_OF - timedelta(hours=5)
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, position: datetime | None = None
 ) -> DataFrame:
-    """The orders placed on a day that changed or were called about after a position, and which of the two it was.
+    """Today's orders that changed or were called about after a position, by default in the last five hours.
 
     `next_position` covers both clocks; one that followed only the orders would return called ones for ever.
     """
     tables = Tables(spark, data_dir)
-    placed = on_day("order_time", day)
+    position = position or now - timedelta(hours=5)
+    placed = on_day("order_time", now.date())
     ids = KeySet(tables.feed(ORDER_FEED).where(placed), "order_id")
     calls = tables.feed(CALL_LOG, ids).groupBy("order_id")
     changed, called = changed_since("last_updated", position), changed_since("last_called_at", position)
@@ -78,15 +79,16 @@ def sla_refresh_set(
 
 
 def verification_refresh_set(
-    spark: SparkSession, data_dir: str, *, day: date = AS_OF.date(), position: datetime = AS_OF - timedelta(minutes=5)
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, position: datetime | None = None
 ) -> DataFrame:
-    """The verifications that `changed` after a position, and those of a day's orders that have an `open_reason`.
+    """The verifications that `changed` after a position, by default in the last five minutes, and today's open ones.
 
     Older apps let a delivery end without its code, so it is open while 'unverified'. Newer ones do not,
     so it is open while 'in_progress'.
     """
     tables = Tables(spark, data_dir)
-    changed = changed_since("timestamp_updated", position)
+    day = now.date()
+    changed = changed_since("timestamp_updated", position or now - timedelta(minutes=5))
     placed = tables.feed(ORDER_FEED).where(on_day("order_time", day)).select("order_id")
     ids = KeySet(tables.feed(VERIFICATION_FEED).where(changed).select("order_id").union(placed), "order_id")
     return (

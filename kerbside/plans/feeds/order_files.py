@@ -7,8 +7,8 @@ from kerbside.files import SharedPath
 from kerbside.functions.times import day_of
 from kerbside.sinks.period_folders import write_partitions
 from kerbside.sources.streams import RAW_RECORD, stream_csv
-from kerbside.streaming.runner import cached, run_stream
-from kerbside.workspace import open_store
+from kerbside.streaming.runner import run_stream
+from kerbside.workspace import open_store, staged
 
 # The columns of an export, in the order of its header.
 EXPORT_COLUMNS = {
@@ -43,7 +43,7 @@ def load_order_files(
     )
 
     def load(batch: DataFrame, number: int) -> None:
-        with cached(batch.withColumns({"outcome": outcome, "load": F.lit(number)})) as records:
+        with staged(batch.withColumns({"outcome": outcome, "load": F.lit(number)})) as records:
             accepted = records.where(F.col("outcome") == ACCEPTED).withColumns(typed).drop("outcome", RAW_RECORD)
             by_day = accepted.withColumn("updated_date", day_of("last_updated")).hint("rebalance", "updated_date")
             write_partitions(by_day, table, ["updated_date", "load"])

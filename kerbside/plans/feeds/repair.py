@@ -37,8 +37,8 @@ def stale_board_repair(
 
     board = KeyedTable(store, BOARD)
     stale = materialize(stale_rows(board.read(), tables.current_orders()), "stale-rows")
-    updates = stale.where(F.col("repair") == "update").select("order_id", "current_updated", "current_status")
-    board.upsert(updates.toDF(*board.schema.names), deleted=stale)
+    current = stale.withColumnsRenamed({"current_updated": "last_updated", "current_status": "order_status"})
+    board.upsert(current, deleted=F.col("repair") == "delete")
     return stale
 
 

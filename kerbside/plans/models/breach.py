@@ -10,10 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.clock import HOLDOUT_START
+from kerbside.clock import AS_OF, HOLDOUT_START
 from kerbside.files import SharedPath
+from kerbside.functions.codes import OrderStatus
 from kerbside.functions.orders import is_delivered, met_delivery
-from kerbside.functions.times import MINUTE, exact_units, moment
+from kerbside.functions.times import MINUTE, exact_units, moment, on_day
 from kerbside.functions.values import flag, or_zero
 from kerbside.plans.models.duration import DurationModel, credible_minutes, with_features
 from kerbside.plans.models.shelf import ModelShelf
@@ -79,6 +80,15 @@ def sla_breach_model(
     return scores
 
 
+def score_open_orders(spark: SparkSession, data_dir: str, store_dir: str, *, now: datetime = AS_OF) -> DataFrame:
+    """The expected minutes and the risk of today's open orders, by the model that `sla_breach_model` last stored."""
+    tables = Tables(spark, data_dir)
+    model = BreachModel.load(ModelShelf(open_store(spark, store_dir), MODEL_NAME).current_version())
+    is_open = F.col("order_status").isin(*OrderStatus.OPEN) & on_day("scheduled_time", now.date())
+    orders = with_features(tables.current_orders_where(is_open), tables.sellers())
+    return model.predict(orders).select("order_id", "seller_id", "scheduled_time", "predicted_minutes", "risk")
+
+
 def _test_results(scores: DataFrame) -> dict[str, float | None]:
     """How often a late order has a higher risk than one on time, from the counts per thousandth of risk."""
     steps = scores.groupBy(F.round("risk", 3)).agg(F.sum("breached"), F.sum(1 - F.col("breached")))

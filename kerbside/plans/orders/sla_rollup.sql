@@ -1,7 +1,7 @@
 -- Service levels met per cluster and day, with subtotals.
 WITH current_orders AS (
     SELECT * FROM delivery_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC) = 1
-), judged AS (
+), rated AS (
     SELECT city, cluster_id, order_time::DATE AS order_date,
            pickup_time < order_time + to_minutes(coalesce(slas[1].pickup_sla, 15)) AS pickup,
            delivered_time < order_time + to_minutes(coalesce(slas[1].delivered_sla, 45)) AS delivery
@@ -14,6 +14,6 @@ SELECT CASE grouping(city, cluster_id, order_date)
        city, cluster_id, order_date, count(*) AS order_count, count(*) FILTER (pickup) AS pickup_met,
        count(*) FILTER (delivery) AS delivery_met, count(*) FILTER (pickup AND delivery) AS both_met,
        both_met / order_count AS met_rate
-FROM judged
+FROM rated
 GROUP BY ROLLUP (city, cluster_id, order_date)
 HAVING count(*) > 0

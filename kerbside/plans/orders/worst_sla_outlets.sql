@@ -1,7 +1,7 @@
 -- The ten outlets per city with the most late deliveries.
 WITH current_orders AS (
     SELECT * FROM delivery_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC) = 1
-), judged AS (
+), rated AS (
     SELECT city_id, seller_id, outlet_name,
            delivered_time >= order_time + to_minutes(coalesce(slas[1].delivered_sla, 45)) AS late,
            (SELECT count(*) FROM order_calls WHERE order_id = o.order_id) AS calls
@@ -10,7 +10,7 @@ WITH current_orders AS (
 ), outlets AS (
     SELECT city_id, seller_id, outlet_name, count(*) AS deliveries, count(*) FILTER (late) AS late_deliveries,
            sum(calls) FILTER (late)::BIGINT AS late_calls
-    FROM judged
+    FROM rated
     GROUP BY ALL
 )
 SELECT city_id,

@@ -3,15 +3,16 @@
 Sessions overlap, repeat and are left open. An open one counts until midnight or `now`, whichever is first.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.clock import AS_OF
+from kerbside.functions.riders import PING_FRESHNESS
 from kerbside.functions.times import DAY, HOUR, MICROSECOND, SECOND, day_of, floor_time, whole_units
 from kerbside.functions.values import nan_to_null
-from kerbside.operators.intervals import merge_intervals, split_intervals
+from kerbside.operators.intervals import covered_time, merge_intervals, split_intervals
 from kerbside.operators.joins import lookup
 from kerbside.sources.tables import Tables
 
@@ -29,7 +30,7 @@ def rider_duty_hours(spark: SparkSession, data_dir: str, *, now: datetime = AS_O
         .transform(merge_intervals, keys)
         .groupBy(*keys)
         .agg(
-            (F.sum(_microseconds()) / (HOUR // MICROSECOND)).alias("duty_hours"),
+            (F.sum(whole_units(MICROSECOND, "start", "end")) / (HOUR // MICROSECOND)).alias("duty_hours"),
             F.count("*").alias("stretches"),
             F.min("start").alias("first_on"),
             F.max("end").alias("last_off"),
@@ -39,32 +40,35 @@ def rider_duty_hours(spark: SparkSession, data_dir: str, *, now: datetime = AS_O
 
 
 def rider_utilization(spark: SparkSession, data_dir: str, *, now: datetime = AS_OF) -> DataFrame:
-    """Each rider's time on duty, time between accepting and delivering orders, and the time that is both.
-
-    The overlap is the two totals less the time that is either, so sessions and orders are never paired up.
-    """
+    """Each rider's time on duty, time between accepting and delivering orders, and the time that is both."""
     tables = Tables(spark, data_dir)
-    duty = tables.duty_periods(now).withColumn("kind", F.lit("duty"))
     busy = (
         tables.current_orders()
-        .selectExpr("rider_id", "accept_time AS start", "delivered_time AS end", "'busy' AS kind")
+        .selectExpr("rider_id", "accept_time AS start", "delivered_time AS end")
         .where(F.col("rider_id").isNotNull() & (F.col("start") < F.col("end")))
     )
-    on_duty, at_work, either = (
-        F.sum(F.when(F.col("kind") == kind, _microseconds()).otherwise(0)) for kind in ("duty", "busy", "either")
+    return (
+        covered_time(tables.duty_periods(now), busy, "rider_id", SECOND)
+        .withColumnsRenamed({"first": "duty_seconds", "second": "busy_seconds", "both": "busy_on_duty_seconds"})
+        .withColumn("utilization", F.try_divide("busy_on_duty_seconds", "duty_seconds"))
     )
-    both, second = on_duty + at_work - either, SECOND // MICROSECOND
+
+
+def duty_tracking_coverage(
+    spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, freshness: timedelta = PING_FRESHNESS
+) -> DataFrame:
+    """The share of each rider's time on duty in which the last ping was still fresh.
+
+    For the rest of it dispatchers cannot see the rider, who is then suggested for no order.
+    """
+    tables = Tables(spark, data_dir)
+    time = F.col("update_timestamp")
+    tracked = tables.timed_pings().select("rider_id", time.alias("start"), (time + freshness).alias("end"))
     return (
-        duty.unionByName(busy)
-        .withColumn("kind", F.explode(F.array("kind", F.lit("either"))))
-        .transform(merge_intervals, ["rider_id", "kind"])
-        .groupBy("rider_id")
-        .agg(
-            (on_duty / second).alias("duty_seconds"),
-            (at_work / second).alias("busy_seconds"),
-            (both / second).alias("busy_on_duty_seconds"),
-            F.try_divide(both, on_duty).alias("utilization"),
-        )
+        covered_time(tables.duty_periods(now), tracked, "rider_id", HOUR)
+        .select("rider_id", F.col("first").alias("duty_hours"), F.col("both").alias("tracked_hours"))
+        .where(F.col("duty_hours") > 0)
+        .withColumn("coverage", F.col("tracked_hours") / F.col("duty_hours"))
     )
 
 
@@ -89,7 +93,3 @@ def cluster_supply_demand(spark: SparkSession, data_dir: str, *, now: datetime =
         .fillna(0, ["order_count", "riders_on_duty"])
         .withColumn("orders_per_rider", F.try_divide("order_count", "riders_on_duty"))
     )
-
-
-def _microseconds() -> Column:
-    return whole_units(MICROSECOND, "start", "end")

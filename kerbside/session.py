@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, planning and tasks share a JVM, in which throughput counts for more than short pauses.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def build_session(
     app_name: str = "kerbside", local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -26,5 +29,6 @@ def build_session(
     """Start or join a session: on this machine with `local_cores`, otherwise wherever spark-submit points."""
     builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        local = {"spark.sql.shuffle.partitions": local_cores, "spark.driver.defaultJavaOptions": LOCAL_JVM_OPTIONS}
+        builder = builder.master(f"local[{local_cores}]").config(map=local)
     return builder.config(map=dict(settings or {})).getOrCreate()

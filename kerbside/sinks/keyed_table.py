@@ -96,22 +96,22 @@ class KeyedTable:
         reader = commits.spark.read.schema(f"notes struct<{notes_schema}>")
         return reader.json(commits.path, recursiveFileLookup=True).select("notes.*")
 
-    def upsert(self, rows: DataFrame, notes: Notes | None = None, deleted: DataFrame | None = None) -> None:
-        """Commit `rows`, one per key, and remove those keys of `deleted` that are not among them.
+    def upsert(self, rows: DataFrame, notes: Notes | None = None, deleted: DataFrame | Column | None = None) -> None:
+        """Commit `rows`, one per key. `deleted` picks rows to remove instead, or lists keys to remove if not in `rows`.
 
         A column of the wrong type, or a null in one declared NOT NULL, raises and leaves the table as it is.
         """
-        change = self._conform(rows, F.lit(0))
-        if deleted is not None:
-            if self.layout.version:
-                raise ValueError(f"{self.layout.name} keeps versions, so its rows cannot be deleted")
-            removals = deleted.select(*self.layout.key, *self._marks(F.lit(0), present=False))
+        if deleted is not None and self.layout.version:
+            raise ValueError(f"{self.layout.name} keeps versions, so its rows cannot be deleted")
+        change = self._conform(rows, present=~deleted if isinstance(deleted, Column) else True)
+        if isinstance(deleted, DataFrame):
+            removals = deleted.select(*self.layout.key, *self._marks(present=False))
             change = latest_per_key(change.unionByName(removals, allowMissingColumns=True), self.layout.key, [_PRESENT])
         self._commit(self._compacted(), self._write(change), notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Commit `rows` as the whole table."""
-        self._commit({}, self._write(self._conform(rows, F.lit(0))), notes)
+        self._commit({}, self._write(self._conform(rows)), notes)
 
     def upsert_in_steps(self, rows: DataFrame, step: Column, steps: Sequence[tuple[int, Notes]]) -> None:
         """Write several upserts in one pass, then commit them one after the other.
@@ -124,16 +124,17 @@ class KeyedTable:
         for row_count, notes in steps:
             self._commit(self._compacted(), {f"{name}/commit={self.commit_number + 1}": row_count}, notes)
 
-    def _conform(self, rows: DataFrame, step: Column) -> DataFrame:
+    def _conform(self, rows: DataFrame, step: Column | int = 0, present: Column | bool = True) -> DataFrame:
         check_schema(self.layout.name, rows.schema, self.schema)
         columns = [
             name if field.nullable else F.coalesce(name, F.raise_error(f"{name} must not be null")).alias(name)
             for name, field in zip(self.schema.names, self.schema)
         ]
-        return rows.select(*columns, *self._marks(step, present=True))
+        return rows.select(*columns, *self._marks(step, present))
 
-    def _marks(self, step: Column, present: bool) -> list[Column]:
-        return [(step + self.commit_number + 1).cast("bigint").alias(COMMIT_COLUMN), F.lit(present).alias(_PRESENT)]
+    def _marks(self, step: Column | int = 0, present: Column | bool = True) -> list[Column]:
+        number = F.lit(step + self.commit_number + 1).cast("bigint")
+        return [number.alias(COMMIT_COLUMN), F.lit(present).alias(_PRESENT)]
 
     def _part_path(self, name: str) -> str:
         return (self.folder / "rows" / name).path

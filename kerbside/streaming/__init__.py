@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as source files arrive.
 
-None sets a watermark: rows count however late they are, and any order or split of the input gives the
-same table. Each stops when the input is used up or, with `live=True`, looks for more every minute.
-Run again with the same `store_dir`, it resumes from its checkpoint.
+By default none sets a watermark: rows count however late they are, and any order or split of the input
+gives the same table. Each stops when the input is used up or, with `live=True`, looks for more every
+minute. Run again with the same `store_dir`, it resumes from its checkpoint.
 """

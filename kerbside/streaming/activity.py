@@ -1,4 +1,8 @@
-"""When riders' handsets report, from the live pings. Coordinates play no part."""
+"""When riders' handsets report, from the live pings. Coordinates play no part.
+
+To count a resent ping once, these streams remember every ping. With a `horizon` they forget, and from
+then on ignore, those that are that much older than the newest.
+"""
 
 from datetime import timedelta
 
@@ -9,7 +13,8 @@ from kerbside.functions.riders import PING_FRESHNESS, is_timed_ping
 from kerbside.operators.intervals import merge_intervals
 from kerbside.operators.joins import lookup
 from kerbside.sinks.keyed_table import Layout, Notes
-from kerbside.streaming.runner import StreamJob, cached
+from kerbside.streaming.runner import StreamJob
+from kerbside.workspace import staged
 
 ACTIVE_RIDERS = Layout(
     name="stream_active_riders",
@@ -31,6 +36,7 @@ def stream_active_riders(
     live: bool = False,
     window: str = "15 minutes",
     slide: str = "5 minutes",
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep the exact number of reporting riders and of their pings, per home cluster and sliding window.
 
@@ -39,14 +45,13 @@ def stream_active_riders(
     """
     job = StreamJob(spark, data_dir, store_dir, ACTIVE_RIDERS, live)
     homes = job.tables().riders().select("rider_id", "cluster_id").dropna()
-    pings = job.source("rider_locations").where(is_timed_ping())
-    pings = lookup(pings, homes, "rider_id", "inner", spread_by=["location_id"])
-    in_windows = ["rider_id", "cluster_id", F.window("update_timestamp", window, slide)["start"].alias("window_start")]
-    new_pings = pings.dropDuplicates(["rider_id", "update_timestamp"]).select(*in_windows)
-    new_riders = pings.select(*in_windows).dropDuplicates()
+    pings = lookup(_pings(job, horizon), homes, "rider_id", "inner", spread_by=["location_id"])
+    window_start = F.window("update_timestamp", window, slide)["start"]
+    new_pings = _first_sights(pings, "update_timestamp", horizon).withColumn("window_start", window_start)
+    new_riders = _first_sights(pings.withColumn("window_start", window_start), "window_start", horizon)
     return job.run(
-        new_pings.withColumn("is_ping", F.lit(True))
-        .union(new_riders.withColumn("is_ping", F.lit(False)))
+        new_pings.select(*ACTIVE_RIDERS.key, F.lit(True).alias("is_ping"))
+        .union(new_riders.select(*ACTIVE_RIDERS.key, F.lit(False)))
         .groupBy(*ACTIVE_RIDERS.key)
         .agg(F.count_if(~F.col("is_ping")).alias("active_riders"), F.count_if("is_ping").alias("pings"))
     )
@@ -59,6 +64,7 @@ def stream_tracking_sessions(
     *,
     live: bool = False,
     max_silence: timedelta = PING_FRESHNESS,
+    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep each rider's periods of unbroken tracking; what lies between them is a blackout.
 
@@ -67,18 +73,30 @@ def stream_tracking_sessions(
     """
     job = StreamJob(spark, data_dir, store_dir, TRACKING_SESSIONS, live)
 
-    def merged(pieces: DataFrame) -> DataFrame:
-        return merge_intervals(pieces, ["rider_id"], max_silence, sums=["pings"])
-
     def merge(batch: DataFrame, notes: Notes) -> None:
-        with cached(merged(batch)) as new, cached(_within_reach(job.table.read(), new, max_silence)) as touched:
-            periods = merged(touched.toDF(*new.columns).union(new))
+        with staged(batch) as new:
+            touched = _within_reach(job.table.read(), new, max_silence)
+            periods = merge_intervals(touched.toDF(*new.columns).union(new), ["rider_id"], max_silence, sums=["pings"])
             job.table.upsert(periods.toDF(*touched.columns), notes, deleted=touched)
 
-    times = job.source("rider_locations").where(is_timed_ping()).dropDuplicates(["rider_id", "update_timestamp"])
+    times = _first_sights(_pings(job, horizon), "update_timestamp", horizon)
     return job.run(times.selectExpr("rider_id", "update_timestamp AS start", "start AS end", "1L AS pings"), merge)
 
 
+def _pings(job: StreamJob, horizon: timedelta | None) -> DataFrame:
+    pings = job.source("rider_locations").where(is_timed_ping())
+    if not horizon:
+        return pings
+    # One handset whose clock runs ahead must not make all other pings look old.
+    sent = F.least(F.col("update_timestamp").cast("timestamp"), F.current_timestamp())
+    return pings.withColumn("sent", sent).withWatermark("sent", f"{horizon.total_seconds()} seconds")
+
+
+def _first_sights(pings: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
+    keys = ["rider_id", time]
+    return pings.dropDuplicatesWithinWatermark(keys) if horizon else pings.dropDuplicates(keys)
+
+
 def _within_reach(stored: DataFrame, new: DataFrame, max_silence: timedelta) -> DataFrame:
     """The stored periods that lie close to the stretch of time in which their rider has new pings."""
     reach = new.groupBy("rider_id").agg(

@@ -11,7 +11,8 @@ from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.tables import latest_order_versions
-from kerbside.streaming.runner import StreamJob, cached, has_applied
+from kerbside.streaming.runner import StreamJob, has_applied
+from kerbside.workspace import staged
 
 CURRENT_ORDERS = Layout(
     name="stream_order_upsert", key=["order_id"], version="last_updated", schema=SCHEMAS["delivery_orders"]
@@ -100,7 +101,7 @@ def stream_order_status_counts(
     totals = KeyedTable(job.store, STATUS_COUNTS)
 
     def move(batch: DataFrame, notes: Notes) -> None:
-        with cached(latest_order_versions(batch)) as arrived:
+        with staged(latest_order_versions(batch)) as arrived:
             # The totals go first: once the orders are stored, their former groups are no longer known.
             if not has_applied(totals, notes["batch"]):
                 before = job.table.read(KeySet(arrived, "order_id"))

@@ -13,7 +13,8 @@ from kerbside.functions.times import moment
 from kerbside.operators.joins import lookup
 from kerbside.sinks.keyed_table import Layout, Notes
 from kerbside.sources.tables import Tables
-from kerbside.streaming.runner import StreamJob, cached
+from kerbside.streaming.runner import StreamJob
+from kerbside.workspace import staged
 
 LATEST_LOCATIONS = Layout(
     name="stream_latest_location",
@@ -45,7 +46,7 @@ def stream_latest_location(
     """Keep every rider's last usable position, and tell who has been `silent` for longer than `freshness`.
 
     A ping from a clock that runs ahead would hide all true ones after it, so pings later than `now` (if
-    `live`, than their batch) are ignored. Silence comes without any ping, so it is judged on reading.
+    `live`, than their batch) are ignored. Silence comes without any ping, so it is worked out on reading.
     """
     job = StreamJob(spark, data_dir, store_dir, LATEST_LOCATIONS, live)
     present = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()) if live else moment(now)
@@ -71,7 +72,7 @@ def stream_geofence_alerts(
     job = StreamJob(spark, data_dir, store_dir, GEOFENCE_ALERTS, live)
 
     def alert(batch: DataFrame, notes: Notes) -> None:
-        with cached(_outside(batch, job.tables(), radius_m).select(*job.table.schema.names).distinct()) as alerts:
+        with staged(_outside(batch, job.tables(), radius_m).select(*job.table.schema.names).distinct()) as alerts:
             (earliest,) = alerts.agg(F.min("update_timestamp")).first()
             if earliest:
                 raised = job.table.read().where(F.col("update_timestamp") >= moment(earliest))

@@ -1,7 +1,6 @@
 """Running a stream into a keyed table, so that every batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,12 +61,3 @@ def run_stream(
 
 def has_applied(table: KeyedTable, batch_number: int) -> bool:
     return batch_number <= table.notes.get("batch", -1)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch's rows while they are used more than once. Their lineage stays, so lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.clock import AS_OF, CYCLE_INTERVAL, cycle_times
 from kerbside.functions.times import MINUTE, whole_units
 from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
-from kerbside.streaming.runner import StreamJob, cached
+from kerbside.streaming.runner import StreamJob
 
 UNCONFIRMED_CODES = Layout(
     name="stream_unconfirmed_codes",
@@ -47,8 +47,7 @@ def stream_open_verifications(
     changed = job.source("order_verifications").groupBy("order_id").agg(first_seen, *latest)
 
     def keep_unconfirmed(batch: DataFrame, notes: Notes) -> None:
-        with cached(batch) as codes:
-            job.table.upsert(codes.where(F.col("is_verified") == 0), notes, deleted=codes)
+        job.table.upsert(batch, notes, deleted=~F.col("is_verified").eqNullSafe(0))
 
     for cycle_time in cycle_times(now, interval, cycles):
         unconfirmed = job.run(changed, keep_unconfirmed)

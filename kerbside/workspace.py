@@ -4,6 +4,8 @@ Both are shared by the whole cluster, so nothing is lost with an executor.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,10 +29,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage and tells the optimizer the true size, which decides what may be broadcast.
     """
+    return _through(scratch_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for the length of a block only, as a stream's batch needs it.
+
+    A batch that is used twice would otherwise run the stream's stateful steps twice.
+    """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose).path
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = SharedPath(spark, _shared_root(spark)).new_folder("kerbside-batch")
+    try:
+        yield _through(folder, rows)
+    finally:
+        folder.remove()
+
+
+def _through(folder: SharedPath, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def _shared_root(spark: SparkSession) -> str:

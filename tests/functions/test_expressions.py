@@ -68,7 +68,7 @@ def test_a_time_belongs_to_the_first_tick_not_before_it(value, clock, tick):
 
 @pytest.mark.parametrize(
     "clock, slot",
-    [("07:00", "S1"), ("09:29", "S1"), ("09:29:00.5", "other"), ("09:30", "S2"), ("12:00:01", "other"), ("19:30", "S4")],
+    {"07:00": "S1", "09:29": "S1", "09:29:00.5": "other", "09:30": "S2", "12:00:01": "other", "19:30": "S4"}.items(),
 )
 def test_slots(value, clock, slot):
     assert value(slot_of(moment(at(clock)))) == slot
@@ -149,7 +149,13 @@ def test_unusable_latitudes(value, text):
 
 @pytest.mark.parametrize(
     "latitude, longitude, expected",
-    [(57.64911, 10.40744, "u4pruydqqvj"), (42.6, -5.6, "ezs42"), (90, 180, "zzzzzz"), (-90, -180, "000"), (0, 0, "s00")],
+    [
+        (57.64911, 10.40744, "u4pruydqqvj"),
+        (42.6, -5.6, "ezs42"),
+        (90, 180, "zzzzzz"),
+        (-90, -180, "000"),
+        (0, 0, "s00"),
+    ],
 )
 def test_geohashes(value, latitude, longitude, expected):
     assert value(geohash(point(latitude, longitude), len(expected))) == expected

@@ -47,8 +47,9 @@ def check_quantiles(spark, data_dir):
     estimates = jobs.approx_delivery_quantiles(spark, data_dir).collect()
     assert sorted(row[:3] for row in estimates) == sorted((*key, len(values)) for key, values in minutes.items())
     for row in estimates:
+        values = minutes[row[:2]]
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
-            assert (minutes[row[:2]] < estimate).mean() - 0.005 <= share <= (minutes[row[:2]] <= estimate).mean() + 0.005
+            assert (values < estimate).mean() - 0.005 <= share <= (values <= estimate).mean() + 0.005
 
 
 def check_localities(spark, data_dir):

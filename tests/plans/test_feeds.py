@@ -123,5 +123,6 @@ def test_exporting_a_day_again_replaces_only_its_documents(source):
 
 
 def test_columns_that_are_not_as_declared_are_named(spark):
+    rows = spark.sql("SELECT 1 AS id, 'x' AS amount, 1 AS extra")
     with pytest.raises(SchemaMismatchError, match="amount, extra"):
-        check_fields(spark.sql("SELECT 1 AS id, 'x' AS amount, 1 AS extra").schema, {"id": "number", "amount": "number"})
+        check_fields(rows.schema, {"id": "number", "amount": "number"})

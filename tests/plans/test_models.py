@@ -13,6 +13,7 @@ from kerbside.clock import HOLDOUT_START
 from kerbside.files import SharedPath
 from kerbside.plans.models.shelf import ModelShelf
 from tests.support.compare import assert_matches_statement, duck
+from tests.support.tables import at, order
 
 CURRENT = "(FROM delivery_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC) = 1)"
 DURATIONS = f"""
@@ -101,3 +102,17 @@ def test_outcomes_of_held_out_orders_change_no_prediction(spark, sample_dir, sou
         for data_dir in (sample_dir, source.data_dir)
     )
     assert {order_id: after[order_id] for order_id in before} == pytest.approx(before, rel=1e-9)
+
+
+def test_open_orders_are_scored_with_the_stored_model(source):
+    def trip(order_id: int, day: int, steps_north: int, **changes) -> dict:
+        return order(order_id, at("12:00", day), latitude=12.5 + steps_north / 100, longitude=77.5, **changes)
+
+    source.add_one_of_each()
+    ends = {key: at("08:20", 10) + timedelta(minutes=8 * (key // 10) + key % 5 - 2) for key in range(60)}
+    source.add("delivery_orders", [trip(key, 10, key // 10, order_status=5, delivered_time=ends[key]) for key in ends])
+    source.run(jobs.sla_breach_model)
+    source.add("delivery_orders", [trip(100, 17, 1), trip(101, 17, 5), trip(102, 17, 5, order_status=302)])
+    near, far = source.run(jobs.score_open_orders).orderBy("order_id").collect()
+    assert (near.predicted_minutes, far.predicted_minutes) == pytest.approx((28, 60), abs=0.5)
+    assert near.risk < 0.05 and far.risk > 0.95

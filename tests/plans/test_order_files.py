@@ -28,7 +28,7 @@ def load(spark, tmp_path):
 
 
 def test_text_comes_back_exactly(load):
-    texts = ["", " ", " Old Town ", 'say "hi", ok', '""', "a\\", '\\"', "two\nlines", "cr\r\nlf\r", "null", "Ünï" * 9000]
+    texts = ["", " ", " Old Town ", 'say "hi", ok', '""', "a\\", '\\"', "two\nlines", "cr\r\nlf\r", "null", "Ü" * 27000]
     quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
     loaded = load(HEADER, *[f"{key},{GOOD},{field}" for key, field in enumerate([*quoted, "", " bare "])])
     assert [row.locality for row in loaded.orderBy("order_id").collect()] == [*texts, None, " bare "]

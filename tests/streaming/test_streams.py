@@ -64,6 +64,16 @@ def test_a_late_ping_joins_two_periods_and_a_resent_one_adds_nothing(source):
     ]
 
 
+@pytest.mark.parametrize("name, counted", [("stream_tracking_sessions", 3), ("stream_active_riders", 9)])
+def test_with_a_horizon_only_pings_beyond_it_are_ignored(source, name, counted):
+    source.add_one_of_each()
+    source.add("rider_locations", [ping(1, at("09:00", 10)), ping(2, at("09:00"))])
+    source.run(getattr(jobs, name), horizon=timedelta(days=1))
+    source.add("rider_locations", [ping(3, at("09:00")), ping(4, at("08:00")), ping(5, at("10:00", 10))])
+    result = source.run(getattr(jobs, name), horizon=timedelta(days=1))
+    assert sum(row.pings for row in result.collect()) == counted
+
+
 def test_a_resent_ping_is_not_written_as_a_second_alert(source):
     source.add_one_of_each()
     source.add("rider_locations", [ping(1, at("09:00"), latitude=13)])

@@ -22,7 +22,7 @@ OUTLET_NAMES = ["Corner Deli", "Bakes", "Green Crate 1", "REVERSE desk", "Ünï
 LOCALITIES = ["Old Town", " old town ", "", "  ", 'say "hi", ok', "a\\b\\", "two\nlines", "cr\r\nlf\r", "null"]
 LATITUDES = [0.0, 28.47, NAN, 999.0, 90.0, -90.0, -12.5, 22.5]
 LONGITUDES = [0.0, NAN, 180.0, -180.0, 181.0, 45.0]
-COORDINATE_TEXTS = ["", " ", "NULL", "null ", "0", "0.0", "28.470", "12,5", "125", "1e1", "+12.5", "12.", "12.5\n", "١٢"]
+DEGREE_TEXTS = ["", " ", "NULL", "null ", "0", "0.0", "28.470", "12,5", "125", "1e1", "+12.5", "12.", "12.5\n", "١٢"]
 CLOCKS = ["00:00", "01:30", "03:59", "04:00", "06:30", "09:00", "11:30", "13:30", "13:45", "13:55", "13:59", "14:00"]
 MINUTES = [-2.5, -0.5, 0, 0.5, 3, 10, 15, 20, 30, 31, 45, 50, 90, 91]
 NUDGES = [timedelta(0)] * 4 + [timedelta(microseconds=1), timedelta(microseconds=-1), timedelta(seconds=15)]
@@ -75,6 +75,10 @@ class _Maker:
             "longitude": self.usually(round(77.5 + spread * self.random.randint(-3, 3), 4), *LONGITUDES),
         }
 
+    def phone(self) -> str | None:
+        number = self.random.randint(100, 170)
+        return self.pick(f"+000{number}", f"+000{number}", f"000 {number}", "n/a")
+
     def money(self) -> Decimal | None:
         return self.pick(Decimal("0.00"), Decimal("-12.34"), Decimal("250.10"), Decimal("9999999999.99"))
 
@@ -119,7 +123,7 @@ class _Maker:
             "last_name": self.pick(*LAST_NAMES),
             "rider_role": self.pick("FT", "ft", "PRT", "Prt", "FT ", "lead"),
             "shift_type": self.pick(0, 3, 4),
-            "personal_phone": self.pick("+000111"),
+            "personal_phone": self.phone(),
         }
         return {
             "rider_id": number,
@@ -128,7 +132,7 @@ class _Maker:
             "rider_state": self.pick(0, 0, 0, 3, 4),
             "app_version": self.pick(17, 18, 29, 30),
             "date_of_join": self.pick(AS_OF.date()),
-            "allotted_phone": self.pick("+000222"),
+            "allotted_phone": self.phone(),
             "profile": self.pick(profile),
         }
 
@@ -136,7 +140,7 @@ class _Maker:
         scheduled, trip = self.stamp(), {}
         for step in TRIP_STEPS:
             for suffix, degrees in zip(("lat", "lng"), self.point().values()):
-                trip[f"{step}_{suffix}"] = self.usually(f"{degrees}", f" {degrees} ", *COORDINATE_TEXTS)
+                trip[f"{step}_{suffix}"] = self.usually(f"{degrees}", f" {degrees} ", *DEGREE_TEXTS)
         return {
             "order_id": self.key(self.size),
             "last_updated": self.usually(self.after(scheduled), None) or self.stamp(),
@@ -167,7 +171,7 @@ class _Maker:
             "order_id": self.key(self.size),
             "timestamp_updated": self.stamp(),
             "otp": self.pick("0042"),
-            "receiver_mobile": self.pick("+000333"),
+            "receiver_mobile": self.phone(),
             **{name: self.pick(0, 0, 1, 1, 2) for name in ("is_sms_sent", "is_verified", "attempts_total")},
             "timestamp_verified": self.pick(self.stamp()),
             **self.point(),
