@@ -10,7 +10,7 @@ from kerbside.plans.boards.attendance import rider_attendance_board
 from kerbside.plans.boards.clean_orders import clean_order_board
 from kerbside.plans.boards.geo_exceptions import geo_exception_board
 from kerbside.plans.boards.order_facts import order_fact_board
-from kerbside.plans.boards.refresh import refresh_all_boards
+from kerbside.plans.boards.refresh import read_board, refresh_all_boards
 from kerbside.plans.boards.request_timeline import request_timeline_board
 from kerbside.plans.boards.rider_locations import rider_location_board
 from kerbside.plans.boards.rider_performance import rider_performance_board
@@ -79,6 +79,7 @@ JOBS = (
     geo_exception_board,
     order_fact_board,
     refresh_all_boards,
+    read_board,
     request_timeline_board,
     rider_location_board,
     rider_performance_board,

@@ -23,12 +23,14 @@ def discrete_percentiles(rows: DataFrame, keys: Sequence[str], value: str, perce
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, bin_width: int, *, spread_by: Sequence[str]
+) -> DataFrame:
     """The `median` of a whole-number column per non-null key; the mean of the middle two for an even count.
 
     For values that hardly repeat. A histogram shows which bins hold the middle, and only those are sorted.
     """
-    binned = rows.dropna(subset=[value]).select(*keys, value, quotient(value, bin_width).alias("_bin"))
+    binned = rows.dropna(subset=[value]).withColumn("_bin", quotient(value, bin_width))
     total, through, rank = F.col("_total"), F.col("_through"), F.col("_rank")
     before = through - F.col("count")
     holds_rank = (rank > before) & (rank <= through)
@@ -39,7 +41,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: in
         .where(holds_rank)
         .select(*keys, "_bin", "_side", (rank - before).alias("_rank"))
     )
-    candidates = lookup(binned, middle_bins, [*keys, "_bin"], "inner", spread_by=[value])
+    candidates = lookup(binned, middle_bins, [*keys, "_bin"], "inner", spread_by=spread_by)
     middle = _cumulative_counts(candidates, [*keys, "_side", "_rank"], value).where(holds_rank)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 

@@ -9,14 +9,14 @@ what came before or after it, from a window over just one row per block.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kerbside.functions.times import EPOCH, MINUTE, whole_units
+from kerbside.functions.times import EPOCH, HOUR, MINUTE, whole_units
 from kerbside.functions.values import column, or_zero, quotient
 from kerbside.operators.ranking import latest_per_key
 
@@ -24,7 +24,12 @@ from kerbside.operators.ranking import latest_per_key
 MIN_CROWDED_ROWS_SETTING = "spark.kerbside.timelines.minCrowdedRows"
 DEFAULT_MIN_CROWDED_ROWS = 5000
 
-_IDS_PER_BLOCK = 4096
+# A key with more rows than this is cut into minutes, since a single hour of it might be too much for a task.
+_MAX_ROWS_IN_HOURS = 10_000_000
+_IDS_PER_BLOCK = 2048
+
+# Gives the block columns, from coarse to fine, for keys with up to so many rows. None may fall as the order rises.
+Blocking = Callable[[int], list[Column]]
 
 
 @dataclass(frozen=True)
@@ -59,15 +64,19 @@ def max_before(value: Column | str) -> Look:
     return Look(column(value), lambda name, rows: F.max(name).over(_earlier(rows)), _in_any_order(F.max), F.greatest)
 
 
-def by_minute(time: str, tiebreak: str | None = None) -> list[Column]:
+def by_time(time: str, tiebreak: str | None = None) -> Blocking:
     """Blocks for rows in order of time. With a distinct whole-number `tiebreak`, even one instant is cut up."""
-    minute = whole_units(MINUTE, EPOCH, time)
-    return [minute, F.struct(time, quotient(tiebreak, _IDS_PER_BLOCK))] if tiebreak else [minute]
+
+    def blocks(key_rows: int) -> list[Column]:
+        period = whole_units(HOUR if key_rows <= _MAX_ROWS_IN_HOURS else MINUTE, EPOCH, time)
+        return [period, F.struct(time, quotient(tiebreak, _IDS_PER_BLOCK))] if tiebreak else [period]
+
+    return blocks
 
 
-def by_id(name: str) -> list[Column]:
+def by_id(name: str) -> Blocking:
     """Blocks for rows in order of a distinct whole number."""
-    return [quotient(name, _IDS_PER_BLOCK**2), quotient(name, _IDS_PER_BLOCK)]
+    return lambda key_rows: [quotient(name, _IDS_PER_BLOCK**2), quotient(name, _IDS_PER_BLOCK)]
 
 
 @dataclass(frozen=True)
@@ -86,22 +95,23 @@ class Timelines:
         rows: DataFrame,
         key: str,
         order: Sequence[str],
-        blocks: Sequence[Column],
+        blocking: Blocking,
         *,
         winner: str | None = None,
         sources: Sequence[DataFrame] = (),
     ) -> Timelines:
-        """Arrange rows by `order`. `blocks`, from coarse to fine, must never fall as that rises.
+        """Arrange each key's rows by `order`.
 
         Rows must differ in key or order, unless the one with the greatest `winner` is to stand for those
         that do not. If the rows are costly to compute, their keys can be counted in their `sources`.
         """
-        is_crowded, crowded = _crowded_keys(key, sources or [rows]), None
-        named = {f"_block_{level}": block for level, block in enumerate(blocks)}
-        if is_crowded is not None:
+        sizes, blocks, crowded = _crowded_keys(key, sources or [rows]), {}, None
+        if sizes:
+            is_crowded = _is_among(key, sizes)
+            blocks = {f"_block_{level}": block for level, block in enumerate(blocking(max(sizes.values())))}
             rows, crowded = rows.where(~is_crowded), rows.where(is_crowded)
-            crowded = (latest_per_key(crowded, [key, *order], [winner]) if winner else crowded).withColumns(named)
-        return cls(key, order, list(named), _last_of_ties(rows, key, order, winner) if winner else rows, crowded)
+            crowded = (latest_per_key(crowded, [key, *order], [winner]) if winner else crowded).withColumns(blocks)
+        return cls(key, order, list(blocks), _last_of_ties(rows, key, order, winner) if winner else rows, crowded)
 
     def with_columns(self, **looks: Look) -> Timelines:
         """Add columns made with `previous`, `following`, `sum_before` or `max_before`."""
@@ -123,18 +133,21 @@ class Timelines:
         return self.ordinary.unionByName(self.crowded.drop(*self.blocks)) if self.crowded else self.ordinary
 
 
-def _crowded_keys(key: str, sources: Sequence[DataFrame]) -> Column | None:
-    """A test for the crowded keys, if there are any. By their definition they are fewer than the partitions."""
+def _crowded_keys(key: str, sources: Sequence[DataFrame]) -> dict[int | None, int]:
+    """The crowded keys with their numbers of rows. By their definition they are fewer than the partitions."""
     settings = sources[0].sparkSession.conf
-    most = int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
     min_rows = int(settings.get(MIN_CROWDED_ROWS_SETTING, str(DEFAULT_MIN_CROWDED_ROWS)))
     counts, total = reduce(DataFrame.union, [rows.select(key) for rows in sources]).groupBy(key).count(), Observation()
     large = counts.observe(total, F.sum("count").alias("rows")).where(F.col("count") >= min_rows)
-    keys = [value for value, count in large.orderBy(F.desc("count")).take(most) if count * most > total.get["rows"]]
-    if not keys:
-        return None
-    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in keys if value is not None])
-    return listed | F.col(key).isNull() if None in keys else listed
+    largest = large.orderBy(F.desc("count")).take(partitions)
+    return {value: count for value, count in largest if count * partitions > total.get["rows"]}
+
+
+def _is_among(key: str, values: Collection[int | None]) -> Column:
+    """A test that is never unknown, so that it and its opposite share out all rows."""
+    listed = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
+    return listed | F.col(key).isNull() if None in values else listed
 
 
 def _last_of_ties(rows: DataFrame, key: str, order: Sequence[str], winner: str) -> DataFrame:

@@ -23,8 +23,8 @@ from kerbside.functions.times import day_of
 from kerbside.functions.values import flag
 from kerbside.operators.joins import lookup
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
-from kerbside.sources.schemas import ORDER_FEED, ORDER_VERSION
-from kerbside.sources.tables import Tables, latest_order_versions
+from kerbside.sources.schemas import ORDER_FEED
+from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
 
 # Chains and clusters that work to their own timetable, so that the bands say nothing about them.
 EXCLUDED_CHAINS = (GROCERY_CHAIN, 1662, 1717)
@@ -77,9 +77,9 @@ def clean_order_board(
     orders = (
         cycle.changes(ORDER_FEED)
         .where(stamped_on_day_of("scheduled_time") & is_regular())
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=ORDER_VERSION)
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=ORDER_VERSION)
-        .transform(lookup, riders, "rider_id", "inner", spread_by=ORDER_VERSION)
+        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, riders, "rider_id", "inner", spread_by=[FILE_ROW])
         .transform(latest_order_versions)
     )
     shown = {

@@ -14,7 +14,7 @@ from kerbside.operators.joins import KeySet
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout
 from kerbside.sources.schemas import Feed
-from kerbside.sources.tables import Tables
+from kerbside.sources.tables import Tables, with_file_row
 from kerbside.workspace import open_store
 
 NO_LATENESS = timedelta(0)
@@ -62,9 +62,13 @@ class Cycle:
         self.takes_everything = not any(self._positions.values())
         self._changes = {feed: self._pull(feed, lateness) for feed in board.feeds}
 
+    def stored(self) -> DataFrame:
+        """The board as the last cycle left it."""
+        return self._table.read()
+
     def changes(self, feed: Feed) -> DataFrame:
         """The rows of a feed beyond its position. If there are none, plans built on them read nothing."""
-        return self._changes[feed]
+        return with_file_row(self._changes[feed])
 
     def changed_ids(self, *also: DataFrame) -> KeySet | None:
         """The records that changed in any feed or are in `also`; None stands for all of them."""

@@ -13,8 +13,8 @@ from kerbside.functions.text import matches_any, matches_none
 from kerbside.functions.times import moment
 from kerbside.operators.joins import lookup
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
-from kerbside.sources.schemas import ORDER_FEED, ORDER_VERSION
-from kerbside.sources.tables import Tables, latest_order_versions
+from kerbside.sources.schemas import ORDER_FEED
+from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
 
 # Names of the clusters whose riders are under watch.
 WATCHED_CLUSTERS = ("%alvora%", "%brenik%", "%corvath%", "%delmira%", "%eskarn%")
@@ -77,12 +77,12 @@ def geo_exception_board(
         cycle.changes(ORDER_FEED)
         .where((F.col("order_source") == SELLER_SOURCE) & pickup.usable() & drop.usable())
         .withColumns({"pickup": pickup.struct(), "drop": drop.struct()})
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=ORDER_VERSION)
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=ORDER_VERSION)
+        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
         .where(matches_none("outlet_name", van_outlets) | matches_any("awb", express_waybills))
         .withColumns(distances)
         .where((F.col("pickup_distance_m") > max_pickup_m) | (F.col("delivered_distance_m") > max_delivery_m))
-        .transform(lookup, riders, "rider_id", "inner", spread_by=ORDER_VERSION)
+        .transform(lookup, riders, "rider_id", "inner", spread_by=[FILE_ROW])
         .transform(latest_order_versions)
         .withColumn("curr_time", moment(now))
         .orderBy("cluster_name", "scheduled_time", "order_id")

@@ -16,8 +16,8 @@ from kerbside.functions.values import nan_to_null
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import latest_per_key
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
-from kerbside.sources.schemas import ORDER_FEED, ORDER_VERSION
-from kerbside.sources.tables import Tables, latest_order_versions
+from kerbside.sources.schemas import ORDER_FEED
+from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
 
 BOARD = Board(
     name="order_fact_board",
@@ -71,8 +71,8 @@ def order_fact_board(
     outlets = tables.sellers().drop("slas", "address")
     orders = (
         cycle.changes(ORDER_FEED)
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=ORDER_VERSION)
-        .transform(lookup, riders, "rider_id", "inner", spread_by=ORDER_VERSION)
+        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, riders, "rider_id", "inner", spread_by=[FILE_ROW])
         .transform(latest_order_versions)
         .transform(lookup, outlets, "seller_id", "left", spread_by=["order_id"])
         .transform(lookup, _positions_since(tables, now - freshness), "rider_id", "left", spread_by=["order_id"])

@@ -1,11 +1,12 @@
 """All boards from one application."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from functools import cache
 from threading import Event
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from kerbside.plans.boards import (
     tickets,
     verifications,
 )
+from kerbside.plans.boards.cycle import NO_LATENESS, Board
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sources.tables import Tables
@@ -55,10 +57,12 @@ def refresh_all_boards(
     data_dir: str,
     store_dir: str | None = None,
     *,
+    locations_dir: str | None = None,
     now: datetime = AS_OF,
     boards: Sequence[str] = tuple(BOARDS),
     cycles: int | None = 1,
     interval: timedelta | None = None,
+    lateness: timedelta = NO_LATENESS,
 ) -> DataFrame:
     """Bring the boards up to date side by side, and return their heartbeats.
 
@@ -68,43 +72,70 @@ def refresh_all_boards(
     `now`, only those are redone.
     """
     chosen = [BOARDS[name] for name in dict.fromkeys(boards)]
-    store = open_store(spark, store_dir)
-    check_source = cache(Tables(spark, data_dir).check)
+    refresher = _Refresher(open_store(spark, store_dir), data_dir, locations_dir, lateness)
     stop = Event()
 
-    def keep_fresh(name: str) -> Exception | None:
-        for cycle_time in cycle_times(now, interval or BOARDS[name].interval, cycles, stop):
-            failure = _attempt(name, data_dir, store, cycle_time, check_source)
+    def keep_fresh(board: Board) -> Exception | None:
+        for cycle_time in cycle_times(now, interval or board.interval, cycles, stop):
+            failure = refresher.attempt(board, cycle_time)
         return failure
 
     in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(BOARDS)) as pool:
         try:
             sources = {source for board in chosen for source in board.sources}
-            wait([pool.submit(in_thread(check_source), source) for source in sources])
-            running = [pool.submit(in_thread(keep_fresh), board.name) for board in chosen]
-            failures = [failure for board in running if (failure := board.result())]
+            wait([pool.submit(in_thread(refresher.check), source) for source in sources])
+            running = [pool.submit(in_thread(keep_fresh), board) for board in chosen]
+            failures = [failure for outcome in running if (failure := outcome.result())]
         finally:
             stop.set()
     if failures:
         raise ExceptionGroup("Some boards are not up to date", failures)
-    return Heartbeats(store).read().where(F.col("board").isin(*boards))
-
-
-def _attempt(
-    name: str, data_dir: str, store: SharedPath, cycle_time: datetime, check_source: Callable[[str], None]
-) -> Exception | None:
-    """Run one cycle of a board and return its failure, if any. A committed cycle only gets its heartbeat."""
-    try:
-        for source in BOARDS[name].sources:
-            check_source(source)
-        table = KeyedTable(store, BOARDS[name])
-        if parse_time(table.notes.get("cycle_time")) == cycle_time:
-            Heartbeats(store).beat(table, cycle_time)
-        else:
-            BOARD_JOBS[name](store.spark, data_dir, store.path, now=cycle_time)
-    except Exception as failure:
-        log.exception("%s failed in its cycle of %s", name, cycle_time)
-        failure.add_note(f"in {name}")
-        return failure
-    return None
+    return Heartbeats(refresher.store).read().where(F.col("board").isin(*boards))
+
+
+def read_board(spark: SparkSession, store_dir: str, *, board: str) -> DataFrame:
+    """A stored board as its last cycle left it."""
+    return KeyedTable(SharedPath(spark, store_dir), BOARDS[board]).read()
+
+
+@dataclass
+class _Refresher:
+    store: SharedPath
+    data_dir: str
+    locations_dir: str | None
+    lateness: timedelta
+    sound_sources: set[str] = field(default_factory=set)
+
+    def check(self, source: str) -> None:
+        """Raise if a source is not as declared. One that has passed is not looked at again."""
+        if source not in self.sound_sources:
+            Tables(self.store.spark, self.data_dir, rider_locations=self.locations_dir).check(source)
+            self.sound_sources.add(source)
+
+    def attempt(self, board: Board, cycle_time: datetime) -> Exception | None:
+        """Run one cycle of a board and return its failure, if any. A committed cycle only gets its heartbeat."""
+        try:
+            for source in board.sources:
+                self.check(source)
+            table = KeyedTable(self.store, board)
+            last_cycle = parse_time(table.notes.get("cycle_time"))
+            if last_cycle == cycle_time:
+                Heartbeats(self.store).beat(table, cycle_time)
+            else:
+                options = self._options(board, last_cycle)
+                BOARD_JOBS[board.name](self.store.spark, self.data_dir, self.store.path, now=cycle_time, **options)
+        except Exception as failure:
+            log.exception("%s failed in its cycle of %s", board.name, cycle_time)
+            failure.add_note(f"in {board.name}")
+            return failure
+        return None
+
+    def _options(self, board: Board, last_cycle: datetime | None) -> dict[str, Any]:
+        options: dict[str, Any] = {"lateness": self.lateness} if board.feeds else {}
+        if "rider_locations" in board.lookups:
+            options["locations_dir"] = self.locations_dir
+        if board is attendance.BOARD and last_cycle:
+            # Earlier days are settled; the day before still has night shifts to finish.
+            options["first_day"] = (last_cycle - self.lateness).date() - timedelta(days=1)
+        return options

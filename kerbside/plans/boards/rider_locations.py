@@ -22,7 +22,7 @@ BOARD = Board(
         rider_id bigint NOT NULL, curr_time timestamp_ntz, update_timestamp timestamp_ntz, latitude double,
         longitude double, rider_location string, cluster_id bigint, cluster_name string, city string,
         city_id bigint, rider_name string, allotted_phone string, rider_status int, app_version int,
-        in_time timestamp_ntz, out_time timestamp_ntz, session_open int
+        in_time timestamp_ntz, out_time timestamp_ntz, session_open int, location_id bigint
     """,
 )
 
@@ -40,6 +40,24 @@ def rider_location_board(
     A handset stays on the map without these details if its rider, profile, cluster or sessions are unknown.
     """
     tables = Tables(spark, data_dir, rider_locations=locations_dir)
+    cycle = Cycle(BOARD, tables, store_dir, now)
+    positions = (
+        _latest_pings(tables.timed_pings(), cycle.stored())
+        .withColumns({"latitude": nan_to_null("latitude"), "longitude": nan_to_null("longitude")})
+        .withColumns({"rider_location": joined("latitude", ",", "longitude"), "curr_time": moment(now)})
+    )
+    return cycle.publish(positions.join(_rider_details(tables), "rider_id", "left")).drop("location_id")
+
+
+def _latest_pings(pings: DataFrame, board: DataFrame) -> DataFrame:
+    """Each rider's latest ping. Ids rise with arrival, so the board stands for all pings up to its greatest."""
+    (position,) = board.agg(F.max("location_id")).first()
+    if position is not None:
+        pings = pings.where(F.col("location_id") > position).union(board.select(*pings.columns))
+    return latest_per_key(pings, ["rider_id"], ["update_timestamp", "location_id"])
+
+
+def _rider_details(tables: Tables) -> DataFrame:
     last_is_open = F.max_by(flag(F.col("out_time").isNull()), F.struct("in_time", "session_id"))
     duty = (
         tables.read("rider_sessions")
@@ -48,15 +66,5 @@ def rider_location_board(
         .dropna(subset=["in_time"])
     )
     clusters = tables.clusters().select("cluster_id", "cluster_name", "city", "city_id")
-    details = (
-        tables.riders()
-        .where("has_profile")
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=["rider_id"])
-        .join(duty, "rider_id")
-    )
-    return Cycle(BOARD, tables, store_dir, now).publish(
-        latest_per_key(tables.timed_pings(), ["rider_id"], ["update_timestamp", "location_id"])
-        .withColumns({"latitude": nan_to_null("latitude"), "longitude": nan_to_null("longitude")})
-        .withColumns({"rider_location": joined("latitude", ",", "longitude"), "curr_time": moment(now)})
-        .join(details, "rider_id", "left")
-    )
+    riders = tables.riders().where("has_profile")
+    return lookup(riders, clusters, "cluster_id", "inner", spread_by=["rider_id"]).join(duty, "rider_id")

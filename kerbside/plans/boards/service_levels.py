@@ -10,8 +10,8 @@ from kerbside.functions.orders import DEFAULT_SERVICE_LEVELS, ServiceLevels, cal
 from kerbside.functions.times import day_of
 from kerbside.operators.joins import lookup
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
-from kerbside.sources.schemas import CALL_LOG, ORDER_FEED, ORDER_VERSION
-from kerbside.sources.tables import Tables, latest_order_versions
+from kerbside.sources.schemas import CALL_LOG, ORDER_FEED
+from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions, with_file_row
 
 BOARD = Board(
     name="order_sla_board",
@@ -51,10 +51,10 @@ def order_sla_board(
     clusters = tables.clusters().select("cluster_id", "cluster_name", "city")
     riders = tables.riders().select("rider_id", "rider_name")
     return cycle.publish(
-        tables.feed(ORDER_FEED, changed)
+        with_file_row(tables.feed(ORDER_FEED, changed))
         .where(stamped_on_day_of("order_time"))
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=ORDER_VERSION)
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=ORDER_VERSION)
+        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
         .transform(latest_order_versions)
         .withColumns({"order_date": day_of("order_time"), **sla_flags()})
         .withColumn("met_sla", F.least("met_pickup_sla", "met_delivery_sla"))

@@ -14,8 +14,8 @@ from kerbside.functions.text import matches_any
 from kerbside.functions.times import day_of, local_time, moment
 from kerbside.operators.joins import lookup
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
-from kerbside.sources.schemas import ORDER_FEED, ORDER_VERSION
-from kerbside.sources.tables import Tables, latest_order_versions
+from kerbside.sources.schemas import ORDER_FEED
+from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
 
 BOARD = Board(
     name="slot_board",
@@ -60,7 +60,7 @@ def slot_board(
     bookings = (
         cycle.changes(ORDER_FEED)
         .where(matches_any("awb", waybills))
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=ORDER_VERSION)
+        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
         .transform(latest_order_versions)
         .transform(lookup, riders, "rider_id", "left", spread_by=["order_id"])
         .transform(lookup, clusters, "cluster_id", "left", spread_by=["order_id"])

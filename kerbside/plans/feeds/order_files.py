@@ -43,7 +43,7 @@ def load_order_files(
     )
 
     def load(batch: DataFrame, number: int) -> None:
-        with staged(batch.withColumns({"outcome": outcome, "load": F.lit(number)})) as records:
+        with staged(spark, batch.withColumns({"outcome": outcome, "load": F.lit(number)})) as records:
             accepted = records.where(F.col("outcome") == ACCEPTED).withColumns(typed).drop("outcome", RAW_RECORD)
             by_day = accepted.withColumn("updated_date", day_of("last_updated")).hint("rebalance", "updated_date")
             write_partitions(by_day, table, ["updated_date", "load"])

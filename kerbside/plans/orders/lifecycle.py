@@ -9,14 +9,14 @@ from kerbside.clock import AS_OF, PERIOD_START
 from kerbside.functions.codes import OrderStatus, label
 from kerbside.functions.orders import callee
 from kerbside.functions.times import SECOND, exact_units, first_tick_from, moment, tick_time
-from kerbside.operators.timelines import Timelines, by_minute, previous
+from kerbside.operators.timelines import Timelines, by_time, previous
 from kerbside.sources.schemas import ORDER_FEED
 from kerbside.sources.tables import Tables
 
 
 def version_timelines(versions: DataFrame) -> Timelines:
     """Each order's versions in order of time, without the exact repeats."""
-    return Timelines.of(versions, "order_id", ["last_updated"], by_minute("last_updated"), winner="last_updated")
+    return Timelines.of(versions, "order_id", ["last_updated"], by_time("last_updated"), winner="last_updated")
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def calls_by_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     known = label("order_status", "unknown", held_in="version.order_status")
     status = F.when(F.col("version").isNull(), "unmatched").otherwise(known)
     return (
-        Timelines.of(events, "order_id", order, by_minute(*order), winner="created")
+        Timelines.of(events, "order_id", order, by_time(*order), winner="created")
         .with_columns(version=previous("version"))
         .rows()
         .dropna(subset=["call_id"])

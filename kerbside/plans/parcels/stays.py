@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from kerbside.operators.timelines import Timelines, by_minute, previous
+from kerbside.operators.timelines import Timelines, by_time, previous
 from kerbside.sources.tables import Tables
 
 
@@ -10,7 +10,7 @@ def state_changes(tables: Tables) -> Timelines:
     """The first scan of every stay in a state, with the `old_state` that it ends. Scans that repeat a state go."""
     order = ["action_time", "log_id"]
     return (
-        Timelines.of(tables.scans(), "request_id", order, by_minute(*order))
+        Timelines.of(tables.scans(), "request_id", order, by_time(*order))
         .with_columns(old_state=previous("new_state"))
         .where(~F.col("old_state").eqNullSafe(F.col("new_state")))
     )

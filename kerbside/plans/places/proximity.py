@@ -65,7 +65,7 @@ def nearest_free_riders(
     """
     tables = Tables(spark, data_dir)
     needs_rider = F.col("order_status").isin(*OrderStatus.NEEDS_RIDER) & on_day("scheduled_time", now.date())
-    waiting = tables.current_orders_where(needs_rider).select("order_id", "seller_id")
+    waiting = materialize(tables.current_orders_where(needs_rider).select("order_id", "seller_id"), "waiting-orders")
     outlets = tables.outlet_addresses().join(waiting.select("seller_id").distinct(), "seller_id")
     riders = materialize(_free_riders(tables, now - freshness, now), "free-riders")
     ping_times = riders.selectExpr("rider_id", "update_timestamp AS ping_time")

@@ -13,7 +13,6 @@ from kerbside.functions.riders import PING_FRESHNESS
 from kerbside.functions.times import DAY, HOUR, MICROSECOND, SECOND, day_of, floor_time, whole_units
 from kerbside.functions.values import nan_to_null
 from kerbside.operators.intervals import covered_time, merge_intervals, split_intervals
-from kerbside.operators.joins import lookup
 from kerbside.sources.tables import Tables
 
 
@@ -77,10 +76,12 @@ def cluster_supply_demand(spark: SparkSession, data_dir: str, *, now: datetime =
     tables = Tables(spark, data_dir)
     homes = tables.riders().select("rider_id", "cluster_id").dropna()
     supply = (
-        lookup(tables.duty_periods(now), homes, "rider_id", "inner", spread_by=["start", "end"])
-        .transform(split_intervals, HOUR)
-        .groupBy("cluster_id", F.col("unit_start").alias("hour_start"))
-        .agg(F.count_distinct("rider_id").alias("riders_on_duty"))
+        split_intervals(tables.duty_periods(now), HOUR)
+        .select("rider_id", F.col("unit_start").alias("hour_start"))
+        .distinct()
+        .join(homes, "rider_id")
+        .groupBy("cluster_id", "hour_start")
+        .agg(F.count("*").alias("riders_on_duty"))
     )
     demand = (
         tables.current_orders()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import Point
-from kerbside.operators.timelines import Timelines, by_minute
+from kerbside.operators.timelines import Timelines, by_time
 from kerbside.sources.tables import Tables
 
 TIME = "update_timestamp"
@@ -22,7 +22,7 @@ def rider_tracks(tables: Tables, marks: DataFrame | None = None, mark_key: Seque
     if marks is not None:
         rows = rows.unionByName(marks, allowMissingColumns=True)
         sources.append(tables.read("delivery_orders").dropna(subset=["rider_id"]))
-    return Timelines.of(rows, "rider_id", [TIME, *mark_key], by_minute(TIME), winner="location_id", sources=sources)
+    return Timelines.of(rows, "rider_id", [TIME, *mark_key], by_time(TIME), winner="location_id", sources=sources)
 
 
 def fix(*details: str) -> Column:

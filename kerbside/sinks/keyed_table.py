@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from kerbside.files import SharedPath
 from kerbside.operators.joins import KeySet
 from kerbside.operators.ranking import latest_per_key
-from kerbside.sources.schemas import check_schema
+from kerbside.sources.schemas import check_schema, parsed
 
 COMMIT_COLUMN = "_commit"
 _PRESENT = "_present"
@@ -57,7 +57,7 @@ class KeyedTable:
     def __init__(self, store: SharedPath, layout: Layout):
         self.layout = layout
         self.folder = store / layout.name
-        self.schema = StructType.fromDDL(layout.schema)
+        self.schema = parsed(layout.schema)
         self._precedence = [layout.version, COMMIT_COLUMN] if layout.version else [COMMIT_COLUMN]
         empty = {"number": 0, "parts": {}, "written": 0, "notes": {}, "schema": self.schema.jsonValue()}
         self._state = _last_commit(self.folder) or empty

@@ -1,5 +1,6 @@
 """The declared layout of every source table, and the check that a DataFrame keeps a declared layout."""
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql.types import StructType
@@ -82,14 +83,16 @@ REQUEST_FEED = Feed("delivery_requests", "request_id", "last_updated")
 CALL_LOG = Feed("order_calls", "order_id", "created")
 STATE_LOG = Feed("request_state_log", "request_id", "action_time")
 
-# The columns that tell the rows of the order feed apart.
-ORDER_VERSION = (ORDER_FEED.key, ORDER_FEED.stamp)
-
 
 class SchemaMismatchError(ValueError):
     """Columns are missing or have another type than was declared."""
 
 
+@cache
+def parsed(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
 def check_schema(subject: str, actual: StructType, declared: StructType) -> None:
     """Raise unless every declared column is there with its declared type. Further columns are allowed."""
     found = {field.name: field.dataType.simpleString() for field in actual}

@@ -23,7 +23,7 @@ def stream_table(tables: Tables, name: str, files_per_batch: int = MAX_FILES_PER
     location = tables.locate(name)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
-    return _reader(tables.spark, SCHEMAS[name], files_per_batch).parquet(path)
+    return _reader(tables.spark, SCHEMAS[name], files_per_batch).options(**tables.read_options(name)).parquet(path)
 
 
 def stream_backlog(tables: Tables, name: str, work_folder: SharedPath, live: bool) -> DataFrame:
@@ -55,6 +55,7 @@ def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str], line_se
     schema = ", ".join(f"{name} string" for name in (*columns, RAW_RECORD))
     return _reader(spark, schema, MAX_FILES_PER_BATCH).csv(
         folder,
+        recursiveFileLookup=True,
         header=True,
         enforceSchema=False,
         multiLine=True,
@@ -68,5 +69,4 @@ def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str], line_se
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
     # Without a long maxFileAge, Spark would pass over files that are a week older than the newest.
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schema).options(**options)
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)

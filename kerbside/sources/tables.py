@@ -4,7 +4,6 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbside.files import SharedPath
 from kerbside.functions.geo import Point
@@ -14,11 +13,14 @@ from kerbside.functions.text import joined
 from kerbside.functions.times import DAY, day_of, floor_time, moment, within_days
 from kerbside.operators.joins import KeySet
 from kerbside.operators.ranking import latest_per_key
-from kerbside.sources.schemas import ORDER_FEED, REQUEST_FEED, SCHEMAS, VERIFICATION_FEED, Feed, check_schema
+from kerbside.sources.schemas import ORDER_FEED, REQUEST_FEED, SCHEMAS, VERIFICATION_FEED, Feed, check_schema, parsed
 
 # A table that is extracted whole each time lies in numbered subfolders of this name; the last one counts.
 SNAPSHOT_PREFIX = "snapshot"
 
+FILE_ROW = "file_row"
+_ROW_INDEX = "_metadata.row_index"
+
 
 class Tables:
     """Reads `<data_dir>/<table>.parquet`, a file or a folder, with the table's declared schema.
@@ -31,30 +33,38 @@ class Tables:
         self.spark = spark
         self._data_dir = data_dir
         self._other_dirs = other_dirs
+        self._located: dict[str, SharedPath] = {}
         self._listed: dict[str, DataFrame] = {}
 
     def locate(self, name: str) -> SharedPath:
         """The file or folder that holds a table's rows."""
-        location = SharedPath(self.spark, self._other_dirs.get(name) or self._data_dir) / f"{name}.parquet"
-        snapshots = location.glob(f"{SNAPSHOT_PREFIX}-*")
-        return location / snapshots[-1] if snapshots else location
+        if name not in self._located:
+            location = SharedPath(self.spark, self._other_dirs.get(name) or self._data_dir) / f"{name}.parquet"
+            snapshots = location.glob(f"{SNAPSHOT_PREFIX}-*")
+            self._located[name] = location / snapshots[-1] if snapshots else location
+        return self._located[name]
+
+    def read_options(self, name: str) -> dict[str, bool]:
+        """Subfolders are partitions if they are named after a declared column, and else just hold more files."""
+        columns = ",".join(parsed(SCHEMAS[name]).names)
+        return {"recursiveFileLookup": not self.locate(name).glob(f"{{{columns}}}=*")}
 
     def read(self, name: str) -> DataFrame:
         """A table as stored, with every version and repeat."""
         if name not in self._listed:
-            reader = self.spark.read.schema(SCHEMAS[name])
-            self._listed[name] = reader.parquet(self.locate(name).path, recursiveFileLookup=True)
+            reader = self.spark.read.schema(SCHEMAS[name]).options(**self.read_options(name))
+            self._listed[name] = reader.parquet(self.locate(name).path)
         return self._listed[name]
 
     def check(self, name: str) -> None:
         """Raise if the stored table lacks a declared column, which a plain read would fill with nulls."""
-        stored = self.spark.read.parquet(self.locate(name).path, recursiveFileLookup=True).schema
-        check_schema(name, stored, StructType.fromDDL(SCHEMAS[name]))
+        stored = self.spark.read.options(**self.read_options(name)).parquet(self.locate(name).path)
+        check_schema(name, stored.schema, parsed(SCHEMAS[name]))
 
     def feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
         """All rows of a feed, or those about the records in `ids`."""
         rows = self.read(feed.table)
-        return rows if ids is None else ids.restrict(rows, spread_by=[rows.columns[0], feed.stamp])
+        return rows if ids is None else ids.restrict(rows, spread_by=[_ROW_INDEX])
 
     def current_orders(self, ids: KeySet | None = None) -> DataFrame:
         """The latest version of every order, or of those in `ids`."""
@@ -128,6 +138,11 @@ class Tables:
         return latest_per_key(self.feed(feed, ids), [feed.key], [feed.stamp])
 
 
+def with_file_row(versions: DataFrame) -> DataFrame:
+    """Add each feed row's place in its file. Unlike id and stamp, it spreads even exact repeats over a join's tasks."""
+    return versions.withColumn(FILE_ROW, F.col(_ROW_INDEX))
+
+
 def latest_order_versions(versions: DataFrame) -> DataFrame:
     """The newest of each order's versions among those given."""
     return latest_per_key(versions, [ORDER_FEED.key], [ORDER_FEED.stamp])

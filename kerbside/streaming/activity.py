@@ -1,7 +1,7 @@
 """When riders' handsets report, from the live pings. Coordinates play no part.
 
 To count a resent ping once, these streams remember every ping. With a `horizon` they forget, and from
-then on ignore, those that are that much older than the newest.
+then on ignore, those that are that much older than the newest; pings from the future are ignored too.
 """
 
 from datetime import timedelta
@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.riders import PING_FRESHNESS, is_timed_ping
+from kerbside.functions.times import batch_time, floor_time
+from kerbside.functions.values import or_zero
 from kerbside.operators.intervals import merge_intervals
 from kerbside.operators.joins import lookup
 from kerbside.sinks.keyed_table import Layout, Notes
@@ -34,28 +36,38 @@ def stream_active_riders(
     store_dir: str | None = None,
     *,
     live: bool = False,
-    window: str = "15 minutes",
-    slide: str = "5 minutes",
+    slide: timedelta = timedelta(minutes=5),
+    slides_per_window: int = 3,
     horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep the exact number of reporting riders and of their pings, per home cluster and sliding window.
 
     Streams have no exact distinct count. Instead, the first sight of a ping and the first sight of a
-    rider in a window each add one to a running sum, which a late ping corrects like any other.
+    rider in a window each add one to a stored count, which a late ping corrects like any other.
     """
     job = StreamJob(spark, data_dir, store_dir, ACTIVE_RIDERS, live)
-    homes = job.tables().riders().select("rider_id", "cluster_id").dropna()
-    pings = lookup(_pings(job, horizon), homes, "rider_id", "inner", spread_by=["location_id"])
-    window_start = F.window("update_timestamp", window, slide)["start"]
-    new_pings = _first_sights(pings, "update_timestamp", horizon).withColumn("window_start", window_start)
-    new_riders = _first_sights(pings.withColumn("window_start", window_start), "window_start", horizon)
-    return job.run(
-        new_pings.select(*ACTIVE_RIDERS.key, F.lit(True).alias("is_ping"))
-        .union(new_riders.select(*ACTIVE_RIDERS.key, F.lit(False)))
-        .groupBy(*ACTIVE_RIDERS.key)
-        .agg(F.count_if(~F.col("is_ping")).alias("active_riders"), F.count_if("is_ping").alias("pings"))
+    time, is_ping = F.col("time"), F.col("is_ping")
+    window_ends = F.array(*[floor_time(time, slide) + slide * (index + 1) for index in range(slides_per_window)])
+    sights = (
+        _ping_times(job, horizon)
+        .select("rider_id", F.posexplode(F.array_prepend(window_ends, time)).alias("index", "time"))
+        .select("rider_id", "time", (F.col("index") == 0).alias("is_ping"))
     )
 
+    def add_up(batch: DataFrame, notes: Notes) -> None:
+        homes = job.tables().riders().select("rider_id", "cluster_id").dropna()
+        counts = (
+            lookup(batch, homes, "rider_id", "inner", spread_by=["time"])
+            .withColumn("window_end", F.explode(F.when(is_ping, window_ends).otherwise(F.array(time))))
+            .groupBy("cluster_id", (F.col("window_end") - slide * slides_per_window).alias("window_start"))
+            .agg(F.count_if(~is_ping).alias("new_active_riders"), F.count_if(is_ping).alias("new_pings"))
+            .join(job.table.read(), ACTIVE_RIDERS.key, "left")
+            .withColumns({name: or_zero(name) + F.col(f"new_{name}") for name in ("active_riders", "pings")})
+        )
+        job.table.upsert(counts, notes)
+
+    return job.run(_first_sights(sights, horizon), add_up)
+
 
 def stream_tracking_sessions(
     spark: SparkSession,
@@ -74,33 +86,38 @@ def stream_tracking_sessions(
     job = StreamJob(spark, data_dir, store_dir, TRACKING_SESSIONS, live)
 
     def merge(batch: DataFrame, notes: Notes) -> None:
-        with staged(batch) as new:
-            touched = _within_reach(job.table.read(), new, max_silence)
-            periods = merge_intervals(touched.toDF(*new.columns).union(new), ["rider_id"], max_silence, sums=["pings"])
+        with staged(spark, batch) as pings:
+            touched = _within_reach(job.table.read(), pings, max_silence)
+            new = pings.selectExpr("rider_id", "time AS start", "time AS end", "1L AS pings")
+            periods = merge_intervals(new.union(touched), ["rider_id"], max_silence, sums=["pings"])
             job.table.upsert(periods.toDF(*touched.columns), notes, deleted=touched)
 
-    times = _first_sights(_pings(job, horizon), "update_timestamp", horizon)
-    return job.run(times.selectExpr("rider_id", "update_timestamp AS start", "start AS end", "1L AS pings"), merge)
+    return job.run(_first_sights(_ping_times(job, horizon), horizon), merge)
 
 
-def _pings(job: StreamJob, horizon: timedelta | None) -> DataFrame:
-    pings = job.source("rider_locations").where(is_timed_ping())
-    if not horizon:
-        return pings
-    # One handset whose clock runs ahead must not make all other pings look old.
-    sent = F.least(F.col("update_timestamp").cast("timestamp"), F.current_timestamp())
-    return pings.withColumn("sent", sent).withWatermark("sent", f"{horizon.total_seconds()} seconds")
+def _ping_times(job: StreamJob, horizon: timedelta | None) -> DataFrame:
+    pings = job.source("rider_locations").where(is_timed_ping()).selectExpr("rider_id", "update_timestamp AS time")
+    # One handset whose clock runs ahead would make all other pings look old.
+    return pings.where(F.col("time") <= batch_time()) if horizon else pings
 
 
-def _first_sights(pings: DataFrame, time: str, horizon: timedelta | None) -> DataFrame:
-    keys = ["rider_id", time]
-    return pings.dropDuplicatesWithinWatermark(keys) if horizon else pings.dropDuplicates(keys)
+def _first_sights(rows: DataFrame, horizon: timedelta | None) -> DataFrame:
+    """The rows of a stream that no earlier batch had, once each.
+
+    Unlike `dropDuplicates`, an aggregate combines copies before the shuffle, so a flood of them is no hot spot.
+    """
+    names = rows.columns
+    if horizon:
+        timed = rows.withColumn("event_time", F.col("time").cast("timestamp"))
+        rows = timed.withWatermark("event_time", f"{horizon.total_seconds()} seconds")
+    seen = rows.withColumn("seen", batch_time()).groupBy(*rows.columns)
+    return seen.agg((F.min("seen") == F.max("seen")).alias("is_new")).where("is_new").select(*names)
 
 
-def _within_reach(stored: DataFrame, new: DataFrame, max_silence: timedelta) -> DataFrame:
+def _within_reach(stored: DataFrame, pings: DataFrame, max_silence: timedelta) -> DataFrame:
     """The stored periods that lie close to the stretch of time in which their rider has new pings."""
-    reach = new.groupBy("rider_id").agg(
-        (F.min("start") - max_silence).alias("earliest"), (F.max("end") + max_silence).alias("latest")
+    reach = pings.groupBy("rider_id").agg(
+        (F.min("time") - max_silence).alias("earliest"), (F.max("time") + max_silence).alias("latest")
     )
     near = stored.join(reach, "rider_id").where("last_ping >= earliest AND first_ping <= latest")
     return near.select(*stored.columns)

@@ -101,7 +101,7 @@ def stream_order_status_counts(
     totals = KeyedTable(job.store, STATUS_COUNTS)
 
     def move(batch: DataFrame, notes: Notes) -> None:
-        with staged(latest_order_versions(batch)) as arrived:
+        with staged(spark, latest_order_versions(batch)) as arrived:
             # The totals go first: once the orders are stored, their former groups are no longer known.
             if not has_applied(totals, notes["batch"]):
                 before = job.table.read(KeySet(arrived, "order_id"))

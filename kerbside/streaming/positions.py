@@ -9,7 +9,7 @@ from kerbside.clock import AS_OF, utc_now
 from kerbside.functions.codes import ACTIVE
 from kerbside.functions.geo import Point, distance_m
 from kerbside.functions.riders import PING_FRESHNESS, is_usable_ping
-from kerbside.functions.times import moment
+from kerbside.functions.times import batch_time, moment
 from kerbside.operators.joins import lookup
 from kerbside.sinks.keyed_table import Layout, Notes
 from kerbside.sources.tables import Tables
@@ -49,7 +49,7 @@ def stream_latest_location(
     `live`, than their batch) are ignored. Silence comes without any ping, so it is worked out on reading.
     """
     job = StreamJob(spark, data_dir, store_dir, LATEST_LOCATIONS, live)
-    present = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()) if live else moment(now)
+    present = batch_time() if live else moment(now)
     latest = F.max(F.struct("update_timestamp", "location_id", *Point._fields))
     positions = job.run(
         job.source("rider_locations")
@@ -72,7 +72,8 @@ def stream_geofence_alerts(
     job = StreamJob(spark, data_dir, store_dir, GEOFENCE_ALERTS, live)
 
     def alert(batch: DataFrame, notes: Notes) -> None:
-        with staged(_outside(batch, job.tables(), radius_m).select(*job.table.schema.names).distinct()) as alerts:
+        outside = _outside(batch, job.tables(), radius_m).select(*job.table.schema.names)
+        with staged(spark, outside.distinct()) as alerts:
             (earliest,) = alerts.agg(F.min("update_timestamp")).first()
             if earliest:
                 raised = job.table.read().where(F.col("update_timestamp") >= moment(earliest))

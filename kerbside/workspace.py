@@ -33,12 +33,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for the length of a block only, as a stream's batch needs it.
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a stream's batch and only for the length of a block.
 
-    A batch that is used twice would otherwise run the stream's stateful steps twice.
+    A batch that is used twice would otherwise run the stream's stateful steps twice. It is read back in
+    `spark`, since the stream's own session plans without adaptive execution.
     """
-    spark = rows.sparkSession
     folder = SharedPath(spark, _shared_root(spark)).new_folder("kerbside-batch")
     try:
         yield _through(folder, rows)

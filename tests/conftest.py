@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from kerbside.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.plans import changed_settings
 from tests.support.tables import SourceFolder
 
 pytest.register_assert_rewrite("tests.support.compare", "tests.support.geo")
@@ -51,18 +53,8 @@ def source(spark, tmp_path) -> SourceFolder:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    before = {}
-
-    def change(name: str, value) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture

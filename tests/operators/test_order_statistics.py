@@ -29,7 +29,7 @@ def test_discrete_percentiles(rows):
 @pytest.mark.parametrize("bin_width", [1, 16, 1000])
 def test_the_median_does_not_depend_on_the_bins(rows, bin_width):
     expected = [(key, float(median(values))) for key, values in VALUES.items()]
-    assert_same_rows(rows_of(exact_median(rows, ["key"], "value", bin_width)), expected)
+    assert_same_rows(rows_of(exact_median(rows, ["key"], "value", bin_width, spread_by=["value"])), expected)
 
 
 def test_ties_share_a_rank_and_missing_scores_get_none(rows):

@@ -12,7 +12,7 @@ from kerbside.operators.timelines import (
     MIN_CROWDED_ROWS_SETTING,
     Timelines,
     by_id,
-    by_minute,
+    by_time,
     following,
     max_before,
     previous,
@@ -51,7 +51,7 @@ def expected_looks(rows: list[Row], order: list[str]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("min_crowded_rows", [100, 1000], ids=["crowded", "ordinary"])
-@pytest.mark.parametrize("order, blocks", [(["time"], by_minute), (["time", "id"], by_minute), (["id"], by_id)])
+@pytest.mark.parametrize("order, blocks", [(["time"], by_time), (["time", "id"], by_time), (["id"], by_id)])
 def test_looks_equal_plain_loops(spark, configure, min_crowded_rows, order, blocks):
     configure(MIN_CROWDED_ROWS_SETTING, min_crowded_rows)
     rows, winner = made_up_rows(), None if "id" in order else "id"
@@ -62,9 +62,10 @@ def test_looks_equal_plain_loops(spark, configure, min_crowded_rows, order, bloc
 
 
 def test_ordinary_keys_take_one_shuffle_and_one_sort_for_all_steps(spark):
-    timelines = Timelines.of(spark.createDataFrame(made_up_rows(), SCHEMA), "key", ["time"], [], winner="id")
+    rows = spark.createDataFrame(made_up_rows(), SCHEMA)
+    timelines = Timelines.of(rows, "key", ["time"], by_time("time"), winner="id")
     stepped = timelines.with_columns(last=previous("value")).with_columns(total=sum_before("last"))
-    plan = plan_of(stepped.apply(lambda rows: rows.groupBy("key").max("total")).rows())
+    plan = plan_of(stepped.apply(lambda part: part.groupBy("key").max("total")).rows())
     assert (plan.count(") Exchange"), plan.count(") Sort")) == (1, 1)
 
 
@@ -74,7 +75,7 @@ def test_no_task_gets_a_crowded_key_whole_even_if_its_rows_share_one_instant(spa
     configure("spark.sql.shuffle.partitions", 16)
     time = f"timestamp_ntz '2025-03-17' + make_dt_interval(0, 0, 0, id * {seconds_apart}) AS time"
     rows = spark.range(60_000).selectExpr("1 AS key", time, "id")
-    timelines = Timelines.of(rows, "key", ["time", "id"], by_minute("time", "id")).with_columns(last=previous("id"))
+    timelines = Timelines.of(rows, "key", ["time", "id"], by_time("time", "id")).with_columns(last=previous("id"))
     tasks = timelines.rows().where("last = id - 1").groupBy(F.spark_partition_id()).count()
     total, largest = tasks.agg(F.sum("count"), F.max("count")).first()
     assert total == 59_999 and largest < total / 3

@@ -15,7 +15,7 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import STATEMENTS, assert_matches_sql, duck, rows_of
 from tests.support.faults import commit, stopped
 from tests.support.plans import plan_of
-from tests.support.tables import at, order, ping
+from tests.support.tables import SourceFolder, at, order, ping
 
 MINUTE = timedelta(minutes=1)
 
@@ -28,8 +28,13 @@ def position(source, board: str) -> str:
     return stored(source, board).notes["positions"]["delivery_orders"]
 
 
+def mark(attendance_id: int, day: int, status: int) -> dict:
+    who_and_when = {"rider_id": 2, "attendance_date": date(2025, 3, day)}
+    return {"attendance_id": attendance_id, "attendance_status": status} | who_and_when
+
+
 @pytest.mark.parametrize("name", [name for name, board in BOARDS.items() if board.feeds])
-def test_cycles_over_a_growing_feed_give_the_board_of_the_whole_feed(source, name):
+def test_cycles_over_a_growing_feed_give_the_board_of_the_whole_feed(source, nothing_broadcast, name):
     stamps, later = {feed.table: feed.stamp for feed in BOARDS[name].feeds}, {}
     for table, rows in awkward_tables(seed=2).items():
         is_later = [bool(table in stamps and (stamp := row[stamps[table]]) and stamp > at("09:00")) for row in rows]
@@ -89,7 +94,7 @@ def test_an_empty_cycle_of_the_fact_board_scans_nothing(source, monkeypatch):
     source.add_one_of_each()
     source.add("delivery_orders", [order(1, at("09:00"))])
     plans = []
-    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, notes: plans.append(plan_of(rows)))
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows, notes, deleted: plans.append(plan_of(rows)))
     source.run(jobs.order_fact_board, first_position=at("08:59"))
     source.run(jobs.order_fact_board, first_position=at("09:00"))
     assert "GreaterThan(last_updated,2025-03-17T08:59)" in plans[0]
@@ -113,22 +118,40 @@ def test_geo_exceptions_are_written_in_order_of_cluster_and_time(spark, sample_d
     assert len(rows) > 10 and rows == sorted(rows)
 
 
-def test_the_performance_board_stores_map_points_from_a_separate_location_source(source, tmp_path):
-    locations = type(source)(tmp_path / "locations")
+def test_the_performance_board_stores_map_points_from_a_separate_location_source(spark, source, tmp_path):
+    locations = SourceFolder(tmp_path / "locations")
     locations.add("rider_locations", [ping(1, at("13:00"), latitude=12.6)])
     source.add_one_of_each()
     source.run(jobs.rider_performance_board, locations_dir=locations.data_dir)
-    board = stored(source, "rider_performance_board").read()
+    board = jobs.read_board(spark, source.store_dir, board="rider_performance_board")
     assert rows_of(board.select("rider_location", "cluster_location", "board_date", "curr_time")) == [
         ((12.6, 77.5), (12.5, 77.5), AS_OF.date(), AS_OF)
     ]
 
 
-def test_attendance_for_one_day_leaves_the_other_days_alone(source):
-    def mark(attendance_id: int, day: int, status: int) -> dict:
-        who_and_when = {"rider_id": 2, "attendance_date": date(2025, 3, day)}
-        return {"attendance_id": attendance_id, "attendance_status": status} | who_and_when
+def test_the_rider_map_carries_its_positions_from_cycle_to_cycle(source):
+    tables = awkward_tables(seed=2, size=60)
+    for table in BOARDS["rider_location_board"].sources:
+        source.add(table, tables[table][:400])
+    source.run(jobs.rider_location_board)
+    source.add("rider_locations", tables["rider_locations"][400:])
+    for _ in range(2):
+        board = source.run(jobs.rider_location_board)
+        assert_matches_sql(board, source.data_dir, "rider_location_board")
+        assert stored(source, "rider_location_board").last_written == board.count()
+
 
+def test_later_refreshes_redo_only_the_last_days_of_attendance_and_allow_for_lateness(source):
+    boards = ["clean_order_board", "rider_attendance_board"]
+    source.add_one_of_each()
+    source.add("rider_attendance", [mark(day, day, 0) for day in (15, 16, 17)])
+    source.add("delivery_orders", [order(1, at("09:00")), order(2, at("10:00"))])
+    source.run(jobs.refresh_all_boards, boards=boards)
+    beats = source.run(jobs.refresh_all_boards, boards=boards, now=AS_OF + MINUTE, lateness=MINUTE)
+    assert rows_of(beats.select("board", "row_count")) == [("clean_order_board", 1), ("rider_attendance_board", 2)]
+
+
+def test_attendance_for_one_day_leaves_the_other_days_alone(source):
     source.add_one_of_each()
     source.add("rider_attendance", [mark(1, 16, 0), mark(2, 17, 0)])
     source.run(jobs.rider_attendance_board)

@@ -1,12 +1,28 @@
-"""Looking at physical plans."""
+"""Steering and looking at physical plans."""
 
-from contextlib import redirect_stdout
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -1,13 +1,17 @@
 """What holds for all jobs: they agree with their SQL, cope with empty tables and have no plan that cannot scale."""
 
 import inspect
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from kerbside import jobs
 from kerbside.operators.timelines import MIN_CROWDED_ROWS_SETTING
 from tests.support.compare import STATEMENTS, assert_matches_sql
-from tests.support.plans import plan_of
+from tests.support.plans import changed_settings, plan_of
+from tests.support.tables import SourceFolder
 
 NEEDING_ONLY_TABLES = [
     job.__name__
@@ -16,32 +20,67 @@ NEEDING_ONLY_TABLES = [
     == ["spark", "data_dir"]
 ]
 
+UNFRIENDLY_SESSION = {
+    # This zone moves its clocks on 9 March 2025, in the middle of the rows.
+    "spark.sql.session.timeZone": "America/New_York",
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    MIN_CROWDED_ROWS_SETTING: 100,
+}
+
+
+def side_by_side(request, check: Callable[[str], object]) -> dict[str, Future]:
+    """Check several jobs at a time, since each leaves most cores idle; only those whose tests are to be run."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample_dir):
+    def check(name: str) -> None:
+        assert_matches_sql(getattr(jobs, name)(spark, sample_dir), sample_dir, name)
+
+    return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    def check(name: str) -> DataFrame:
+        result = getattr(jobs, name)(spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, name)
+        return result
+
+    with changed_settings(spark, UNFRIENDLY_SESSION):
+        return side_by_side(request, check)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    empty_dir = SourceFolder(tmp_path_factory.mktemp("empty")).data_dir
+
+    def check(name: str) -> None:
+        result = getattr(jobs, name)(spark, empty_dir)
+        if name in STATEMENTS:
+            assert_matches_sql(result, empty_dir, name)
+        elif name == "refresh_all_boards":
+            assert [beat.row_count for beat in result.collect()] == [0] * 11
+        else:
+            assert result.collect() == []
+
+    return side_by_side(request, check)
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql_on_the_sample(spark, sample_dir, name):
-    result = getattr(jobs, name)(spark, sample_dir)
-    assert_matches_sql(result, sample_dir, name)
+def test_job_agrees_with_its_sql_on_the_sample(on_the_sample, name):
+    on_the_sample[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql_on_awkward_rows_in_an_unfriendly_session(
-    spark, awkward_dir, configure, nothing_broadcast, name
-):
-    # This zone moves its clocks on 9 March 2025, in the middle of the rows.
-    configure("spark.sql.session.timeZone", "America/New_York")
-    configure(MIN_CROWDED_ROWS_SETTING, 100)
-    result = getattr(jobs, name)(spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, name)
-    plan = plan_of(result)
+def test_job_agrees_with_its_sql_on_awkward_rows_with_a_plan_that_scales(on_awkward_rows, name):
+    plan = plan_of(on_awkward_rows[name].result())
     assert not [step for step in ("Cartesian", "NestedLoop", "BroadcastExchange", "BatchEvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", NEEDING_ONLY_TABLES)
-def test_job_runs_on_empty_tables(spark, source, name):
-    result = getattr(jobs, name)(spark, source.data_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, source.data_dir, name)
-    elif name == "refresh_all_boards":
-        assert [beat.row_count for beat in result.collect()] == [0] * 11
-    else:
-        assert result.collect() == []
+def test_job_runs_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
