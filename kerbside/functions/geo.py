@@ -107,19 +107,28 @@ def grid_cell(point: Point, cells_per_degree: int) -> list[Column]:
 
 def geohash(point: Point, length: int) -> Column:
     """The standard geohash. A border belongs to the cell north or east of it."""
-    bits = 5 * length
-    east = _spaced_bits(point.longitude, 360, (bits + 1) // 2)
-    north = _spaced_bits(point.latitude, 180, bits // 2)
-    woven = east + north * 2 if bits % 2 else east * 2 + north
-    digits = F.lpad(F.conv(woven.cast("string"), 10, 32), length, "0")
-    return F.translate(digits, _BASE_32_DIGITS, _GEOHASH_ALPHABET)
+    return geohash_name(*geohash_cell(point, length), length)
+
+
+def geohash_bits(length: int) -> tuple[int, int]:
+    """How often a geohash of this length halves the globe from south to north, and from west to east."""
+    return 5 * length // 2, (5 * length + 1) // 2
+
+
+def geohash_cell(point: Point, length: int) -> list[Column]:
+    """The row and the column of a point's geohash cell, which are much cheaper than its name."""
+    return [
+        F.least(F.floor(degrees / (span / 2**bits)) + 2**bits // 2, F.lit(2**bits - 1))
+        for degrees, span, bits in zip(point, (180, 360), geohash_bits(length))
+    ]
 
 
-def _spaced_bits(degrees: Column, span: int, bits: int) -> Column:
-    """The cell number along one axis with a gap after each bit: its binary digits read in base four."""
-    cells = 2**bits
-    cell = F.least(F.floor(degrees / (span / cells)) + cells // 2, F.lit(cells - 1))
-    return F.conv(F.bin(cell), 4, 10).cast("bigint")
+def geohash_name(north: Column, east: Column, length: int) -> Column:
+    """Weave a cell's row and column together. Binary digits read in base four leave a gap after each bit."""
+    north, east = (F.conv(F.bin(number), 4, 10).cast("bigint") for number in (north, east))
+    woven = east + north * 2 if length % 2 else east * 2 + north
+    digits = F.lpad(F.conv(woven.cast("string"), 10, 32), length, "0")
+    return F.translate(digits, _BASE_32_DIGITS, _GEOHASH_ALPHABET)
 
 
 def _number(text: Column) -> Column:

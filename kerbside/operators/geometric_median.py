@@ -22,6 +22,10 @@ _MAX_STEPS = 100_000
 # Distances are rounded off at zero by this much, so that a step from exactly one of the points is defined.
 _SMOOTHING_M = TOLERANCE_M / 10
 
+# Points that lie this far apart on average can have several local medians on a sphere, so more starts are tried.
+_FAR_FLUNG_M = 1_000_000
+_RESTARTS = 32
+
 
 def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     """The `centre` of each key's `latitude`, `longitude` and `weight` rows, to within the tolerance.
@@ -56,7 +60,11 @@ def _solve(cells_by_key: pd.Series) -> pd.DataFrame:
     cells = np.concatenate(cells_by_key.to_numpy()).reshape(-1, 2 + len(AXES))
     counts = cells_by_key.map(len).to_numpy() // cells.shape[1]
     share, size, places = cells[:, 0] / _totals(cells[:, 0], counts).repeat(counts), cells[:, 1], _unit(cells[:, 2:])
-    medians = _weiszfeld(places, share, counts)
+    firsts = counts.cumsum() - counts
+    medians = _weiszfeld(places, share, counts, _unit(_totals(share[:, None] * places, counts) + 1e-9 * places[firsts]))
+    for key in np.flatnonzero(_mean_distances(places, share, counts, medians) > _FAR_FLUNG_M):
+        own = slice(firsts[key], firsts[key] + counts[key])
+        medians[key] = _best_of_restarts(places[own], share[own], medians[key])
 
     # A cell's points are on average no nearer than their mean, and no further than this allows.
     distance, _ = _ways(medians.repeat(counts, axis=0), places)
@@ -71,11 +79,18 @@ def _solve(cells_by_key: pd.Series) -> pd.DataFrame:
     )
 
 
-def _weiszfeld(places: np.ndarray, share: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _best_of_restarts(places: np.ndarray, share: np.ndarray, median: np.ndarray) -> np.ndarray:
+    """The best median of one key's cells, starting from the one found and from cells picked evenly by weight."""
+    picked = np.unique(share.cumsum().searchsorted(np.arange(_RESTARTS) / _RESTARTS))
+    starts = np.vstack([median, places[picked]])
+    copies = np.tile(places, (len(starts), 1)), np.tile(share, len(starts)), np.full(len(starts), len(places))
+    medians = _weiszfeld(*copies, starts)
+    return medians[_mean_distances(*copies, medians).argmin()]
+
+
+def _weiszfeld(places: np.ndarray, share: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Weiszfeld's iteration on the sphere. A key drops out once its slope leaves too little to gain."""
-    firsts = counts.cumsum() - counts
-    medians = _unit(_totals(share[:, None] * places, counts) + 1e-9 * places[firsts])
-    moving = np.arange(len(counts))
+    medians, moving = starts.copy(), np.arange(len(counts))
     for _ in range(_MAX_STEPS):
         distance, way = _ways(medians[moving].repeat(counts, axis=0), places)
         pull = share / np.hypot(distance, _SMOOTHING_M)
@@ -91,6 +106,10 @@ def _weiszfeld(places: np.ndarray, share: np.ndarray, counts: np.ndarray) -> np.
     return medians
 
 
+def _mean_distances(places: np.ndarray, share: np.ndarray, counts: np.ndarray, medians: np.ndarray) -> np.ndarray:
+    return _totals(share * _ways(medians.repeat(counts, axis=0), places)[0], counts)
+
+
 def _ways(origins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The metres between unit vectors, and vectors of that length in the direction in which to set out."""
     chord = targets - origins

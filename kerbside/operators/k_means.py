@@ -36,13 +36,14 @@ def k_means(points: DataFrame, key: str, k: int, tolerance: float) -> DataFrame:
         .agg(F.sort_array(centres_of(F.flatten(F.sort_array(F.collect_list("cell"))))).alias("centres"))
     )
     settled = []
-    while True:
+    for _ in range(_MAX_STEPS):
         stepped = materialize(_lloyd_step(points, pending.select(key, "centres"), key, k, tolerance), "centres")
         settled.append(stepped.where("settled"))
         pending = stepped.where("NOT settled")
         if pending.isEmpty():
             groups = reduce(DataFrame.union, settled).select(key, F.inline("groups"))
             return groups.select(key, "place", "centre.*", "weight")
+    raise RuntimeError(f"The centres did not settle within {tolerance} degrees")
 
 
 def _lloyd_step(points: DataFrame, centres: DataFrame, key: str, k: int, tolerance: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """The nearest few of one set of points to each of another, exactly, without pairing all with all."""
 
 import operator
+from collections import defaultdict
 from functools import reduce
 
 import numpy as np
@@ -9,19 +10,20 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.geo import AXES, MAX_GEOHASH_LENGTH, Point, distance_m, geohash
-from kerbside.functions.values import or_zero
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top_per_key
 from kerbside.workspace import materialize
 
 # Up to this many targets travel with the plan, which spares the origins any shuffle.
-MAX_INLINE_TARGETS = 512
+MAX_INLINE_TARGETS = 4096
+_ORIGINS_AT_ONCE = 512
 
 # A geohash cell has this many subcells, and is not divided once it holds no more targets than that.
 _FAN_OUT = 32
 
-# Rounding must never rule out a cell that holds a tie.
+# Rounding must never rule out a tie.
 _SLACK_M = 0.001
+_SLACK_COSINE = 1e-14
 
 
 def nearest(
@@ -47,35 +49,46 @@ def nearest(
 
 
 def _among_few(origins: DataFrame, targets: list[Row], target_id: str, count: int, within_m: float) -> DataFrame:
-    """Pick each origin's nearest targets in the task that holds it."""
-    schema = pa.schema({target_id: pa.int64(), "latitude": pa.float64(), "longitude": pa.float64()})
-    listed = pa.array(sorted(map(tuple, targets)), pa.struct(schema))
-    north, east = (listed.field(name).to_numpy() for name in Point._fields)
+    """Shortlist each origin's targets in the task that holds it, and rank the shortlist by exact distance."""
+    at_spot = defaultdict(list)
+    for target in sorted(map(tuple, targets)):
+        at_spot[target[1:]].append(target)
+    fields = pa.struct({target_id: pa.int64(), "latitude": pa.float64(), "longitude": pa.float64()})
+    listed = pa.array([target for alike in at_spot.values() for target in alike[:count]], fields)
+    directions = _directions(*map(listed.field, Point._fields))
 
     @F.arrow_udf(f"array<struct<{target_id}: bigint, latitude: double, longitude: double>>")
-    def best(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
-        ranked = _nearest_first(latitudes.to_numpy(), longitudes.to_numpy(), north, east, count)
-        return pa.ListArray.from_arrays(np.arange(len(ranked) + 1) * ranked.shape[1], listed.take(ranked.ravel()))
+    def shortlist(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        sizes, indexes = _closest(_directions(latitudes, longitudes), directions, count)
+        return pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], listed.take(indexes))
 
-    distance = distance_m(Point.of(), Point.of("target"))
-    in_reach = F.col("distance_m") <= within_m
-    found = {"place": F.col("index") + 1, target_id: F.col("target")[target_id], "distance_m": F.col("distance_m")}
+    def measured(target: Column) -> Column:
+        return F.struct(distance_m(Point.of(), Point.of(target)).alias("distance_m"), target[target_id])
+
+    best = F.slice(F.sort_array(F.transform("shortlist", measured)), 1, count)
+    in_reach = F.filter(best, lambda target: target["distance_m"] <= within_m)
     return (
-        origins.select("*", F.posexplode_outer(best(*Point.of())).alias("index", "target"))
-        .withColumn("distance_m", distance)
-        .where(in_reach | (or_zero("index") == 0))
-        .select(*origins.columns, *[F.when(in_reach, value).alias(name) for name, value in found.items()])
+        origins.withColumn("shortlist", shortlist(*Point.of()))
+        .select(*origins.columns, F.posexplode_outer(in_reach).alias("index", "target"))
+        .select(*origins.columns, (F.col("index") + 1).alias("place"), f"target.{target_id}", "target.distance_m")
     )
 
 
-def _nearest_first(
-    latitudes: np.ndarray, longitudes: np.ndarray, north: np.ndarray, east: np.ndarray, count: int
-) -> np.ndarray:
-    """For each point, the indexes of the nearest targets, by the term under the root of the haversine formula."""
-    slant = np.outer(np.cos(np.radians(latitudes)), np.cos(np.radians(north)))
-    term = np.sin(np.radians(north - latitudes[:, None]) / 2) ** 2
-    term += slant * np.sin(np.radians(east - longitudes[:, None]) / 2) ** 2
-    return term.argsort(axis=1, kind="stable")[:, :count]
+def _directions(latitudes: pa.Array, longitudes: pa.Array) -> np.ndarray:
+    north, east = np.radians(latitudes), np.radians(longitudes)
+    return np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+
+
+def _closest(origins: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many targets are as close to each origin as its `count` closest, give or take rounding, and which."""
+    sizes, indexes = [], []
+    for chunk in np.array_split(origins, len(origins) // _ORIGINS_AT_ONCE + 1):
+        cosines = chunk @ targets.T
+        least = np.partition(cosines, -count)[:, [-count]] if len(targets) > count else -1
+        close = cosines >= least - _SLACK_COSINE
+        sizes.append(close.sum(axis=1))
+        indexes.append(close.nonzero()[1])
+    return np.concatenate(sizes), np.concatenate(indexes)
 
 
 def _candidates(searches: DataFrame, origin_id: str, targets: DataFrame, count: int, within_m: float) -> DataFrame:

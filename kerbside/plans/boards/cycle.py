@@ -14,7 +14,7 @@ from kerbside.operators.joins import KeySet
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout
 from kerbside.sources.schemas import Feed
-from kerbside.sources.tables import Tables, with_file_row
+from kerbside.sources.tables import Tables
 from kerbside.workspace import open_store
 
 NO_LATENESS = timedelta(0)
@@ -68,7 +68,7 @@ class Cycle:
 
     def changes(self, feed: Feed) -> DataFrame:
         """The rows of a feed beyond its position. If there are none, plans built on them read nothing."""
-        return with_file_row(self._changes[feed])
+        return self._changes[feed]
 
     def changed_ids(self, *also: DataFrame) -> KeySet | None:
         """The records that changed in any feed or are in `also`; None stands for all of them."""
@@ -91,7 +91,7 @@ class Cycle:
         """Take a feed's new rows and move its position. A stamp from a clock that runs ahead does not move it."""
         position, stamp = self._positions[feed.table], F.col(feed.stamp)
         since = position - lateness if position else None
-        rows = self._tables.feed(feed).where(changed_since(stamp, since, self._board.inclusive))
+        rows = self._tables.numbered_feed(feed).where(changed_since(stamp, since, self._board.inclusive))
         count, newest = rows.agg(F.count("*"), F.max(F.when(stamp <= moment(self._now), stamp))).first()
         self._positions[feed.table] = max(filter(None, [position, newest]), default=None)
         return rows if count else rows.where(F.lit(False))

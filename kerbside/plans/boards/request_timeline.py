@@ -11,7 +11,7 @@ from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import latest_per_key
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
 from kerbside.sources.schemas import REQUEST_FEED, STATE_LOG
-from kerbside.sources.tables import FILE_ROW, Tables, with_file_row
+from kerbside.sources.tables import FILE_ROW, Tables
 
 BOARD = Board(
     name="request_timeline_board",
@@ -49,7 +49,7 @@ def request_timeline_board(
     hubs, centres = sites.toDF("hub_id", "hub_name"), sites.toDF("dispatch_center_id", "dispatch_center_name")
     timelines = tables.feed(STATE_LOG, changed).groupBy("request_id").agg(*state_times())
     return cycle.publish(
-        with_file_row(tables.feed(REQUEST_FEED, changed))
+        tables.numbered_feed(REQUEST_FEED, changed)
         .transform(lookup, hubs, "hub_id", "inner", spread_by=[FILE_ROW])
         .transform(lookup, centres, "dispatch_center_id", "inner", spread_by=[FILE_ROW])
         .transform(lookup, tables.riders().select("rider_id"), "rider_id", "left_semi", spread_by=[FILE_ROW])

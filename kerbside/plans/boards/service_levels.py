@@ -11,7 +11,7 @@ from kerbside.functions.times import day_of
 from kerbside.operators.joins import lookup
 from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
 from kerbside.sources.schemas import CALL_LOG, ORDER_FEED
-from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions, with_file_row
+from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
 
 BOARD = Board(
     name="order_sla_board",
@@ -51,7 +51,7 @@ def order_sla_board(
     clusters = tables.clusters().select("cluster_id", "cluster_name", "city")
     riders = tables.riders().select("rider_id", "rider_name")
     return cycle.publish(
-        with_file_row(tables.feed(ORDER_FEED, changed))
+        tables.numbered_feed(ORDER_FEED, changed)
         .where(stamped_on_day_of("order_time"))
         .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
         .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])

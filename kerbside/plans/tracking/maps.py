@@ -1,12 +1,13 @@
 """Where riders are, by map cell and day."""
 
+import operator
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point, geohash, grid_cell
+from kerbside.functions.geo import Point, geohash_bits, geohash_cell, geohash_name, grid_cell
 from kerbside.functions.times import day_of, trailing_week, within_days
 from kerbside.sinks.period_folders import replace_periods
 from kerbside.sources.tables import Tables
@@ -31,19 +32,28 @@ def location_heatmap(
 
     Pings are totalled per rider in the finest tiles once, and the coarser tiles are made from these totals.
     """
-    sums = ["pings", *Point._fields]
+    finest, axes = max(zooms), ["north", "east"]
+
+    def corner(zoom: int) -> Column:
+        """The finest cell at the south-western corner of the tile."""
+        unused_bits = map(operator.sub, geohash_bits(finest), geohash_bits(zoom))
+        cell = [F.col(axis).bitwiseAND(-1 << bits).alias(axis) for axis, bits in zip(axes, unused_bits)]
+        return F.struct(F.lit(zoom).alias("zoom"), *cell)
+
     tiles = (
         _pings_by_day(Tables(spark, data_dir), first_day, last_day)
-        .withColumns({"finest": geohash(Point.of(), max(zooms)), "pings": F.lit(1)})
-        .groupBy("map_date", "finest", "rider_id")
-        .agg(*[F.sum(name).alias(name) for name in sums])
-        .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .groupBy("map_date", F.left("finest", "zoom").alias("geohash"), "zoom")
+        .withColumns(dict(zip(axes, geohash_cell(Point.of(), finest))))
+        .groupBy("map_date", "rider_id", *axes)
+        .agg(F.count("*").alias("pings"), *[F.sum(name).alias(name) for name in Point._fields])
+        .select("map_date", "rider_id", "pings", *Point._fields, F.inline(F.array(*map(corner, zooms))))
+        .groupBy("map_date", "zoom", *axes)
         .agg(
             F.sum("pings").alias("pings"),
             F.count_distinct("rider_id").alias("rider_count"),
             *[(F.sum(name) / F.sum("pings")).alias(name) for name in Point._fields],
         )
+        .withColumn("geohash", F.left(geohash_name(*map(F.col, axes), finest), "zoom"))
+        .select("map_date", "geohash", "zoom", "pings", "rider_count", *Point._fields)
     )
     folder = open_store(spark, store_dir) / "location_heatmap"
     return replace_periods(tiles, folder, ["map_date", "zoom"], first_day, last_day)

@@ -19,7 +19,6 @@ from kerbside.sources.schemas import ORDER_FEED, REQUEST_FEED, SCHEMAS, VERIFICA
 SNAPSHOT_PREFIX = "snapshot"
 
 FILE_ROW = "file_row"
-_ROW_INDEX = "_metadata.row_index"
 
 
 class Tables:
@@ -63,8 +62,12 @@ class Tables:
 
     def feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
         """All rows of a feed, or those about the records in `ids`."""
-        rows = self.read(feed.table)
-        return rows if ids is None else ids.restrict(rows, spread_by=[_ROW_INDEX])
+        return self.read(feed.table) if ids is None else self.numbered_feed(feed, ids).drop(FILE_ROW)
+
+    def numbered_feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
+        """The same with each row's place in its file, which spreads even exact repeats over a join's tasks."""
+        rows = self.read(feed.table).withColumn(FILE_ROW, F.col("_metadata.row_index"))
+        return rows if ids is None else ids.restrict(rows, spread_by=[FILE_ROW])
 
     def current_orders(self, ids: KeySet | None = None) -> DataFrame:
         """The latest version of every order, or of those in `ids`."""
@@ -138,11 +141,6 @@ class Tables:
         return latest_per_key(self.feed(feed, ids), [feed.key], [feed.stamp])
 
 
-def with_file_row(versions: DataFrame) -> DataFrame:
-    """Add each feed row's place in its file. Unlike id and stamp, it spreads even exact repeats over a join's tasks."""
-    return versions.withColumn(FILE_ROW, F.col(_ROW_INDEX))
-
-
 def latest_order_versions(versions: DataFrame) -> DataFrame:
     """The newest of each order's versions among those given."""
     return latest_per_key(versions, [ORDER_FEED.key], [ORDER_FEED.stamp])

@@ -26,6 +26,7 @@ def shapes() -> dict[str, np.ndarray]:
         "strays": np.vstack([cloud(30, 2e-4), cloud(3, 8)]),
         "twins": TOWN + [(0, 0), (0, 1e-9), (1, 1), (1, 1 + 1e-9), (1, 1 + 2e-9)],
         "wide": cloud(1500, 0.05),
+        "continents": np.array([(0.5, 0.0)] * 5 + [(0.5, 100.0)] * 2 + [(0.5, 170.0)] * 4 + [(0.5, -100.0)] * 3),
         "date line": np.array([(-16.8, 179.999), (-16.801, -179.999), (-16.799, -179.998), (-16.8, 179.997)]),
     }
 

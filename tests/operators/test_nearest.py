@@ -22,7 +22,7 @@ def frame(spark, points, key):
     return spark.createDataFrame(points, f"{key} bigint, latitude double, longitude double")
 
 
-@pytest.mark.parametrize("target_count", [0, 40, 1500])
+@pytest.mark.parametrize("target_count", [0, 2, 1500, module.MAX_INLINE_TARGETS + 1])
 @pytest.mark.parametrize("count, within_m", [(1, float("inf")), (3, 800)])
 def test_nearest_equals_measuring_all_pairs(spark, target_count, count, within_m):
     origins, targets, expected = [*scatter(1, 200), (999, -60.0, -100.0)], scatter(2, target_count), []
