@@ -16,6 +16,7 @@ CHECKING_RADIUS_M = 6_371_000
 # Latitudes that handsets send while they have no fix.
 PLACEHOLDER_LATITUDES = (0.0, 28.47)
 
+COORDINATES = ("latitude", "longitude")
 GEO_POINT = "struct<lat:double,lon:double>"
 AXES = ("x", "y", "z")
 MAX_GEOHASH_LENGTH = 12

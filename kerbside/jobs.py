@@ -57,9 +57,10 @@ from kerbside.plans.riders.performance import area_lead_scorecard, low_performer
 from kerbside.plans.riders.productivity import cluster_productivity_daily
 from kerbside.plans.riders.scorecard import rider_scorecard
 from kerbside.plans.riders.tickets import ticket_resolution_summary
-from kerbside.plans.tracking.deliveries import delivery_location_check, trip_distance_audit
+from kerbside.plans.tracking.deliveries import delivery_location_check
 from kerbside.plans.tracking.maps import approx_rider_coverage, location_heatmap
 from kerbside.plans.tracking.movement import rider_daily_distance, rider_idle_stops
+from kerbside.plans.tracking.trips import trip_distance_audit
 from kerbside.streaming.activity import stream_active_riders, stream_tracking_sessions
 from kerbside.streaming.orders import stream_order_sla, stream_order_status_counts, stream_order_upsert
 from kerbside.streaming.parcels import stream_state_timeline
@@ -139,11 +140,11 @@ JOBS = (
     rider_scorecard,
     ticket_resolution_summary,
     delivery_location_check,
-    trip_distance_audit,
     location_heatmap,
     approx_rider_coverage,
     rider_daily_distance,
     rider_idle_stops,
+    trip_distance_audit,
     stream_active_riders,
     stream_tracking_sessions,
     stream_order_upsert,

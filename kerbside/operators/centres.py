@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point, bearing, distance_m
+from kerbside.functions.geo import COORDINATES, Point, bearing, distance_m
 from kerbside.operators.joins import lookup
 
 # A cell's width as a share of its distance from the centre. The whole globe then has under 120,000 cells.
@@ -12,7 +12,7 @@ CELL_WIDTH = 0.03
 
 def rough_centres(points: DataFrame, key: str) -> DataFrame:
     """A `centre` for each key that stray points do not pull away: about the median of each coordinate."""
-    medians = Point(*[F.percentile_approx(name, 0.5, 100) for name in Point._fields])
+    medians = Point(*[F.percentile_approx(name, 0.5, 100) for name in COORDINATES])
     return points.groupBy(key).agg(medians.struct().alias("centre"))
 
 
@@ -25,5 +25,5 @@ def by_polar_cell(points: DataFrame, key: str, centres: DataFrame) -> GroupedDat
     centre = Point.of("centre")
     ring = F.floor(F.log1p(distance_m(centre, Point.of())) / CELL_WIDTH).alias("ring")
     sector = F.floor(bearing(centre, Point.of()) / CELL_WIDTH).alias("sector")
-    around = lookup(points, centres.select(key, "centre"), key, "inner", spread_by=Point._fields)
+    around = lookup(points, centres.select(key, "centre"), key, "inner", spread_by=COORDINATES)
     return around.groupBy(key, ring, sector)

@@ -1,6 +1,8 @@
 """The position with the least mean distance to each key's points."""
 
+import logging
 from functools import reduce
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -12,10 +14,13 @@ from kerbside.functions.values import weighted_mean
 from kerbside.operators.centres import by_polar_cell, rough_centres
 from kerbside.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The mean distance may exceed the least possible by this many metres or this share, whichever is more.
 TOLERANCE_M = 1.0
 TOLERANCE_SHARE = 0.001
 
+_NUMBERS_PER_CELL = 2 + len(AXES)
 _MAX_PASSES = 8
 _MAX_STEPS = 100_000
 
@@ -52,23 +57,52 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
         pending = solved.where("NOT settled")
         if pending.isEmpty():
             break
+    else:
+        log.warning("%d medians could not be shown to be within the tolerance", pending.count())
     return reduce(DataFrame.union, [*settled[:-1], solved]).drop("settled")
 
 
+class _Cells(NamedTuple):
+    """The cells of many keys, key after key: unit vectors, shares of their key's weight, and the cells per key."""
+
+    places: np.ndarray
+    shares: np.ndarray
+    counts: np.ndarray
+
+    def mean(self, values: np.ndarray) -> np.ndarray:
+        """Each key's weighted mean of a number or vector per cell."""
+        return np.add.reduceat((values.T * self.shares).T, self.counts.cumsum() - self.counts)
+
+    def of_keys(self, chosen: np.ndarray) -> Self:
+        kept = chosen.repeat(self.counts)
+        return _Cells(self.places[kept], self.shares[kept], self.counts[chosen])
+
+    def ways_from(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The metres from each key's position to its cells, and the directions in which to set out for them."""
+        origins = positions.repeat(self.counts, axis=0)
+        chords = self.places - origins
+        metres = 2 * TRACKING_RADIUS_M * np.arcsin(np.minimum(np.linalg.norm(chords, axis=1) / 2, 1))
+        return metres, _unit(chords - (chords * origins).sum(axis=1, keepdims=True) * origins)
+
+    def mean_distance(self, positions: np.ndarray) -> np.ndarray:
+        return self.mean(self.ways_from(positions)[0])
+
+
 def _solve(cells_by_key: pd.Series) -> pd.DataFrame:
     """Find the medians of many keys' cells at once, and tell whether they hold for the points in the cells."""
-    cells = np.concatenate(cells_by_key.to_numpy()).reshape(-1, 2 + len(AXES))
-    counts = cells_by_key.map(len).to_numpy() // cells.shape[1]
-    share, size, places = cells[:, 0] / _totals(cells[:, 0], counts).repeat(counts), cells[:, 1], _unit(cells[:, 2:])
+    weights, sizes, *axes = np.concatenate(cells_by_key.to_numpy()).reshape(-1, _NUMBERS_PER_CELL).T
+    counts = cells_by_key.map(len).to_numpy() // _NUMBERS_PER_CELL
     firsts = counts.cumsum() - counts
-    medians = _weiszfeld(places, share, counts, _unit(_totals(share[:, None] * places, counts) + 1e-9 * places[firsts]))
-    for key in np.flatnonzero(_mean_distances(places, share, counts, medians) > _FAR_FLUNG_M):
-        own = slice(firsts[key], firsts[key] + counts[key])
-        medians[key] = _best_of_restarts(places[own], share[own], medians[key])
-
-    # A cell's points are on average no nearer than their mean, and no further than this allows.
-    distance, _ = _ways(medians.repeat(counts, axis=0), places)
-    least, most = _totals(share * distance, counts), _totals(share * np.hypot(distance, size / 2), counts)
+    cells = _Cells(_unit(np.column_stack(axes)), weights / np.add.reduceat(weights, firsts).repeat(counts), counts)
+
+    # The nudge gives a start to points that cancel each other out.
+    medians = _weiszfeld(cells, _unit(cells.mean(cells.places) + 1e-9 * cells.places[firsts]))
+    for key in np.flatnonzero(cells.mean_distance(medians) > _FAR_FLUNG_M):
+        medians[key] = _best_of_restarts(cells.of_keys(np.arange(len(counts)) == key), medians[key])
+
+    # A cell's points are on average no nearer than their mean, and no further than its size allows.
+    metres, _ = cells.ways_from(medians)
+    least, most = cells.mean(metres), cells.mean(np.hypot(metres, sizes / 2))
     x, y, z = medians.T
     return pd.DataFrame(
         {
@@ -79,52 +113,35 @@ def _solve(cells_by_key: pd.Series) -> pd.DataFrame:
     )
 
 
-def _best_of_restarts(places: np.ndarray, share: np.ndarray, median: np.ndarray) -> np.ndarray:
-    """The best median of one key's cells, starting from the one found and from cells picked evenly by weight."""
-    picked = np.unique(share.cumsum().searchsorted(np.arange(_RESTARTS) / _RESTARTS))
-    starts = np.vstack([median, places[picked]])
-    copies = np.tile(places, (len(starts), 1)), np.tile(share, len(starts)), np.full(len(starts), len(places))
-    medians = _weiszfeld(*copies, starts)
-    return medians[_mean_distances(*copies, medians).argmin()]
-
-
-def _weiszfeld(places: np.ndarray, share: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _weiszfeld(cells: _Cells, starts: np.ndarray) -> np.ndarray:
     """Weiszfeld's iteration on the sphere. A key drops out once its slope leaves too little to gain."""
-    medians, moving = starts.copy(), np.arange(len(counts))
+    medians, moving = starts.copy(), np.arange(len(starts))
     for _ in range(_MAX_STEPS):
-        distance, way = _ways(medians[moving].repeat(counts, axis=0), places)
-        pull = share / np.hypot(distance, _SMOOTHING_M)
-        slope, mean = _totals(pull[:, None] * way, counts), _totals(share * distance, counts)
+        metres, directions = cells.ways_from(medians[moving])
+        pull, mean = 1 / np.hypot(metres, _SMOOTHING_M), cells.mean(metres)
+        downhill = cells.mean(directions * (metres * pull)[:, None])
         # The best position is at most twice the mean distance away.
-        goes_on = np.linalg.norm(slope, axis=1) * 2 * mean > _tolerance(mean) / 4
+        goes_on = np.linalg.norm(downhill, axis=1) * 2 * mean > _tolerance(mean) / 4
         if not goes_on.any():
             break
-        step = (slope / _totals(pull, counts)[:, None])[goes_on] / TRACKING_RADIUS_M
-        kept = goes_on.repeat(counts)
-        places, share, counts, moving = places[kept], share[kept], counts[goes_on], moving[goes_on]
-        medians[moving] = _unit(medians[moving] + step)
+        steps = downhill / cells.mean(pull)[:, None] / TRACKING_RADIUS_M
+        cells, moving = cells.of_keys(goes_on), moving[goes_on]
+        medians[moving] = _unit(medians[moving] + steps[goes_on])
     return medians
 
 
-def _mean_distances(places: np.ndarray, share: np.ndarray, counts: np.ndarray, medians: np.ndarray) -> np.ndarray:
-    return _totals(share * _ways(medians.repeat(counts, axis=0), places)[0], counts)
-
-
-def _ways(origins: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The metres between unit vectors, and vectors of that length in the direction in which to set out."""
-    chord = targets - origins
-    distance = 2 * TRACKING_RADIUS_M * np.arcsin(np.minimum(np.linalg.norm(chord, axis=1) / 2, 1))
-    level = chord - (chord * origins).sum(axis=1, keepdims=True) * origins
-    return distance, _unit(level) * distance[:, None]
+def _best_of_restarts(cells: _Cells, median: np.ndarray) -> np.ndarray:
+    """The best median of one key's cells, starting from the one found and from cells picked evenly by weight."""
+    picked = np.unique(cells.shares.cumsum().searchsorted(np.arange(_RESTARTS) / _RESTARTS))
+    starts = np.vstack([median, cells.places[picked]])
+    copies = _Cells(*[np.concatenate([values] * len(starts)) for values in cells])
+    medians = _weiszfeld(copies, starts)
+    return medians[copies.mean_distance(medians).argmin()]
 
 
 def _tolerance(mean_distance: np.ndarray) -> np.ndarray:
     return np.maximum(TOLERANCE_M, TOLERANCE_SHARE * mean_distance)
 
 
-def _totals(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.add.reduceat(values, counts.cumsum() - counts)
-
-
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)

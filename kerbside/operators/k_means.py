@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point
+from kerbside.functions.geo import COORDINATES, Point
 from kerbside.functions.values import weighted_mean
 from kerbside.operators.centres import by_polar_cell, rough_centres
 from kerbside.operators.joins import lookup
@@ -28,7 +28,7 @@ def k_means(points: DataFrame, key: str, k: int, tolerance: float) -> DataFrame:
     def centres_of(cells_by_key: pd.Series) -> pd.Series:
         return cells_by_key.map(lambda cells: _cluster_cells(np.reshape(cells, (-1, 3)), k))
 
-    cell = F.array(*[weighted_mean(name, "weight") for name in Point._fields], F.sum("weight"))
+    cell = F.array(*[weighted_mean(name, "weight") for name in COORDINATES], F.sum("weight"))
     pending = (
         by_polar_cell(points, key, rough_centres(points, key))
         .agg(cell.alias("cell"))
@@ -55,12 +55,12 @@ def _lloyd_step(points: DataFrame, centres: DataFrame, key: str, k: int, toleran
         "centres",
         lambda centre, index: F.struct(_squared(Point.of(centre), Point.of()).alias("gap"), (index + 1).alias("place")),
     )
-    mean = Point(*[weighted_mean(name, "weight") for name in Point._fields])
+    mean = Point(*[weighted_mean(name, "weight") for name in COORDINATES])
     worst = F.max(F.struct("choice.gap", Point.of().struct().alias("point")))
     spare = F.when(F.count("*") < k, F.max("worst")["point"])
     at_rest = F.bool_and(_squared(Point.of("centre"), Point.of("mean")) <= tolerance**2)
     return (
-        lookup(points, centres, key, "inner", spread_by=Point._fields)
+        lookup(points, centres, key, "inner", spread_by=COORDINATES)
         .withColumn("choice", F.array_min(choices))
         .groupBy(key, "choice.place", F.element_at("centres", F.col("choice.place")).alias("centre"))
         .agg(

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import AXES, MAX_GEOHASH_LENGTH, Point, distance_m, geohash
+from kerbside.functions.geo import AXES, COORDINATES, MAX_GEOHASH_LENGTH, Point, distance_m, geohash
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top_per_key
 from kerbside.workspace import materialize
@@ -34,13 +34,13 @@ def nearest(
     Both sides need a usable `latitude` and `longitude` and a distinct bigint id. Ties go to the least id.
     An origin without a target in reach keeps one row, with nulls.
     """
-    targets = targets.select(target_id, *Point._fields)
+    targets = targets.select(target_id, *COORDINATES)
     few = targets.take(MAX_INLINE_TARGETS + 1)
     if len(few) <= MAX_INLINE_TARGETS:
         return _among_few(origins, few, target_id, count, within_m)
     searches = origins.select(origin_id, Point.of().struct().alias("origin"))
     pairs = (
-        _candidates(searches, origin_id, top_per_key(targets, Point._fields, [target_id], count), count, within_m)
+        _candidates(searches, origin_id, top_per_key(targets, COORDINATES, [target_id], count), count, within_m)
         .select(origin_id, target_id, distance_m(Point.of("origin"), Point.of()).alias("distance_m"))
         .where(F.col("distance_m") <= within_m)
     )
@@ -55,7 +55,7 @@ def _among_few(origins: DataFrame, targets: list[Row], target_id: str, count: in
         at_spot[target[1:]].append(target)
     fields = pa.struct({target_id: pa.int64(), "latitude": pa.float64(), "longitude": pa.float64()})
     listed = pa.array([target for alike in at_spot.values() for target in alike[:count]], fields)
-    directions = _directions(*map(listed.field, Point._fields))
+    directions = _directions(*map(listed.field, COORDINATES))
 
     @F.arrow_udf(f"array<struct<{target_id}: bigint, latitude: double, longitude: double>>")
     def shortlist(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:

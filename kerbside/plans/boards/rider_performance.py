@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.clock import AS_OF
 from kerbside.functions.codes import label, label_columns
-from kerbside.functions.geo import GEO_POINT, Point, distance_m
+from kerbside.functions.geo import COORDINATES, GEO_POINT, Point, distance_m
 from kerbside.functions.riders import (
     NON_SERVICE_CLUSTERS,
     ORDER_TARGETS,
@@ -98,7 +98,7 @@ def rider_performance_board(
 
 def _clusters_of(tables: Tables, city: str) -> DataFrame:
     serving = (F.lower("city") == city.lower()) & matches_none("cluster_name", NON_SERVICE_CLUSTERS)
-    centre = [nan_to_null(name).alias(f"cluster_{name}") for name in Point._fields]
+    centre = [nan_to_null(name).alias(f"cluster_{name}") for name in COORDINATES]
     return tables.clusters().where(serving).select("cluster_id", "cluster_name", "area_lead", "city", *centre)
 
 
@@ -115,5 +115,5 @@ def _open_sessions(tables: Tables, day: date) -> DataFrame:
 
 def _last_received_pings(tables: Tables, day: date) -> DataFrame:
     pings = tables.timed_pings().where(on_day("update_timestamp", day))
-    position = [nan_to_null(name).alias(f"ping_{name}") for name in Point._fields]
+    position = [nan_to_null(name).alias(f"ping_{name}") for name in COORDINATES]
     return latest_per_key(pings, ["rider_id"], ["location_id"]).select("rider_id", *position)

@@ -91,12 +91,9 @@ def verification_refresh_set(
     changed = changed_since("timestamp_updated", position or now - timedelta(minutes=5))
     placed = tables.feed(ORDER_FEED).where(on_day("order_time", day)).select("order_id")
     ids = KeySet(tables.feed(VERIFICATION_FEED).where(changed).select("order_id").union(placed), "order_id")
+    shown = ["order_id", "rider_id", "app_version", "order_status", "is_verified", "timestamp_updated"]
     return (
         code_checks(tables, ids)
-        .select(
-            *("order_id", "rider_id", "app_version", "order_status", "is_verified", "timestamp_updated"),
-            changed.alias("changed"),
-            open_verification_reason(day).alias("open_reason"),
-        )
+        .select(*shown, changed.alias("changed"), open_verification_reason(day).alias("open_reason"))
         .where("changed OR open_reason IS NOT NULL")
     )

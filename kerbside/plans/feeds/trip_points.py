@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point
+from kerbside.functions.geo import COORDINATES, Point
 from kerbside.functions.orders import TRIP_STEPS
 from kerbside.sinks.keyed_table import KeyedTable, Layout
 from kerbside.sources.tables import Tables
@@ -46,11 +46,11 @@ def trip_point_validation(spark: SparkSession, data_dir: str, store_dir: str | N
         .selectExpr("order_id", f"stack({len(TRIP_STEPS)}, {steps}) AS (trip_step, {', '.join(texts)})")
         .select("*", *Point.from_text(*texts).columns())
         .withColumn("verdict", verdict)
-        .withColumns({name: F.when(ok, F.col(name)) for name in Point._fields})
+        .withColumns({name: F.when(ok, F.col(name)) for name in COORDINATES})
         .withColumns({name: F.when(~ok, F.col(name)) for name in texts}),
         "trip-points",
     )
     store = open_store(spark, store_dir)
     KeyedTable(store, POINTS).replace(checked.where(ok))
     KeyedTable(store, QUARANTINE).replace(checked.where(~F.col("verdict").isin("ok", "missing")))
-    return checked.select("order_id", "trip_step", "verdict", *Point._fields)
+    return checked.select("order_id", "trip_step", "verdict", *COORDINATES)

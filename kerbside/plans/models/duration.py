@@ -40,6 +40,7 @@ def with_features(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     km = F.when(outlet.usable() & customer.usable(), distance_m(outlet, customer) / 1000)
     credible = F.col("km") <= MAX_CREDIBLE_KM
     start = F.coalesce("scheduled_time", "order_time")
+    limits = DEFAULT_SERVICE_LEVELS.of_seller()
     waves = {
         f"{name}_{count}": or_zero(wave(F.col("day_share") * (tau * count)))
         for name, wave in (("sin", F.sin), ("cos", F.cos))
@@ -49,11 +50,8 @@ def with_features(orders: DataFrame, sellers: DataFrame) -> DataFrame:
         lookup(orders, sellers.select("seller_id", "address", "slas"), "seller_id", "left", spread_by=["order_id"])
         .withColumns({"km": km, "day_share": exact_units(DAY, floor_time(start, DAY), start)})
         .withColumns({"km": F.when(credible, F.col("km")).otherwise(0.0), "km_unknown": 1 - flag(credible), **waves})
-        .select(
-            *("order_id", "seller_id", "order_time", "scheduled_time", "delivered_time", *_FEATURES),
-            *DEFAULT_SERVICE_LEVELS.of_seller(),
-            exact_units(MINUTE, "scheduled_time", "delivered_time").alias("actual_minutes"),
-        )
+        .select("order_id", "seller_id", "order_time", "scheduled_time", "delivered_time", *_FEATURES, *limits)
+        .withColumn("actual_minutes", exact_units(MINUTE, "scheduled_time", "delivered_time"))
     )
 
 

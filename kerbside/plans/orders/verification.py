@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point
+from kerbside.functions.geo import COORDINATES
 from kerbside.functions.orders import is_delivered
 from kerbside.operators.joins import KeySet, lookup
 from kerbside.sources.tables import Tables
@@ -13,7 +13,7 @@ def code_checks(tables: Tables, ids: KeySet | None = None) -> DataFrame:
     """Current verifications with their current order and its rider. The coordinates are where the code was entered."""
     return (
         tables.current_verifications(ids)
-        .join(tables.current_orders(ids).drop(*Point._fields), "order_id")
+        .join(tables.current_orders(ids).drop(*COORDINATES), "order_id")
         .transform(lookup, tables.riders().drop("cluster_id"), "rider_id", "inner", spread_by=["order_id"])
     )
 

@@ -36,24 +36,23 @@ def parcel_delivery_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 def _odds_of_client(moves: pd.DataFrame) -> pd.DataFrame:
     """Solve "a state's chance is the mean chance of the states that follow it" for one client's moves."""
     states = np.union1d(moves["origin"], moves["target"])
-    counts = np.zeros((len(states), len(states)), dtype=np.int64)
-    counts[states.searchsorted(moves["origin"]), states.searchsorted(moves["target"])] = moves["moves"]
-    moves_out = counts.sum(axis=1)
-    step = np.where(np.isin(states, RequestState.FINAL)[:, None], 0, counts / np.maximum(moves_out, 1)[:, None])
+    moves_out = moves.groupby("origin")["moves"].sum().reindex(states, fill_value=0).to_numpy()
+    onward = moves[~moves["origin"].isin(RequestState.FINAL)]
+    origin, target = states.searchsorted(onward["origin"]), states.searchsorted(onward["target"])
 
-    # States that cannot lead to delivery keep chance 0. Without them the equations have a single solution.
+    # Moves that cannot lead to delivery are left out. Without their loops the equations have a single solution.
     delivered = states == RequestState.DELIVERED
-    hopeful = np.zeros_like(delivered)
-    while (reached := step[:, delivered | hopeful].any(axis=1)).sum() > hopeful.sum():
-        hopeful = reached
-    chance = delivered.astype(float)
-    among_hopeful = step[np.ix_(hopeful, hopeful)]
-    chance[hopeful] = np.linalg.solve(np.eye(len(among_hopeful)) - among_hopeful, step[hopeful] @ chance)
+    hopeful = delivered.copy()
+    while (newly_hopeful := hopeful[target] & ~hopeful[origin]).any():
+        hopeful[origin[newly_hopeful]] = True
+    equations = np.eye(len(states))
+    equations[origin, target] -= hopeful[target] * onward["moves"].to_numpy() / moves_out[origin]
+    chance = np.select([delivered, hopeful], [1, np.linalg.solve(equations, delivered).clip(0, 1)])
     return pd.DataFrame(
         {
             "client_id": moves["client_id"].iloc[0],
             "new_state": states,
             "moves_out": moves_out,
-            "delivery_chance": chance.clip(0, 1),
+            "delivery_chance": chance,
         }
     )

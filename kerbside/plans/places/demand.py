@@ -5,7 +5,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point, grid_cell
+from kerbside.functions.geo import COORDINATES, Point, grid_cell
 from kerbside.operators.components import connected_cells
 from kerbside.sources.tables import Tables
 from kerbside.workspace import materialize
@@ -19,7 +19,7 @@ def delivery_hotspots(
     A hotspot is named after the westernmost of its southernmost cells. One that several clusters serve is
     a sign that a border runs through it.
     """
-    cell, sums = ["cell_y", "cell_x"], ["orders", *Point._fields]
+    cell, sums = ["cell_y", "cell_x"], ["orders", *COORDINATES]
     totals = materialize(
         Tables(spark, data_dir)
         .current_orders()
@@ -39,9 +39,9 @@ def delivery_hotspots(
             F.count_distinct(*cell).alias("cells"),
             F.sum("orders").alias("order_count"),
             F.count_distinct("cluster_id").alias("cluster_count"),
-            *[(F.sum(name) / F.sum("orders")).alias(name) for name in Point._fields],
+            *[(F.sum(name) / F.sum("orders")).alias(name) for name in COORDINATES],
         )
-        .select("name.*", "cells", "order_count", "cluster_count", *Point._fields)
+        .select("name.*", "cells", "order_count", "cluster_count", *COORDINATES)
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point, distance_m
+from kerbside.functions.geo import COORDINATES, Point, distance_m
 from kerbside.functions.values import weighted_mean
 from kerbside.operators.geometric_median import geometric_medians
 from kerbside.operators.joins import lookup
@@ -23,21 +23,21 @@ def outlet_location_estimate(spark: SparkSession, data_dir: str, *, min_pickups:
         tables.current_orders()
         .select("seller_id", *Point.of_trip("pickup").columns())
         .where(Point.of().usable())
-        .groupBy("seller_id", *Point._fields)
+        .groupBy("seller_id", *COORDINATES)
         .agg(F.count("*").alias("weight"))
-        .transform(lookup, tables.sellers().select("seller_id"), "seller_id", "inner", spread_by=Point._fields),
+        .transform(lookup, tables.sellers().select("seller_id"), "seller_id", "inner", spread_by=COORDINATES),
         "pickups",
     )
     centre, address = Point.of("centre"), Point.of("address")
     return (
-        lookup(points, geometric_medians(points, "seller_id"), "seller_id", "inner", spread_by=Point._fields)
+        lookup(points, geometric_medians(points, "seller_id"), "seller_id", "inner", spread_by=COORDINATES)
         .withColumn("distance_m", distance_m(centre, Point.of()))
         .groupBy("seller_id", *centre.columns())
         .agg(F.sum("weight").alias("pickups"), weighted_mean("distance_m", "weight").alias("mean_distance_m"))
         .where(F.col("pickups") >= min_pickups)
         .join(tables.sellers(), "seller_id")
         .withColumn("offset_m", F.when(address.usable(), distance_m(Point.of(), address)))
-        .select("seller_id", "pickups", *Point._fields, "mean_distance_m", "offset_m")
+        .select("seller_id", "pickups", *COORDINATES, "mean_distance_m", "offset_m")
     )
 
 
@@ -55,7 +55,7 @@ def rider_waiting_points(
         .groupBy("cluster_id", "seller_id")
         .count()
         .join(tables.outlet_addresses(), "seller_id")
-        .groupBy("cluster_id", *Point._fields)
+        .groupBy("cluster_id", *COORDINATES)
         .agg(F.sum("count").alias("weight")),
         "pickups",
     )

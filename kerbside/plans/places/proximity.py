@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbside.clock import AS_OF
 from kerbside.functions.codes import ACTIVE, RIDER_FREE, OrderStatus
-from kerbside.functions.geo import Point, distance_m
+from kerbside.functions.geo import COORDINATES, Point, distance_m
 from kerbside.functions.riders import NON_SERVICE_CLUSTERS, PING_FRESHNESS
 from kerbside.functions.text import matches_none
 from kerbside.functions.times import moment, on_day
@@ -34,7 +34,7 @@ def nearest_cluster_audit(
     located = tables.clusters().where(Point.of().usable())
     candidates = located.where(matches_none("cluster_name", excluded_clusters))
     centres = located.select("cluster_id", Point.of().struct().alias("centre"))
-    orders = tables.current_orders().where(Point.of().usable()).select("order_id", "cluster_id", *Point._fields)
+    orders = tables.current_orders().where(Point.of().usable()).select("order_id", "cluster_id", *COORDINATES)
     return (
         nearest(orders, "order_id", candidates.withColumnRenamed("cluster_id", "candidate_id"), "candidate_id", count=1)
         .transform(lookup, centres, "cluster_id", "left", spread_by=["order_id"])

@@ -1,4 +1,4 @@
-"""What riders reported and were paid for, against what their handsets show."""
+"""Where riders said they delivered, against where their handsets were."""
 
 from datetime import timedelta
 
@@ -8,15 +8,10 @@ from pyspark.sql import functions as F
 from kerbside.functions.geo import Point, distance_m
 from kerbside.functions.orders import is_delivered
 from kerbside.functions.riders import PING_FRESHNESS
-from kerbside.functions.times import MICROSECOND
-from kerbside.functions.values import flag, or_zero
-from kerbside.operators.timelines import following, previous, sum_before
+from kerbside.operators.timelines import previous
 from kerbside.plans.tracking.tracks import TIME, fix, rider_tracks
 from kerbside.sources.tables import Tables
 
-# Sums of this type are exact, so the difference of two readings loses nothing however far a rider has come.
-_METRES = "decimal(17,9)"
-
 
 def delivery_location_check(
     spark: SparkSession, data_dir: str, *, freshness: timedelta = PING_FRESHNESS, max_distance_m: float = 1000
@@ -55,53 +50,3 @@ def delivery_location_check(
         )
         .withColumn("verdict", verdict)
     )
-
-
-def trip_distance_audit(spark: SparkSession, data_dir: str, *, max_ratio: float = 2) -> DataFrame:
-    """Each invoiced delivery's billed distance beside the length of the path from pickup through the fixes to the drop.
-
-    Every rider gets an odometer that runs along the fixes, and a trip is the difference of two readings.
-    Orders are never joined to the fixes between their ends, so overlapping trips cost nothing extra.
-    """
-    tables = Tables(spark, data_dir)
-    here, before, after = Point.of(), Point.of("before"), Point.of("after")
-    is_fix, is_pickup = F.col("order_id").isNull(), F.col("is_pickup")
-    # A trip's end lies beside the track: the pickup leads to the next fix, and the last fix to the drop.
-    detour = F.when(is_pickup, or_zero(distance_m(before, after)) - distance_m(here, after))
-    reading = F.col("metres") + detour.otherwise(distance_m(before, here)).cast(_METRES)
-    sign = F.when(is_pickup, -1).otherwise(1)
-    pickup, drop = (Point(*[end(name, is_pickup) for name in Point._fields]) for end in (F.max_by, F.min_by))
-
-    def trips(rows: DataFrame) -> DataFrame:
-        fixes = F.sum(F.col("fixes") * sign)
-        metres = F.when(fixes > 0, F.sum(F.when(is_pickup, -F.col("reading")).otherwise(F.col("reading"))))
-        tracked_km = F.coalesce(metres.cast("double"), distance_m(pickup, drop)) / 1000
-        ends = rows.where(~is_fix).withColumn("reading", reading).groupBy("order_id", "rider_id")
-        return ends.agg(fixes.alias("fixes"), tracked_km.alias("tracked_km"), F.max("billed_km").alias("billed_km"))
-
-    return (
-        rider_tracks(tables, _trip_ends(tables.current_orders()), ["order_id", "is_pickup"])
-        .with_columns(before=previous(fix()), after=following(fix()))
-        .with_columns(
-            fixes=sum_before(flag(is_fix)), metres=sum_before(F.when(is_fix, distance_m(before, here).cast(_METRES)))
-        )
-        .apply(trips)
-        .rows()
-        .withColumn("overbilled", F.col("billed_km") > F.col("tracked_km") * max_ratio)
-    )
-
-
-def _trip_ends(orders: DataFrame) -> DataFrame:
-    """The pickup and the drop of every order that can be audited. A fix at the instant of either is outside."""
-    billed, pickup, drop = F.col("invoice.distance"), Point.of_trip("pickup"), Point.of_trip("delivered")
-    ends = [
-        F.struct(time.alias(TIME), F.lit(point is pickup).alias("is_pickup"), *point.columns())
-        for point, time in ((pickup, F.col("pickup_time")), (drop, F.col("delivered_time") - MICROSECOND))
-    ]
-    both_usable = F.forall("ends", lambda end: F.coalesce(Point.of(end).usable(), F.lit(False)))
-    return (
-        orders.where(is_delivered() & F.col("rider_id").isNotNull() & (F.col("pickup_time") < F.col("delivered_time")))
-        .where(F.abs(billed) < float("inf"))
-        .withColumn("ends", F.array(*ends))
-        .select("order_id", "rider_id", billed.alias("billed_km"), F.inline(F.when(both_usable, F.col("ends"))))
-    )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point, geohash_bits, geohash_cell, geohash_name, grid_cell
+from kerbside.functions.geo import COORDINATES, Point, geohash_bits, geohash_cell, geohash_name, grid_cell
 from kerbside.functions.times import day_of, trailing_week, within_days
 from kerbside.sinks.period_folders import replace_periods
 from kerbside.sources.tables import Tables
@@ -44,16 +44,16 @@ def location_heatmap(
         _pings_by_day(Tables(spark, data_dir), first_day, last_day)
         .withColumns(dict(zip(axes, geohash_cell(Point.of(), finest))))
         .groupBy("map_date", "rider_id", *axes)
-        .agg(F.count("*").alias("pings"), *[F.sum(name).alias(name) for name in Point._fields])
-        .select("map_date", "rider_id", "pings", *Point._fields, F.inline(F.array(*map(corner, zooms))))
+        .agg(F.count("*").alias("pings"), *[F.sum(name).alias(name) for name in COORDINATES])
+        .select("map_date", "rider_id", "pings", *COORDINATES, F.inline(F.array(*map(corner, zooms))))
         .groupBy("map_date", "zoom", *axes)
         .agg(
             F.sum("pings").alias("pings"),
             F.count_distinct("rider_id").alias("rider_count"),
-            *[(F.sum(name) / F.sum("pings")).alias(name) for name in Point._fields],
+            *[(F.sum(name) / F.sum("pings")).alias(name) for name in COORDINATES],
         )
         .withColumn("geohash", F.left(geohash_name(*map(F.col, axes), finest), "zoom"))
-        .select("map_date", "geohash", "zoom", "pings", "rider_count", *Point._fields)
+        .select("map_date", "geohash", "zoom", "pings", "rider_count", *COORDINATES)
     )
     folder = open_store(spark, store_dir) / "location_heatmap"
     return replace_periods(tiles, folder, ["map_date", "zoom"], first_day, last_day)

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point, distance_m
+from kerbside.functions.geo import COORDINATES, Point, distance_m
 from kerbside.functions.riders import PING_FRESHNESS
 from kerbside.functions.times import SECOND, day_of, exact_units
 from kerbside.operators.timelines import previous
@@ -57,7 +57,7 @@ def rider_idle_stops(
         return fixes.groupBy("rider_id", F.coalesce("begins", "begun").alias("stop_start")).agg(
             F.max(time).alias("stop_end"),
             F.count("*").alias("fixes"),
-            *[F.avg(name).alias(name) for name in Point._fields],
+            *[F.avg(name).alias(name) for name in COORDINATES],
         )
 
     return (

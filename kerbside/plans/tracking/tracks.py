@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.geo import Point
+from kerbside.functions.geo import COORDINATES
 from kerbside.operators.timelines import Timelines, by_time
 from kerbside.sources.tables import Tables
 
@@ -27,4 +27,4 @@ def rider_tracks(tables: Tables, marks: DataFrame | None = None, mark_key: Seque
 
 def fix(*details: str) -> Column:
     """A fix's point and further columns as one struct; null for a mark."""
-    return F.when(F.col("location_id").isNotNull(), F.struct(*Point._fields, *details))
+    return F.when(F.col("location_id").isNotNull(), F.struct(*COORDINATES, *details))

@@ -17,6 +17,18 @@ from kerbside.workspace import staged
 CURRENT_ORDERS = Layout(
     name="stream_order_upsert", key=["order_id"], version="last_updated", schema=SCHEMAS["delivery_orders"]
 )
+MAIN_ORDER_COLUMNS = (
+    "order_id",
+    "last_updated",
+    "order_status",
+    "seller_id",
+    "rider_id",
+    "cluster_id",
+    "scheduled_time",
+    "delivered_time",
+    "amount",
+    "locality",
+)
 SERVICE_LEVELS = Layout(
     name="stream_order_sla",
     key=["order_id"],
@@ -51,10 +63,7 @@ def stream_order_upsert(
         job.table.upsert(latest_order_versions(batch), notes)
         Heartbeats(job.store).beat(job.table, utc_now())
 
-    return job.run(job.source("delivery_orders"), upsert).select(
-        *("order_id", "last_updated", "order_status", "seller_id", "rider_id", "cluster_id"),
-        *("scheduled_time", "delivered_time", "amount", "locality"),
-    )
+    return job.run(job.source("delivery_orders"), upsert).select(*MAIN_ORDER_COLUMNS)
 
 
 def stream_order_sla(

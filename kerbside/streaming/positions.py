@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.clock import AS_OF, utc_now
 from kerbside.functions.codes import ACTIVE
-from kerbside.functions.geo import Point, distance_m
+from kerbside.functions.geo import COORDINATES, Point, distance_m
 from kerbside.functions.riders import PING_FRESHNESS, is_usable_ping
 from kerbside.functions.times import batch_time, moment
 from kerbside.operators.joins import lookup
@@ -50,7 +50,7 @@ def stream_latest_location(
     """
     job = StreamJob(spark, data_dir, store_dir, LATEST_LOCATIONS, live)
     present = batch_time() if live else moment(now)
-    latest = F.max(F.struct("update_timestamp", "location_id", *Point._fields))
+    latest = F.max(F.struct("update_timestamp", "location_id", *COORDINATES))
     positions = job.run(
         job.source("rider_locations")
         .where(is_usable_ping() & (F.col("update_timestamp") <= present))
