@@ -83,7 +83,7 @@ class Cycle:
         Keys in `replacing` that have no row any more are taken off the board.
         """
         notes = {"cycle_time": self._now, "positions": self._positions}
-        self._table.upsert(rows, notes, deleted=replacing.values if replacing else None)
+        self._table.upsert(rows, notes, deleted=self._table.read(replacing) if replacing else None)
         Heartbeats(self._store).beat(self._table, self._now)
         return self._table.read()
 

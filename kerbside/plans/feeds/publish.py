@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.files import SharedPath
 from kerbside.plans.boards.refresh import BOARDS
 from kerbside.sinks.documents import document, document_id
-from kerbside.sinks.keyed_table import COMMIT_COLUMN, KeyedTable, Layout
+from kerbside.sinks.keyed_table import COMMIT, PRESENT, KeyedTable, Layout
 from kerbside.sinks.search_index import RECEIPT_SCHEMA, HttpTransport, SearchIndex
 
 
@@ -27,7 +27,7 @@ def publish_board(
 
 
 def publish_changes(table: KeyedTable, index: SearchIndex) -> DataFrame:
-    """Send the rows that the index has not had yet, each under its key, and return a receipt for each.
+    """Send the rows and removals that the index has not had yet, each under its key, and return a receipt for each.
 
     The receipts are committed together with the board's commit number. If anything fails, that number
     stays as it was and the next call sends the same rows again.
@@ -35,8 +35,8 @@ def publish_changes(table: KeyedTable, index: SearchIndex) -> DataFrame:
     receipts = KeyedTable(table.folder / "published", Layout(name=index.name, key=["doc_id"], schema=RECEIPT_SCHEMA))
     documents = table.changes_since(receipts.notes.get("commit", 0)).select(
         document_id(table.layout.key).alias("doc_id"),
-        F.col(COMMIT_COLUMN).alias("version"),
-        document(table.schema).alias("document"),
+        F.col(COMMIT).alias("version"),
+        F.when(F.col(PRESENT), document(table.schema)).alias("document"),
     )
     index.declare_fields(table.schema)
     receipts.replace(index.publish(documents), {"commit": table.commit_number})

@@ -21,8 +21,9 @@ from kerbside.operators.joins import KeySet
 from kerbside.operators.ranking import latest_per_key
 from kerbside.sources.schemas import check_schema, parsed
 
-COMMIT_COLUMN = "_commit"
-_PRESENT = "_present"
+# Stored with every row: the number of its commit, and false if it stands for the removal of its key.
+COMMIT = "_commit"
+PRESENT = "_present"
 
 Notes = Mapping[str, Any]
 Parts = Mapping[str, int]
@@ -53,12 +54,14 @@ class KeyedTable:
     """
 
     max_parts = 16
+    # Removals are remembered for this many commits, about a week of cycles, for readers of the changes.
+    removals_kept = 10_000
 
     def __init__(self, store: SharedPath, layout: Layout):
         self.layout = layout
         self.folder = store / layout.name
         self.schema = parsed(layout.schema)
-        self._precedence = [layout.version, COMMIT_COLUMN] if layout.version else [COMMIT_COLUMN]
+        self._precedence = [layout.version, COMMIT] if layout.version else [COMMIT]
         empty = {"number": 0, "parts": {}, "written": 0, "notes": {}, "schema": self.schema.jsonValue()}
         self._state = _last_commit(self.folder) or empty
         check_schema(self.folder.path, StructType.fromJson(self._state["schema"]), self.schema)
@@ -80,14 +83,14 @@ class KeyedTable:
 
     def read(self, ids: KeySet | None = None) -> DataFrame:
         """The current rows: all, or those with one of the `ids` in a key column."""
-        return self._resolve(self._state["parts"], ids).where(_PRESENT).drop(COMMIT_COLUMN, _PRESENT)
+        return self._resolve(self._state["parts"], ids).where(PRESENT).drop(COMMIT, PRESENT)
 
     def changes_since(self, commit_number: int) -> DataFrame:
-        """The current rows that were written after a commit, with the number of theirs in `_commit`."""
-        is_new = F.col(COMMIT_COLUMN) > commit_number
+        """The last change of each key that was written or removed after a commit, with `_commit` and `_present`."""
+        is_new = F.col(COMMIT) > commit_number
         parts = self._state["parts"]
         ids = KeySet(self._scan(parts).where(is_new), self.layout.key[0]) if commit_number else None
-        return self._resolve(parts, ids).where(is_new & F.col(_PRESENT)).drop(_PRESENT)
+        return self._resolve(parts, ids).where(is_new)
 
     def history(self, notes_schema: str) -> DataFrame:
         """The notes of all commits, one row each."""
@@ -106,7 +109,7 @@ class KeyedTable:
         change = self._conform(rows, present=~deleted if isinstance(deleted, Column) else True)
         if isinstance(deleted, DataFrame):
             removals = deleted.select(*self.layout.key, *self._marks(present=False))
-            change = latest_per_key(change.unionByName(removals, allowMissingColumns=True), self.layout.key, [_PRESENT])
+            change = latest_per_key(change.unionByName(removals, allowMissingColumns=True), self.layout.key, [PRESENT])
         self._commit(self._compacted(), self._write(change), notes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -119,7 +122,7 @@ class KeyedTable:
         `step` numbers each row's upsert from 0, and `steps` gives the row count and the notes of each.
         """
         name = (self.folder / "rows").new_folder(f"{self.commit_number + 1:010d}").name
-        numbered = self._conform(rows, step).withColumn("commit", F.col(COMMIT_COLUMN)).hint("rebalance", "commit")
+        numbered = self._conform(rows, step).withColumn("commit", F.col(COMMIT)).hint("rebalance", "commit")
         numbered.write.mode("append").partitionBy("commit").parquet(self._part_path(name))
         for row_count, notes in steps:
             self._commit(self._compacted(), {f"{name}/commit={self.commit_number + 1}": row_count}, notes)
@@ -134,13 +137,13 @@ class KeyedTable:
 
     def _marks(self, step: Column | int = 0, present: Column | bool = True) -> list[Column]:
         number = F.lit(step + self.commit_number + 1).cast("bigint")
-        return [number.alias(COMMIT_COLUMN), F.lit(present).alias(_PRESENT)]
+        return [number.alias(COMMIT), F.lit(present).alias(PRESENT)]
 
     def _part_path(self, name: str) -> str:
         return (self.folder / "rows" / name).path
 
     def _scan(self, parts: Parts | Sequence[str], ids: KeySet | None = None) -> DataFrame:
-        reader = self.folder.spark.read.schema(f"{self.layout.schema}, {COMMIT_COLUMN} bigint, {_PRESENT} boolean")
+        reader = self.folder.spark.read.schema(f"{self.layout.schema}, {COMMIT} bigint, {PRESENT} boolean")
         rows = reader.parquet(*map(self._part_path, parts))
         if not parts:
             return rows.where(F.lit(False))
@@ -178,7 +181,9 @@ class KeyedTable:
         while kept and (len(folded) < 2 or next(reversed(kept.values())) <= 2 * sum(folded.values())):
             folded = dict([kept.popitem(), *folded.items()])
         rows = self._resolve(folded)
-        return kept | self._write((rows if kept else rows.where(_PRESENT)).orderBy(*self.layout.key))
+        if not kept:
+            rows = rows.where(F.col(PRESENT) | (F.col(COMMIT) > self.commit_number - self.removals_kept))
+        return kept | self._write(rows.orderBy(*self.layout.key))
 
     def _commit(self, kept: Parts, added: Parts, notes: Notes | None) -> None:
         number = self.commit_number + 1

@@ -73,7 +73,8 @@ class SearchIndex:
     def publish(self, documents: DataFrame) -> DataFrame:
         """The receipts of sending `doc_id`, `version` and `document` rows; tasks send them as it is computed.
 
-        The index keeps the greatest version of a document, so a task that is run twice or late does no harm.
+        A null document is deleted. The index keeps the greatest version of each, so a task that is run
+        twice or late does no harm.
         """
 
         def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,17 +90,17 @@ class SearchIndex:
         for attempt in self._attempts():
             status, answer = self._request("POST", f"{self.name}/_bulk", "".join(map(_bulk_lines, pending)))
             if status == HTTPStatus.OK:
-                results = [item["index"] for item in json.loads(answer)["items"]]
+                results = [result for item in json.loads(answer)["items"] for result in item.values()]
             else:
                 results = [{"status": status, "error": answer}] * len(pending)
             sent, pending = pending, []
             for row, result in zip(sent, results, strict=True):
                 if result["status"] in _WORTH_RETRYING:
                     pending.append(row)
-                elif result["status"] in (HTTPStatus.OK, HTTPStatus.CREATED, HTTPStatus.CONFLICT):
+                elif "error" not in result or result["status"] == HTTPStatus.CONFLICT:
                     receipts.append((row.doc_id, row.version, result["status"], attempt))
                 else:
-                    raise PublishError(f"{self.name} refused document {row.doc_id}: {result.get('error')}")
+                    raise PublishError(f"{self.name} refused document {row.doc_id}: {result['error']}")
             if not pending:
                 return receipts
         raise PublishError(f"{self.name} did not take {len(pending)} documents in {self.retries + 1} attempts")
@@ -125,8 +126,10 @@ class SearchIndex:
 
 
 def _bulk_lines(row) -> str:
-    action = {"index": {"_id": row.doc_id, "version": row.version, "version_type": "external_gte"}}
-    return f"{json.dumps(action)}\n{row.document}\n"
+    target = {"_id": row.doc_id, "version": row.version, "version_type": "external_gte"}
+    if pd.isna(row.document):
+        return f"{json.dumps({'delete': target})}\n"
+    return f"{json.dumps({'index': target})}\n{row.document}\n"
 
 
 def _field_type(data_type: DataType) -> str:

@@ -36,8 +36,9 @@ def stream_backlog(tables: Tables, name: str, work_folder: SharedPath, live: boo
         pieces = work_folder / f"{name}.parquet"
         if not pieces.exists():
             rows, draft = tables.read(name), work_folder.new_folder("_draft")
-            piece_rows = ceil(rows.count() / CATCH_UP_BATCHES)
-            rows.write.mode("append").option("maxRecordsPerFile", piece_rows).parquet(draft.path)
+            # Small row groups let several tasks share a piece.
+            sizes = {"maxRecordsPerFile": ceil(rows.count() / CATCH_UP_BATCHES), "parquet.block.size": 4 * 2**20}
+            rows.write.mode("append").options(**sizes).parquet(draft.path)
             draft.rename_to(pieces)
         tables = Tables(tables.spark, work_folder.path)
     if live:

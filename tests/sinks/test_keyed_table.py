@@ -3,6 +3,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from kerbside.files import SharedPath
 from kerbside.jobs import superseded_folders
@@ -39,26 +40,37 @@ def test_an_older_version_changes_nothing(store, rows):
     table.upsert(rows(*[(key, 5, "first") for key in range(30)]))
     table.upsert(rows((1, 4, "late"), (2, 6, "newer")))
     assert rows_of(table.read().where("id < 3")) == [(0, 5, "first"), (1, 5, "first"), (2, 6, "newer")]
-    assert rows_of(table.changes_since(1)) == [(2, 6, "newer", 2)]
+    assert rows_of(table.changes_since(1)) == [(2, 6, "newer", 2, True)]
     with pytest.raises(ValueError, match="cannot be deleted"):
         table.upsert(rows(), deleted=rows((1, 0, None)))
 
 
 def test_random_upserts_and_deletes_equal_a_dictionary_through_compactions(store, rows, monkeypatch):
     monkeypatch.setattr(KeyedTable, "max_parts", 3)
-    table, chance, expected = KeyedTable(store, PLAIN), random.Random(1), {}
+    table, chance, expected, touched = KeyedTable(store, PLAIN), random.Random(1), {}, {}
     for stamp, size in enumerate([60, 2, 1, 3, 0, 2, 30, 1, 2]):
         written = {key: (key, stamp, None) for key in chance.sample(range(70), size)}
         gone = chance.sample(range(70), 2)
         table.upsert(rows(*written.values()), deleted=rows(*[(key, 0, None) for key in gone]))
         expected = {key: row for key, row in expected.items() if key not in gone} | written
+        touched |= dict.fromkeys([*written, *gone], stamp)
         assert_same_rows(rows_of(table.read()), expected.values())
     assert len({name.rpartition("/")[0] for name in table.read().inputFiles()}) <= 3
-    assert_same_rows(rows_of(table.changes_since(6).drop("_commit")), [row for row in expected.values() if row[1] >= 6])
+    changes = table.changes_since(6).select("id", "_present")
+    assert dict(changes.collect()) == {key: key in expected for key, stamp in touched.items() if stamp >= 6}
     some = KeySet(rows(*[(key, 0, None) for key in range(10)]), "id")
     assert_same_rows(rows_of(table.read(some)), [row for key, row in expected.items() if key < 10])
 
 
+def test_old_removals_are_forgotten_when_the_whole_table_is_folded(store, rows, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "max_parts", 2)
+    monkeypatch.setattr(KeyedTable, "removals_kept", 1)
+    table = KeyedTable(store, PLAIN)
+    for key in (1, 2, 3):
+        table.upsert(rows((0, key, "kept"), (key, key, None)), deleted=F.col("note").isNull())
+    assert rows_of(table.changes_since(0).select("id", "_present")) == [(0, True), (2, False), (3, False)]
+
+
 def test_a_reader_keeps_the_state_that_it_opened(store, rows):
     table = KeyedTable(store, PLAIN)
     table.upsert(rows((1, 1, "before")))

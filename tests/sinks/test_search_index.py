@@ -11,6 +11,7 @@ from urllib.error import HTTPError
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import tests
 from kerbside.files import SharedPath
@@ -35,8 +36,12 @@ class FolderIndex:
 
     def __call__(self, method: str, path: str, body: str) -> tuple[int, str]:
         if method == "POST":
-            lines = [json.loads(line) for line in body.splitlines()]
-            return 200, json.dumps({"items": [{"index": self._store(*pair)} for pair in zip(lines[::2], lines[1::2])]})
+            lines = map(json.loads, body.splitlines())
+            items = [
+                {"index": self._store(action, next(lines))} if "index" in action else {"delete": self._delete(action)}
+                for action in lines
+            ]
+            return 200, json.dumps({"items": items})
         if not path.endswith("_mapping") and not self._first_time("created"):
             return 400, '{"error": {"type": "resource_already_exists_exception"}}'
         (self.folder / "mapping").write_text(body)
@@ -55,6 +60,12 @@ class FolderIndex:
         (self.folder / action["index"]["_id"]).write_text(json.dumps(document))
         return {"status": 201}
 
+    def _delete(self, action: dict) -> dict:
+        stored = self.folder / action["delete"]["_id"]
+        status = 200 if stored.exists() else 404
+        stored.write_text("null")
+        return {"status": status}
+
     def _first_time(self, event: str) -> bool:
         seen = (self.folder / event).exists()
         (self.folder / event).touch()
@@ -72,7 +83,7 @@ def publish(spark, tmp_path, service):
     table = KeyedTable(SharedPath(spark, str(tmp_path)), LAYOUT)
 
     def upsert_and_publish(*cells):
-        table.upsert(spark.createDataFrame(list(cells), LAYOUT.schema).coalesce(1))
+        table.upsert(spark.createDataFrame(list(cells), LAYOUT.schema).coalesce(1), deleted=F.expr("note <=> 'gone'"))
         return rows_of(publish_changes(table, SearchIndex("map", service, first_pause_seconds=0)))
 
     return upsert_and_publish
@@ -88,6 +99,13 @@ def test_only_changed_rows_are_sent_under_their_key_with_explicit_nulls(publish,
     assert publish() == []
 
 
+def test_a_row_that_leaves_the_board_leaves_the_index(publish, service):
+    publish((1, DAY, "one", None, None))
+    receipts = publish((1, DAY, "gone", None, None), (2, DAY, "gone", None, None))
+    assert [status for _, _, status, _ in receipts] == [200, 404]
+    assert service.read("1_2025-03-17") is None
+
+
 def test_timeouts_and_overload_are_retried(publish):
     receipts = publish((1, DAY, "slow", None, None), (2, DAY, "busy", None, None))
     assert [attempts for *_, attempts in receipts] == [2, 3]
