@@ -1,4 +1,5 @@
 -- The order-fact board after the whole order feed.
+-- The CASE lists of codes give the labels that dashboards show.
 WITH last_pings AS (
     SELECT * FROM rider_locations
     WHERE update_timestamp IS NOT NULL

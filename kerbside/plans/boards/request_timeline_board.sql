@@ -1,4 +1,5 @@
 -- The parcel board after all requests and scans.
+-- The CASE lists of codes give the labels that dashboards show.
 WITH timelines AS (
     SELECT request_id,
            max(action_time) FILTER (new_state = 0) AS new_at,

@@ -1,4 +1,5 @@
 -- The performance board of the city KVR on 2025-03-17.
+-- The CASE lists of codes give the labels that dashboards show.
 WITH current_orders AS (
     SELECT * FROM delivery_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC) = 1
 ), today AS (

@@ -1,4 +1,5 @@
 -- The slot board after the whole order feed.
+-- The CASE lists of codes give the labels that dashboards show.
 SELECT o.order_id, o.scheduled_time::DATE AS order_date, o.scheduled_time, o.order_time,
        TIMESTAMP '2025-03-17 14:00:00' AS curr_time, o.last_updated, o.coid, s.outlet_name, c.city, c.cluster_name,
        '--' AS atl_th, r.rider_id, r.profile.first_name || ' ' || r.profile.last_name AS rider_name, r.allotted_phone,

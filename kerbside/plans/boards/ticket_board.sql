@@ -1,4 +1,5 @@
 -- The ticket board after one cycle on 2025-03-17.
+-- The CASE lists of codes give the labels that dashboards show.
 SELECT ticket_id, date_raised, date_raised AS order_date, approved_date, closed_date, ticket_status, type_ticket, flag,
        CASE ticket_status
            WHEN 1 THEN 'Pending' WHEN 2 THEN 'Approved' WHEN 3 THEN 'Revoked' WHEN 4 THEN 'SuperRevoked'

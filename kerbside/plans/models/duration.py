@@ -26,6 +26,9 @@ from kerbside.operators.joins import lookup
 MAX_CREDIBLE_KM = 30
 MAX_CREDIBLE_MINUTES = 120
 
+# No more of a single order's error than this is put down to its outlet.
+MAX_OUTLET_MINUTES = 20
+
 # What is assumed without any evidence, and how many orders it takes for an outlet's own to count half.
 USUAL_MINUTES = 30.0
 ORDERS_FOR_HALF_TRUST = 2
@@ -102,7 +105,8 @@ def _stored_delays(folder: SharedPath) -> DataFrame:
 
 def _outlet_delays(fitted: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each outlet's mean error, drawn towards that of its category the fewer orders it has."""
-    errors = fitted.groupBy("seller_id").agg(F.expr("sum(label - prediction) AS error"), F.count("*").alias("orders"))
+    error = F.expr(f"greatest(-{MAX_OUTLET_MINUTES}, least({MAX_OUTLET_MINUTES}, label - prediction))")
+    errors = fitted.groupBy("seller_id").agg(F.sum(error).alias("error"), F.count("*").alias("orders"))
     outlets = sellers.select("seller_id", "category").join(errors, "seller_id", "left")
     outlets = outlets.fillna({"category": "", "error": 0, "orders": 0})
     usual = _shrunk(F.sum("error"), F.sum("orders"), F.lit(0.0)).alias("usual")

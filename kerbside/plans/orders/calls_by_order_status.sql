@@ -1,4 +1,5 @@
 -- Calls by who was phoned and by the order's status at the time.
+-- The CASE lists of codes give the labels that dashboards show.
 WITH matched AS (
     SELECT k.*, o.last_updated, o.order_status, lower(rtrim(call_to, ' ')) AS party
     FROM order_calls k LEFT JOIN delivery_orders o ON o.order_id = k.order_id AND o.last_updated <= k.created

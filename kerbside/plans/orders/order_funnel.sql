@@ -1,4 +1,5 @@
 -- How far orders get, per day and source.
+-- The CASE lists of codes give the labels that dashboards show.
 WITH current_orders AS (
     SELECT * FROM delivery_orders QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY last_updated DESC) = 1
 ), progress AS (

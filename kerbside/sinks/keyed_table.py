@@ -26,6 +26,8 @@ COMMIT = "_commit"
 PRESENT = "_present"
 
 Notes = Mapping[str, Any]
+
+# Row folders by name, oldest first, with their row counts.
 Parts = Mapping[str, int]
 
 
@@ -106,7 +108,7 @@ class KeyedTable:
         """
         if deleted is not None and self.layout.version:
             raise ValueError(f"{self.layout.name} keeps versions, so its rows cannot be deleted")
-        change = self._conform(rows, present=~deleted if isinstance(deleted, Column) else True)
+        change = self._conform(rows, present=~deleted.eqNullSafe(True) if isinstance(deleted, Column) else True)
         if isinstance(deleted, DataFrame):
             removals = deleted.select(*self.layout.key, *self._marks(present=False))
             change = latest_per_key(change.unionByName(removals, allowMissingColumns=True), self.layout.key, [PRESENT])
@@ -150,7 +152,7 @@ class KeyedTable:
         return rows if ids is None else ids.restrict(rows, spread_by=self.layout.key)
 
     def _resolve(self, parts: Parts, ids: KeySet | None = None) -> DataFrame:
-        """The winning row of each key in these folders, which are given oldest first with their row counts."""
+        """The winning row of each key in these folders."""
         if len(parts) <= 1:
             return self._scan(parts, ids)
         oldest, *newer = parts

@@ -18,8 +18,8 @@ MAX_FILES_PER_BATCH = 10_000
 RAW_RECORD = "raw_record"
 
 
-def stream_table(tables: Tables, name: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The rows that a table has and gets, with its declared schema."""
+def stream_table(tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows that a table has and gets, with its declared schema. By default a batch takes all new files."""
     location = tables.locate(name)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{location.path[:-1]}[{location.path[-1]}]" if location.is_file() else location.path
@@ -42,7 +42,7 @@ def stream_backlog(tables: Tables, name: str, work_folder: SharedPath, live: boo
             draft.rename_to(pieces)
         tables = Tables(tables.spark, work_folder.path)
     if live:
-        return stream_table(tables, name)
+        return stream_table(tables, name, MAX_FILES_PER_BATCH)
     files_per_batch = len(tables.read(name).inputFiles()) // CATCH_UP_BATCHES
     return stream_table(tables, name, min(max(files_per_batch, 1), MAX_FILES_PER_BATCH))
 
@@ -51,7 +51,8 @@ def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str], line_se
     """RFC 4180 files whose header names `columns`, with every field as the exact text that was written.
 
     Any other header stops the stream. An empty field is null unless it is quoted. A record with too few
-    or too many fields is also kept whole, in `raw_record`.
+    or too many fields is also kept whole, in `raw_record`. Fields may hold line breaks, so a file cannot
+    be split among tasks: large exports should come as many files.
     """
     schema = ", ".join(f"{name} string" for name in (*columns, RAW_RECORD))
     return _reader(spark, schema, MAX_FILES_PER_BATCH).csv(
@@ -68,6 +69,7 @@ def stream_csv(spark: SparkSession, folder: str, columns: Sequence[str], line_se
     )
 
 
-def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     # Without a long maxFileAge, Spark would pass over files that are a week older than the newest.
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -25,7 +25,8 @@ from tests.support.tables import at, order
 VERSIONS = awkward_tables(seed=3, size=150)["delivery_orders"]
 
 
-def test_a_stopped_merge_goes_on_with_the_next_day_and_a_day_can_be_merged_in_parts(spark, source):
+def test_a_stopped_merge_goes_on_with_the_next_day_and_a_day_can_be_merged_in_parts(spark, source, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "max_parts", 5)
     source.add("delivery_orders", [row for row in VERSIONS if row["last_updated"] <= at("09:00")])
     with stopped("before", commit("merged_orders", 4)):
         source.run(jobs.order_daily_merge)

@@ -83,7 +83,7 @@ def publish(spark, tmp_path, service):
     table = KeyedTable(SharedPath(spark, str(tmp_path)), LAYOUT)
 
     def upsert_and_publish(*cells):
-        table.upsert(spark.createDataFrame(list(cells), LAYOUT.schema).coalesce(1), deleted=F.expr("note <=> 'gone'"))
+        table.upsert(spark.createDataFrame(list(cells), LAYOUT.schema).coalesce(1), deleted=F.col("note") == "gone")
         return rows_of(publish_changes(table, SearchIndex("map", service, first_pause_seconds=0)))
 
     return upsert_and_publish
