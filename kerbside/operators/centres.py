@@ -25,5 +25,5 @@ def by_polar_cell(points: DataFrame, key: str, centres: DataFrame) -> GroupedDat
     centre = Point.of("centre")
     ring = F.floor(F.log1p(distance_m(centre, Point.of())) / CELL_WIDTH).alias("ring")
     sector = F.floor(bearing(centre, Point.of()) / CELL_WIDTH).alias("sector")
-    around = lookup(points, centres.select(key, "centre"), key, "inner", spread_by=COORDINATES)
+    around = lookup(points, centres.select(key, "centre"), key, "inner")
     return around.groupBy(key, ring, sector)

@@ -34,7 +34,7 @@ def connected_cells(cells: DataFrame) -> DataFrame:
         "tiles",
     )
     roots = connected_components(labelled.select("node", F.explode("labels").alias("other")))
-    areas = lookup(labelled, roots, "node", "left", spread_by=["cell_y", "cell_x"])
+    areas = lookup(labelled, roots, "node", "left")
     return areas.select("cell_y", "cell_x", F.coalesce("root", "node").alias("area"))
 
 
@@ -75,7 +75,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return lookup(edges, least, "node", "inner", spread_by=["other"])
+    return lookup(edges, least, "node", "inner")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,22 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS_SETTING = "spark.kerbside.join.salts"
-DEFAULT_SALTS = 16
 _BYTES_PER_KEY = 16
+_ROUTE = "_kerbside_route"
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str, *, spread_by: Sequence[str]
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str) -> DataFrame:
     """Join `rows` to a table with few rows per key; `how` is inner, left, left_semi or left_anti.
 
     The table is broadcast if its size is within `spark.sql.autoBroadcastJoinThreshold`. A larger one is
-    joined by shuffle, with each key's rows spread over several tasks by a hash of `spread_by`. These are
-    columns that tell one key's rows apart; being part of the row, they send it to the same task on a retry.
+    joined by shuffle, in a form that lets adaptive execution split the partitions of crowded keys.
     """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return _join_by_size(rows, table, size, [on] if isinstance(on, str) else list(on), how, spread_by)
+    return _join_by_size(rows, table, estimated_bytes(table), [on] if isinstance(on, str) else list(on), how)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate: close for stored tables, and too high for the result of a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 class KeySet:
@@ -35,22 +35,18 @@ class KeySet:
         self._values = rows.select(key).dropna().distinct()
         self._count, self._least, self._greatest = self._values.agg(F.count(key), F.min(key), F.max(key)).first()
 
-    def restrict(self, rows: DataFrame, *, spread_by: Sequence[str]) -> DataFrame:
+    def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. An empty set reads nothing."""
         if not self._count:
             return rows.where(F.lit(False))
         in_range = rows.where(F.col(self._key).between(self._least, self._greatest))
-        size = self._count * _BYTES_PER_KEY
-        return _join_by_size(in_range, self._values, size, [self._key], "left_semi", spread_by)
+        return _join_by_size(in_range, self._values, self._count * _BYTES_PER_KEY, [self._key], "left_semi")
 
 
-def _join_by_size(
-    rows: DataFrame, table: DataFrame, table_bytes: int, keys: list[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    spark = rows.sparkSession
-    if table_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+def _join_by_size(rows: DataFrame, table: DataFrame, table_bytes: int, keys: list[str], how: str) -> DataFrame:
+    if table_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), keys, how)
-    salts = int(spark.conf.get(SALTS_SETTING, str(DEFAULT_SALTS)))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # Spark splits a skewed partition only if no aggregate or window shares the join's shuffles. Joining
+    # on the keys' hash as well gives the join shuffles of its own, and changes none of its rows.
+    route = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    return rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)

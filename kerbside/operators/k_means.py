@@ -60,7 +60,7 @@ def _lloyd_step(points: DataFrame, centres: DataFrame, key: str, k: int, toleran
     spare = F.when(F.count("*") < k, F.max("worst")["point"])
     at_rest = F.bool_and(_squared(Point.of("centre"), Point.of("mean")) <= tolerance**2)
     return (
-        lookup(points, centres, key, "inner", spread_by=COORDINATES)
+        lookup(points, centres, key, "inner")
         .withColumn("choice", F.array_min(choices))
         .groupBy(key, "choice.place", F.element_at("centres", F.col("choice.place")).alias("centre"))
         .agg(

@@ -101,13 +101,13 @@ def _candidates(searches: DataFrame, origin_id: str, targets: DataFrame, count:
     first, last = _geohash_lengths(targets)
     coarsest = [row.cell for row in _boxes(targets, first).select("cell").collect()]
     searches = searches.withColumns(Point.of("origin").in_space()).withColumn("cell", F.explode(F.lit(coarsest)))
-    searches = lookup(searches, _boxes(targets, first), "cell", "inner", spread_by=[origin_id])
+    searches = lookup(searches, _boxes(targets, first), "cell", "inner")
     for length in range(first, last):
         parents = _promising(searches, origin_id, count, within_m).withColumnRenamed("cell", "parent")
         subcells = _boxes(targets, length + 1).withColumn("parent", F.substring("cell", 1, length))
-        searches = lookup(parents, subcells, "parent", "inner", spread_by=[origin_id])
+        searches = lookup(parents, subcells, "parent", "inner")
     members = targets.withColumn("cell", F.substring("code", 1, last)).drop(*AXES)
-    return lookup(_promising(searches, origin_id, count, within_m), members, "cell", "inner", spread_by=[origin_id])
+    return lookup(_promising(searches, origin_id, count, within_m), members, "cell", "inner")
 
 
 def _geohash_lengths(targets: DataFrame) -> tuple[int, int]:

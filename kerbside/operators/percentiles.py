@@ -23,9 +23,7 @@ def discrete_percentiles(rows: DataFrame, keys: Sequence[str], value: str, perce
     )
 
 
-def exact_median(
-    rows: DataFrame, keys: Sequence[str], value: str, bin_width: int, *, spread_by: Sequence[str]
-) -> DataFrame:
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: int) -> DataFrame:
     """The `median` of a whole-number column per non-null key; the mean of the middle two for an even count.
 
     For values that hardly repeat. A histogram shows which bins hold the middle, and only those are sorted.
@@ -41,7 +39,7 @@ def exact_median(
         .where(holds_rank)
         .select(*keys, "_bin", "_side", (rank - before).alias("_rank"))
     )
-    candidates = lookup(binned, middle_bins, [*keys, "_bin"], "inner", spread_by=spread_by)
+    candidates = lookup(binned, middle_bins, [*keys, "_bin"], "inner")
     middle = _cumulative_counts(candidates, [*keys, "_side", "_rank"], value).where(holds_rank)
     return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
 

@@ -24,7 +24,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], stamps: Sequence[str])
     return top_per_key(rows, keys, [F.desc(stamp) for stamp in stamps], 1).drop("place")
 
 
-def with_rank(rows: DataFrame, key: str, score: str, name: str, *, spread_by: Sequence[str]) -> DataFrame:
+def with_rank(rows: DataFrame, key: str, score: str, name: str) -> DataFrame:
     """Add each row's rank within its key, highest score first and ties alike; null without a key or score.
 
     Only a key's distinct scores are sorted, not its rows.
@@ -32,4 +32,4 @@ def with_rank(rows: DataFrame, key: str, score: str, name: str, *, spread_by: Se
     higher = Window.partitionBy(key).orderBy(F.desc(score)).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     ranks = rows.groupBy(key, score).count().select(key, score, rank.alias(name))
-    return lookup(rows, ranks, [key, score], "left", spread_by=spread_by).select(*rows.columns, name)
+    return lookup(rows, ranks, [key, score], "left").select(*rows.columns, name)

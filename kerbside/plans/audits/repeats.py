@@ -56,7 +56,7 @@ def shared_phone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         F.count("*").alias("accounts"), F.count_if(F.col("rider_status") == ACTIVE).alias("active_accounts")
     )
-    return lookup(members, sizes, "group_id", "inner", spread_by=["rider_id"])
+    return lookup(members, sizes, "group_id", "inner")
 
 
 def _repeats(rows: DataFrame, id_column: str, same: list[str]) -> DataFrame:
@@ -66,5 +66,5 @@ def _repeats(rows: DataFrame, id_column: str, same: list[str]) -> DataFrame:
     """
     records = rows.select(F.struct(*same).alias("content"), F.col(id_column).alias("record_id"))
     groups = records.groupBy("content").agg(F.min("record_id").alias("original_id"), F.count("*").alias("size"))
-    matched = lookup(records, groups.where("size > 1"), "content", "inner", spread_by=["record_id"])
+    matched = lookup(records, groups.where("size > 1"), "content", "inner")
     return matched.where("record_id > original_id").select("record_id", "original_id")

@@ -62,7 +62,7 @@ def rider_attendance_board(
     riders = (
         tables.riders()
         .where(is_active_person(excluded_names))
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=["rider_id"])
+        .transform(lookup, clusters, "cluster_id", "inner")
     )
     sessions = tables.sessions().where(within_days("in_time", first_day, last_day))
     days = (

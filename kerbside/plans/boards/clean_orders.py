@@ -77,9 +77,9 @@ def clean_order_board(
     orders = (
         cycle.changes(ORDER_FEED)
         .where(stamped_on_day_of("scheduled_time") & is_regular())
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, riders, "rider_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, clusters, "cluster_id", "inner")
+        .transform(lookup, outlets, "seller_id", "inner")
+        .transform(lookup, riders, "rider_id", "inner")
         .transform(latest_order_versions)
     )
     shown = {

@@ -77,12 +77,12 @@ def geo_exception_board(
         cycle.changes(ORDER_FEED)
         .where((F.col("order_source") == SELLER_SOURCE) & pickup.usable() & drop.usable())
         .withColumns({"pickup": pickup.struct(), "drop": drop.struct()})
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, clusters, "cluster_id", "inner")
+        .transform(lookup, outlets, "seller_id", "inner")
         .where(matches_none("outlet_name", van_outlets) | matches_any("awb", express_waybills))
         .withColumns(distances)
         .where((F.col("pickup_distance_m") > max_pickup_m) | (F.col("delivered_distance_m") > max_delivery_m))
-        .transform(lookup, riders, "rider_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, riders, "rider_id", "inner")
         .transform(latest_order_versions)
         .withColumn("curr_time", moment(now))
         .orderBy("cluster_name", "scheduled_time", "order_id")

@@ -71,11 +71,11 @@ def order_fact_board(
     outlets = tables.sellers().drop("slas", "address")
     orders = (
         cycle.changes(ORDER_FEED)
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, riders, "rider_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, clusters, "cluster_id", "inner")
+        .transform(lookup, riders, "rider_id", "inner")
         .transform(latest_order_versions)
-        .transform(lookup, outlets, "seller_id", "left", spread_by=["order_id"])
-        .transform(lookup, _positions_since(tables, now - freshness), "rider_id", "left", spread_by=["order_id"])
+        .transform(lookup, outlets, "seller_id", "left")
+        .transform(lookup, _positions_since(tables, now - freshness), "rider_id", "left")
     )
     shown = {
         "curr_time": moment(now),

@@ -50,9 +50,9 @@ def request_timeline_board(
     timelines = tables.feed(STATE_LOG, changed).groupBy("request_id").agg(*state_times())
     return cycle.publish(
         tables.numbered_feed(REQUEST_FEED, changed)
-        .transform(lookup, hubs, "hub_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, centres, "dispatch_center_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, tables.riders().select("rider_id"), "rider_id", "left_semi", spread_by=[FILE_ROW])
+        .transform(lookup, hubs, "hub_id", "inner")
+        .transform(lookup, centres, "dispatch_center_id", "inner")
+        .transform(lookup, tables.riders().select("rider_id"), "rider_id", "left_semi")
         .transform(latest_per_key, [REQUEST_FEED.key], [REQUEST_FEED.stamp])
         .join(timelines, "request_id", "left")
         .withColumns(label_columns(*REQUEST_CODES))

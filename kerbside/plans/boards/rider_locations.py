@@ -67,4 +67,4 @@ def _rider_details(tables: Tables) -> DataFrame:
     )
     clusters = tables.clusters().select("cluster_id", "cluster_name", "city", "city_id")
     riders = tables.riders().where("has_profile")
-    return lookup(riders, clusters, "cluster_id", "inner", spread_by=["rider_id"]).join(duty, "rider_id")
+    return lookup(riders, clusters, "cluster_id", "inner").join(duty, "rider_id")

@@ -74,8 +74,8 @@ def rider_performance_board(
     riders = (
         tables.riders()
         .where(is_active_person())
-        .transform(lookup, _clusters_of(tables, city), "cluster_id", "inner", spread_by=["rider_id"])
-        .transform(lookup, productivity(orders, tables.sellers()), "cluster_id", "left", spread_by=["rider_id"])
+        .transform(lookup, _clusters_of(tables, city), "cluster_id", "inner")
+        .transform(lookup, productivity(orders, tables.sellers()), "cluster_id", "left")
         .join(orders.groupBy("rider_id").agg(*workload()), "rider_id", "left")
         .join(_attendance(tables, day), "rider_id", "left")
         .join(_open_sessions(tables, day), "rider_id", "left")

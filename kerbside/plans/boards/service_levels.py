@@ -53,13 +53,13 @@ def order_sla_board(
     return cycle.publish(
         tables.numbered_feed(ORDER_FEED, changed)
         .where(stamped_on_day_of("order_time"))
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=[FILE_ROW])
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, clusters, "cluster_id", "inner")
+        .transform(lookup, outlets, "seller_id", "inner")
         .transform(latest_order_versions)
         .withColumns({"order_date": day_of("order_time"), **sla_flags()})
         .withColumn("met_sla", F.least("met_pickup_sla", "met_delivery_sla"))
         .transform(_with_calls_until_order_date, tables.feed(CALL_LOG, changed))
-        .transform(lookup, riders, "rider_id", "left", spread_by=["order_id"])
+        .transform(lookup, riders, "rider_id", "left")
     )
 
 

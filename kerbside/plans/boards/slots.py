@@ -60,10 +60,10 @@ def slot_board(
     bookings = (
         cycle.changes(ORDER_FEED)
         .where(matches_any("awb", waybills))
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=[FILE_ROW])
+        .transform(lookup, outlets, "seller_id", "inner")
         .transform(latest_order_versions)
-        .transform(lookup, riders, "rider_id", "left", spread_by=["order_id"])
-        .transform(lookup, clusters, "cluster_id", "left", spread_by=["order_id"])
+        .transform(lookup, riders, "rider_id", "left")
+        .transform(lookup, clusters, "cluster_id", "left")
     )
     shown = {
         "order_date": day_of("scheduled_time"),

@@ -58,9 +58,9 @@ def _closed_after(tables: Tables, start: datetime) -> DataFrame:
     return (
         tables.read("tickets")
         .where(F.col("closed_date") > moment(start))
-        .transform(lookup, riders, "rider_id", "left", spread_by=["ticket_id"])
-        .transform(lookup, outlets, "seller_id", "left", spread_by=["ticket_id"])
-        .transform(lookup, clusters, "cluster_id", "left", spread_by=["ticket_id"])
+        .transform(lookup, riders, "rider_id", "left")
+        .transform(lookup, outlets, "seller_id", "left")
+        .transform(lookup, clusters, "cluster_id", "left")
         .withColumn("order_date", F.col("date_raised"))
         .withColumns(label_columns(*TICKET_CODES))
     )

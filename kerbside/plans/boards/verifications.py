@@ -56,8 +56,8 @@ def verification_board(
     checks = (
         code_checks(tables, due)
         .where(F.col("has_profile") & F.col("trip").isNotNull())
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=["order_id"])
-        .transform(lookup, outlets, "seller_id", "inner", spread_by=["order_id"])
+        .transform(lookup, clusters, "cluster_id", "inner")
+        .transform(lookup, outlets, "seller_id", "inner")
     )
     waiting = rounded_minutes("scheduled_time", now)
     shown = {

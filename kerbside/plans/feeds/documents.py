@@ -39,7 +39,7 @@ def order_document_export(
     orders = tables.current_orders_on("order_time", day, day) if day else tables.current_orders()
     clusters = tables.clusters().select("cluster_id", "cluster_name")
     members = (
-        lookup(orders, clusters, "cluster_id", "left", spread_by=["order_id"])
+        lookup(orders, clusters, "cluster_id", "left")
         .withColumn("location", F.when(Point.of().usable(), Point.of().geo_point()))
         .select(*ORDER_FIELDS)
     )

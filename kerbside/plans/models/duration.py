@@ -50,7 +50,7 @@ def with_features(orders: DataFrame, sellers: DataFrame) -> DataFrame:
         for count in _DAILY_WAVES
     }
     return (
-        lookup(orders, sellers.select("seller_id", "address", "slas"), "seller_id", "left", spread_by=["order_id"])
+        lookup(orders, sellers.select("seller_id", "address", "slas"), "seller_id", "left")
         .withColumns({"km": km, "day_share": exact_units(DAY, floor_time(start, DAY), start)})
         .withColumns({"km": F.when(credible, F.col("km")).otherwise(0.0), "km_unknown": 1 - flag(credible), **waves})
         .select("order_id", "seller_id", "order_time", "scheduled_time", "delivered_time", *_FEATURES, *limits)
@@ -91,7 +91,7 @@ class DurationModel:
         """Add `predicted_minutes`, which are at least one."""
         scored = self.regression.transform(_assembled(orders))
         minutes = F.greatest(F.col("prediction") + or_zero("delay"), F.lit(1.0)).alias("predicted_minutes")
-        delayed = lookup(scored, self.outlet_delays, "seller_id", "left", spread_by=["order_id"])
+        delayed = lookup(scored, self.outlet_delays, "seller_id", "left")
         return delayed.select(*orders.columns, minutes)
 
 
@@ -110,7 +110,7 @@ def _outlet_delays(fitted: DataFrame, sellers: DataFrame) -> DataFrame:
     outlets = sellers.select("seller_id", "category").join(errors, "seller_id", "left")
     outlets = outlets.fillna({"category": "", "error": 0, "orders": 0})
     usual = _shrunk(F.sum("error"), F.sum("orders"), F.lit(0.0)).alias("usual")
-    rated = lookup(outlets, outlets.groupBy("category").agg(usual), "category", "inner", spread_by=["seller_id"])
+    rated = lookup(outlets, outlets.groupBy("category").agg(usual), "category", "inner")
     return rated.select("seller_id", _shrunk(F.col("error"), F.col("orders"), F.col("usual")).alias("delay"))
 
 

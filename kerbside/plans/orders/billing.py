@@ -30,7 +30,7 @@ def chain_billing_statement(
     statements = (
         tables.current_orders_on("delivered_time", monday, sunday)
         .where(is_delivered())
-        .transform(lookup, chains, "seller_id", "inner", spread_by=["order_id"])
+        .transform(lookup, chains, "seller_id", "inner")
         .groupBy("chain_id", week_start("delivered_time").alias("week_start"))
         .agg(
             F.count("*").alias("deliveries"),

@@ -36,7 +36,7 @@ def sla_rollup(
     return (
         tables.current_orders()
         .dropna(subset=["order_time"])
-        .transform(lookup, limits, "seller_id", "inner", spread_by=["order_id"])
+        .transform(lookup, limits, "seller_id", "inner")
         .withColumns({"met_pickup": met_pickup(), "met_delivery": met_delivery()})
         .groupBy("cluster_id", day_of("order_time").alias("order_date"))
         .agg(*[count.alias(name) for name, count in counts.items()])
@@ -65,7 +65,7 @@ def worst_sla_outlets(
         .where(is_delivered())
         .dropna(subset=["order_time", "delivered_time"])
         .join(calls, "order_id", "left")
-        .transform(lookup, limits, "seller_id", "inner", spread_by=["order_id"])
+        .transform(lookup, limits, "seller_id", "inner")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("deliveries"),
@@ -98,7 +98,7 @@ def approx_delivery_quantiles(spark: SparkSession, data_dir: str, *, rank_error:
     return (
         tables.current_orders()
         .where(is_delivered())
-        .transform(lookup, chains, "seller_id", "inner", spread_by=["order_id"])
+        .transform(lookup, chains, "seller_id", "inner")
         .unpivot("chain_id", stages, "stage", "minutes")
         .where(F.col("minutes") >= 0)
         .groupBy("chain_id", "stage")

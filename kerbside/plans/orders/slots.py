@@ -29,7 +29,7 @@ def slot_fill_summary(
         tables.current_orders()
         .where(matches_any("awb", SLOT_BOOKING_WAYBILLS))
         .dropna(subset=["cluster_id", "scheduled_time"])
-        .transform(lookup, riders, "rider_id", "left", spread_by=["order_id"])
+        .transform(lookup, riders, "rider_id", "left")
         .withColumn("local_time", local_time("scheduled_time", zone))
         .groupBy("cluster_id", day_of("local_time").alias("local_date"), slot_of(F.col("local_time")).alias("slot"))
         .agg(

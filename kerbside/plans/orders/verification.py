@@ -14,7 +14,7 @@ def code_checks(tables: Tables, ids: KeySet | None = None) -> DataFrame:
     return (
         tables.current_verifications(ids)
         .join(tables.current_orders(ids).drop(*COORDINATES), "order_id")
-        .transform(lookup, tables.riders().drop("cluster_id"), "rider_id", "inner", spread_by=["order_id"])
+        .transform(lookup, tables.riders().drop("cluster_id"), "rider_id", "inner")
     )
 
 
@@ -31,7 +31,7 @@ def verification_by_app_version(spark: SparkSession, data_dir: str) -> DataFrame
         .where(is_delivered())
         .select("order_id", "rider_id")
         .join(tables.current_verifications(), "order_id", "left")
-        .transform(lookup, versions, "rider_id", "inner", spread_by=["order_id"])
+        .transform(lookup, versions, "rider_id", "inner")
         .groupBy("app_version")
         .agg(
             F.count("*").alias("deliveries"),

@@ -25,12 +25,12 @@ def outlet_location_estimate(spark: SparkSession, data_dir: str, *, min_pickups:
         .where(Point.of().usable())
         .groupBy("seller_id", *COORDINATES)
         .agg(F.count("*").alias("weight"))
-        .transform(lookup, tables.sellers().select("seller_id"), "seller_id", "inner", spread_by=COORDINATES),
+        .transform(lookup, tables.sellers().select("seller_id"), "seller_id", "inner"),
         "pickups",
     )
     centre, address = Point.of("centre"), Point.of("address")
     return (
-        lookup(points, geometric_medians(points, "seller_id"), "seller_id", "inner", spread_by=COORDINATES)
+        lookup(points, geometric_medians(points, "seller_id"), "seller_id", "inner")
         .withColumn("distance_m", distance_m(centre, Point.of()))
         .groupBy("seller_id", *centre.columns())
         .agg(F.sum("weight").alias("pickups"), weighted_mean("distance_m", "weight").alias("mean_distance_m"))

@@ -37,7 +37,7 @@ def nearest_cluster_audit(
     orders = tables.current_orders().where(Point.of().usable()).select("order_id", "cluster_id", *COORDINATES)
     return (
         nearest(orders, "order_id", candidates.withColumnRenamed("cluster_id", "candidate_id"), "candidate_id", count=1)
-        .transform(lookup, centres, "cluster_id", "left", spread_by=["order_id"])
+        .transform(lookup, centres, "cluster_id", "left")
         .select(
             "order_id",
             "cluster_id",
@@ -70,9 +70,9 @@ def nearest_free_riders(
     riders = materialize(_free_riders(tables, now - freshness, now), "free-riders")
     ping_times = riders.selectExpr("rider_id", "update_timestamp AS ping_time")
     suggestions = nearest(outlets, "seller_id", riders, "rider_id", places, within_m).transform(
-        lookup, ping_times, "rider_id", "inner", spread_by=["seller_id"]
+        lookup, ping_times, "rider_id", "inner"
     )
-    return lookup(waiting, suggestions, "seller_id", "inner", spread_by=["order_id"]).select(
+    return lookup(waiting, suggestions, "seller_id", "inner").select(
         "order_id", "place", "rider_id", "ping_time", "distance_m"
     )
 

@@ -61,7 +61,7 @@ def area_lead_scorecard(spark: SparkSession, data_dir: str, *, targets: Targets
     leads = tables.clusters().select("cluster_id", "area_lead").dropna()
     return (
         _working_days(tables)
-        .transform(lookup, leads, "cluster_id", "inner", spread_by=["rider_id"])
+        .transform(lookup, leads, "cluster_id", "inner")
         .withColumn("band", performance_band(targets))
         .groupBy("area_lead", "attendance_date")
         .agg(

@@ -26,7 +26,7 @@ def productivity(orders: DataFrame, sellers: DataFrame, keys: Sequence[str] = ("
     outlets = sellers.where((F.col("chain_id") != GROCERY_CHAIN) & matches_none("outlet_name", RETURN_OUTLETS))
     return (
         orders.where(F.col("order_status").isin(*OrderStatus.PRODUCTIVE) & (F.col("order_source") != ECOM_SOURCE))
-        .transform(lookup, outlets.select("seller_id"), "seller_id", "inner", spread_by=["order_id"])
+        .transform(lookup, outlets.select("seller_id"), "seller_id", "inner")
         .groupBy(*keys)
         .agg(F.count("*").alias("cluster_orders"), F.count_distinct("rider_id").alias("cluster_riders"))
         .withColumn("cluster_avg", ratio_to_tenth("cluster_orders", "cluster_riders"))

@@ -29,7 +29,7 @@ def rider_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
         cards = cards.join(rows.groupBy("rider_id").agg(F.count("*").alias(name)), "rider_id", "left")
     cards = cards.fillna(0, ["order_count", "deliveries", "complaints", *counted])
     cards = materialize(cards.withColumn("deliveries_per_day", F.try_divide("deliveries", "present_days")), "cards")
-    return with_rank(cards, "cluster_id", "deliveries_per_day", "cluster_rank", spread_by=["rider_id"])
+    return with_rank(cards, "cluster_id", "deliveries_per_day", "cluster_rank")
 
 
 def _order_record(orders: DataFrame) -> DataFrame:

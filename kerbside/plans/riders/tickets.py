@@ -26,7 +26,7 @@ def ticket_resolution_summary(spark: SparkSession, data_dir: str, *, now: dateti
         .withColumn("time_to_close", whole_units(MICROSECOND, "date_raised", closed_date))
     )
     timed = tickets.where(F.col("time_to_close") >= 0)
-    medians = exact_median(timed, ["category_id"], "time_to_close", MINUTE // MICROSECOND, spread_by=["ticket_id"])
+    medians = exact_median(timed, ["category_id"], "time_to_close", MINUTE // MICROSECOND)
     open_for = F.when(F.col("time_to_close").isNull(), moment(now) - F.col("date_raised"))
     ages = {
         "open_new": open_for < DAY,

@@ -149,7 +149,7 @@ class KeyedTable:
         rows = reader.parquet(*map(self._part_path, parts))
         if not parts:
             return rows.where(F.lit(False))
-        return rows if ids is None else ids.restrict(rows, spread_by=self.layout.key)
+        return rows if ids is None else ids.restrict(rows)
 
     def _resolve(self, parts: Parts, ids: KeySet | None = None) -> DataFrame:
         """The winning row of each key in these folders."""

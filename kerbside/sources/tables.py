@@ -67,7 +67,7 @@ class Tables:
     def numbered_feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
         """The same with each row's place in its file, which spreads even exact repeats over a join's tasks."""
         rows = self.read(feed.table).withColumn(FILE_ROW, F.col("_metadata.row_index"))
-        return rows if ids is None else ids.restrict(rows, spread_by=[FILE_ROW])
+        return rows if ids is None else ids.restrict(rows)
 
     def current_orders(self, ids: KeySet | None = None) -> DataFrame:
         """The latest version of every order, or of those in `ids`."""

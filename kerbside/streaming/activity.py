@@ -57,7 +57,7 @@ def stream_active_riders(
     def add_up(batch: DataFrame, notes: Notes) -> None:
         homes = job.tables().riders().select("rider_id", "cluster_id").dropna()
         counts = (
-            lookup(batch, homes, "rider_id", "inner", spread_by=["time"])
+            lookup(batch, homes, "rider_id", "inner")
             .withColumn("window_end", F.explode(F.when(is_ping, window_ends).otherwise(F.array(time))))
             .groupBy("cluster_id", (F.col("window_end") - slide * slides_per_window).alias("window_start"))
             .agg(F.count_if(~is_ping).alias("new_active_riders"), F.count_if(is_ping).alias("new_pings"))

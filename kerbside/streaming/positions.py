@@ -87,8 +87,8 @@ def _outside(pings: DataFrame, tables: Tables, radius_m: float) -> DataFrame:
     centre = Point.of().struct().alias("centre")
     clusters = tables.clusters().where(Point.of().usable()).select("cluster_id", "cluster_name", "area_lead", centre)
     return (
-        lookup(pings, riders, "rider_id", "inner", spread_by=["location_id"])
-        .transform(lookup, clusters, "cluster_id", "inner", spread_by=["location_id"])
+        lookup(pings, riders, "rider_id", "inner")
+        .transform(lookup, clusters, "cluster_id", "inner")
         .withColumn("distance_m", distance_m(Point.of(), Point.of("centre")))
         .where(F.col("distance_m") > radius_m)
     )

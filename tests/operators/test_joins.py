@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,31 +20,38 @@ def names(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(skewed, names, nothing_broadcast, how):
-    assert rows_of(lookup(skewed, names, "key", how, spread_by=["id"])) == rows_of(skewed.join(names, "key", how))
+def test_a_shuffled_lookup_equals_a_plain_join(skewed, names, nothing_broadcast, how):
+    assert rows_of(lookup(skewed, names, "key", how)) == rows_of(skewed.join(names, "key", how))
 
 
 def test_a_table_is_broadcast_only_within_the_size_limit(skewed, names, configure):
-    assert "BroadcastExchange" in plan_of(lookup(skewed, names, "key", "left", spread_by=["id"]))
+    assert "BroadcastExchange" in plan_of(lookup(skewed, names, "key", "left"))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
-    assert "BroadcastExchange" not in plan_of(lookup(skewed, names, "key", "left", spread_by=["id"]))
+    assert "BroadcastExchange" not in plan_of(lookup(skewed, names, "key", "left"))
 
 
-def test_a_hot_key_is_spread_over_many_tasks(skewed, names, nothing_broadcast, configure):
-    configure("spark.sql.adaptive.enabled", False)
+def test_a_hot_key_is_spread_over_many_tasks_even_if_the_table_is_an_aggregate(skewed, nothing_broadcast, configure):
     configure("spark.sql.shuffle.partitions", 32)
-    joined = lookup(skewed, names, "key", "inner", spread_by=["id"]).withColumn("task", F.spark_partition_id())
-    assert joined.where("key = 0").groupBy("task").count().agg(F.max("count")).first()[0] < 250
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 500)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 500)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    rows = skewed.withColumn("load", F.sha2(F.col("id").cast("string"), 512)).repartition(20, "load")
+    joined = lookup(rows, skewed.groupBy("key").count(), "key", "inner").withColumn("task", F.spark_partition_id())
+    assert max(Counter(row.task for row in joined.collect() if row.key == 0).values()) < 250
+
+
+def test_a_large_table_is_not_copied(skewed, names, nothing_broadcast):
+    assert "Generate" not in plan_of(lookup(skewed, names, "key", "left"))
 
 
 def test_a_key_set_cuts_rows_down_and_hands_its_range_to_the_scan(spark, skewed, tmp_path):
     skewed.write.parquet(str(tmp_path / "rows"))
     keys = KeySet(spark.sql("VALUES (12L), (12L), (15L), (NULL) AS wanted(key)"), "key")
-    kept = keys.restrict(spark.read.parquet(str(tmp_path / "rows")), spread_by=["id"])
+    kept = keys.restrict(spark.read.parquet(str(tmp_path / "rows")))
     assert "GreaterThanOrEqual(key,12), LessThanOrEqual(key,15)" in plan_of(kept)
     assert rows_of(kept.groupBy("key").count()) == [(12, 100), (15, 100)]
 
 
 def test_an_empty_key_set_reads_nothing(skewed):
-    kept = KeySet(skewed.where("key < 0"), "key").restrict(skewed, spread_by=["id"])
+    kept = KeySet(skewed.where("key < 0"), "key").restrict(skewed)
     assert "Range" not in plan_of(kept)

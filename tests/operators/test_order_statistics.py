@@ -29,11 +29,11 @@ def test_discrete_percentiles(rows):
 @pytest.mark.parametrize("bin_width", [1, 16, 1000])
 def test_the_median_does_not_depend_on_the_bins(rows, bin_width):
     expected = [(key, float(median(values))) for key, values in VALUES.items()]
-    assert_same_rows(rows_of(exact_median(rows, ["key"], "value", bin_width, spread_by=["value"])), expected)
+    assert_same_rows(rows_of(exact_median(rows, ["key"], "value", bin_width)), expected)
 
 
 def test_ties_share_a_rank_and_missing_scores_get_none(rows):
-    for key, value, rank in with_rank(rows, "key", "value", "rank", spread_by=["value"]).collect():
+    for key, value, rank in with_rank(rows, "key", "value", "rank").collect():
         assert rank == (None if value is None else 1 + sum(other > value for other in VALUES[key]))
 
 

@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame
 import kerbside
 from kerbside.sources.schemas import SCHEMAS
 
-STATEMENTS = {path.stem: path for path in sorted(Path(kerbside.__file__).parent.rglob("*.sql"))}
+STATEMENTS = {
+    path.stem: path
+    for package in ("plans", "streaming")
+    for path in sorted(Path(kerbside.__file__).with_name(package).rglob("*.sql"))
+}
 
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
