@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from kerbside.workspace import materialize
+
 _BYTES_PER_KEY = 16
 _ROUTE = "_kerbside_route"
 
@@ -24,7 +26,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 class KeySet:
-    """The distinct values of one id column, measured once and used to cut large tables down to them.
+    """The distinct values of one id column, computed once and used to cut large tables down to them.
 
     The optimizer cannot know that a minute's changes are few. Counting them lets them be broadcast, and
     their least and greatest value let a scan skip the files and row groups of older ids.
@@ -32,8 +34,10 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, key: str):
         self._key = key
-        self._values = rows.select(key).dropna().distinct()
-        self._count, self._least, self._greatest = self._values.agg(F.count(key), F.min(key), F.max(key)).first()
+        seen, measures = Observation(), {"count": F.count(key), "least": F.min(key), "greatest": F.max(key)}
+        values = rows.select(key).dropna().distinct()
+        self._values = materialize(values.observe(seen, *[of.alias(name) for name, of in measures.items()]), "keys")
+        self._count, self._least, self._greatest = map(seen.get.get, measures)
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. An empty set reads nothing."""
@@ -48,5 +52,5 @@ def _join_by_size(rows: DataFrame, table: DataFrame, table_bytes: int, keys: lis
         return rows.join(F.broadcast(table), keys, how)
     # Spark splits a skewed partition only if no aggregate or window shares the join's shuffles. Joining
     # on the keys' hash as well gives the join shuffles of its own, and changes none of its rows.
-    route = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    route = F.hash(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
     return rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)

@@ -5,12 +5,15 @@ Both are shared by the whole cluster, so nothing is lost with an executor.
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.files import SharedPath
 
+_clean_up: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
+
 
 def open_store(spark: SparkSession, store_dir: str | None) -> SharedPath:
     """The folder for a job's tables, positions and models. Without one, the job starts afresh in working space."""
@@ -18,12 +21,23 @@ def open_store(spark: SparkSession, store_dir: str | None) -> SharedPath:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
-    """A new, empty folder in the working space, which is removed when the application ends."""
+    """A new, empty folder in the working space, removed when the `scratch_scope` or else the application ends."""
     folder = SharedPath(spark, _shared_root(spark)).new_folder(f"kerbside-{purpose}")
-    folder.remove_at_exit()
+    if scope := _clean_up.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Keep what this thread puts into the working space only for a block, such as one cycle of an endless job."""
+    with ExitStack() as scope:
+        scope.callback(_clean_up.reset, _clean_up.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a table and read that back.
 
@@ -39,11 +53,8 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     A batch that is used twice would otherwise run the stream's stateful steps twice. It is read back in
     `spark`, since the stream's own session plans without adaptive execution.
     """
-    folder = SharedPath(spark, _shared_root(spark)).new_folder("kerbside-batch")
-    try:
-        yield _through(folder, rows)
-    finally:
-        folder.remove()
+    with scratch_scope():
+        yield _through(scratch_folder(spark, "batch"), rows)
 
 
 def _through(folder: SharedPath, rows: DataFrame) -> DataFrame:
@@ -56,7 +67,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
     return context.getCheckpointDir()

@@ -40,6 +40,12 @@ def test_a_hot_key_is_spread_over_many_tasks_even_if_the_table_is_an_aggregate(s
     assert max(Counter(row.task for row in joined.collect() if row.key == 0).values()) < 250
 
 
+def test_keys_may_differ_in_width_and_nullability(spark, nothing_broadcast):
+    rows = spark.range(3).selectExpr("named_struct('id', id) AS key")
+    table = spark.range(3).selectExpr("named_struct('id', int(nullif(id, 0))) AS key")
+    assert rows_of(lookup(rows, table, "key", "left_semi").select("key.id")) == [(1,), (2,)]
+
+
 def test_a_large_table_is_not_copied(skewed, names, nothing_broadcast):
     assert "Generate" not in plan_of(lookup(skewed, names, "key", "left"))
 

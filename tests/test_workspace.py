@@ -7,7 +7,7 @@ import pytest
 
 from kerbside.clock import AS_OF, cycle_times
 from kerbside.files import SharedPath
-from kerbside.workspace import materialize, scratch_folder
+from kerbside.workspace import materialize, scratch_folder, scratch_scope
 
 
 def test_rows_are_materialized_in_the_folder_that_the_session_names(spark):
@@ -16,6 +16,14 @@ def test_rows_are_materialized_in_the_folder_that_the_session_names(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in rows.inputFiles())
 
 
+def test_a_scope_clears_only_what_was_made_within_it(spark):
+    outside = materialize(spark.range(1), "kept")
+    with scratch_scope():
+        inside = scratch_folder(spark, "passing")
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
