@@ -145,6 +145,7 @@ def _look_alike(chance: random.Random, words: list[str]) -> tuple[str, str]:
         f"v{number % 9}.{number % 31}.{number % 7}-rc1",
         f"get{first.title()}{second.title()}{third.title()}",
         f"{first}_{second}_{third}".upper(),
+        chance.choice([str.lower, str.title])("".join(chance.choices(string.ascii_lowercase, k=number % 40 + 10))),
         str(chance.getrandbits(chance.randint(8, 64))),
     ]
     return chance.choice([setting, "{}"]), chance.choice(values)

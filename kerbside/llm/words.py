@@ -41,9 +41,9 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_runs(texts: pa.Array, characters: str) -> Words:
-    """Words are the runs of a regular expression's character class, in lower case and Unicode form NFKC."""
+    """Words are the runs of a regular expression's character class, in lower case and Unicode form NFKD."""
     words = split_words(texts)
-    normal = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKC"))
+    normal = pc.utf8_lower(pc.utf8_normalize(words.vocabulary, "NFKD"))
     runs = _encode(pc.split_pattern_regex(normal, f"[^{characters}]+"))
     per_word = runs.lengths[words.codes]
     codes = runs.codes[ranges(runs.offsets[words.codes], per_word)]
