@@ -26,7 +26,6 @@ _LENGTHS = len(_LENGTH_BOUNDS) + 1
 
 # How often the kind changes from one character to the next, which tells random strings from words and numbers.
 _CHURN_BOUNDS = (0.1, 0.25, 0.4, 0.55)
-_CHURNS = len(_CHURN_BOUNDS) + 1
 
 # Classes of words, numbered from 1; the last that fits counts. Class 0 is every other word and the edge of a text.
 _WORD_CLASSES = (

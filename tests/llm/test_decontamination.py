@@ -26,7 +26,7 @@ def overlaps_by_brute_force(text: str, items: list[str]) -> tuple[bool, list[int
     words, item_ids, places = text.split(), set(), set()
     for item_id, item in enumerate(map(str.split, items)):
         for shift in range(-len(item), len(words)):
-            equal = [place for place, word in enumerate(item, shift) if 0 <= place < len(words) and words[place] == word]
+            equal = [at for at, word in enumerate(item, shift) if 0 <= at < len(words) and words[at] == word]
             for first in equal:
                 window = [place for place in equal if first <= place < first + 13]
                 if len(window) >= min(11, len(item)):
@@ -67,7 +67,8 @@ def test_odd_rows(odd):
     items = table("benchmark", [(1, prose(40, 1)), (1, prose(40, 1)), (None, prose(40, 3)), (2, ODD_ROWS[9][1][-200:])])
     found = flag_contamination(odd, items)
     assert found.count() == len(ODD_ROWS)
-    assert rows_of(found.where("contaminated").select("doc_id", "item_ids")) == [(6, [1]), (6, [1]), (7, [2]), (None, [])]
+    contaminated = found.where("contaminated").select("doc_id", "item_ids")
+    assert rows_of(contaminated) == [(6, [1]), (6, [1]), (7, [2]), (None, [])]
     clean = decontaminate(odd, items)
     assert clean.columns == odd.columns and clean.exceptAll(odd).isEmpty()
     assert sorted(row.doc_id for row in clean.collect()) == [1, 2, 3, 4, 5, 6, 8, 9]
