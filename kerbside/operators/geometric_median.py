@@ -1,6 +1,5 @@
 """The position with the least mean distance to each key's points."""
 
-import logging
 from functools import reduce
 from typing import NamedTuple, Self
 
@@ -14,8 +13,6 @@ from kerbside.functions.values import weighted_mean
 from kerbside.operators.centres import by_polar_cell, rough_centres
 from kerbside.workspace import materialize
 
-log = logging.getLogger(__name__)
-
 # The mean distance may exceed the least possible by this many metres or this share, whichever is more.
 TOLERANCE_M = 1.0
 TOLERANCE_SHARE = 0.001
@@ -38,6 +35,7 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
     Spark totals the points in cells around a first guess, and the median of the cells is solved in
     memory. The cells' sizes show whether it can be trusted. For the rare key where it cannot, finer
     cells are laid around the new position, so the points are read once or twice and not once per step.
+    A median that cannot be shown to be within the tolerance raises.
     """
     solve = F.pandas_udf(_solve, "latitude double, longitude double, settled boolean")
     points = points.withColumns(Point.of().in_space())
@@ -56,10 +54,8 @@ def geometric_medians(points: DataFrame, key: str) -> DataFrame:
         settled.append(solved.where("settled"))
         pending = solved.where("NOT settled")
         if pending.isEmpty():
-            break
-    else:
-        log.warning("%d medians could not be shown to be within the tolerance", pending.count())
-    return reduce(DataFrame.union, [*settled[:-1], solved]).drop("settled")
+            return reduce(DataFrame.union, settled).drop("settled")
+    raise RuntimeError(f"{pending.count()} medians did not settle within {_MAX_PASSES} passes")
 
 
 class _Cells(NamedTuple):
@@ -123,11 +119,11 @@ def _weiszfeld(cells: _Cells, starts: np.ndarray) -> np.ndarray:
         # The best position is at most twice the mean distance away.
         goes_on = np.linalg.norm(downhill, axis=1) * 2 * mean > _tolerance(mean) / 4
         if not goes_on.any():
-            break
+            return medians
         steps = downhill / cells.mean(pull)[:, None] / TRACKING_RADIUS_M
         cells, moving = cells.of_keys(goes_on), moving[goes_on]
         medians[moving] = _unit(medians[moving] + steps[goes_on])
-    return medians
+    raise RuntimeError(f"{len(moving)} medians did not settle within {_MAX_STEPS} steps")
 
 
 def _best_of_restarts(cells: _Cells, median: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ from kerbside.functions.codes import OrderStatus
 from kerbside.functions.orders import is_delivered, met_delivery
 from kerbside.functions.times import MINUTE, exact_units, moment, on_day
 from kerbside.functions.values import flag, or_zero
-from kerbside.plans.models.duration import DurationModel, credible_minutes, with_features
+from kerbside.plans.models.duration import Credibility, DurationModel, with_features
 from kerbside.plans.models.shelf import ModelShelf
 from kerbside.sources.tables import Tables
 from kerbside.workspace import materialize, open_store
@@ -38,10 +38,10 @@ class BreachModel:
     scale: float
 
     @staticmethod
-    def train(deliveries: DataFrame, sellers: DataFrame, folder: SharedPath) -> None:
+    def train(deliveries: DataFrame, sellers: DataFrame, folder: SharedPath, credibility: Credibility) -> None:
         """Learn from finished deliveries and store the model in `folder`."""
-        predicted = DurationModel.train(deliveries, sellers, folder).predict(deliveries)
-        ratio = F.log(credible_minutes() / F.col("predicted_minutes"))
+        predicted = DurationModel.train(deliveries, sellers, folder, credibility).predict(deliveries)
+        ratio = F.log(credibility.minutes() / F.col("predicted_minutes"))
         mean, deviation = predicted.agg(F.avg(ratio), F.stddev(ratio)).first()
         (folder / SPREAD_FILE).write_json({"location": mean or 0.0, "scale": (deviation or 1.0) * sqrt(3) / pi})
 
@@ -60,11 +60,17 @@ class BreachModel:
 
 
 def sla_breach_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, holdout_start: datetime = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    holdout_start: datetime = HOLDOUT_START,
+    credibility: Credibility = Credibility(),
 ) -> DataFrame:
     """Train and store a model of the risk of a late delivery, and return its scores for the held-out orders.
 
-    The stored report gives the area under their ROC curve; guessing reaches 0.5.
+    The stored report gives the area under their ROC curve; guessing reaches 0.5. `credibility` limits what is
+    learnt from wrong addresses and orders closed late.
     """
     tables = Tables(spark, data_dir)
     finished = tables.current_orders().where(is_delivered()).dropna(subset=["order_time", "delivered_time"])
@@ -74,7 +80,7 @@ def sla_breach_model(
 
     shelf = ModelShelf(open_store(spark, store_dir), MODEL_NAME)
     version = shelf.new_version()
-    BreachModel.train(deliveries.where(~held_out), tables.sellers(), version)
+    BreachModel.train(deliveries.where(~held_out), tables.sellers(), version, credibility)
     scores = BreachModel.load(version).predict(deliveries.where(held_out)).select("order_id", "breached", "risk")
     shelf.release(version, _test_results(scores))
     return scores

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.clock import HOLDOUT_START
 from kerbside.functions.orders import is_delivered
 from kerbside.functions.times import moment
-from kerbside.plans.models.duration import DurationModel, with_features
+from kerbside.plans.models.duration import Credibility, DurationModel, with_features
 from kerbside.plans.models.shelf import ModelShelf
 from kerbside.sources.tables import Tables
 from kerbside.workspace import materialize, open_store
@@ -17,11 +17,17 @@ MODEL_NAME = "delivery_time_model"
 
 
 def delivery_time_model(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, *, holdout_start: datetime = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    *,
+    holdout_start: datetime = HOLDOUT_START,
+    credibility: Credibility = Credibility(),
 ) -> DataFrame:
     """Train and store a model of delivery minutes, and return its predictions for the held-out orders.
 
-    The stored report sets its mean absolute error beside that of always predicting the median.
+    The stored report sets its mean absolute error beside that of always predicting the median. `credibility`
+    limits what is learnt from wrong addresses and orders closed late; held-out orders are judged as they are.
     """
     tables = Tables(spark, data_dir)
     finished = tables.current_orders().where(is_delivered() & (F.col("delivered_time") > F.col("scheduled_time")))
@@ -31,7 +37,7 @@ def delivery_time_model(
 
     shelf = ModelShelf(open_store(spark, store_dir), MODEL_NAME)
     version = shelf.new_version()
-    DurationModel.train(training, tables.sellers(), version)
+    DurationModel.train(training, tables.sellers(), version, credibility)
     predictions = DurationModel.load(version).predict(testing).select("order_id", "actual_minutes", "predicted_minutes")
 
     actual = F.col("actual_minutes")

@@ -7,7 +7,7 @@ model object, so their delays are a table that is joined.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from math import tau
 
 from pyspark.ml.feature import VectorAssembler
@@ -22,12 +22,7 @@ from kerbside.functions.times import DAY, MINUTE, exact_units, floor_time
 from kerbside.functions.values import flag, or_zero
 from kerbside.operators.joins import lookup
 
-# A longer way is a wrong address, and a longer delivery an order that was closed late.
-MAX_CREDIBLE_KM = 30
-MAX_CREDIBLE_MINUTES = 120
-
-# No more of a single order's error than this is put down to its outlet.
-MAX_OUTLET_MINUTES = 20
+LIMITS_FILE = "limits.json"
 
 # What is assumed without any evidence, and how many orders it takes for an outlet's own to count half.
 USUAL_MINUTES = 30.0
@@ -37,11 +32,28 @@ _DAILY_WAVES = (1, 2, 3)
 _FEATURES = ["km", "km_unknown", *[f"{wave}_{count}" for wave in ("sin", "cos") for count in _DAILY_WAVES]]
 
 
+@dataclass(frozen=True)
+class Credibility:
+    """How far a model believes its examples. A limit of infinity is no limit.
+
+    A way of over `max_km` is taken for a wrong address, and so for unknown. A delivery of over `max_minutes` is
+    taken for an order that was closed late, and learnt as that long. No more than `max_outlet_minutes` of one
+    order's error is put down to its outlet.
+    """
+
+    max_km: float = 30
+    max_minutes: float = 120
+    max_outlet_minutes: float = 20
+
+    def minutes(self) -> Column:
+        """`actual_minutes` as a model may learn from them: held to what is credible, and null unless positive."""
+        return F.when(F.col("actual_minutes") > 0, F.least("actual_minutes", F.lit(self.max_minutes)))
+
+
 def with_features(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     """Add the model's inputs and the chain's `delivered_sla`, and as `actual_minutes` what is to be predicted."""
     outlet, customer = Point.of("address"), Point.of()
     km = F.when(outlet.usable() & customer.usable(), distance_m(outlet, customer) / 1000)
-    credible = F.col("km") <= MAX_CREDIBLE_KM
     start = F.coalesce("scheduled_time", "order_time")
     limits = DEFAULT_SERVICE_LEVELS.of_seller()
     waves = {
@@ -51,61 +63,66 @@ def with_features(orders: DataFrame, sellers: DataFrame) -> DataFrame:
     }
     return (
         lookup(orders, sellers.select("seller_id", "address", "slas"), "seller_id", "left")
-        .withColumns({"km": km, "day_share": exact_units(DAY, floor_time(start, DAY), start)})
-        .withColumns({"km": F.when(credible, F.col("km")).otherwise(0.0), "km_unknown": 1 - flag(credible), **waves})
-        .select("order_id", "seller_id", "order_time", "scheduled_time", "delivered_time", *_FEATURES, *limits)
+        .withColumns({"way_km": km, "day_share": exact_units(DAY, floor_time(start, DAY), start)})
+        .withColumns(waves)
+        .select("order_id", "seller_id", "order_time", "scheduled_time", "delivered_time", "way_km", *waves, *limits)
         .withColumn("actual_minutes", exact_units(MINUTE, "scheduled_time", "delivered_time"))
     )
 
 
-def credible_minutes() -> Column:
-    """`actual_minutes` as a model may learn from them: held to what is credible, and null unless positive."""
-    return F.when(F.col("actual_minutes") > 0, F.least("actual_minutes", F.lit(MAX_CREDIBLE_MINUTES)))
-
-
 @dataclass(frozen=True)
 class DurationModel:
     """A stored model. It takes rows from `with_features`."""
 
     regression: LinearRegressionModel
     outlet_delays: DataFrame
+    credibility: Credibility
 
     @classmethod
-    def train(cls, deliveries: DataFrame, sellers: DataFrame, folder: SharedPath) -> DurationModel:
-        """Learn from finished deliveries and store the model in `folder`."""
-        label = credible_minutes()
-        examples = deliveries.where(label.isNotNull()).select("seller_id", *_FEATURES, label.alias("label"))
-        # One usual delivery is always among the examples, so that there is a model before the first real one.
-        prior = folder.spark.range(1, numPartitions=1).selectExpr("NULL", *["0"] * len(_FEATURES), f"{USUAL_MINUTES}")
-        regression = LinearRegression(solver="normal", regParam=1e-4).fit(_assembled(examples.union(prior)))
+    def train(
+        cls, deliveries: DataFrame, sellers: DataFrame, folder: SharedPath, credibility: Credibility
+    ) -> DurationModel:
+        """Learn from finished deliveries and store the model in `folder`. Without any, it predicts `USUAL_MINUTES`."""
+        examples = deliveries.withColumn("label", credibility.minutes()).dropna(subset=["label"])
+        examples = _assembled(examples, credibility)
+        if examples.isEmpty():
+            usual = {name: F.lit(0.0) for name in (*_FEATURES, "way_km")} | {"label": F.lit(USUAL_MINUTES)}
+            fitted_on = _assembled(folder.spark.range(1).withColumns(usual), credibility)
+        else:
+            fitted_on = examples
+        regression = LinearRegression(solver="normal", regParam=1e-4).fit(fitted_on)
         regression.save((folder / "regression").path)
-        delays = _outlet_delays(regression.transform(_assembled(examples)), sellers)
+        delays = _outlet_delays(regression.transform(examples), sellers, credibility.max_outlet_minutes)
         delays.write.parquet((folder / "outlet_delays").path)
-        return cls(regression, _stored_delays(folder))
+        (folder / LIMITS_FILE).write_json(asdict(credibility))
+        return cls(regression, _stored_delays(folder), credibility)
 
     @classmethod
     def load(cls, folder: SharedPath) -> DurationModel:
-        return cls(LinearRegressionModel.load((folder / "regression").path), _stored_delays(folder))
+        credibility = Credibility(**(folder / LIMITS_FILE).read_json())
+        return cls(LinearRegressionModel.load((folder / "regression").path), _stored_delays(folder), credibility)
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add `predicted_minutes`, which are at least one."""
-        scored = self.regression.transform(_assembled(orders))
+        scored = self.regression.transform(_assembled(orders, self.credibility))
         minutes = F.greatest(F.col("prediction") + or_zero("delay"), F.lit(1.0)).alias("predicted_minutes")
         delayed = lookup(scored, self.outlet_delays, "seller_id", "left")
         return delayed.select(*orders.columns, minutes)
 
 
-def _assembled(rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows)
+def _assembled(rows: DataFrame, credibility: Credibility) -> DataFrame:
+    credible = F.col("way_km") <= credibility.max_km
+    way = {"km": F.when(credible, F.col("way_km")).otherwise(0.0), "km_unknown": 1 - flag(credible)}
+    return VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(rows.withColumns(way))
 
 
 def _stored_delays(folder: SharedPath) -> DataFrame:
     return folder.spark.read.schema("seller_id bigint, delay double").parquet((folder / "outlet_delays").path)
 
 
-def _outlet_delays(fitted: DataFrame, sellers: DataFrame) -> DataFrame:
+def _outlet_delays(fitted: DataFrame, sellers: DataFrame, max_minutes: float) -> DataFrame:
     """Each outlet's mean error, drawn towards that of its category the fewer orders it has."""
-    error = F.expr(f"greatest(-{MAX_OUTLET_MINUTES}, least({MAX_OUTLET_MINUTES}, label - prediction))")
+    error = F.greatest(F.lit(-max_minutes), F.least(F.lit(max_minutes), F.col("label") - F.col("prediction")))
     errors = fitted.groupBy("seller_id").agg(F.sum(error).alias("error"), F.count("*").alias("orders"))
     outlets = sellers.select("seller_id", "category").join(errors, "seller_id", "left")
     outlets = outlets.fillna({"category": "", "error": 0, "orders": 0})

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.operators import geometric_median
 from kerbside.operators.centres import by_polar_cell, rough_centres
 from kerbside.operators.geometric_median import geometric_medians
 from kerbside.operators.k_means import k_means
@@ -57,3 +58,11 @@ def test_the_summary_of_a_key_stops_growing_with_its_points(spark):
         "1 AS outlet", "12.9 + randn(1) / 1000 AS latitude", "77.6 + randn(2) / 1000 AS longitude"
     )
     assert by_polar_cell(crowd, "outlet", rough_centres(crowd, "outlet")).count().count() < 50_000
+
+
+@pytest.mark.parametrize("limit", ["_MAX_PASSES", "_MAX_STEPS"])
+def test_a_median_that_does_not_settle_raises(spark, monkeypatch, limit):
+    monkeypatch.setattr(geometric_median, limit, 0)
+    points = spark.sql("VALUES (1, 12.9D, 77.6D, 1L), (1, 13.0D, 77.6D, 1L) AS p(key, latitude, longitude, weight)")
+    with pytest.raises(Exception, match="did not settle"):
+        geometric_medians(points, "key")

@@ -11,6 +11,7 @@ import pytest
 from kerbside import jobs
 from kerbside.clock import HOLDOUT_START
 from kerbside.files import SharedPath
+from kerbside.plans.models.duration import Credibility
 from kerbside.plans.models.shelf import ModelShelf
 from tests.support.compare import assert_matches_statement, duck
 from tests.support.tables import at, order
@@ -116,3 +117,11 @@ def test_open_orders_are_scored_with_the_stored_model(source):
     near, far = source.run(jobs.score_open_orders).orderBy("order_id").collect()
     assert (near.predicted_minutes, far.predicted_minutes) == pytest.approx((28, 60), abs=0.5)
     assert near.risk < 0.05 and far.risk > 0.95
+
+
+@pytest.mark.parametrize("credibility, minutes", [(Credibility(), 120), (Credibility(max_minutes=np.inf), 180)])
+def test_long_deliveries_are_learnt_up_to_the_limit_that_is_asked_for(source, credibility, minutes):
+    delivered = [order(day, at("12:00", day), order_status=5, delivered_time=at("11:00", day)) for day in (10, 11, 15)]
+    source.add("delivery_orders", delivered)
+    (row,) = source.run(jobs.delivery_time_model, credibility=credibility).collect()
+    assert (row.actual_minutes, row.predicted_minutes) == pytest.approx((180, minutes))
