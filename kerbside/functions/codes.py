@@ -115,6 +115,7 @@ class OrderStatus:
     """The order statuses that rules single out, and groups of them."""
 
     UNASSIGNED = 0
+    ACCEPTED = 3
     COLLECTED = 4
     DELIVERED = 5
     REJECTED_BY_CUSTOMER = 6
@@ -124,6 +125,8 @@ class OrderStatus:
     PRODUCTIVE = (0, 1, 2, 3, 4, 5, 6, 8)
     DROPPED = (302, 403, 503)
     NEEDS_RIDER = (0, 403, 404, 503)
+    # The statuses of an order that goes well, in the order in which it has them.
+    COURSE = (0, 1, 2, 3, 8, 4, 5)
 
 
 class RequestState:

@@ -120,9 +120,14 @@ def slot_of(local_time: Column, with_caption: bool = False) -> Column:
     return F.coalesce(*names, F.lit("other"))
 
 
+def called_party() -> Column:
+    """`call_to` without what does not matter: case and trailing spaces."""
+    return F.lower(F.rtrim("call_to"))
+
+
 def callee() -> Column:
-    """Who was phoned: 'rider', 'seller', 'customer' or 'other'. Case and trailing spaces do not matter."""
-    party = F.lower(F.rtrim("call_to"))
+    """Who was phoned: 'rider', 'seller', 'customer' or 'other'."""
+    party = called_party()
     return F.when(party.isin("rider", "seller", "customer"), party).otherwise("other")
 
 

@@ -9,7 +9,21 @@ WITH current_orders AS (
           FROM current_orders)
     WHERE times != list_sort(times)
     UNION ALL
-    SELECT order_id, 'flag_contradicts_status' FROM current_orders
+    SELECT order_id, 'accepted_flag_contradicts_time' FROM current_orders
+    WHERE (accepted_flag = 0) != (accept_time IS NULL)
+    UNION ALL
+    SELECT order_id, 'pickup_flag_contradicts_time' FROM current_orders WHERE (pickup_flag = 0) != (pickup_time IS NULL)
+    UNION ALL
+    SELECT order_id, 'delivered_flag_contradicts_time' FROM current_orders
+    WHERE (delivered_flag = 0) != (delivered_time IS NULL)
+    UNION ALL
+    SELECT order_id, 'accepted_flag_contradicts_status' FROM current_orders
+    WHERE (order_status IN (3, 4, 5, 8) AND accepted_flag = 0) OR (order_status IN (0, 1, 2) AND accepted_flag != 0)
+    UNION ALL
+    SELECT order_id, 'pickup_flag_contradicts_status' FROM current_orders
+    WHERE (order_status IN (4, 5) AND pickup_flag = 0) OR (order_status IN (0, 1, 2, 3, 8) AND pickup_flag != 0)
+    UNION ALL
+    SELECT order_id, 'delivered_flag_contradicts_status' FROM current_orders
     WHERE (order_status = 5 AND delivered_flag = 0) OR (order_status != 5 AND delivered_flag != 0)
     UNION ALL
     SELECT order_id, 'delivered_without_time' FROM current_orders WHERE order_status = 5 AND delivered_time IS NULL

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.clock import AS_OF
@@ -21,13 +21,16 @@ def order_consistency_audit(
     """One row for each current order and rule that it breaks.
 
     The slot board goes by an order's flags, the service levels by its times and billing by its status.
-    Where these disagree, each tells another story about the same order.
+    Where these disagree, each tells another story about the same order. A null flag or status says
+    nothing, and so contradicts nothing.
     """
     times = [F.col(f"{stage}_time") for stage in ("order", *STAGES)]
     is_open = F.col("order_status").isin(*OrderStatus.OPEN)
     rules = {
         "times_out_of_order": reduce(operator.or_, [earlier > later for earlier, later in combinations(times, 2)]),
-        "flag_contradicts_status": is_delivered() != (F.col("delivered_flag") != 0),
+        **_flag_rules("accepted_flag", "accept_time", _has_reached(OrderStatus.ACCEPTED)),
+        **_flag_rules("pickup_flag", "pickup_time", _has_reached(OrderStatus.COLLECTED)),
+        **_flag_rules("delivered_flag", "delivered_time", is_delivered()),
         "delivered_without_time": is_delivered() & F.col("delivered_time").isNull(),
         "delivered_without_rider": is_delivered() & F.col("rider_id").isNull(),
         "never_closed": is_open & (F.coalesce("scheduled_time", "order_time") < moment(now - max_open)),
@@ -40,3 +43,17 @@ def order_consistency_audit(
         .select("order_id", findings.alias("finding"), "order_status", "cluster_id", "rider_id", "last_updated")
         .dropna(subset=["finding"])
     )
+
+
+def _flag_rules(flag: str, time: str, reached: Column) -> dict[str, Column]:
+    is_set = F.col(flag) != 0
+    return {
+        f"{flag}_contradicts_status": is_set != reached,
+        f"{flag}_contradicts_time": is_set != F.col(time).isNotNull(),
+    }
+
+
+def _has_reached(status: int) -> Column:
+    """Null for an order that has left the usual course, since it may have done so at any step."""
+    step, current = OrderStatus.COURSE.index(status), F.col("order_status")
+    return F.when(current.isin(*OrderStatus.COURSE), current.isin(*OrderStatus.COURSE[step:]))

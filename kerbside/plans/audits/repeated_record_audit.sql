@@ -8,7 +8,7 @@ WITH current_requests AS (
            min(ticket_id) OVER (PARTITION BY date_raised, rider_id, seller_id, category_id, amount)
     FROM tickets WHERE date_raised IS NOT NULL
     UNION ALL
-    SELECT 'order_calls', call_id, min(call_id) OVER (PARTITION BY order_id, created, call_to)
+    SELECT 'order_calls', call_id, min(call_id) OVER (PARTITION BY order_id, created, lower(rtrim(call_to, ' ')))
     FROM order_calls WHERE order_id IS NOT NULL AND created IS NOT NULL
     UNION ALL
     SELECT 'request_state_log', log_id, min(log_id) OVER (PARTITION BY request_id, new_state, action_time) FROM scans

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.codes import ACTIVE
+from kerbside.functions.orders import called_party
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import lookup
 from kerbside.sources.tables import Tables
@@ -26,7 +27,7 @@ def repeated_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             ["date_raised", "rider_id", "seller_id", "category_id", "amount"],
         ),
         "order_calls": (
-            tables.read("order_calls").dropna(subset=["order_id", "created"]),
+            tables.read("order_calls").dropna(subset=["order_id", "created"]).withColumn("call_to", called_party()),
             "call_id",
             ["order_id", "created", "call_to"],
         ),

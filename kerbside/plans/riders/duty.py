@@ -56,13 +56,13 @@ def rider_utilization(spark: SparkSession, data_dir: str, *, now: datetime = AS_
 def duty_tracking_coverage(
     spark: SparkSession, data_dir: str, *, now: datetime = AS_OF, freshness: timedelta = PING_FRESHNESS
 ) -> DataFrame:
-    """The share of each rider's time on duty in which the last ping was still fresh.
+    """The share of each rider's time on duty in which the last usable position was still fresh.
 
     For the rest of it dispatchers cannot see the rider, who is then suggested for no order.
     """
     tables = Tables(spark, data_dir)
     time = F.col("update_timestamp")
-    tracked = tables.timed_pings().select("rider_id", time.alias("start"), (time + freshness).alias("end"))
+    tracked = tables.usable_pings().select("rider_id", time.alias("start"), (time + freshness).alias("end"))
     return (
         covered_time(tables.duty_periods(now), tracked, "rider_id", HOUR)
         .select("rider_id", F.col("first").alias("duty_hours"), F.col("both").alias("tracked_hours"))

@@ -9,7 +9,7 @@ WITH duty AS (
     UNION ALL
     SELECT rider_id, unnest([update_timestamp, update_timestamp + INTERVAL 15 MINUTE]), 0, unnest([1, -1])
     FROM rider_locations
-    WHERE update_timestamp IS NOT NULL
+    WHERE update_timestamp IS NOT NULL AND abs(latitude) <= 90 AND latitude NOT IN (0, 28.47) AND abs(longitude) <= 180
 ), spans AS (
     SELECT rider_id, sum(sum(duty_step)) OVER rider > 0 AS on_duty, sum(sum(ping_step)) OVER rider > 0 AS tracked,
            (epoch_us(lead(moment) OVER rider) - epoch_us(moment)) / 3600e6 AS hours

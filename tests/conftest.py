@@ -1,4 +1,5 @@
 import os
+from collections import defaultdict
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -6,12 +7,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kerbside.session import build_session
+from kerbside.sinks.keyed_table import KeyedTable
 from tests.support.awkward import awkward_tables
-from tests.support.plans import changed_settings
+from tests.support.plans import changed_settings, plan_of
 from tests.support.tables import SourceFolder
 
-pytest.register_assert_rewrite("tests.support.compare", "tests.support.geo")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -63,3 +63,17 @@ def configure(spark):
 def nothing_broadcast(configure) -> None:
     """Plan as if every table were too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> dict[str, list[str]]:
+    """The plans of all that is written to each keyed table. What a board returns only reads its table back."""
+    plans, write = defaultdict(list), KeyedTable._write
+
+    def note_and_write(table: KeyedTable, rows):
+        plans[table.layout.name].append(plan_of(rows))
+        return write(table, rows)
+
+    configure("spark.sql.maxMetadataStringLength", 10_000)
+    monkeypatch.setattr(KeyedTable, "_write", note_and_write)
+    return plans

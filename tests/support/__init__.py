@@ -1 +1,5 @@
 """Helpers that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare", "tests.support.geo")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from kerbside.files import SharedPath
 from kerbside.sources.schemas import SCHEMAS
+from tests.support.compare import assert_same_rows, rows_of
 
 
 class SourceFolder:
@@ -28,13 +29,25 @@ class SourceFolder:
     def folder_of(self, name: str) -> Path:
         return Path(self.data_dir, f"{name}.parquet")
 
-    def add(self, name: str, rows: Sequence[Mapping]) -> None:
+    def add(self, name: str, rows: Sequence[Mapping], subfolder: str = "") -> None:
         """Append rows; the columns that they leave out are null."""
         table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
-        draft = self.folder_of(name) / ".draft"
+        draft = self.folder_of(name) / subfolder / ".draft"
+        draft.parent.mkdir(exist_ok=True)
         pq.write_table(table, draft)
         draft.rename(draft.with_name(f"part-{next(self._numbers):05d}.parquet"))
 
+    def add_numbered(self, name: str, rows: Sequence[Mapping], **shared) -> None:
+        """Append rows with ids from 1 in the first column, and the `shared` values where they have no others."""
+        id_column = SCHEMAS[name].split()[0]
+        self.add(name, [{id_column: number, **shared, **row} for number, row in enumerate(rows, start=1)])
+
+    def add_orders(self, *rows: Mapping, **shared) -> None:
+        """Append orders 1, 2 and so on, each in one version that differs from the regular one as given."""
+        regular = order(0, at("13:00"), **shared)
+        del regular["order_id"]
+        self.add_numbered("delivery_orders", rows, **regular)
+
     def add_one_of_each(self, chain_id: int = 1) -> None:
         """Add the outlet, rider and cluster that `order` and `ping` point to."""
         centre = {"latitude": 12.5, "longitude": 77.5}
@@ -45,11 +58,19 @@ class SourceFolder:
 
     def run(self, job: Callable[..., DataFrame], **options) -> DataFrame:
         """Run a job on these tables and this store."""
-        return job(SparkSession.active(), self.data_dir, self.store_dir, **options)
+        return job(self.spark, self.data_dir, self.store_dir, **options)
+
+    def expect(self, report: Callable[..., DataFrame], *rows: tuple) -> None:
+        """Assert that a job gives exactly these rows on these tables."""
+        assert_same_rows(rows_of(report(self.spark, self.data_dir)), rows)
+
+    @property
+    def spark(self) -> SparkSession:
+        return SparkSession.active()
 
     @property
     def store(self) -> SharedPath:
-        return SharedPath(SparkSession.active(), self.store_dir)
+        return SharedPath(self.spark, self.store_dir)
 
 
 def at(clock: str, day: int = 17) -> datetime:
