@@ -69,9 +69,8 @@ def nearest_free_riders(
     outlets = tables.outlet_addresses().join(waiting.select("seller_id").distinct(), "seller_id")
     riders = materialize(_free_riders(tables, now - freshness, now), "free-riders")
     ping_times = riders.selectExpr("rider_id", "update_timestamp AS ping_time")
-    suggestions = nearest(outlets, "seller_id", riders, "rider_id", places, within_m).transform(
-        lookup, ping_times, "rider_id", "inner"
-    )
+    near = nearest(outlets, "seller_id", riders, "rider_id", places, within_m)
+    suggestions = lookup(near, ping_times, "rider_id", "inner")
     return lookup(waiting, suggestions, "seller_id", "inner").select(
         "order_id", "place", "rider_id", "ping_time", "distance_m"
     )
