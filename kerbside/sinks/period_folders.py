@@ -1,20 +1,13 @@
 """Tables kept in one folder per day or week, where running a period again replaces only that period."""
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from kerbside.files import SharedPath
-
-log = logging.getLogger(__name__)
-
-# Spark replaces only the folders that get rows. One whose period has lost all its rows is marked with this
-# file, which readers here respect and which vanishes when the folder is next replaced.
-EMPTIED_MARKER = "_EMPTIED"
+from kerbside.workspace import scratch_folder
 
 
 def replace_periods(
@@ -27,18 +20,17 @@ def replace_periods(
 ) -> DataFrame:
     """Store `rows` as all there is for the periods from `first` to `last`, and return the stored table.
 
-    The first of `partition_by` is the period.
+    The first of `partition_by` is the period. Spark replaces only the folders that get rows. The data files of one
+    that has lost all its rows are replaced by files without rows, so that any reader finds the period empty.
     """
-    stored = folder.glob(_pattern(partition_by))
-    written = Observation()
-    periods = F.collect_set(F.col(partition_by[0]).cast("string")).alias("periods")
-    write_partitions(rows.hint("rebalance", *partition_by).observe(written, periods), folder, partition_by, file_format)
-    filled = set(written.get["periods"]) if stored else set()
-    for name in stored:
-        period = _period_of(name)
-        if period not in filled and (not first or period >= str(first)) and (not last or period <= str(last)):
-            log.warning("%s has no rows for %s any more; its old files can be deleted", folder.path, period)
-            (folder / name).publish_json(EMPTIED_MARKER, period)
+    data_files = f"{_pattern(partition_by)}/part-*"
+    before = set(folder.glob(data_files))
+    write_partitions(rows.hint("rebalance", *partition_by), folder, partition_by, file_format)
+    outdated = [name for name in folder.glob(data_files) if name in before and _is_within(name, first, last)]
+    if outdated:
+        no_rows = _file_without_rows(rows.drop(*partition_by), file_format)
+        for parent, _, name in (path.rpartition("/") for path in outdated):
+            (folder / parent).publish_bytes(name, no_rows)
     return read_periods(folder, rows.schema, partition_by, file_format)
 
 
@@ -60,14 +52,19 @@ def read_periods(
     """A table that `replace_periods` keeps."""
     if not folder.glob(_pattern(partition_by)):
         return folder.spark.createDataFrame([], schema)
-    emptied = [_period_of(marker) for marker in folder.glob(f"{_pattern(partition_by)}/{EMPTIED_MARKER}")]
-    rows = folder.spark.read.schema(schema).format(file_format).load(folder.path).select(*schema.names)
-    return rows.where(~F.col(partition_by[0]).cast("string").isin(emptied)) if emptied else rows
+    return folder.spark.read.schema(schema).format(file_format).load(folder.path).select(*schema.names)
 
 
 def _pattern(partition_by: Sequence[str]) -> str:
     return "/".join(f"{name}=*" for name in partition_by)
 
 
-def _period_of(relative_path: str) -> str:
-    return relative_path.partition("/")[0].partition("=")[2]
+def _is_within(relative_path: str, first: date | None, last: date | None) -> bool:
+    period = relative_path.partition("/")[0].partition("=")[2]
+    return (not first or period >= str(first)) and (not last or period <= str(last))
+
+
+def _file_without_rows(rows: DataFrame, file_format: str) -> bytes:
+    draft = scratch_folder(rows.sparkSession, "no-rows")
+    rows.limit(0).write.mode("append").format(file_format).save(draft.path)
+    return (draft / draft.glob("part-*")[0]).read_bytes()

@@ -24,6 +24,18 @@ def test_a_week_of_statements(source):
     corrected = source.run(jobs.chain_billing_statement, week_of=date(2025, 3, 12))
     assert rows_of(corrected.select("week_start", "goods_value")) == [(date(2025, 3, 10), 11), (MONDAY, 20)]
     assert source.run(jobs.chain_billing_statement, week_of=MONDAY).count() == 1
+    assert source.spark.read.parquet(f"{source.store_dir}/chain_billing_statement").count() == 1
+
+
+def test_an_order_that_moves_to_another_day_leaves_nothing_behind_for_any_reader(spark, source):
+    source.add_one_of_each()
+    for day in (16, 17):
+        source.add("delivery_orders", [order(1, at("09:00", day))])
+        exported, history = source.run(jobs.order_document_export), source.run(jobs.rider_performance_history)
+    stored = spark.read.parquet(f"{source.store_dir}/rider_performance_history")
+    assert rows_of(stored.select(*history.columns)) == rows_of(history) and history.count() == 1
+    lines = spark.read.text(f"{source.store_dir}/order_documents")
+    assert rows_of(lines.select("value")) == rows_of(exported.select("document")) and exported.count() == 1
 
 
 def test_days_of_the_performance_history(source):
