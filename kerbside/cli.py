@@ -15,7 +15,15 @@ from typing import Any, get_args, get_origin, get_type_hints
 from kerbside.clock import parse_time, utc_now
 from kerbside.functions.orders import ServiceLevels
 from kerbside.jobs import JOBS
+from kerbside.plans.models.duration import Credibility
 from kerbside.session import build_session
+from kerbside.sinks.search_index import HttpTransport
+
+
+def _transport(text: str) -> HttpTransport:
+    url, _, headers = text.partition(" ")
+    return HttpTransport(url, json.loads(headers or "{}"))
+
 
 # How a value of each type is written on the command line.
 _NOTATIONS: dict[Any, tuple[str, Callable[[str], Any]]] = {
@@ -27,6 +35,8 @@ _NOTATIONS: dict[Any, tuple[str, Callable[[str], Any]]] = {
     timedelta: ("SECONDS", lambda text: timedelta(seconds=float(text))),
     Mapping: ("JSON", json.loads),
     ServiceLevels: ("PICKUP,DELIVERY", lambda text: ServiceLevels(*map(int, text.split(",")))),
+    Credibility: ("KM,MINUTES,OUTLET_MINUTES", lambda text: Credibility(*map(float, text.split(",")))),
+    Callable: ("URL|'URL HEADERS_JSON'", _transport),
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -37,6 +38,31 @@ class SharedPath:
         found = self._system.globStatus((self / pattern)._handle) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many entries there are that are numbered from 1 without gaps, by a few probes rather than a listing."""
+        number, step = 0, 1
+        while step:
+            if (self / name_of(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
+    def data_files(self, *skipped_prefixes: str) -> dict[str, str]:
+        """The size and time of change of each file that Spark would read here, by its path relative to this one."""
+        if self.is_file():
+            return {"": _state_of(self._system.getFileStatus(self._handle))}
+        found = {}
+        for status in self._system.listStatus(self._handle):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".", *skipped_prefixes)):
+                continue
+            if status.isFile():
+                found[name] = _state_of(status)
+            else:
+                found |= {f"{name}/{below}": state for below, state in (self / name).data_files().items()}
+        return found
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)
 
@@ -46,25 +72,35 @@ class SharedPath:
         folder.make_folder()
         return folder
 
-    def read_json(self) -> Any:
+    def read_bytes(self) -> bytes:
         stream = self._system.open(self._handle)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, value: Any) -> None:
-        """Write a new file of one line; dates and times become ISO 8601 text."""
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new file."""
         stream = self._system.create(self._handle, False)
         try:
-            stream.write(json.dumps(value, default=lambda moment: moment.isoformat()).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def write_json(self, value: Any) -> None:
+        """Write a new file of one line; dates and times become ISO 8601 text."""
+        self.write_bytes(_as_json(value))
+
     def publish_json(self, name: str, value: Any) -> None:
+        self.publish_bytes(name, _as_json(value))
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Put a file into this folder in one step, so that readers see its old or its new content."""
         draft = self / f".{name}.{uuid4().hex}"
-        draft.write_json(value)
+        draft.write_bytes(content)
         option = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
@@ -98,3 +134,11 @@ class OwnFolder(SharedPath):
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._handle)
+
+
+def _as_json(value: Any) -> bytes:
+    return json.dumps(value, default=lambda moment: moment.isoformat()).encode()
+
+
+def _state_of(status) -> str:
+    return f"{status.getLen()}@{status.getModificationTime()}"

@@ -9,6 +9,7 @@ from kerbside.plans.audits.requests import request_status_mismatch
 from kerbside.plans.boards.attendance import rider_attendance_board
 from kerbside.plans.boards.clean_orders import clean_order_board
 from kerbside.plans.boards.geo_exceptions import geo_exception_board
+from kerbside.plans.boards.loop import run_reporting_loop
 from kerbside.plans.boards.order_facts import order_fact_board
 from kerbside.plans.boards.refresh import read_board, refresh_all_boards
 from kerbside.plans.boards.request_timeline import request_timeline_board
@@ -18,6 +19,7 @@ from kerbside.plans.boards.service_levels import order_sla_board
 from kerbside.plans.boards.slots import slot_board
 from kerbside.plans.boards.tickets import ticket_board
 from kerbside.plans.boards.verifications import verification_board
+from kerbside.plans.feeds.archive import archive_feeds
 from kerbside.plans.feeds.changes import order_changes_since, sla_refresh_set, verification_refresh_set
 from kerbside.plans.feeds.daily_merge import order_daily_merge
 from kerbside.plans.feeds.documents import order_document_export
@@ -27,6 +29,7 @@ from kerbside.plans.feeds.order_files import load_order_files
 from kerbside.plans.feeds.positions import feed_position_history
 from kerbside.plans.feeds.publish import publish_board
 from kerbside.plans.feeds.repair import stale_board_repair
+from kerbside.plans.feeds.replay import board_after_cycles
 from kerbside.plans.feeds.retention import superseded_folders
 from kerbside.plans.feeds.trip_points import trip_point_validation
 from kerbside.plans.models.breach import score_open_orders, sla_breach_model
@@ -80,6 +83,7 @@ JOBS = (
     geo_exception_board,
     order_fact_board,
     refresh_all_boards,
+    run_reporting_loop,
     read_board,
     request_timeline_board,
     rider_location_board,
@@ -99,6 +103,8 @@ JOBS = (
     feed_position_history,
     publish_board,
     stale_board_repair,
+    board_after_cycles,
+    archive_feeds,
     superseded_folders,
     trip_point_validation,
     sla_breach_model,

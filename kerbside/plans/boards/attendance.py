@@ -21,6 +21,7 @@ ISSUES = list(LABELS["issue"])
 BOARD = Board(
     name="rider_attendance_board",
     key=RIDER_DAY,
+    id_separator="",
     lookups=["rider_attendance", "riders", "service_clusters", "rider_sessions", "delivery_orders"],
     schema=f"""
         rider_id bigint NOT NULL, attendance_date date NOT NULL, curr_time timestamp_ntz, operational_city string,

@@ -1,12 +1,12 @@
 """The clean-order board: which orders have stage times that can be believed?"""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.clock import AS_OF
+from kerbside.clock import AS_OF, midnight
 from kerbside.functions.codes import GROCERY_CHAIN
 from kerbside.functions.orders import (
     PLAUSIBLE_MINUTES,
@@ -22,9 +22,9 @@ from kerbside.functions.text import matches_none
 from kerbside.functions.times import day_of
 from kerbside.functions.values import flag
 from kerbside.operators.joins import lookup
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.sources.schemas import ORDER_FEED
-from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
+from kerbside.sources.tables import Tables, latest_order_versions
 
 # Chains and clusters that work to their own timetable, so that the bands say nothing about them.
 EXCLUDED_CHAINS = (GROCERY_CHAIN, 1662, 1717)
@@ -35,6 +35,7 @@ BOARD = Board(
     key=["order_id"],
     version="last_updated",
     feeds=[ORDER_FEED],
+    look_back=midnight,
     lookups=["sellers", "riders", "service_clusters"],
     schema="""
         order_id bigint NOT NULL, order_status int, order_source int, seller_id bigint, outlet_name string,
@@ -55,7 +56,6 @@ def clean_order_board(
     *,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
     bands: Bands = PLAUSIBLE_MINUTES,
     excluded_chains: Sequence[int] = EXCLUDED_CHAINS,
     excluded_clusters: Sequence[str] = EXCLUDED_CLUSTERS,
@@ -66,7 +66,7 @@ def clean_order_board(
     leave such orders out. The board follows an order only on its scheduled day and never takes a row back.
     """
     tables = Tables(spark, data_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     outlets = tables.sellers().where(~F.col("chain_id").isin(*excluded_chains)).select("seller_id", "outlet_name")
     riders = tables.riders().where("has_profile").select("rider_id", "rider_name", "allotted_phone")
     clusters = (

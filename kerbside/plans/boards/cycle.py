@@ -1,6 +1,6 @@
-"""What all boards do in a cycle: find what changed, upsert it with the new position, and report."""
+"""What all boards do in a cycle: take what has arrived, upsert it with the new position, and report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
@@ -13,12 +13,11 @@ from kerbside.functions.times import changed_since, moment
 from kerbside.operators.joins import KeySet
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout
+from kerbside.sources.arrivals import Listing
 from kerbside.sources.schemas import Feed
-from kerbside.sources.tables import Tables
+from kerbside.sources.tables import Arrivals, Tables
 from kerbside.workspace import open_store
 
-NO_LATENESS = timedelta(0)
-
 
 @dataclass(frozen=True, kw_only=True)
 class Board(Layout):
@@ -26,12 +25,14 @@ class Board(Layout):
 
     A position is kept in each of the `feeds`; a board without any publishes a full snapshot every cycle.
     `lookups` are the other tables that it reads. An `inclusive` board takes rows at its position again.
+    `look_back` gives the first position of a board that is started at some time and needs no history.
     """
 
     feeds: Sequence[Feed] = ()
     lookups: Sequence[str]
     inclusive: bool = False
     interval: timedelta = CYCLE_INTERVAL
+    look_back: Callable[[datetime], datetime] = lambda start: start - timedelta(minutes=5)
 
     @property
     def sources(self) -> list[str]:
@@ -41,30 +42,33 @@ class Board(Layout):
 class Cycle:
     """One update of a stored board at the time `now`.
 
-    A board without a stored position starts from `first_position`, or from the beginning. `lateness`
-    makes every cycle look back that much further, for rows that reach a feed after newer ones.
+    The first cycle takes the rows stamped after `first_position`, or all. Later ones take the rows of the files
+    that have arrived since, however late these are. A feed's position is therefore the files read, together
+    with the newest stamp in them.
     """
 
     def __init__(
-        self,
-        board: Board,
-        tables: Tables,
-        store_dir: str | None,
-        now: datetime,
-        first_position: datetime | None = None,
-        lateness: timedelta = NO_LATENESS,
+        self, board: Board, tables: Tables, store_dir: str | None, now: datetime, first_position: datetime | None = None
     ):
         self._board, self._tables, self._now = board, tables, now
         self._store = open_store(tables.spark, store_dir)
         self._table = KeyedTable(self._store, board)
-        stored = self._table.notes.get("positions", {})
-        self._positions = {feed.table: parse_time(stored.get(feed.table)) or first_position for feed in board.feeds}
-        self.takes_everything = not any(self._positions.values())
-        self._changes = {feed: self._pull(feed, lateness) for feed in board.feeds}
-
-    def stored(self) -> DataFrame:
+        notes = self._table.notes
+        self._first_position = parse_time(notes.get("first_position")) if notes else first_position
+        self._positions = {table: parse_time(stamp) for table, stamp in notes.get("positions", {}).items()}
+        self._read = {table: Listing.from_json(listing) for table, listing in notes.get("read", {}).items()}
+        self.takes_everything = not notes and first_position is None
+        self._changes = {feed: self._pull(feed) for feed in board.feeds}
+
+    def stored(self, ids: KeySet | None = None) -> DataFrame:
         """The board as the last cycle left it."""
-        return self._table.read()
+        return self._table.read(ids)
+
+    def take(self, table: str) -> Arrivals:
+        """What has arrived in a table since the last cycle. It counts as read once this cycle is published."""
+        arrivals = self._tables.arrivals(table, self._read.get(table))
+        self._read[table] = arrivals.listing
+        return arrivals
 
     def changes(self, feed: Feed) -> DataFrame:
         """The rows of a feed beyond its position. If there are none, plans built on them read nothing."""
@@ -77,21 +81,24 @@ class Cycle:
         (key,) = self._board.key
         return KeySet(reduce(DataFrame.union, [rows.select(key) for rows in (*self._changes.values(), *also)]), key)
 
-    def publish(self, rows: DataFrame, replacing: KeySet | None = None) -> DataFrame:
+    def publish(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Commit the rows together with the positions, leave a heartbeat and return the whole board.
 
         Keys in `replacing` that have no row any more are taken off the board.
         """
-        notes = {"cycle_time": self._now, "positions": self._positions}
-        self._table.upsert(rows, notes, deleted=self._table.read(replacing) if replacing else None)
+        position = {"first_position": self._first_position, "positions": self._positions, "read": self._read}
+        self._table.upsert(rows, {"cycle_time": self._now, **position}, deleted=replacing)
         Heartbeats(self._store).beat(self._table, self._now)
         return self._table.read()
 
-    def _pull(self, feed: Feed, lateness: timedelta) -> DataFrame:
+    def _pull(self, feed: Feed) -> DataFrame:
         """Take a feed's new rows and move its position. A stamp from a clock that runs ahead does not move it."""
-        position, stamp = self._positions[feed.table], F.col(feed.stamp)
-        since = position - lateness if position else None
-        rows = self._tables.numbered_feed(feed).where(changed_since(stamp, since, self._board.inclusive))
+        arrivals, stamp = self.take(feed.table), F.col(feed.stamp)
+        rows, position = arrivals.new(), self._positions.get(feed.table) or self._first_position
+        if arrivals.from_start:
+            rows = rows.where(changed_since(stamp, self._first_position, self._board.inclusive))
+        elif self._board.inclusive and position:
+            rows = rows.unionByName(arrivals.earlier().where(stamp >= moment(position)))
         count, newest = rows.agg(F.count("*"), F.max(F.when(stamp <= moment(self._now), stamp))).first()
         self._positions[feed.table] = max(filter(None, [position, newest]), default=None)
         return rows if count else rows.where(F.lit(False))

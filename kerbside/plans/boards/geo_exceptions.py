@@ -1,7 +1,7 @@
 """The geo-exception board: which orders were marked picked up or delivered at the wrong place?"""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from kerbside.functions.geo import Point, checked_distance_m
 from kerbside.functions.text import matches_any, matches_none
 from kerbside.functions.times import moment
 from kerbside.operators.joins import lookup
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.sources.schemas import ORDER_FEED
-from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
+from kerbside.sources.tables import Tables, latest_order_versions
 
 # Names of the clusters whose riders are under watch.
 WATCHED_CLUSTERS = ("%alvora%", "%brenik%", "%corvath%", "%delmira%", "%eskarn%")
@@ -42,7 +42,6 @@ def geo_exception_board(
     *,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
     watched_clusters: Sequence[str] = WATCHED_CLUSTERS,
     excluded_clusters: Sequence[str] = ("%hub%",),
     van_outlets: Sequence[str] = ("%crate%",),
@@ -56,7 +55,7 @@ def geo_exception_board(
     which load many orders at once, only the express orders are checked.
     """
     tables = Tables(spark, data_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     clusters = (
         tables.clusters()
         .where(matches_any("cluster_name", watched_clusters) & matches_none("cluster_name", excluded_clusters))

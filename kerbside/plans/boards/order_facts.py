@@ -15,9 +15,9 @@ from kerbside.functions.times import day_of, moment
 from kerbside.functions.values import nan_to_null
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import latest_per_key
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.sources.schemas import ORDER_FEED
-from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
+from kerbside.sources.tables import Tables
 
 BOARD = Board(
     name="order_fact_board",
@@ -51,7 +51,6 @@ def order_fact_board(
     locations_dir: str | None = None,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
     freshness: timedelta = PING_FRESHNESS,
     excluded_clusters: Sequence[str] = ("%test%",),
 ) -> DataFrame:
@@ -61,7 +60,7 @@ def order_fact_board(
     in a folder of their own; a cycle without changed orders does not scan them.
     """
     tables = Tables(spark, data_dir, rider_locations=locations_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     clusters = (
         tables.clusters()
         .where(matches_none("cluster_name", excluded_clusters))
@@ -69,13 +68,21 @@ def order_fact_board(
     )
     riders = tables.riders().select("rider_id", "rider_name", "allotted_phone", *RIDER_CODES)
     outlets = tables.sellers().drop("slas", "address")
-    orders = (
+    located_riders = riders.join(_positions_since(tables, now - freshness), "rider_id", "left")
+    # The version to show is chosen on four narrow columns, so that the other wide ones meet none of the joins.
+    shown_versions = (
         cycle.changes(ORDER_FEED)
-        .transform(lookup, clusters, "cluster_id", "inner")
-        .transform(lookup, riders, "rider_id", "inner")
-        .transform(latest_order_versions)
+        .transform(lookup, clusters.select("cluster_id"), "cluster_id", "left_semi")
+        .transform(lookup, riders.select("rider_id"), "rider_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.max("last_updated").alias("last_updated"))
+    )
+    orders = (
+        latest_per_key(cycle.changes(ORDER_FEED), shown_versions.columns, ["last_updated"])
+        .join(shown_versions, shown_versions.columns)
+        .transform(lookup, clusters, "cluster_id", "left")
+        .transform(lookup, located_riders, "rider_id", "left")
         .transform(lookup, outlets, "seller_id", "left")
-        .transform(lookup, _positions_since(tables, now - freshness), "rider_id", "left")
     )
     shown = {
         "curr_time": moment(now),

@@ -1,8 +1,9 @@
 """All boards from one application."""
 
 import logging
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from threading import Event
@@ -27,11 +28,14 @@ from kerbside.plans.boards import (
     tickets,
     verifications,
 )
-from kerbside.plans.boards.cycle import NO_LATENESS, Board
+from kerbside.plans.boards.cycle import Board
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable
+from kerbside.sinks.publishing import publish_changes, publish_heartbeat
+from kerbside.sinks.search_index import SearchIndex, Transport
 from kerbside.sources.tables import Tables
-from kerbside.workspace import open_store
+from kerbside.threads import side_by_side
+from kerbside.workspace import open_store, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +66,9 @@ def refresh_all_boards(
     boards: Sequence[str] = tuple(BOARDS),
     cycles: int | None = 1,
     interval: timedelta | None = None,
-    lateness: timedelta = NO_LATENESS,
+    first_position: datetime | None = None,
+    look_back: bool = False,
+    index: Transport | None = None,
 ) -> DataFrame:
     """Bring the boards up to date side by side, and return their heartbeats.
 
@@ -70,10 +76,15 @@ def refresh_all_boards(
     is given. A failure is logged and holds up no other board; the next cycle starts from the same
     position. Boards whose last cycle failed are raised together at the end. Run again with the same
     `now`, only those are redone.
+
+    A new board starts from `first_position`, or else from the beginning. With `look_back` it starts from midnight
+    (slots and clean orders), a day back (parcels) or five minutes back instead. With an `index`, each cycle then
+    sends the board's changes to the index of the board's name, and its heartbeat to the index `heartbeats`.
     """
     chosen = [BOARDS[name] for name in dict.fromkeys(boards)]
-    refresher = _Refresher(open_store(spark, store_dir), data_dir, locations_dir, lateness)
-    stop = Event()
+    store, stop = open_store(spark, store_dir), Event()
+    refresher = Refresher(store, data_dir, locations_dir, first_position, now if look_back else None, index)
+    refresher.check_sources(chosen)
 
     def keep_fresh(board: Board) -> Exception | None:
         for cycle_time in cycle_times(now, interval or board.interval, cycles, stop):
@@ -83,15 +94,13 @@ def refresh_all_boards(
     in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(BOARDS)) as pool:
         try:
-            sources = {source for board in chosen for source in board.sources}
-            wait([pool.submit(in_thread(refresher.check), source) for source in sources])
             running = [pool.submit(in_thread(keep_fresh), board) for board in chosen]
             failures = [failure for outcome in running if (failure := outcome.result())]
         finally:
             stop.set()
     if failures:
         raise ExceptionGroup("Some boards are not up to date", failures)
-    return Heartbeats(refresher.store).read().where(F.col("board").isin(*boards))
+    return Heartbeats(store).read().where(F.col("board").isin(*boards))
 
 
 def read_board(spark: SparkSession, store_dir: str, *, board: str) -> DataFrame:
@@ -100,42 +109,60 @@ def read_board(spark: SparkSession, store_dir: str, *, board: str) -> DataFrame:
 
 
 @dataclass
-class _Refresher:
+class Refresher:
+    """Runs single cycles of the boards of one store, with the options of `refresh_all_boards`."""
+
     store: SharedPath
     data_dir: str
-    locations_dir: str | None
-    lateness: timedelta
-    sound_sources: set[str] = field(default_factory=set)
+    locations_dir: str | None = None
+    first_position: datetime | None = None
+    look_back_from: datetime | None = None
+    index: Transport | None = None
+    _sound_sources: set[str] = field(default_factory=set, init=False)
 
-    def check(self, source: str) -> None:
-        """Raise if a source is not as declared. One that has passed is not looked at again."""
-        if source not in self.sound_sources:
-            Tables(self.store.spark, self.data_dir, rider_locations=self.locations_dir).check(source)
-            self.sound_sources.add(source)
+    def check_sources(self, boards: Iterable[Board]) -> None:
+        """Check the boards' sources once for all. One that is not as declared fails the attempts that need it."""
+
+        def check(source: str) -> None:
+            with suppress(Exception):
+                self._check(source)
+
+        side_by_side(self.store.spark, check, {source for board in boards for source in board.sources})
 
     def attempt(self, board: Board, cycle_time: datetime) -> Exception | None:
-        """Run one cycle of a board and return its failure, if any. A committed cycle only gets its heartbeat."""
+        """Run one cycle of a board and return its failure, if any. A committed cycle is only reported again."""
         try:
-            for source in board.sources:
-                self.check(source)
-            table = KeyedTable(self.store, board)
-            last_cycle = parse_time(table.notes.get("cycle_time"))
-            if last_cycle == cycle_time:
-                Heartbeats(self.store).beat(table, cycle_time)
-            else:
-                options = self._options(board, last_cycle)
-                BOARD_JOBS[board.name](self.store.spark, self.data_dir, self.store.path, now=cycle_time, **options)
+            with scratch_scope():
+                self._refresh(board, cycle_time)
+                if self.index:
+                    table = KeyedTable(self.store, board)
+                    publish_changes(table, SearchIndex(board.name, self.index))
+                    publish_heartbeat(table, cycle_time, self.index)
         except Exception as failure:
             log.exception("%s failed in its cycle of %s", board.name, cycle_time)
             failure.add_note(f"in {board.name}")
             return failure
         return None
 
-    def _options(self, board: Board, last_cycle: datetime | None) -> dict[str, Any]:
-        options: dict[str, Any] = {"lateness": self.lateness} if board.feeds else {}
+    def _check(self, source: str) -> None:
+        """Raise if a source is not as declared. One that has passed is not looked at again."""
+        if source not in self._sound_sources:
+            Tables(self.store.spark, self.data_dir, rider_locations=self.locations_dir).check(source)
+            self._sound_sources.add(source)
+
+    def _refresh(self, board: Board, cycle_time: datetime) -> None:
+        for source in board.sources:
+            self._check(source)
+        table = KeyedTable(self.store, board)
+        if parse_time(table.notes.get("cycle_time")) == cycle_time:
+            Heartbeats(self.store).beat(table, cycle_time)
+        else:
+            options = self._options(board)
+            BOARD_JOBS[board.name](self.store.spark, self.data_dir, self.store.path, now=cycle_time, **options)
+
+    def _options(self, board: Board) -> dict[str, Any]:
+        start = board.look_back(self.look_back_from) if self.look_back_from else self.first_position
+        options: dict[str, Any] = {"first_position": start} if board.feeds else {}
         if "rider_locations" in board.lookups:
             options["locations_dir"] = self.locations_dir
-        if board is attendance.BOARD and last_cycle:
-            # Earlier days are settled; the day before still has night shifts to finish.
-            options["first_day"] = (last_cycle - self.lateness).date() - timedelta(days=1)
         return options

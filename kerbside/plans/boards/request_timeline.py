@@ -9,14 +9,15 @@ from kerbside.functions.codes import REQUEST_CODES, label_columns
 from kerbside.functions.parcels import STATE_COLUMNS_DDL, state_times
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import latest_per_key
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.sources.schemas import REQUEST_FEED, STATE_LOG
-from kerbside.sources.tables import FILE_ROW, Tables
+from kerbside.sources.tables import Tables
 
 BOARD = Board(
     name="request_timeline_board",
     key=["request_id"],
     feeds=[REQUEST_FEED, STATE_LOG],
+    look_back=lambda start: start - timedelta(days=1),
     lookups=["riders", "service_clusters"],
     schema=f"""
         request_id bigint NOT NULL, client_order_id string, awb_number string, customer_city string,
@@ -35,7 +36,6 @@ def request_timeline_board(
     *,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
 ) -> DataFrame:
     """Update the board of parcels, each with the last time it entered every one of the twenty states.
 
@@ -43,13 +43,13 @@ def request_timeline_board(
     whole log, the parcels that changed or were scanned, since the request often lags behind its scans.
     """
     tables = Tables(spark, data_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     changed = cycle.changed_ids()
     sites = tables.clusters().select("cluster_id", "cluster_name")
     hubs, centres = sites.toDF("hub_id", "hub_name"), sites.toDF("dispatch_center_id", "dispatch_center_name")
     timelines = tables.feed(STATE_LOG, changed).groupBy("request_id").agg(*state_times())
     return cycle.publish(
-        tables.numbered_feed(REQUEST_FEED, changed)
+        tables.feed(REQUEST_FEED, changed)
         .transform(lookup, hubs, "hub_id", "inner")
         .transform(lookup, centres, "dispatch_center_id", "inner")
         .transform(lookup, tables.riders().select("rider_id"), "rider_id", "left_semi")

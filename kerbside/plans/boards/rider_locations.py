@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.clock import AS_OF
+from kerbside.functions.riders import is_timed_ping
 from kerbside.functions.text import joined
 from kerbside.functions.times import moment
 from kerbside.functions.values import flag, nan_to_null
@@ -42,18 +43,19 @@ def rider_location_board(
     tables = Tables(spark, data_dir, rider_locations=locations_dir)
     cycle = Cycle(BOARD, tables, store_dir, now)
     positions = (
-        _latest_pings(tables.timed_pings(), cycle.stored())
+        _latest_pings(cycle)
         .withColumns({"latitude": nan_to_null("latitude"), "longitude": nan_to_null("longitude")})
         .withColumns({"rider_location": joined("latitude", ",", "longitude"), "curr_time": moment(now)})
     )
     return cycle.publish(positions.join(_rider_details(tables), "rider_id", "left")).drop("location_id")
 
 
-def _latest_pings(pings: DataFrame, board: DataFrame) -> DataFrame:
-    """Each rider's latest ping. Ids rise with arrival, so the board stands for all pings up to its greatest."""
-    (position,) = board.agg(F.max("location_id")).first()
-    if position is not None:
-        pings = pings.where(F.col("location_id") > position).union(board.select(*pings.columns))
+def _latest_pings(cycle: Cycle) -> DataFrame:
+    """Each rider's latest ping. The board stands for the files that earlier cycles have read."""
+    arrivals = cycle.take("rider_locations")
+    pings = arrivals.new().where(is_timed_ping())
+    if not arrivals.from_start:
+        pings = pings.union(cycle.stored().select(*pings.columns))
     return latest_per_key(pings, ["rider_id"], ["update_timestamp", "location_id"])
 
 

@@ -67,6 +67,7 @@ def rider_performance_board(
 
     Beside the band that a rider's orders fall in, it shows what could explain it: attendance, an open
     duty session, the distance from the cluster's centre and the orders per rider of the whole cluster.
+    A rider who is no longer active in the city leaves the board; other cities' rows stay in the store.
     """
     day = day or now.date()
     tables = Tables(spark, data_dir, rider_locations=locations_dir)
@@ -93,7 +94,8 @@ def rider_performance_board(
         "curr_time": moment(now),
     }
     rows = riders.withColumns(shown | label_columns("shift_type"))
-    return Cycle(BOARD, tables, store_dir, now).publish(rows).drop(*MAP_COLUMNS)
+    cycle, in_city = Cycle(BOARD, tables, store_dir, now), F.lower("city") == city.lower()
+    return cycle.publish(rows, replacing=cycle.stored().where(in_city)).where(in_city).drop(*MAP_COLUMNS)
 
 
 def _clusters_of(tables: Tables, city: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The service-level board: was each order picked up and delivered in the time agreed with its chain?"""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from kerbside.clock import AS_OF
 from kerbside.functions.orders import DEFAULT_SERVICE_LEVELS, ServiceLevels, call_totals, sla_flags, stamped_on_day_of
 from kerbside.functions.times import day_of
 from kerbside.operators.joins import lookup
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.sources.schemas import CALL_LOG, ORDER_FEED
-from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
+from kerbside.sources.tables import Tables, latest_order_versions
 
 BOARD = Board(
     name="order_sla_board",
@@ -36,7 +36,6 @@ def order_sla_board(
     *,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
     default_slas: ServiceLevels = DEFAULT_SERVICE_LEVELS,
 ) -> DataFrame:
     """Update the board of met and missed service levels, with the calls that each order took.
@@ -45,13 +44,13 @@ def order_sla_board(
     rebuilds the row of every order that appears in either. An order is followed on the day it was placed.
     """
     tables = Tables(spark, data_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     changed = cycle.changed_ids()
     outlets = tables.sellers().select("seller_id", "outlet_name", "chain_id", *default_slas.of_seller())
     clusters = tables.clusters().select("cluster_id", "cluster_name", "city")
     riders = tables.riders().select("rider_id", "rider_name")
     return cycle.publish(
-        tables.numbered_feed(ORDER_FEED, changed)
+        tables.feed(ORDER_FEED, changed)
         .where(stamped_on_day_of("order_time"))
         .transform(lookup, clusters, "cluster_id", "inner")
         .transform(lookup, outlets, "seller_id", "inner")

@@ -1,27 +1,28 @@
 """The slot board: does every booked grocery order have a real rider, and how far has it got?"""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.clock import AS_OF, LOCAL_ZONE
+from kerbside.clock import AS_OF, LOCAL_ZONE, midnight
 from kerbside.functions.codes import GROCERY_CHAIN, OrderStatus, label_columns
 from kerbside.functions.orders import SLOT_BOOKING_WAYBILLS, slot_of
 from kerbside.functions.riders import STAND_IN_NAMES
 from kerbside.functions.text import matches_any
 from kerbside.functions.times import day_of, local_time, moment
 from kerbside.operators.joins import lookup
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.sources.schemas import ORDER_FEED
-from kerbside.sources.tables import FILE_ROW, Tables, latest_order_versions
+from kerbside.sources.tables import Tables, latest_order_versions
 
 BOARD = Board(
     name="slot_board",
     key=["order_id"],
     version="last_updated",
     feeds=[ORDER_FEED],
+    look_back=midnight,
     inclusive=True,
     lookups=["sellers", "riders", "service_clusters"],
     schema="""
@@ -41,7 +42,6 @@ def slot_board(
     *,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
     chain_id: int = GROCERY_CHAIN,
     waybills: Sequence[str] = SLOT_BOOKING_WAYBILLS,
     stand_in_names: Sequence[str] = STAND_IN_NAMES,
@@ -53,7 +53,7 @@ def slot_board(
     so that dispatchers find it a rider before the slot begins.
     """
     tables = Tables(spark, data_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     outlets = tables.sellers().where(F.col("chain_id") == chain_id).select("seller_id", "outlet_name")
     riders = tables.riders().select("rider_id", "rider_name", "allotted_phone", F.lit(True).alias("rider_known"))
     clusters = tables.clusters().select("cluster_id", "cluster_name", "city")

@@ -1,6 +1,6 @@
 """The verification board: was each delivery confirmed with the customer's one-time code, and where?"""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from kerbside.functions.geo import Point, checked_distance_m
 from kerbside.functions.orders import open_verification_reason
 from kerbside.functions.times import moment, on_day, rounded_minutes
 from kerbside.operators.joins import KeySet, lookup
-from kerbside.plans.boards.cycle import NO_LATENESS, Board, Cycle
+from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.plans.orders.verification import code_checks
 from kerbside.sources.schemas import ORDER_FEED, VERIFICATION_FEED
 from kerbside.sources.tables import Tables
@@ -41,7 +41,6 @@ def verification_board(
     *,
     now: datetime = AS_OF,
     first_position: datetime | None = None,
-    lateness: timedelta = NO_LATENESS,
 ) -> DataFrame:
     """Update the board of one-time codes, with stage delays and the distance between code entry and drop.
 
@@ -49,7 +48,7 @@ def verification_board(
     their waiting time grows although nothing happens to them. An order that loses its rider leaves the board.
     """
     tables = Tables(spark, data_dir)
-    cycle = Cycle(BOARD, tables, store_dir, now, first_position, lateness)
+    cycle = Cycle(BOARD, tables, store_dir, now, first_position)
     due = None if cycle.takes_everything else cycle.changed_ids(_still_open(tables, now.date()))
     outlets = tables.sellers().select("seller_id", "outlet_name", "chain_id")
     clusters = tables.clusters().select("cluster_id", "cluster_name")
@@ -72,7 +71,7 @@ def verification_board(
         "time_to_pickup": rounded_minutes("scheduled_time", "pickup_time"),
         "time_to_deliver": rounded_minutes("scheduled_time", "delivered_time"),
     }
-    return cycle.publish(checks.withColumns(shown), replacing=due)
+    return cycle.publish(checks.withColumns(shown), replacing=due and cycle.stored(due))
 
 
 def _still_open(tables: Tables, day: date) -> DataFrame:

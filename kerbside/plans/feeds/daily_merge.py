@@ -1,91 +1,94 @@
 """The nightly merge of the order feed into a table of current orders."""
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.clock import parse_time
 from kerbside.functions.orders import is_delivered
-from kerbside.functions.times import changed_since, day_of
+from kerbside.functions.times import day_of
 from kerbside.functions.values import flag
 from kerbside.operators.joins import KeySet
 from kerbside.operators.ranking import latest_per_key
-from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
+from kerbside.sinks.keyed_table import KeyedTable, Layout
+from kerbside.sources.arrivals import Listing
 from kerbside.sources.schemas import ORDER_FEED, SCHEMAS
-from kerbside.sources.tables import Tables
+from kerbside.sources.tables import Arrivals, Tables
 from kerbside.workspace import open_store
 
-MERGED_ORDERS = Layout(
-    name="merged_orders", key=["order_id"], version="last_updated", schema=SCHEMAS[ORDER_FEED.table]
-)
-LOG_SCHEMA = """
-    batch_date date, rows_read bigint, inserted bigint, updated bigint, table_rows bigint, delivered_rows bigint,
+MERGED_ORDERS = Layout(name="merged_orders", key=["order_id"], version="last_updated", schema=SCHEMAS[ORDER_FEED.table])
+
+# A commit notes what it adds to its day's line of the log. A log begins with the commit numbered `log_start`.
+_ENTRY_SCHEMA = """
+    log_start bigint, batch_date date, rows_read bigint, inserted bigint, updated bigint, newly_delivered bigint,
     high_water_mark timestamp_ntz
 """
+_COUNTS = ("rows_read", "inserted", "updated", "newly_delivered")
 
 
 def order_daily_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Merge the days that the table does not hold yet, oldest first, and return the log of all merges.
+    """Merge the files that have arrived since the last run, day by day, and return the log of all merges.
 
-    Each day is one commit of rows, log entry and position; a restart goes on after the last. However
-    many days are due, their rows are written in one pass. A day that was merged before it ended is
-    completed by the next run and has one line in the log.
+    Each day is one commit of rows, log entry and position; a restart goes on after the last. However many
+    days are due, their rows are written in one pass. Late rows are merged under their own day and correct
+    the log, which therefore reads as if the feed had come in order.
     """
-    table = KeyedTable(open_store(spark, store_dir), MERGED_ORDERS)
-    position = parse_time(table.notes.get("high_water_mark"))
-    due = Tables(spark, data_dir).feed(ORDER_FEED).where(changed_since("last_updated", position))
-    stored = table.read(KeySet(due, "order_id") if position else None)
-    effects = sorted(_daily_effects(due, stored).collect(), key=lambda day: day.batch_date)
-    if effects:
-        days = F.lit([day.batch_date for day in effects])
-        dated = due.withColumn("batch_date", day_of("last_updated"))
-        batches = latest_per_key(dated, ["order_id", "batch_date"], ["last_updated"])
-        step = F.array_position(days, F.col("batch_date")) - 1
-        table.upsert_in_steps(batches, step, _log_entries(effects, table.notes))
-    return (
-        table.history(LOG_SCHEMA)
-        .groupBy("batch_date")
-        .agg(
-            *[F.sum(name).alias(name) for name in ("rows_read", "inserted", "updated")],
-            *[F.max_by(name, "high_water_mark").alias(name) for name in ("table_rows", "delivered_rows")],
-            F.max("high_water_mark").alias("high_water_mark"),
-        )
-    )
+    table, tables = KeyedTable(open_store(spark, store_dir), MERGED_ORDERS), Tables(spark, data_dir)
+    read, reading = (Listing.from_json(table.notes.get(name)) for name in ("read", "reading"))
+    if read != reading and tables.listing(ORDER_FEED.table).extends(reading):
+        merged_through = date.fromisoformat(table.notes["batch_date"])
+        _merge(table, tables.arrivals(ORDER_FEED.table, read, until=reading), table.notes["log_start"], merged_through)
+    arrivals = tables.arrivals(ORDER_FEED.table, reading)
+    log_start = table.commit_number + 1 if arrivals.from_start else table.notes["log_start"]
+    _merge(table, arrivals, log_start)
+    return _log(table.history(_ENTRY_SCHEMA).where(F.col("log_start") == log_start))
+
+
+def _merge(table: KeyedTable, arrivals: Arrivals, log_start: int, merged_through: date | None = None) -> None:
+    """Commit the days that some files change. Only the last commit notes the files as read."""
+    is_due = F.col("batch_date") > merged_through if merged_through else F.lit(True)
+    effects = sorted(_daily_effects(arrivals).where(is_due).collect())
+    if not effects:
+        return
+    position = {"log_start": log_start, "read": arrivals.since, "reading": arrivals.listing}
+    steps = [(day.new_rows, day.asDict() | position) for day in effects]
+    steps[-1][1]["read"] = arrivals.listing
+    dated = arrivals.new().withColumn("batch_date", day_of("last_updated")).where(is_due)
+    step = F.array_position(F.lit([day.batch_date for day in effects]), F.col("batch_date")) - 1
+    table.upsert_in_steps(latest_per_key(dated, ["order_id", "batch_date"], ["last_updated"]), step, steps)
 
 
-def _daily_effects(due: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per day: what its versions do to the rows that the table holds by then."""
-    in_order = Window.partitionBy("order_id").orderBy("last_updated")
-    replaced_date = F.col("replaced_date")
+def _daily_effects(arrivals: Arrivals) -> DataFrame:
+    """One row per day: its counts for the orders with new rows, less what these orders had added to them before."""
+    versions = arrivals.new().withColumns({"is_new": F.lit(True), "sign": F.lit(1)})
+    if not arrivals.from_start:
+        known = KeySet(versions, "order_id").restrict(arrivals.earlier()).withColumn("is_new", F.lit(False))
+        versions = versions.unionByName(known.withColumn("sign", F.explode(F.lit([1, -1]))))
+    in_order = Window.partitionBy("order_id", "sign").orderBy("batch_date")
+    is_first = F.row_number().over(in_order) == 1
+    newly_delivered = F.col("delivered") - F.lag("delivered", 1, 0).over(in_order)
     return (
-        due.withColumn("is_due", F.lit(True))
-        .unionByName(stored.withColumn("is_due", F.lit(False)))
-        .groupBy("order_id", day_of("last_updated").alias("batch_date"), "is_due")
+        versions.groupBy("order_id", "sign", day_of("last_updated").alias("batch_date"))
         .agg(
-            F.count("*").alias("versions"),
+            F.count("*").alias("rows_read"),
+            F.bool_or("is_new").alias("is_new"),
             F.max("last_updated").alias("last_updated"),
             F.max_by(flag(is_delivered()), "last_updated").alias("delivered"),
         )
-        .withColumn("replaced_date", F.lag("batch_date").over(in_order))
-        .withColumn("newly_delivered", F.col("delivered") - F.lag("delivered", 1, 0).over(in_order))
-        .where("is_due")
+        .withColumns({"inserted": flag(is_first), "updated": flag(~is_first), "newly_delivered": newly_delivered})
         .groupBy("batch_date")
         .agg(
-            F.count("*").alias("orders"),
-            F.sum("versions").alias("rows_read"),
-            F.count_if(replaced_date.isNull()).alias("inserted"),
-            F.count_if(replaced_date < F.col("batch_date")).alias("updated"),
-            F.sum("newly_delivered").alias("newly_delivered"),
+            F.count_if("is_new").alias("new_rows"),
+            *[F.sum(F.col("sign") * F.col(name)).alias(name) for name in _COUNTS],
             F.max("last_updated").alias("high_water_mark"),
         )
     )
 
 
-def _log_entries(effects: list[Row], last_entry: Notes) -> list[tuple[int, Notes]]:
-    """Each day's number of orders and its log entry, with the table's totals carried on from the last."""
-    table_rows, delivered_rows = last_entry.get("table_rows", 0), last_entry.get("delivered_rows", 0)
-    entries = []
-    for day in effects:
-        table_rows += day.inserted
-        delivered_rows += day.newly_delivered
-        entries.append((day.orders, day.asDict() | {"table_rows": table_rows, "delivered_rows": delivered_rows}))
-    return entries
+def _log(entries: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in _COUNTS]
+    days = entries.groupBy("log_start", "batch_date").agg(*totals, F.max("high_water_mark").alias("high_water_mark"))
+    so_far = Window.partitionBy("log_start").orderBy("batch_date")
+    table_rows = F.sum("inserted").over(so_far).alias("table_rows")
+    delivered_rows = F.sum("newly_delivered").over(so_far).alias("delivered_rows")
+    return days.select("batch_date", "rows_read", "inserted", "updated", table_rows, delivered_rows, "high_water_mark")

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from kerbside.operators.joins import KeySet
 from kerbside.operators.timelines import following, previous
 from kerbside.plans.orders.lifecycle import version_timelines
-from kerbside.sinks.keyed_table import Layout, Notes
+from kerbside.sinks.keyed_table import KeyedTable, Layout
+from kerbside.sources.arrivals import Listing
 from kerbside.sources.schemas import ORDER_FEED
-from kerbside.sources.streams import stream_table
-from kerbside.streaming.runner import StreamJob
+from kerbside.sources.tables import Tables
+from kerbside.workspace import open_store
 
 TRACKED = ("order_status", "rider_id", "cluster_id")
 
@@ -29,14 +30,13 @@ def order_version_history(spark: SparkSession, data_dir: str, store_dir: str | N
     A run takes the files that have arrived since the last, rather than a position, so it also sees late
     versions. Their orders are rebuilt from all versions, which closes, splits or moves stored periods.
     """
-    job = StreamJob(spark, data_dir, store_dir, HISTORY)
-
-    def merge(arrived: DataFrame, notes: Notes) -> None:
-        ids = KeySet(arrived, "order_id") if job.table.commit_number else None
-        superseded = None if ids is None else job.table.read(ids)
-        job.table.upsert(_periods(job.tables().feed(ORDER_FEED, ids)), notes, deleted=superseded)
-
-    return job.run(stream_table(job.tables(), ORDER_FEED.table).select("order_id"), merge)
+    table, tables = KeyedTable(open_store(spark, store_dir), HISTORY), Tables(spark, data_dir)
+    arrivals = tables.arrivals(ORDER_FEED.table, Listing.from_json(table.notes.get("read")))
+    if arrivals.listing != arrivals.since:
+        ids = KeySet(arrivals.new(), "order_id") if table.commit_number else None
+        superseded = None if ids is None else table.read(ids)
+        table.upsert(_periods(tables.feed(ORDER_FEED, ids)), {"read": arrivals.listing}, deleted=superseded)
+    return table.read()
 
 
 def _periods(versions: DataFrame) -> DataFrame:

@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kerbside.files import SharedPath
 from kerbside.plans.boards.refresh import BOARDS
-from kerbside.sinks.documents import document, document_id
-from kerbside.sinks.keyed_table import COMMIT, PRESENT, KeyedTable, Layout
-from kerbside.sinks.search_index import RECEIPT_SCHEMA, HttpTransport, SearchIndex
+from kerbside.sinks.keyed_table import KeyedTable
+from kerbside.sinks.publishing import publish_changes
+from kerbside.sinks.search_index import HttpTransport, SearchIndex
 
 
 def publish_board(
@@ -24,20 +23,3 @@ def publish_board(
     """Send a board's rows that changed since the last call to the index of its name, or to `index`, at `url`."""
     table = KeyedTable(SharedPath(spark, store_dir), BOARDS[board])
     return publish_changes(table, SearchIndex(index or board, HttpTransport(url, headers or {})))
-
-
-def publish_changes(table: KeyedTable, index: SearchIndex) -> DataFrame:
-    """Send the rows and removals that the index has not had yet, each under its key, and return a receipt for each.
-
-    The receipts are committed together with the board's commit number. If anything fails, that number
-    stays as it was and the next call sends the same rows again.
-    """
-    receipts = KeyedTable(table.folder / "published", Layout(name=index.name, key=["doc_id"], schema=RECEIPT_SCHEMA))
-    documents = table.changes_since(receipts.notes.get("commit", 0)).select(
-        document_id(table.layout.key).alias("doc_id"),
-        F.col(COMMIT).alias("version"),
-        F.when(F.col(PRESENT), document(table.schema)).alias("document"),
-    )
-    index.declare_fields(table.schema)
-    receipts.replace(index.publish(documents), {"commit": table.commit_number})
-    return receipts.read()

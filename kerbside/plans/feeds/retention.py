@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.files import SharedPath
 from kerbside.sinks.keyed_table import unused_folders
+from kerbside.sources.schemas import SCHEMAS
+from kerbside.sources.tables import SNAPSHOT_PREFIX
 
 
-def superseded_folders(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The row folders of a store's keyed tables that later commits have replaced, for a retention job to delete."""
+def superseded_folders(spark: SparkSession, store_dir: str, *, data_dir: str | None = None) -> DataFrame:
+    """The row folders of a store's keyed tables that later commits have replaced, for a retention job to delete.
+
+    With a `data_dir`, the copies of whole tables that later extracts have replaced are listed too.
+    """
     store = SharedPath(spark, store_dir)
     tables = [name.removesuffix("/commits") for depth in ("*", "*/*/*") for name in store.glob(f"{depth}/commits")]
     found = [(table, folder) for table in tables for folder in unused_folders(store / table)]
+    for table in SCHEMAS if data_dir else []:
+        copies = SharedPath(spark, data_dir) / f"{table}.parquet"
+        found += [(table, (copies / name).path) for name in copies.glob(f"{SNAPSHOT_PREFIX}-*")[:-1]]
     return spark.createDataFrame(found, "keyed_table string, folder string")

@@ -36,9 +36,9 @@ def document(schema: StructType) -> Column:
     return F.to_json(F.expr(f"struct({', '.join(members)})"), _JSON_OPTIONS)
 
 
-def document_id(key: Sequence[str]) -> Column:
+def document_id(key: Sequence[str], separator: str = "_") -> Column:
     """A key as text. The separator keeps apart keys whose parts would otherwise run together."""
-    return F.concat_ws("_", *[F.col(name).cast("string") for name in key])
+    return F.concat_ws(separator, *[F.col(name).cast("string") for name in key])
 
 
 def field_kind(data_type: DataType) -> str:

@@ -10,6 +10,11 @@ from kerbside.sinks.keyed_table import KeyedTable
 SCHEMA = "board string, cycle_time timestamp_ntz, row_count bigint, column_count int"
 
 
+def heartbeat(table: KeyedTable, cycle_time: datetime) -> dict[str, object]:
+    shape = {"row_count": table.last_written, "column_count": len(table.schema)}
+    return {"board": table.layout.name, "cycle_time": cycle_time, **shape}
+
+
 class Heartbeats:
     """One row per board or stream of a store. Each job owns one file, so jobs never wait for each other."""
 
@@ -18,9 +23,7 @@ class Heartbeats:
 
     def beat(self, table: KeyedTable, cycle_time: datetime) -> None:
         """Report a table's last commit. It comes after the commit, so a failed heartbeat loses no rows."""
-        name = table.layout.name
-        shape = {"row_count": table.last_written, "column_count": len(table.schema)}
-        self._folder.publish_json(f"{name}.json", {"board": name, "cycle_time": cycle_time, **shape})
+        self._folder.publish_json(f"{table.layout.name}.json", heartbeat(table, cycle_time))
 
     def read(self) -> DataFrame:
         self._folder.make_folder()

@@ -35,18 +35,25 @@ class ConcurrentWriterError(RuntimeError):
     """Another writer has changed the table since this one opened it."""
 
 
+class ForgottenChangesError(LookupError):
+    """A reader of changes has fallen so far behind that it must start again from the whole table."""
+
+
 @dataclass(frozen=True, kw_only=True)
 class Layout:
     """The name, key and columns of a keyed table.
 
     The row written last wins, unless `version` names a column: then the greatest version wins, however
-    late an older one arrives, and rows cannot be deleted.
+    late an older one arrives, and rows cannot be deleted. The writer of an `insert_only` table never writes a
+    key twice. `id_separator` stands between the parts of a key in the id of a document.
     """
 
     name: str
     key: Sequence[str]
     schema: str
     version: str | None = None
+    insert_only: bool = False
+    id_separator: str = "_"
 
 
 class KeyedTable:
@@ -83,12 +90,17 @@ class KeyedTable:
         """The number of keys that the last commit wrote."""
         return self._state["written"]
 
-    def read(self, ids: KeySet | None = None) -> DataFrame:
-        """The current rows: all, or those with one of the `ids` in a key column."""
-        return self._resolve(self._state["parts"], ids).where(PRESENT).drop(COMMIT, PRESENT)
+    def read(self, ids: KeySet | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows: all, or those with one of the `ids` in a key column.
+
+        `where` is applied in the scan, so once it holds for a key's row it must hold for the key's later rows.
+        """
+        return self._resolve(self._state["parts"], ids, where).where(PRESENT).drop(COMMIT, PRESENT)
 
     def changes_since(self, commit_number: int) -> DataFrame:
         """The last change of each key that was written or removed after a commit, with `_commit` and `_present`."""
+        if 0 < commit_number < self.commit_number - self.removals_kept:
+            raise ForgottenChangesError(f"{self.layout.name} no longer knows all removals after commit {commit_number}")
         is_new = F.col(COMMIT) > commit_number
         parts = self._state["parts"]
         ids = KeySet(self._scan(parts).where(is_new), self.layout.key[0]) if commit_number else None
@@ -127,7 +139,8 @@ class KeyedTable:
         numbered = self._conform(rows, step).withColumn("commit", F.col(COMMIT)).hint("rebalance", "commit")
         numbered.write.mode("append").partitionBy("commit").parquet(self._part_path(name))
         for row_count, notes in steps:
-            self._commit(self._compacted(), {f"{name}/commit={self.commit_number + 1}": row_count}, notes)
+            added = {f"{name}/commit={self.commit_number + 1}": row_count} if row_count else {}
+            self._commit(self._compacted(), added, notes)
 
     def _conform(self, rows: DataFrame, step: Column | int = 0, present: Column | bool = True) -> DataFrame:
         check_schema(self.layout.name, rows.schema, self.schema)
@@ -144,20 +157,22 @@ class KeyedTable:
     def _part_path(self, name: str) -> str:
         return (self.folder / "rows" / name).path
 
-    def _scan(self, parts: Parts | Sequence[str], ids: KeySet | None = None) -> DataFrame:
+    def _scan(self, parts: Parts | Sequence[str], ids: KeySet | None = None, where: Column | None = None) -> DataFrame:
         reader = self.folder.spark.read.schema(f"{self.layout.schema}, {COMMIT} bigint, {PRESENT} boolean")
         rows = reader.parquet(*map(self._part_path, parts))
         if not parts:
             return rows.where(F.lit(False))
+        if where is not None:
+            rows = rows.where(where | ~F.col(PRESENT))
         return rows if ids is None else ids.restrict(rows)
 
-    def _resolve(self, parts: Parts, ids: KeySet | None = None) -> DataFrame:
+    def _resolve(self, parts: Parts, ids: KeySet | None = None, where: Column | None = None) -> DataFrame:
         """The winning row of each key in these folders."""
-        if len(parts) <= 1:
-            return self._scan(parts, ids)
+        if len(parts) <= 1 or self.layout.insert_only:
+            return self._scan(parts, ids, where)
         oldest, *newer = parts
-        if ids is not None or parts[oldest] < 10 * sum(parts[name] for name in newer):
-            return latest_per_key(self._scan(parts, ids), self.layout.key, self._precedence)
+        if ids is not None or where is not None or parts[oldest] < 10 * sum(parts[name] for name in newer):
+            return latest_per_key(self._scan(parts, ids, where), self.layout.key, self._precedence)
         # Most rows have not changed since the oldest folder was written, and need no sorting.
         bulk, changes = self._scan([oldest]), self._scan(newer)
         same_key = reduce(operator.and_, [bulk[name].eqNullSafe(changes[name]) for name in self.layout.key])
@@ -207,16 +222,14 @@ def unused_folders(table_folder: SharedPath) -> list[str]:
     return [(rows / name).path for name in settled if name not in in_use]
 
 
+def _commit_name(number: int) -> str:
+    return f"commits/{number:010d}"
+
+
 def _commit_folder(table_folder: SharedPath, number: int) -> SharedPath:
-    return table_folder / "commits" / f"{number:010d}"
+    return table_folder / _commit_name(number)
 
 
 def _last_commit(table_folder: SharedPath) -> dict | None:
-    """Commits are numbered without gaps, so the last is found in a few probes rather than a listing."""
-    number, step = 0, 1
-    while step:
-        if _commit_folder(table_folder, number + step).exists():
-            number, step = number + step, step * 2
-        else:
-            step //= 2
+    number = table_folder.count_numbered(_commit_name)
     return (_commit_folder(table_folder, number) / "table.json").read_json() if number else None

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http import HTTPStatus
 from itertools import batched
+from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 
@@ -33,6 +34,14 @@ class PublishError(RuntimeError):
     """The index refused a request or a document, or stayed out of reach."""
 
 
+class Document(NamedTuple):
+    """A `document` of JSON text, or None to delete one."""
+
+    doc_id: str
+    version: int
+    document: str | None
+
+
 @dataclass(frozen=True)
 class HttpTransport:
     """Reaches the service at `url`. `headers` may carry its authorization."""
@@ -74,17 +83,18 @@ class SearchIndex:
         """The receipts of sending `doc_id`, `version` and `document` rows; tasks send them as it is computed.
 
         A null document is deleted. The index keeps the greatest version of each, so a task that is run
-        twice or late does no harm.
+        twice does no harm. An index that has a greater version than the one sent was filled from another
+        store, such as one that has been rebuilt since; that raises.
         """
 
         def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 for chunk in batched(frame.itertuples(index=False), self.documents_per_request):
-                    yield pd.DataFrame(self._send(list(chunk)))
+                    yield pd.DataFrame(self.send(list(chunk)))
 
-        return documents.select("doc_id", "version", "document").mapInPandas(send, RECEIPT_SCHEMA)
+        return documents.select(*Document._fields).mapInPandas(send, RECEIPT_SCHEMA)
 
-    def _send(self, pending: list) -> list[tuple]:
+    def send(self, pending: list[Document]) -> list[tuple]:
         """Send documents in one request, and again those that the index was too busy for."""
         receipts = []
         for attempt in self._attempts():
@@ -97,7 +107,9 @@ class SearchIndex:
             for row, result in zip(sent, results, strict=True):
                 if result["status"] in _WORTH_RETRYING:
                     pending.append(row)
-                elif "error" not in result or result["status"] == HTTPStatus.CONFLICT:
+                elif result["status"] == HTTPStatus.CONFLICT:
+                    raise PublishError(f"{self.name} is ahead of the store at {row.doc_id}; publish to a new index")
+                elif "error" not in result:
                     receipts.append((row.doc_id, row.version, result["status"], attempt))
                 else:
                     raise PublishError(f"{self.name} refused document {row.doc_id}: {result['error']}")
@@ -125,7 +137,7 @@ class SearchIndex:
             yield retry + 2
 
 
-def _bulk_lines(row) -> str:
+def _bulk_lines(row: Document) -> str:
     target = {"_id": row.doc_id, "version": row.version, "version_type": "external_gte"}
     if pd.isna(row.document):
         return f"{json.dumps({'delete': target})}\n"

@@ -66,6 +66,10 @@ SCHEMAS = {
         cluster_id bigint, cluster_name string, city string, operational_city string, city_id bigint,
         latitude double, longitude double, area_lead string
     """,
+    "feed_arrivals": """
+        arrival_id bigint, feed string, order_id bigint, request_id bigint, stamp timestamp_ntz,
+        arrived_at timestamp_ntz
+    """,
 }
 
 
@@ -80,6 +84,7 @@ class Feed(NamedTuple):
 ORDER_FEED = Feed("delivery_orders", "order_id", "last_updated")
 VERIFICATION_FEED = Feed("order_verifications", "order_id", "timestamp_updated")
 REQUEST_FEED = Feed("delivery_requests", "request_id", "last_updated")
+CHANGE_FEEDS = (ORDER_FEED, VERIFICATION_FEED, REQUEST_FEED)
 CALL_LOG = Feed("order_calls", "order_id", "created")
 STATE_LOG = Feed("request_state_log", "request_id", "action_time")
 

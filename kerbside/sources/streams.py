@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from kerbside.files import SharedPath
+from kerbside.sources.arrivals import Listing
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.tables import Tables
 
@@ -17,6 +18,12 @@ MAX_FILES_PER_BATCH = 10_000
 
 RAW_RECORD = "raw_record"
 
+_ORIGIN_FILE = "_origin.json"
+
+
+class RewrittenSourceError(RuntimeError):
+    """A file that a stream has already taken in has changed."""
+
 
 def stream_table(tables: Tables, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows that a table has and gets, with its declared schema. By default a batch takes all new files."""
@@ -30,16 +37,20 @@ def stream_backlog(tables: Tables, name: str, work_folder: SharedPath, live: boo
     """Like `stream_table`, but the rows already there come in several batches unless the stream is `live`.
 
     A table that is one file is first cut into pieces, in order of arrival. They are kept in
-    `work_folder`, so that a restarted stream finds the same pieces.
+    `work_folder`, so that a restarted stream finds the same pieces. If the file has been rewritten since, its
+    new rows cannot be told from those already counted, and that raises.
     """
     if tables.locate(name).is_file():
-        pieces = work_folder / f"{name}.parquet"
+        pieces, listing = work_folder / f"{name}.parquet", tables.listing(name)
         if not pieces.exists():
             rows, draft = tables.read(name), work_folder.new_folder("_draft")
             # Small row groups let several tasks share a piece.
             sizes = {"maxRecordsPerFile": ceil(rows.count() / CATCH_UP_BATCHES), "parquet.block.size": 4 * 2**20}
             rows.write.mode("append").options(**sizes).parquet(draft.path)
+            (draft / _ORIGIN_FILE).write_json(listing)
             draft.rename_to(pieces)
+        if Listing.from_json((pieces / _ORIGIN_FILE).read_json()) != listing:
+            raise RewrittenSourceError(f"{name} has been rewritten; use a new store, and a folder that gains files")
         tables = Tables(tables.spark, work_folder.path)
     if live:
         return stream_table(tables, name, MAX_FILES_PER_BATCH)

@@ -1,6 +1,10 @@
 """The source tables of the operation, and the cleaned views of them that jobs share."""
 
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +15,35 @@ from kerbside.functions.parcels import is_complete_scan
 from kerbside.functions.riders import is_timed_ping, is_usable_ping
 from kerbside.functions.text import joined
 from kerbside.functions.times import DAY, day_of, floor_time, moment, within_days
-from kerbside.operators.joins import KeySet
+from kerbside.operators.joins import KeySet, lookup
 from kerbside.operators.ranking import latest_per_key
+from kerbside.sources.arrivals import NOTHING, Listing
 from kerbside.sources.schemas import ORDER_FEED, REQUEST_FEED, SCHEMAS, VERIFICATION_FEED, Feed, check_schema, parsed
 
 # A table that is extracted whole each time lies in numbered subfolders of this name; the last one counts.
 SNAPSHOT_PREFIX = "snapshot"
 
-FILE_ROW = "file_row"
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A table's files at one moment, parted into those that a job had read `since` its start and the new ones.
+
+    If it has read none, or one of them has been rewritten, all count as new.
+    """
+
+    read: Callable[[Sequence[str]], DataFrame]
+    listing: Listing
+    since: Listing | None
+
+    @property
+    def from_start(self) -> bool:
+        return self.since is None
+
+    def new(self) -> DataFrame:
+        return self.read(self.listing.beyond(self.since or NOTHING))
+
+    def earlier(self) -> DataFrame:
+        return self.read(sorted(set(self.listing.beyond(NOTHING)) - set(self.listing.beyond(self.since or NOTHING))))
 
 
 class Tables:
@@ -62,12 +87,29 @@ class Tables:
 
     def feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
         """All rows of a feed, or those about the records in `ids`."""
-        return self.read(feed.table) if ids is None else self.numbered_feed(feed, ids).drop(FILE_ROW)
+        return self.read(feed.table) if ids is None else ids.restrict(self.read(feed.table))
 
-    def numbered_feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
-        """The same with each row's place in its file, which spreads even exact repeats over a join's tasks."""
-        rows = self.read(feed.table).withColumn(FILE_ROW, F.col("_metadata.row_index"))
-        return rows if ids is None else ids.restrict(rows)
+    def versions(self, feed: Feed) -> DataFrame:
+        """A change feed without its exact repeats."""
+        return latest_per_key(self.feed(feed), [feed.key, feed.stamp], [feed.stamp])
+
+    def listing(self, name: str) -> Listing:
+        return Listing.of(self.locate(name))
+
+    def arrivals(self, name: str, since: Listing | None, until: Listing | None = None) -> Arrivals:
+        """What has arrived in a table between two listings, by default until now.
+
+        Ask for this before reading the whole table, which then holds at least these rows.
+        """
+        listing = until or self.listing(name)
+        return Arrivals(partial(self._read_parts, name), listing, since if listing.extends(since) else None)
+
+    def with_arrival(self, feed: Feed, versions: DataFrame) -> DataFrame:
+        """Add `arrived_at`: when a version was first received, or its stamp if that was not noted."""
+        receipts = self.read("feed_arrivals").where(F.col("feed") == feed.table).withColumnRenamed("stamp", feed.stamp)
+        first = receipts.groupBy(feed.key, feed.stamp).agg(F.min("arrived_at").alias("arrived_at"))
+        received = lookup(versions, first, [feed.key, feed.stamp], "left")
+        return received.withColumn("arrived_at", F.coalesce("arrived_at", feed.stamp))
 
     def current_orders(self, ids: KeySet | None = None) -> DataFrame:
         """The latest version of every order, or of those in `ids`."""
@@ -137,6 +179,15 @@ class Tables:
         """The complete rows of the parcel state log."""
         return self.read("request_state_log").where(is_complete_scan())
 
+    def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
+        """Some files or subfolders of a table. The empty name stands for a table that is one file."""
+        location, options = self.locate(name), self.read_options(name)
+        if not options["recursiveFileLookup"]:
+            options |= {"basePath": location.path}
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", (location / part).path.rstrip("/")) for part in parts]
+        rows = self.spark.read.schema(SCHEMAS[name]).options(**options).parquet(*paths)
+        return rows if parts else rows.where(F.lit(False))
+
     def _current(self, feed: Feed, ids: KeySet | None) -> DataFrame:
         return latest_per_key(self.feed(feed, ids), [feed.key], [feed.stamp])
 

@@ -1,5 +1,6 @@
 """How the boards behave from cycle to cycle. What they show is tested against their SQL."""
 
+import re
 from datetime import date, timedelta
 
 import pyarrow.parquet as pq
@@ -34,16 +35,16 @@ def mark(attendance_id: int, day: int, status: int) -> dict:
 
 
 @pytest.mark.parametrize("name", [name for name, board in BOARDS.items() if board.feeds])
-def test_cycles_over_a_growing_feed_give_the_board_of_the_whole_feed(source, nothing_broadcast, name):
-    stamps, later = {feed.table: feed.stamp for feed in BOARDS[name].feeds}, {}
-    for table, rows in awkward_tables(seed=2).items():
-        is_later = [bool(table in stamps and (stamp := row[stamps[table]]) and stamp > at("09:00")) for row in rows]
-        source.add(table, [row for row, late in zip(rows, is_later) if not late])
-        later[table] = [row for row, late in zip(rows, is_later) if late]
+def test_rows_in_any_order_give_the_board_of_the_whole_feed(source, nothing_broadcast, written_plans, name):
+    tables, feeds = awkward_tables(seed=2), {feed.table for feed in BOARDS[name].feeds}
+    for table, rows in tables.items():
+        source.add(table, rows[::2] if table in feeds else rows)
     source.run(getattr(jobs, name))
-    for table, rows in later.items():
-        source.add(table, rows)
+    for table in feeds:
+        source.add(table, tables[table][1::2])
     assert_matches_sql(source.run(getattr(jobs, name)), source.data_dir, name)
+    plans = "".join(written_plans[name])
+    assert not [step for step in ("Cartesian", "NestedLoop", "BroadcastExchange", "Generate") if step in plans]
 
 
 def test_a_cycle_takes_what_follows_the_position_and_an_empty_one_keeps_it(source):
@@ -67,14 +68,25 @@ def test_the_slot_board_takes_the_rows_at_its_position_again(source):
     assert stored(source, "slot_board").last_written == 2
 
 
-def test_lateness_catches_late_rows_and_a_clock_ahead_does_not_move_the_position(source):
+def test_rows_count_however_late_and_a_clock_ahead_does_not_move_the_position(source):
     source.add_one_of_each()
     source.add("delivery_orders", [order(1, at("10:00"), order_status=5), order(2, at("23:00"))])
     source.run(jobs.clean_order_board)
     assert position(source, "clean_order_board") == "2025-03-17T10:00:00"
-    source.add("delivery_orders", [order(1, at("09:58")), order(3, at("09:58")), order(4, at("09:00"))])
-    board = source.run(jobs.clean_order_board, lateness=5 * MINUTE)
-    assert rows_of(board.select("order_id", "order_status")) == [(1, 5), (2, 1), (3, 1)]
+    source.add("delivery_orders", [order(1, at("09:58")), order(3, at("09:58")), order(4, at("09:00", 4))])
+    board = source.run(jobs.clean_order_board)
+    assert rows_of(board.select("order_id", "order_status")) == [(1, 5), (2, 1), (3, 1), (4, 1)]
+
+
+@pytest.mark.parametrize("name", ["verification_board", "order_sla_board"])
+def test_a_later_cycle_scans_the_orders_once_and_only_within_the_changed_ids(source, written_plans, name):
+    source.add_one_of_each()
+    for key in (1, 7):
+        source.add("delivery_orders", [order(key, at("09:00", 16), trip={})])
+        source.add("order_verifications", [{"order_id": key, "timestamp_updated": at("09:00", 16)}])
+        source.run(getattr(jobs, name))
+    (scan,) = re.findall(r"Location: .*/delivery_orders\.parquet.*\n.*", written_plans[name][-1])
+    assert "GreaterThanOrEqual(order_id,7)" in scan
 
 
 @pytest.mark.parametrize("when", ["before", "after"])
@@ -141,14 +153,17 @@ def test_the_rider_map_carries_its_positions_from_cycle_to_cycle(source):
         assert stored(source, "rider_location_board").last_written == board.count()
 
 
-def test_later_refreshes_redo_only_the_last_days_of_attendance_and_allow_for_lateness(source):
-    boards = ["clean_order_board", "rider_attendance_board"]
+def test_a_later_refresh_shows_corrections_and_new_rows_of_attendance_days_ago(source):
+    boards = ["rider_attendance_board"]
     source.add_one_of_each()
-    source.add("rider_attendance", [mark(day, day, 0) for day in (15, 16, 17)])
-    source.add("delivery_orders", [order(1, at("09:00")), order(2, at("10:00"))])
+    source.add("rider_attendance", [mark(1, 14, 2)])
     source.run(jobs.refresh_all_boards, boards=boards)
-    beats = source.run(jobs.refresh_all_boards, boards=boards, now=AS_OF + MINUTE, lateness=MINUTE)
-    assert rows_of(beats.select("board", "row_count")) == [("clean_order_board", 1), ("rider_attendance_board", 2)]
+    source.add("rider_attendance", [mark(2, 14, 0), mark(3, 13, 5)])
+    source.run(jobs.refresh_all_boards, boards=boards, now=AS_OF + MINUTE)
+    assert rows_of(stored(source, boards[0]).read().select("attendance_date", "attendance_str")) == [
+        (date(2025, 3, 13), "Weekly off"),
+        (date(2025, 3, 14), "Present"),
+    ]
 
 
 def test_attendance_for_one_day_leaves_the_other_days_alone(source):
@@ -205,3 +220,35 @@ def test_a_source_with_missing_columns_stops_its_boards_before_they_write(spark,
         source.run(jobs.refresh_all_boards, boards=["ticket_board", "slot_board"], cycles=2, interval=MINUTE / 600)
     assert [type(failure) for failure in failures.value.exceptions] == [SchemaMismatchError]
     assert [stored(source, board).commit_number for board in ("ticket_board", "slot_board")] == [0, 2]
+
+
+def test_a_rider_made_inactive_overnight_leaves_the_performance_board(source):
+    source.add_one_of_each()
+    assert source.run(jobs.rider_performance_board, now=at("14:00", 16)).count() == 1
+    source.add("riders", [{"rider_id": 2, "cluster_id": 2, "rider_status": 0}], subfolder="snapshot-0000000001")
+    assert source.run(jobs.rider_performance_board).isEmpty()
+
+
+def test_slots_include_their_ends_and_leave_out_the_minute_between_them(source):
+    source.add_one_of_each(chain_id=85)
+    in_utc = ["03:59", "03:59:30", "04:00"]
+    source.add_orders(*[{"scheduled_time": at(clock)} for clock in in_utc], awb="SCHEDULED-1")
+    slots = [row.slot for row in source.run(jobs.slot_board).orderBy("order_id").collect()]
+    assert slots == ["S1 (07:00am-09:30am)", "other", "S2 (09:30am-12:00pm)"]
+
+
+def test_a_service_level_is_missed_exactly_at_its_limit(source):
+    source.add_one_of_each()
+    times = [("08:14:59.999999", "08:45"), ("08:15", "08:44:59.999999"), ("07:00", "07:30")]
+    source.add_orders(*[{"pickup_time": at(pickup), "delivered_time": at(drop)} for pickup, drop in times])
+    board = source.run(jobs.order_sla_board).select("order_id", "met_pickup_sla", "met_delivery_sla", "met_sla")
+    assert rows_of(board) == [(1, 1, 0, 0), (2, 0, 1, 0), (3, 1, 1, 1)]
+
+
+def test_a_start_is_early_or_late_from_exactly_fifteen_minutes(source):
+    source.add_one_of_each()
+    starts = {14: "08:45", 15: "08:45:01", 16: "09:14:59", 17: "09:15"}
+    source.add("rider_attendance", [mark(day, day, 0) | {"expected_intime": at("09:00", day)} for day in starts])
+    source.add_numbered("rider_sessions", [{"in_time": at(clock, day)} for day, clock in starts.items()], rider_id=2)
+    board = source.run(jobs.rider_attendance_board).orderBy("attendance_date")
+    assert [row.intime_adherence for row in board.collect()] == ["Early Intime", "", "", "Late Intime"]

@@ -27,19 +27,15 @@ VERSIONS = awkward_tables(seed=3, size=150)["delivery_orders"]
 
 def test_a_stopped_merge_goes_on_with_the_next_day_and_a_day_can_be_merged_in_parts(spark, source, monkeypatch):
     monkeypatch.setattr(KeyedTable, "max_parts", 5)
-    source.add("delivery_orders", [row for row in VERSIONS if row["last_updated"] <= at("09:00")])
+    source.add("delivery_orders", VERSIONS[::2])
     with stopped("before", commit("merged_orders", 4)):
         source.run(jobs.order_daily_merge)
-    third_day = sorted({row["last_updated"].date() for row in VERSIONS})[2]
+    third_day = sorted({row["last_updated"].date() for row in VERSIONS[::2]})[2]
     assert max(row.last_updated for row in KeyedTable(source.store, MERGED_ORDERS).read().collect()).date() == third_day
-    assert_matches_sql(source.run(jobs.order_daily_merge), source.data_dir, "order_daily_merge")
 
-    source.add("delivery_orders", [row for row in VERSIONS if row["last_updated"] > at("09:00")])
-    log = source.run(jobs.order_daily_merge)
-    assert_matches_sql(log, source.data_dir, "order_daily_merge")
-
-    source.add("delivery_orders", VERSIONS[:50])
-    assert rows_of(source.run(jobs.order_daily_merge)) == rows_of(log)
+    for arriving in (VERSIONS[1::2], VERSIONS[:50], []):
+        source.add("delivery_orders", arriving)
+        assert_matches_sql(source.run(jobs.order_daily_merge), source.data_dir, "order_daily_merge")
     merged, current = KeyedTable(source.store, MERGED_ORDERS).read(), Tables(spark, source.data_dir).current_orders()
     assert str(rows_of(merged)) == str(rows_of(current))
 

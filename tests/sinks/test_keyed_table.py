@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.files import SharedPath
 from kerbside.jobs import superseded_folders
 from kerbside.operators.joins import KeySet
-from kerbside.sinks.keyed_table import ConcurrentWriterError, KeyedTable, Layout
+from kerbside.sinks.keyed_table import ConcurrentWriterError, ForgottenChangesError, KeyedTable, Layout
 from kerbside.sources.schemas import SchemaMismatchError
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -69,6 +69,9 @@ def test_old_removals_are_forgotten_when_the_whole_table_is_folded(store, rows,
     for key in (1, 2, 3):
         table.upsert(rows((0, key, "kept"), (key, key, None)), deleted=F.col("note").isNull())
     assert rows_of(table.changes_since(0).select("id", "_present")) == [(0, True), (2, False), (3, False)]
+    assert rows_of(table.changes_since(2).select("id", "_present")) == [(0, True), (3, False)]
+    with pytest.raises(ForgottenChangesError):
+        table.changes_since(1)
 
 
 def test_a_reader_keeps_the_state_that_it_opened(store, rows):

@@ -17,8 +17,8 @@ import tests
 from kerbside.files import SharedPath
 from kerbside.functions.geo import GEO_POINT
 from kerbside.jobs import publish_board
-from kerbside.plans.feeds.publish import publish_changes
 from kerbside.sinks.keyed_table import KeyedTable, Layout
+from kerbside.sinks.publishing import publish_changes
 from kerbside.sinks.search_index import HttpTransport, PublishError, SearchIndex
 from tests.support.compare import rows_of
 
@@ -55,6 +55,8 @@ class FolderIndex:
             raise TimeoutError("timed out")
         if document["note"] == "busy" and self._first_time("turned-away"):
             return {"status": 429}
+        if document["note"] == "outdated" and self._first_time("conflict"):
+            return {"status": 409, "error": "version conflict"}
         if document["note"] == "bad":
             return {"status": 400, "error": "unreadable"}
         (self.folder / action["index"]["_id"]).write_text(json.dumps(document))
@@ -117,6 +119,12 @@ def test_after_a_refusal_the_same_rows_are_sent_again(publish):
     assert [doc_id for doc_id, *_ in publish((2, DAY, "mended", None, None))] == ["1_2025-03-17", "2_2025-03-17"]
 
 
+def test_an_index_that_is_ahead_of_the_store_is_reported_and_its_rows_stay_due(publish):
+    with pytest.raises(PySparkException, match="ahead of the store"):
+        publish((1, DAY, "outdated", None, None))
+    assert [doc_id for doc_id, *_ in publish()] == ["1_2025-03-17"]
+
+
 def test_an_index_that_stays_out_of_reach_is_given_up(spark):
     calls = []
 

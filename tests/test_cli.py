@@ -20,6 +20,8 @@ def test_options_take_the_types_of_the_parameters():
     assert parse("slot_board", "--now", "2025-03-17T19:30+05:30").now == datetime(2025, 3, 17, 14)
     assert parse("refresh_all_boards", "--cycles", "none").cycles is None
     assert parse("stream_order_upsert", "--live").live
+    index = parse("refresh_all_boards", "--index", 'https://search.invalid {"X-Team": "ops"}').index
+    assert (index.url, index.headers) == ("https://search.invalid", {"X-Team": "ops"})
 
 
 def test_a_bad_value_is_refused_before_spark_starts(capsys):
