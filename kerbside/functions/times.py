@@ -28,11 +28,6 @@ def moment(time: Time) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz") if isinstance(time, datetime) else column(time)
 
 
-def batch_time() -> Column:
-    """When a stream's batch began, in UTC. A batch that is repeated after a stop keeps its time."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-
-
 def whole_units(unit: timedelta, start: Time, end: Time) -> Column:
     """Whole units from start to end, cut toward zero."""
     return quotient(moment(end) - moment(start), F.lit(unit))

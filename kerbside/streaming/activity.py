@@ -1,35 +1,47 @@
 """When riders' handsets report, from the live pings. Coordinates play no part.
 
-To count a resent ping once, these streams remember every ping. With a `horizon` they forget, and from
-then on ignore, those that are that much older than the newest; pings from the future are ignored too.
+These streams keep no state in Spark. To count a resent ping once, however late, they store the distinct times of
+all pings in a narrow table, of which a batch reads only the hours that it touches.
 """
 
-from datetime import timedelta
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.riders import PING_FRESHNESS, is_timed_ping
-from kerbside.functions.times import batch_time, floor_time
+from kerbside.functions.times import EPOCH, HOUR, floor_time, moment, whole_units
 from kerbside.functions.values import or_zero
 from kerbside.operators.intervals import merge_intervals
 from kerbside.operators.joins import lookup
-from kerbside.sinks.keyed_table import Layout, Notes
-from kerbside.streaming.runner import StreamJob
+from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
+from kerbside.streaming.runner import StreamJob, has_applied
 from kerbside.workspace import staged
 
 ACTIVE_RIDERS = Layout(
     name="stream_active_riders",
-    key=["cluster_id", "window_start"],
+    key=["window_start", "cluster_id"],
     schema="cluster_id bigint, window_start timestamp_ntz, active_riders bigint, pings bigint",
 )
 TRACKING_SESSIONS = Layout(
     name="stream_tracking_sessions",
-    key=["rider_id", "first_ping"],
+    key=["first_ping", "rider_id"],
     schema="rider_id bigint, first_ping timestamp_ntz, last_ping timestamp_ntz, pings bigint",
 )
 
 
+@dataclass(frozen=True)
+class _Pings:
+    """The `fresh` pings of a batch, and the `known` ones from `earliest` to `latest`, which is all within its reach."""
+
+    fresh: DataFrame
+    known: DataFrame
+    earliest: datetime
+    latest: datetime
+
+
 def stream_active_riders(
     spark: SparkSession,
     data_dir: str,
@@ -38,35 +50,38 @@ def stream_active_riders(
     live: bool = False,
     slide: timedelta = timedelta(minutes=5),
     slides_per_window: int = 3,
-    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep the exact number of reporting riders and of their pings, per home cluster and sliding window.
 
     Streams have no exact distinct count. Instead, the first sight of a ping and the first sight of a
     rider in a window each add one to a stored count, which a late ping corrects like any other.
     """
-    job = StreamJob(spark, data_dir, store_dir, ACTIVE_RIDERS, live)
-    time, is_ping = F.col("time"), F.col("is_ping")
-    window_ends = F.array(*[floor_time(time, slide) + slide * (index + 1) for index in range(slides_per_window)])
-    sights = (
-        _ping_times(job, horizon)
-        .select("rider_id", F.posexplode(F.array_prepend(window_ends, time)).alias("index", "time"))
-        .select("rider_id", "time", (F.col("index") == 0).alias("is_ping"))
-    )
+    job = StreamJob(spark, data_dir, store_dir, _ping_times_of(ACTIVE_RIDERS), live)
+    counts = KeyedTable(job.store, ACTIVE_RIDERS)
+    windows = F.array(*[F.col("slide_start") - slide * index for index in range(slides_per_window)])
+    totals = F.sum("new_pings").alias("new_pings"), F.bool_and("all_new").alias("all_new")
 
-    def add_up(batch: DataFrame, notes: Notes) -> None:
+    def add_up(pings: _Pings, notes: Notes) -> None:
         homes = job.tables().riders().select("rider_id", "cluster_id").dropna()
-        counts = (
-            lookup(batch, homes, "rider_id", "inner")
-            .withColumn("window_end", F.explode(F.when(is_ping, window_ends).otherwise(F.array(time))))
-            .groupBy("cluster_id", (F.col("window_end") - slide * slides_per_window).alias("window_start"))
-            .agg(F.count_if(~is_ping).alias("new_active_riders"), F.count_if(is_ping).alias("new_pings"))
-            .join(job.table.read(), ACTIVE_RIDERS.key, "left")
+        stored = counts.read(where=F.col("window_start").between(moment(pings.earliest), moment(pings.latest)))
+        changed = (
+            pings.fresh.selectExpr("rider_id", "time", "1L AS new_pings", "true AS all_new")
+            .union(pings.known.selectExpr("rider_id", "time", "0L", "false"))
+            .groupBy("rider_id", floor_time("time", slide).alias("slide_start"))
+            .agg(*totals)
+            .withColumn("window_start", F.explode(windows))
+            .groupBy("rider_id", "window_start")
+            .agg(*totals)
+            .where("new_pings > 0")
+            .transform(lookup, homes, "rider_id", "inner")
+            .groupBy(*ACTIVE_RIDERS.key)
+            .agg(F.count_if("all_new").alias("new_active_riders"), F.sum("new_pings").alias("new_pings"))
+            .join(stored, ACTIVE_RIDERS.key, "left")
             .withColumns({name: or_zero(name) + F.col(f"new_{name}") for name in ("active_riders", "pings")})
         )
-        job.table.upsert(counts, notes)
+        counts.upsert(changed, notes)
 
-    return job.run(_first_sights(sights, horizon), add_up)
+    return _follow_pings(job, counts, slide * slides_per_window, add_up)
 
 
 def stream_tracking_sessions(
@@ -76,42 +91,55 @@ def stream_tracking_sessions(
     *,
     live: bool = False,
     max_silence: timedelta = PING_FRESHNESS,
-    horizon: timedelta | None = None,
 ) -> DataFrame:
     """Keep each rider's periods of unbroken tracking; what lies between them is a blackout.
 
     Spark's session windows can only be emitted once a watermark has closed them to late pings. Here each
     batch is merged with the stored periods within its reach, so a late ping can still join two of them.
     """
-    job = StreamJob(spark, data_dir, store_dir, TRACKING_SESSIONS, live)
+    job = StreamJob(spark, data_dir, store_dir, _ping_times_of(TRACKING_SESSIONS), live)
+    sessions = KeyedTable(job.store, TRACKING_SESSIONS)
 
-    def merge(batch: DataFrame, notes: Notes) -> None:
-        with staged(spark, batch) as pings:
-            touched = _within_reach(job.table.read(), pings, max_silence)
-            new = pings.selectExpr("rider_id", "time AS start", "time AS end", "1L AS pings")
-            periods = merge_intervals(new.union(touched), ["rider_id"], max_silence, sums=["pings"])
-            job.table.upsert(periods.toDF(*touched.columns), notes, deleted=touched)
+    def merge(pings: _Pings, notes: Notes) -> None:
+        in_time = (F.col("last_ping") >= moment(pings.earliest)) & (F.col("first_ping") <= moment(pings.latest))
+        touched = _within_reach(sessions.read(where=in_time), pings.fresh, max_silence)
+        new = pings.fresh.selectExpr("rider_id", "time AS start", "time AS end", "1L AS pings")
+        periods = merge_intervals(new.union(touched), ["rider_id"], max_silence, sums=["pings"])
+        sessions.upsert(periods.toDF(*touched.columns), notes, deleted=touched)
 
-    return job.run(_first_sights(_ping_times(job, horizon), horizon), merge)
+    return _follow_pings(job, sessions, max_silence, merge)
 
 
-def _ping_times(job: StreamJob, horizon: timedelta | None) -> DataFrame:
-    pings = job.source("rider_locations").where(is_timed_ping()).selectExpr("rider_id", "update_timestamp AS time")
-    # One handset whose clock runs ahead would make all other pings look old.
-    return pings.where(F.col("time") <= batch_time()) if horizon else pings
+def _ping_times_of(result: Layout) -> Layout:
+    schema = "hour bigint, rider_id bigint, time timestamp_ntz"
+    return Layout(name=f"{result.name}_pings", key=["hour", "rider_id", "time"], schema=schema, insert_only=True)
 
 
-def _first_sights(rows: DataFrame, horizon: timedelta | None) -> DataFrame:
-    """The rows of a stream that no earlier batch had, once each.
+def _follow_pings(
+    job: StreamJob, result: KeyedTable, reach: timedelta, update: Callable[[_Pings, Notes], None]
+) -> DataFrame:
+    """Let `update` commit each batch's pings to the result, and only then store them as known.
 
-    Unlike `dropDuplicates`, an aggregate combines copies before the shuffle, so a flood of them is no hot spot.
+    A batch that is stopped between the two commits thus finds the same pings fresh, and makes only the second.
     """
-    names = rows.columns
-    if horizon:
-        timed = rows.withColumn("event_time", F.col("time").cast("timestamp"))
-        rows = timed.withWatermark("event_time", f"{horizon.total_seconds()} seconds")
-    seen = rows.withColumn("seen", batch_time()).groupBy(*rows.columns)
-    return seen.agg((F.min("seen") == F.max("seen")).alias("is_new")).where("is_new").select(*names)
+
+    def apply(batch: DataFrame, notes: Notes) -> None:
+        with staged(job.store.spark, batch.distinct()) as arrived:
+            start, end = F.col("time") - reach, F.col("time") + reach
+            near = F.sequence(whole_units(HOUR, EPOCH, F.min(start)), whole_units(HOUR, EPOCH, F.max(end)))
+            by_hour = arrived.groupBy("hour").agg(near, F.min(start), F.max(end)).collect()
+            if not by_hour:
+                return
+            _, hours, starts, ends = zip(*by_hour)
+            known = job.table.read(where=F.col("hour").isin(sorted(set().union(*hours))))
+            fresh = arrived.join(known, ["rider_id", "time"], "left_anti")
+            if not has_applied(result, notes["batch"]):
+                update(_Pings(fresh, known, min(starts), max(ends)), notes)
+            job.table.upsert(fresh.sortWithinPartitions("hour"), notes)
+
+    pings = job.source("rider_locations").where(is_timed_ping()).selectExpr("rider_id", "update_timestamp AS time")
+    job.run(pings.withColumn("hour", whole_units(HOUR, EPOCH, "time")), apply)
+    return result.read()
 
 
 def _within_reach(stored: DataFrame, pings: DataFrame, max_silence: timedelta) -> DataFrame:

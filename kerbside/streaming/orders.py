@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.clock import utc_now
 from kerbside.functions.orders import DEFAULT_SERVICE_LEVELS, ServiceLevels, call_totals, sla_flags
 from kerbside.functions.values import MONEY_TOTAL, money_sum
 from kerbside.operators.joins import KeySet, lookup
-from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.tables import latest_order_versions
@@ -61,9 +59,8 @@ def stream_order_upsert(
 
     def upsert(batch: DataFrame, notes: Notes) -> None:
         job.table.upsert(latest_order_versions(batch), notes)
-        Heartbeats(job.store).beat(job.table, utc_now())
 
-    return job.run(job.source("delivery_orders"), upsert).select(*MAIN_ORDER_COLUMNS)
+    return job.run(job.source("delivery_orders"), upsert, heartbeat=True).select(*MAIN_ORDER_COLUMNS)
 
 
 def stream_order_sla(

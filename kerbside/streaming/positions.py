@@ -9,19 +9,21 @@ from kerbside.clock import AS_OF, utc_now
 from kerbside.functions.codes import ACTIVE
 from kerbside.functions.geo import COORDINATES, Point, distance_m
 from kerbside.functions.riders import PING_FRESHNESS, is_usable_ping
-from kerbside.functions.times import batch_time, moment
+from kerbside.functions.times import moment
 from kerbside.operators.joins import lookup
 from kerbside.sinks.keyed_table import Layout, Notes
+from kerbside.sources.schemas import parsed
 from kerbside.sources.tables import Tables
 from kerbside.streaming.runner import StreamJob
 from kerbside.workspace import staged
 
+# A rider's own row has no `held_until`. Pings that came before their time wait in rows that have it.
 LATEST_LOCATIONS = Layout(
     name="stream_latest_location",
-    key=["rider_id"],
+    key=["rider_id", "held_until"],
     schema="""
         rider_id bigint, location_id bigint, update_timestamp timestamp_ntz, latitude double, longitude double,
-        pings bigint
+        pings bigint, held_until timestamp_ntz
     """,
 )
 GEOFENCE_ALERTS = Layout(
@@ -45,20 +47,25 @@ def stream_latest_location(
 ) -> DataFrame:
     """Keep every rider's last usable position, and tell who has been `silent` for longer than `freshness`.
 
-    A ping from a clock that runs ahead would hide all true ones after it, so pings later than `now` (if
-    `live`, than their batch) are ignored. Silence comes without any ping, so it is worked out on reading.
+    A ping from a clock that runs ahead would hide all true ones after it, so pings later than `now` (if `live`,
+    than the wall clock) are held back, and count from when they are due. That, like silence, comes without any
+    new ping, so both are also worked out on reading.
     """
     job = StreamJob(spark, data_dir, store_dir, LATEST_LOCATIONS, live)
-    present = batch_time() if live else moment(now)
-    latest = F.max(F.struct("update_timestamp", "location_id", *COORDINATES))
-    positions = job.run(
-        job.source("rider_locations")
-        .where(is_usable_ping() & (F.col("update_timestamp") <= present))
-        .groupBy("rider_id")
-        .agg(latest.alias("latest"), F.count("*").alias("pings"))
-        .select("rider_id", "latest.*", "pings")
-    )
-    return positions.withColumn("silent", F.col("update_timestamp") < moment((utc_now() if live else now) - freshness))
+    clock = utc_now if live else lambda: now
+
+    def merge(batch: DataFrame, notes: Notes) -> None:
+        present = clock()
+        single = batch.withColumns({"pings": F.lit(1), "held_until": F.col("update_timestamp")})
+        with staged(spark, _combine_due(single, present)) as arrived:
+            stored = job.table.read()
+            released = stored.where(F.col("held_until") <= moment(present))
+            touched = lookup(stored, arrived.unionByName(released).select("rider_id"), "rider_id", "left_semi")
+            job.table.upsert(_combine_due(arrived.unionByName(touched), present), notes, deleted=released)
+
+    stored = job.run(job.source("rider_locations").where(is_usable_ping()), merge)
+    positions = _combine_due(stored, clock()).where(F.col("held_until").isNull()).drop("held_until")
+    return positions.withColumn("silent", F.col("update_timestamp") < moment(clock() - freshness))
 
 
 def stream_geofence_alerts(
@@ -82,6 +89,14 @@ def stream_geofence_alerts(
     return job.run(job.source("rider_locations").where(is_usable_ping()), alert)
 
 
+def _combine_due(rows: DataFrame, present: datetime) -> DataFrame:
+    """One row per rider for all pings that are due, and one for each time that is still to come."""
+    held_until = F.when(F.col("held_until") > moment(present), F.col("held_until")).alias("held_until")
+    latest = F.max(F.struct("update_timestamp", "location_id", *COORDINATES))
+    combined = rows.groupBy("rider_id", held_until).agg(latest.alias("latest"), F.sum("pings").alias("pings"))
+    return combined.select("rider_id", "latest.*", "pings", "held_until").select(*parsed(LATEST_LOCATIONS.schema).names)
+
+
 def _outside(pings: DataFrame, tables: Tables, radius_m: float) -> DataFrame:
     riders = tables.riders().where(F.col("rider_status") == ACTIVE).select("rider_id", "cluster_id")
     centre = Point.of().struct().alias("centre")

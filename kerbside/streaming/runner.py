@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.clock import CYCLE_INTERVAL
+from kerbside.clock import CYCLE_INTERVAL, utc_now
 from kerbside.files import SharedPath
+from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
 from kerbside.sources.streams import stream_backlog
 from kerbside.sources.tables import Tables
@@ -28,11 +29,13 @@ class StreamJob:
     def source(self, name: str) -> DataFrame:
         return stream_backlog(self.tables(), name, self.table.folder / "backlog", self._live)
 
-    def run(self, stream: DataFrame, apply: Callable[[DataFrame, Notes], None] | None = None) -> DataFrame:
+    def run(
+        self, stream: DataFrame, apply: Callable[[DataFrame, Notes], None] | None = None, *, heartbeat: bool = False
+    ) -> DataFrame:
         """Upsert every batch, or hand it to `apply`, which must commit it with the given notes. Returns the table.
 
         The notes hold the batch's number. Spark repeats a batch that was stopped just after its commit,
-        and the number shows that it must not be applied again.
+        and the number shows that it must not be applied again. Its `heartbeat`, if one is wanted, is still due.
         """
 
         def apply_once(batch: DataFrame, number: int) -> None:
@@ -41,6 +44,8 @@ class StreamJob:
                 batch.write.format("noop").mode("append").save()
             else:
                 (apply or self.table.upsert)(batch, {"batch": number})
+            if heartbeat:
+                Heartbeats(self.store).beat(self.table, utc_now())
 
         run_stream(stream, self.table.folder / "checkpoint", apply_once, self._live)
         return self.table.read()

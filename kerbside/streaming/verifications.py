@@ -9,6 +9,7 @@ from kerbside.clock import AS_OF, CYCLE_INTERVAL, cycle_times
 from kerbside.functions.times import MINUTE, whole_units
 from kerbside.sinks.keyed_table import KeyedTable, Layout, Notes
 from kerbside.streaming.runner import StreamJob
+from kerbside.workspace import scratch_scope
 
 UNCONFIRMED_CODES = Layout(
     name="stream_unconfirmed_codes",
@@ -51,7 +52,8 @@ def stream_open_verifications(
 
     for cycle_time in cycle_times(now, interval, cycles):
         unconfirmed = job.run(changed, keep_unconfirmed)
-        orders = job.tables().current_orders_on("order_time", cycle_time.date(), cycle_time.date())
-        waiting = whole_units(MINUTE, "first_seen", cycle_time)
-        open_list.replace(unconfirmed.join(orders, "order_id").withColumn("waiting_minutes", waiting))
+        waiting = unconfirmed.withColumn("waiting_minutes", whole_units(MINUTE, "first_seen", cycle_time))
+        with scratch_scope():
+            orders = job.tables().current_orders_on("order_time", cycle_time.date(), cycle_time.date())
+            open_list.replace(waiting.join(orders, "order_id"))
     return open_list.read()

@@ -3,12 +3,14 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from kerbside import jobs
 from kerbside.clock import utc_now
 from kerbside.files import SharedPath
+from kerbside.functions.times import EPOCH, HOUR
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.streaming import runner
@@ -32,6 +34,7 @@ from tests.support.tables import at, order, ping
         ("stream_order_status_counts", "after", "stream_order_status_counts"),
         ("stream_order_status_counts", "after", "stream_counted_orders"),
         ("stream_active_riders", "after", "stream_active_riders"),
+        ("stream_active_riders", "after", "stream_active_riders_pings"),
         ("stream_tracking_sessions", "before", "stream_tracking_sessions"),
         ("stream_tracking_sessions", "after", "stream_tracking_sessions"),
     ],
@@ -64,14 +67,36 @@ def test_a_late_ping_joins_two_periods_and_a_resent_one_adds_nothing(source):
     ]
 
 
-@pytest.mark.parametrize("name, counted", [("stream_tracking_sessions", 3), ("stream_active_riders", 9)])
-def test_with_a_horizon_only_pings_beyond_it_are_ignored(source, name, counted):
+@pytest.mark.parametrize("name, counted", [("stream_tracking_sessions", 4), ("stream_active_riders", 12)])
+def test_no_ping_is_too_late_and_a_batch_reads_only_the_hours_it_touches(source, written_plans, name, counted):
     source.add_one_of_each()
-    source.add("rider_locations", [ping(1, at("09:00", 10)), ping(2, at("09:00"))])
-    source.run(getattr(jobs, name), horizon=timedelta(days=1))
-    source.add("rider_locations", [ping(3, at("09:00")), ping(4, at("08:00")), ping(5, at("10:00", 10))])
-    result = source.run(getattr(jobs, name), horizon=timedelta(days=1))
-    assert sum(row.pings for row in result.collect()) == counted
+    source.add("rider_locations", [ping(1, at("09:30", 10)), ping(2, at("09:30", 14)), ping(3, at("09:30"))])
+    source.run(getattr(jobs, name))
+    source.add("rider_locations", [ping(4, at("09:30", 10)), ping(5, at("09:31", 10))])
+    assert sum(row.pings for row in source.run(getattr(jobs, name)).collect()) == counted
+    assert f"EqualTo(hour,{(at('09:00', 10) - EPOCH) // HOUR})" in written_plans[name][-1]
+    assert not list(Path(source.store_dir).glob("*/checkpoint/state"))
+
+
+def test_a_ping_that_comes_before_its_time_counts_once_it_is_due(source):
+    def position(clock: str) -> list[tuple]:
+        return rows_of(source.run(jobs.stream_latest_location, now=at(clock)).select("location_id", "pings", "silent"))
+
+    source.add("rider_locations", [ping(1, at("09:00")), ping(2, at("10:00:05"))])
+    assert position("10:00") == [(1, 1, True)]
+    assert position("10:05") == [(2, 2, False)]
+    source.add("rider_locations", [ping(3, at("09:30"))])
+    assert position("10:06") == [(2, 3, False)]
+    assert KeyedTable(source.store, LATEST_LOCATIONS).read().count() == 1
+
+
+def test_a_heartbeat_that_a_stop_prevented_is_left_on_restart(source):
+    source.run(jobs.stream_order_upsert)
+    source.add("delivery_orders", [order(1, at("09:00")), order(2, at("09:00"))])
+    with stopped("after", commit("stream_order_upsert", 2)):
+        source.run(jobs.stream_order_upsert)
+    source.run(jobs.stream_order_upsert)
+    assert rows_of(Heartbeats(source.store).read().select("row_count")) == [(2,)]
 
 
 def test_a_resent_ping_is_not_written_as_a_second_alert(source):
