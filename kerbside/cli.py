@@ -40,9 +40,9 @@ _NOTATIONS: dict[Any, tuple[str, Callable[[str], Any]]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job, and write its result as Parquet or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output_dir, local_cores = options.pop("job"), options.pop("output_dir"), options.pop("local_cores")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
@@ -53,14 +53,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="kerbside",
-        description="Operations analytics for last-mile delivery. @FILE reads arguments from a file, one per line.",
+        description="Run one job on Spark. @FILE reads arguments from a file, one per line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         about = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)

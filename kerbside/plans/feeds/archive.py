@@ -4,79 +4,65 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from kerbside.files import SharedPath
 from kerbside.functions.times import day_of
 from kerbside.operators.ranking import latest_per_key
-from kerbside.sinks.period_folders import read_periods, write_partitions
+from kerbside.sinks.period_folders import write_partitions
+from kerbside.sources.archives import STAMP_DATE, FeedArchive
 from kerbside.sources.arrivals import Listing
-from kerbside.sources.schemas import CHANGE_FEEDS, SCHEMAS, Feed, parsed
+from kerbside.sources.schemas import CHANGE_FEEDS
 from kerbside.sources.tables import Tables
+from kerbside.threads import side_by_side
 from kerbside.workspace import open_store
 
-ARCHIVE_FOLDER = "feed_archive"
-STATE_FILE = "_archive.json"
-DAY = "stamp_date"
-
 
 def archive_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the extracts not yet archived to each feed's archive, and return the archives' size per feed and day.
 
-    `<store_dir>/feed_archive/<feed>.parquet` holds every version once, in the folder of its stamp's date,
-    however late it came. A run rewrites only the days that its extracts touch.
+    An archive holds every version once, in the folder of its stamp's date, however late it came. A run rewrites
+    only the days that its extracts touch. If `store_dir` is `data_dir`, boards look up the history of their
+    changed records in the archives instead of in all extracts.
     """
-    tables, root = Tables(spark, data_dir), open_store(spark, store_dir) / ARCHIVE_FOLDER
-    for feed in CHANGE_FEEDS:
-        _archive(tables, feed, root)
-    return reduce(DataFrame.union, [_sizes(feed, read_archive(root, feed)) for feed in CHANGE_FEEDS])
-
+    tables, store = Tables(spark, data_dir), open_store(spark, store_dir)
+    archives = [FeedArchive(store, feed) for feed in CHANGE_FEEDS]
+    side_by_side(spark, lambda archive: _add_extracts(tables, archive), archives)
+    return reduce(DataFrame.union, map(_sizes, archives))
 
-def read_archive(root: SharedPath, feed: Feed) -> DataFrame:
-    return read_periods(_folder(root, feed), _schema(feed), [DAY])
 
-
-def _archive(tables: Tables, feed: Feed, root: SharedPath) -> None:
+def _add_extracts(tables: Tables, archive: FeedArchive) -> None:
     """The merged days are stored and noted before they replace the old ones, so a stop at any point loses none."""
-    folder = _folder(root, feed)
-    archived = _settle(root, feed)
+    feed, archived = archive.feed, _settle(archive)
     arrivals = tables.arrivals(feed.table, archived)
     if arrivals.listing == archived:
         return
-    new = arrivals.new().withColumn(DAY, day_of(feed.stamp))
-    days = [row[DAY] for row in new.select(DAY).distinct().collect()]
-    merged = new.unionByName(read_archive(root, feed).where(F.col(DAY).isin(days)))
-    draft = root.new_folder("days")
+    new = arrivals.new().withColumn(STAMP_DATE, day_of(feed.stamp))
+    days = [day for (day,) in new.select(STAMP_DATE).distinct().collect()]
+    merged = new.unionByName(archive.read().where(F.col(STAMP_DATE).isin(days)))
+    draft = archive.root.new_folder("days")
     latest_per_key(merged, [feed.key, feed.stamp], [feed.stamp]).write.mode("append").parquet(draft.path)
-    folder.publish_json(STATE_FILE, {"archived": archived, "draft": draft.name, "drafted": arrivals.listing})
-    _settle(root, feed)
+    archive.note({"archived": archived, "draft": draft.name, "drafted": arrivals.listing})
+    _settle(archive)
     draft.remove()
 
 
-def _settle(root: SharedPath, feed: Feed) -> Listing | None:
+def _settle(archive: FeedArchive) -> Listing | None:
     """Put the days of a noted draft in place, and return the extracts that are then archived."""
-    folder = _folder(root, feed)
-    state = (folder / STATE_FILE).read_json() if (folder / STATE_FILE).exists() else {}
+    state = archive.state()
     if "draft" in state:
-        days = root.spark.read.schema(_schema(feed)).parquet((root / state["draft"]).path)
-        write_partitions(days.hint("rebalance", DAY).sortWithinPartitions(DAY, feed.key, feed.stamp), folder, [DAY])
+        days = archive.root.spark.read.schema(archive.schema).parquet((archive.root / state["draft"]).path)
+        in_order = days.hint("rebalance", STAMP_DATE).sortWithinPartitions(STAMP_DATE, archive.feed.key)
+        write_partitions(in_order, archive.folder, [STAMP_DATE])
         state = {"archived": state["drafted"]}
-        folder.publish_json(STATE_FILE, state)
+        archive.note(state)
     return Listing.from_json(state.get("archived"))
 
 
-def _sizes(feed: Feed, archive: DataFrame) -> DataFrame:
-    return archive.groupBy(F.lit(feed.table).alias("feed"), DAY).agg(
+def _sizes(archive: FeedArchive) -> DataFrame:
+    table, key, stamp = archive.feed
+    days = archive.read().groupBy(F.lit(table).alias("feed"), STAMP_DATE)
+    return days.agg(
         F.count("*").alias("versions"),
-        F.count_distinct(feed.key).alias("records"),
-        F.min(feed.stamp).alias("first_stamp"),
-        F.max(feed.stamp).alias("last_stamp"),
+        F.count_distinct(key).alias("records"),
+        F.min(stamp).alias("first_stamp"),
+        F.max(stamp).alias("last_stamp"),
     )
-
-
-def _folder(root: SharedPath, feed: Feed) -> SharedPath:
-    return root / f"{feed.table}.parquet"
-
-
-def _schema(feed: Feed) -> StructType:
-    return parsed(f"{SCHEMAS[feed.table]}, {DAY} date")

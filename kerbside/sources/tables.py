@@ -17,6 +17,7 @@ from kerbside.functions.text import joined
 from kerbside.functions.times import DAY, day_of, floor_time, moment, within_days
 from kerbside.operators.joins import KeySet, lookup
 from kerbside.operators.ranking import latest_per_key
+from kerbside.sources.archives import STAMP_DATE, FeedArchive
 from kerbside.sources.arrivals import NOTHING, Listing
 from kerbside.sources.schemas import ORDER_FEED, REQUEST_FEED, SCHEMAS, VERIFICATION_FEED, Feed, check_schema, parsed
 
@@ -86,8 +87,8 @@ class Tables:
         check_schema(name, stored.schema, parsed(SCHEMAS[name]))
 
     def feed(self, feed: Feed, ids: KeySet | None = None) -> DataFrame:
-        """All rows of a feed, or those about the records in `ids`."""
-        return self.read(feed.table) if ids is None else ids.restrict(self.read(feed.table))
+        """All rows of a feed, or those about the records in `ids`, of which exact repeats may be left out."""
+        return self.read(feed.table) if ids is None else ids.restrict(self._history(feed))
 
     def versions(self, feed: Feed) -> DataFrame:
         """A change feed without its exact repeats."""
@@ -179,6 +180,16 @@ class Tables:
         """The complete rows of the parcel state log."""
         return self.read("request_state_log").where(is_complete_scan())
 
+    def _history(self, feed: Feed) -> DataFrame:
+        """A feed's archive and the extracts after it; without an archive, or while it changes, all extracts."""
+        archive = FeedArchive(SharedPath(self.spark, self._data_dir), feed)
+        state = archive.state()
+        if state and "draft" not in state:
+            archived = archive.read().drop(STAMP_DATE)
+            if archive.state() == state:
+                return archived.unionByName(self.arrivals(feed.table, Listing.from_json(state["archived"])).new())
+        return self.read(feed.table)
+
     def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
         """Some files or subfolders of a table. The empty name stands for a table that is one file."""
         location, options = self.locate(name), self.read_options(name)

@@ -96,6 +96,17 @@ def test_the_archive_holds_each_version_once_rewrites_only_touched_days_and_surv
     assert files_of(16) == untouched and len(files_of(15)) == 1
 
 
+def test_a_cycle_reads_the_archive_instead_of_the_extracts_that_it_holds(spark, source, written_plans):
+    source.add_one_of_each()
+    source.add("delivery_orders", [order(1, at("10:00"))], subfolder="changes-0000000001")
+    source.run(jobs.order_sla_board)
+    jobs.archive_feeds(spark, source.data_dir, source.data_dir)
+    source.add("delivery_orders", [order(1, at("09:00")), order(2, at("09:00"))], subfolder="changes-0000000002")
+    board = source.run(jobs.order_sla_board)
+    assert rows_of(board.select("order_id", "last_updated")) == [(1, at("10:00")), (2, at("09:00"))]
+    assert f"{source.data_dir}/delivery_orders.parquet]" not in written_plans["order_sla_board"][-1]
+
+
 def test_the_loop_takes_new_and_late_rows_from_the_sources_to_the_index(source, tmp_path):
     def times():
         source.add_one_of_each()
