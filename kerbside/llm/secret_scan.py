@@ -30,7 +30,7 @@ def scan_secrets(documents: DataFrame, tagger: LinearChain) -> DataFrame:
     """Each row's `doc_id`, the `spans` of its secrets, and the text with these replaced as `redacted`.
 
     A span has a `kind`, and a `start` and `end` in code points. Spans are ordered by start, then by kind as in
-    `PATTERNS`. Every match of a pattern is a span; the tagger adds those of kind `tagged` that no match contains.
+    `PATTERNS`. Every match of a pattern is a span; the tagger adds its own, of kind `tagged`, which may cover a match.
     A null or empty text has no spans and is redacted to the empty text. Repeats of a row get the same answer.
     """
     find = per_text(partial(_find_spans, tagger), SPANS_TYPE)
@@ -43,8 +43,7 @@ def _find_spans(tagger: LinearChain, texts: pa.Array) -> pa.Array:
     matched, tagged = pattern_spans(texts), _tagged_bytes(tagger, texts)
     rows = [[] for _ in range(len(texts))]
     for index in matched.keys() | tagged.keys():
-        spans = matched.get(index, [])
-        spans = [*spans, *_new_spans(texts[index].as_py(), tagged.get(index, []), spans)]
+        spans = [*matched.get(index, []), *_as_spans(texts[index].as_py(), tagged.get(index, []))]
         rows[index] = [(span.kind, span.start, span.end) for span in sorted(spans, key=lambda span: span.start)]
     return pa.array(rows, _ARROW_SPANS)
 
@@ -61,14 +60,11 @@ def _tagged_bytes(tagger: LinearChain, texts: pa.Array) -> dict[int, list[tuple[
     return found
 
 
-def _new_spans(text: str, byte_ranges: list[tuple[int, int]], known: list[Span]) -> Iterator[Span]:
-    """The ranges in code points and without the full stop of their sentence, unless a known span contains them."""
-    reach = np.zeros(len(text), np.int32)
-    for span in known:
-        reach[span.start : span.end] = reach[span.start : span.end].clip(span.end)
+def _as_spans(text: str, byte_ranges: list[tuple[int, int]]) -> Iterator[Span]:
+    """The ranges in code points, and without the full stop of their sentence."""
     continuation_bytes = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) >> 6 == 0b10)
     for byte_range in byte_ranges:
         start, end = (byte_range - continuation_bytes.searchsorted(byte_range)).tolist()
         end = start + len(text[start:end].rstrip("."))
-        if end > max(start, reach[start]):
+        if end > start:
             yield Span(TAGGED, start, end, start)
