@@ -45,16 +45,19 @@ class Mixture:
     """Sources share `budget` times the corpus's words by `weight`, which is evaluated on one row per source.
 
     No source is repeated more than `max_rate` times; what it cannot supply goes to the others by weight.
+
+    Chance alone can leave a source with few or very long documents far from its target, so each source draws
+    with the one of `seeds` that comes nearest. A single seed gives independent draws.
     """
 
     weight: Callable[[], Column]
     budget: float = 1.0
     max_rate: float = 3.0
-    seed: int = 0
+    seeds: Sequence[int] = range(16)
 
     def __post_init__(self) -> None:
-        if self.budget < 0 or self.max_rate <= 0:
-            raise ValueError("A mixture needs a budget of at least 0 and a positive max_rate.")
+        if self.budget < 0 or self.max_rate <= 0 or not self.seeds:
+            raise ValueError("A mixture needs a budget of at least 0, a positive max_rate and a seed.")
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -63,8 +66,7 @@ def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
     Null is a source like any other. A source without words or without a positive weight is left out; elsewhere
     null and empty texts are drawn like any others. Repeats of a row count towards the size and draw alike.
     """
-    sized = documents.select("source", word_count().alias("size"))
-    return _repeat(documents, source_rates(sized, mixture), _draw(mixture.seed))
+    return _repeat(documents, _plans(_measured(documents), mixture), _document_hash())
 
 
 def mixture_report(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -73,25 +75,20 @@ def mixture_report(documents: DataFrame, mixture: Mixture) -> DataFrame:
     The columns are `doc_id`, its `size` in words, its source's `source_size` and `target`, the words `taken`,
     the number of `copies`, `source` and `rate`. Repeats of a row are reported as one, with their copies added up.
     """
-    measures = word_count().alias("size"), _draw(mixture.seed).alias("draw")
-    sized = materialize(documents.select("doc_id", "source", *measures), "sizes")
-    rates = source_rates(sized, mixture)
-    emitted = _repeat(sized, rates, F.col("draw")).withColumn("copies", F.lit(1))
+    sized = _measured(documents)
+    plans = _plans(sized, mixture)
+    emitted = _repeat(sized, plans, F.col("hash")).withColumn("copies", F.lit(1))
     counted = (
         emitted.unionByName(sized.withColumn("copies", F.lit(0)))
         .groupBy(*sized.columns)
         .agg(F.sum("copies").alias("copies"))
     )
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return _with_plan(counted, rates, "plan").select(
+    return _with_plan(counted, plans, "plan").select(
         "doc_id", "size", "plan.source_size", "plan.target", taken, "copies", "source", "plan.rate"
     )
 
 
-def word_count() -> Column:
-    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-
-
 def source_rates(sized: DataFrame, mixture: Mixture) -> DataFrame:
     """From rows with `source` and `size`: each source's `source_size`, `weight`, `target` and `rate`."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -113,20 +110,41 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> flo
         level = raised
 
 
-def _draw(seed: int) -> Column:
-    """A number in [0, 1) that depends only on the document and the seed."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+def _document_hash() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def _measured(documents: DataFrame) -> DataFrame:
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
+    return materialize(documents.select("doc_id", "source", size, _document_hash().alias("hash")), "sizes")
+
+
+def _plans(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """The sources' rates, each with the `seed` whose draws come nearest to the target."""
+    rates = source_rates(sized, mixture)
+
+    def trial(seed: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("hash"), F.col("rate"), F.lit(seed)))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), F.lit(seed).alias("seed"))
+
+    best = F.array_min(F.array(*map(trial, mixture.seeds)))["seed"].alias("seed")
+    planned = _with_plan(sized, rates, "plan").select("plan.*", "size", "hash")
+    return materialize(planned.groupBy(*rates.columns).agg(best).hint("rebalance"), "plans")
+
+
+def _copies(document_hash: Column, rate: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(document_hash, seed.cast("bigint")), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+    return F.floor(rate).cast("int") + (draw < rate % 1).cast("int")
 
 
-def _repeat(rows: DataFrame, rates: DataFrame, draw: Column) -> DataFrame:
+def _repeat(rows: DataFrame, plans: DataFrame, document_hash: Column) -> DataFrame:
     plan = unused_name(rows, "plan")
-    rate = F.col(plan)["rate"]
-    copies = F.floor(rate).cast("int") + (draw < rate % 1).cast("int")
-    return _with_plan(rows, rates, plan).withColumn(plan, F.explode(F.array_repeat(F.lit(0), copies))).drop(plan)
+    copies = _copies(document_hash, F.col(plan)["rate"], F.col(plan)["seed"])
+    return _with_plan(rows, plans, plan).withColumn(plan, F.explode(F.array_repeat(F.lit(0), copies))).drop(plan)
 
 
-def _with_plan(rows: DataFrame, rates: DataFrame, name: str) -> DataFrame:
-    """Add the source's row of `rates` as a struct. Wrapped in a struct, the null source finds its row too."""
+def _with_plan(rows: DataFrame, plans: DataFrame, name: str) -> DataFrame:
+    """Add the source's row of `plans` as a struct. Wrapped in a struct, the null source finds its row too."""
     key = unused_name(rows, "source_key")
-    plans = rates.select(F.struct("source").alias(key), F.struct("*").alias(name))
-    return lookup(rows.withColumn(key, F.struct("source")), plans, key, "inner").drop(key)
+    keyed = plans.select(F.struct("source").alias(key), F.struct("*").alias(name))
+    return lookup(rows.withColumn(key, F.struct("source")), keyed, key, "inner").drop(key)

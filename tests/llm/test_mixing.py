@@ -50,7 +50,9 @@ def test_empty_tables(empty):
     assert mix_sources(empty, MIXTURE).isEmpty() and mixture_report(empty, MIXTURE).isEmpty()
 
 
-def test_the_targets_of_the_sample_add_up_to_its_words(spark, sample_dir):
+def test_the_targets_of_the_sample_add_up_to_its_words_and_even_its_small_sources_come_near_them(spark, sample_dir):
     report = source_mixture(spark, sample_dir).collect()
     assert len(report) == 1000 and all(row.taken <= 3 * row.size for row in report)
     assert sum({row.source: row.target for row in report}.values()) == pytest.approx(sum(row.size for row in report))
+    for source, target in {row.source: row.target for row in report}.items():
+        assert sum(row.taken for row in report if row.source == source) == pytest.approx(target, rel=0.1)
