@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 import kerbside
-from kerbside.sources.schemas import SCHEMAS
 
 STATEMENTS = {
     path.stem: path
@@ -22,9 +21,8 @@ _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_n
 def duck(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     """A statement over the source tables of a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "**/*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(statement)
 
 
