@@ -11,7 +11,7 @@ import numpy as np
 
 BACKGROUND = 0
 
-_ROUNDS = 80
+_EPOCHS = 80
 _STEP = 0.5
 _PENALTY = 0.1
 
@@ -84,7 +84,7 @@ def fit_chain(
     np.add.at(seen_transitions, (bordered[:-1], bordered[1:]), 1)
     parameters = chain.weights, chain.transitions
     squares = [np.full_like(values, 1e-8) for values in parameters]
-    for _ in range(_ROUNDS):
+    for _ in range(_EPOCHS):
         marginals, transitions = chain.expectations(features, offsets)
         errors = np.ascontiguousarray((seen_labels - marginals).T)
         by_feature = [sum(np.bincount(template, error, feature_count) for template in features) for error in errors]

@@ -11,7 +11,7 @@ import numpy as np
 CODEWORDS = 256
 
 _SAMPLE_PER_CODEWORD = 32
-_LLOYD_ROUNDS = 6
+_LLOYD_STEPS = 6
 _ROWS_AT_ONCE = 1024
 
 
@@ -65,7 +65,7 @@ def _with_width(vectors: np.ndarray, width: int) -> np.ndarray:
 
 def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count].copy()
-    for _ in range(_LLOYD_ROUNDS):
+    for _ in range(_LLOYD_STEPS):
         nearest, sums = _nearest(points, centres), np.zeros_like(centres)
         np.add.at(sums, nearest, points)
         sizes = np.bincount(nearest, minlength=len(centres))

@@ -1,12 +1,10 @@
 import random
 from pathlib import Path
 
-import duckdb
-
 from kerbside.llm import queries
 from kerbside.llm.url_filter import judge_urls, rule_table
 from tests.llm.corpus import assert_native, table, with_clashing_columns
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_matches_statement, rows_of
 
 RULE_SCHEMA = "verdict string, host string, path string"
 
@@ -71,7 +69,5 @@ def test_empty_tables(spark):
 
 
 def test_the_sample_agrees_with_the_sql(spark, sample_dir):
-    connection = duckdb.connect()
-    connection.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
-    expected = connection.sql(Path(queries.__file__).with_name("url_verdicts.sql").read_text())
-    assert_same_rows(rows_of(queries.url_verdicts(spark, sample_dir)), expected.fetchall())
+    statement = Path(queries.__file__).with_name("url_verdicts.sql").read_text()
+    assert_matches_statement(queries.url_verdicts(spark, sample_dir), sample_dir, statement)
