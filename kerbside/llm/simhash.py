@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import bounded_slices, least_linked, offsets_of, ranges, row_sums
@@ -33,9 +33,14 @@ MAX_DISTANCE = 3
 # About this many fingerprints of one signature make a cell.
 CELL_SIZE = 512
 
+_SAMPLED_PER_CELL = 16
+_FINGERPRINTS_PER_TASK = 2**15
 _PAIRS_AT_ONCE = 2**20
 _SHINGLES_AT_ONCE = 2**17
 
+# The values that the fingerprints of a cell have under the wildcard, as a set of bits.
+_ZERO, _ONE, _BOTH = 1, 2, 3
+
 
 def simhash_groups(
     documents: DataFrame, *, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -77,12 +82,13 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 def link_fingerprints(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """From distinct values of `fingerprint`: edges `node`, `other` that connect exactly what the links connect."""
+    """From values of `fingerprint`: edges `node`, `other` that connect exactly what the links connect."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits.")
-    cells = materialize(_cells(fingerprints, max_distance, cell_size), "cells")
-    left, right = (cells.toDF("signature", f"{side}_cell", side) for side in ("left", "right"))
-    meetings = left.join(right, "signature").where("left_cell <= right_cell")
+    distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct")
+    cells = materialize(_cells(distinct, max_distance, cell_size), "cells")
+    left, right = (cells.toDF("signature", f"{side}_cell", f"{side}_bits", side) for side in ("left", "right"))
+    meetings = left.join(right, "signature").where(f"left_cell <= right_cell AND left_bits | right_bits = {_BOTH}")
     spread = meetings.repartition("signature", "left_cell", "right_cell").select("left", "right")
     return materialize(spread.mapInArrow(partial(_verify, max_distance), "node bigint, other bigint"), "links")
 
@@ -91,7 +97,7 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's key as `row`, its `fingerprint`, and the key of the `first` row of its group."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(documents.select(row_key().alias("row"), fingerprint), "fingerprints")
-    roots = connected_components(link_fingerprints(prints.select("fingerprint").distinct(), max_distance))
+    roots = connected_components(link_fingerprints(prints, max_distance))
     rooted = lookup(prints, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "groups")
     first = F.min(F.struct(F.isnull("row.doc_id"), "row"))["row"]
@@ -119,28 +125,37 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
 def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFrame:
     """The `members` of each `signature` that can yield a link, in numbered cells of bounded size.
 
-    Fingerprints that agree in a whole segment share all its signatures, and need to meet only under the first.
+    A sample tells how many cells a crowded signature needs. Any number would give the same links.
     """
-    fingerprint = F.col("fingerprint")
-    signed = fingerprints.select("fingerprint", F.inline(_variants(max_distance))).select(
-        "fingerprint",
-        "leads",
-        F.xxhash64("wildcard", fingerprint.bitwiseAND(F.col("mask"))).alias("signature"),
-        F.bit_get(fingerprint, "wildcard").alias("bit"),
-    )
-    shared = (
-        signed.groupBy("signature")
-        .agg(F.count("*").alias("size"), (F.bool_or("leads") | (F.min("bit") != F.max("bit"))).alias("needed"))
-        .where("size > 1 AND needed")
-        .select("signature", F.ceil(F.col("size") / cell_size).alias("cells"))
-    )
+    one_in = max(cell_size // _SAMPLED_PER_CELL, 1)
+    sample = fingerprints.where(F.hash("fingerprint") % one_in == 0)
+    needed = F.ceil(F.count("*") * one_in / cell_size).alias("cells")
+    crowded = materialize(_signed(sample, max_distance).groupBy("signature").agg(needed).where("cells > 1"), "crowded")
+
+    tasks = fingerprints.count() // _FINGERPRINTS_PER_TASK + 1
+    in_cell = Window.partitionBy("signature", "cell")
     return (
-        lookup(signed, shared, "signature", "inner")
-        .groupBy("signature", F.pmod(F.xxhash64(fingerprint), "cells").alias("cell"))
-        .agg(F.collect_list(fingerprint).alias("members"))
+        lookup(_signed(fingerprints.repartition(tasks, "fingerprint"), max_distance), crowded, "signature", "left")
+        .withColumn("cell", F.coalesce(F.pmod(F.xxhash64("fingerprint"), "cells") + 1, F.lit(0)))
+        .withColumns({"size": F.count("*").over(in_cell), "bits": F.bit_or("bits").over(in_cell)})
+        .where(f"cell > 0 OR size > 1 AND bits = {_BOTH}")
+        .groupBy("signature", "cell", "bits")
+        .agg(F.collect_list("fingerprint").alias("members"))
     )
 
 
+def _signed(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Each `fingerprint` under each `signature`, with its `bits` under the wildcard.
+
+    Fingerprints that agree in a whole segment share all its signatures, and need to meet only under the first.
+    Under the others, only those need to meet that differ in the wildcard.
+    """
+    bits = F.when(F.col("leads"), _BOTH).when(F.bit_get("fingerprint", "wildcard") == 0, _ZERO).otherwise(_ONE)
+    signature = F.xxhash64("wildcard", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    variants = fingerprints.select("fingerprint", F.inline(_variants(max_distance)))
+    return variants.select("fingerprint", signature.alias("signature"), bits.alias("bits"))
+
+
 def _variants(max_distance: int) -> Column:
     """For each `wildcard` bit: the `mask` of the other bits of its segment, and whether it `leads` the segment."""
     segments = max_distance // 2 + 1
