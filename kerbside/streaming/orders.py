@@ -89,8 +89,9 @@ def stream_order_sla(
 
     def upsert(batch: DataFrame, notes: Notes) -> None:
         agreements = job.tables().sellers().select("seller_id", "slas")
-        orders = lookup(batch, agreements, "seller_id", "left")
-        job.table.upsert(orders.select("*", *default_slas.of_seller()).withColumns(sla_flags()), notes)
+        with staged(spark, batch) as arrived:
+            orders = lookup(arrived, agreements, "seller_id", "left")
+            job.table.upsert(orders.select("*", *default_slas.of_seller()).withColumns(sla_flags()), notes)
 
     return job.run(changed, upsert)
 

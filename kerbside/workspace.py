@@ -51,7 +51,7 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a stream's batch and only for the length of a block.
 
     A batch that is used twice would otherwise run the stream's stateful steps twice. It is read back in
-    `spark`, since the stream's own session plans without adaptive execution.
+    `spark`, since a stateful stream's own session plans without adaptive execution.
     """
     with scratch_scope():
         yield _through(scratch_folder(spark, "batch"), rows)
