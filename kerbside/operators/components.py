@@ -1,6 +1,10 @@
 """Connected components of a graph, and of the cells of a grid."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,9 @@ from kerbside.workspace import materialize
 # A tile is 2^8 cells on a side, so a task labels at most some 66,000 cells at a time.
 TILE_BITS = 8
 
+# A task contracts about this many edges at a time.
+EDGES_PER_PART = 2**20
+
 # A cell's number is its row times this plus its column, which orders cells by row and then by column.
 _ROW = 2**32
 _TOUCHING = [row * _ROW + column for row in (-1, 0, 1) for column in (-1, 0, 1)]
@@ -42,13 +49,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """From edges `node`, `other`: each `node` with the least node of its component as `root`, roots left out.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), until every component is a star. The passes grow with the logarithm of
-    a component's size, and each is stored, so lineage stays short.
+    MapReduce and Beyond" (2014), until every component is a star. The small-star step is taken for a whole
+    part of the nodes at once, by union-find, which leaves fewer passes to make. The passes grow with the
+    logarithm of a component's size, and each is stored, so lineage stays short.
+
+    An edge goes to the part of its greater end, so the root of a huge component is no crowded key.
     """
-    edges = _downhill(edges)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.withColumnRenamed("other", "root")
+    edges = edges.where("node != other").select(F.col("node").cast("bigint"), F.col("other").cast("bigint"))
+    stars = materialize(edges.mapInArrow(_contract_batches, edges.schema), "edges")
+    parts = max(stars.count() // EDGES_PER_PART, edges.sparkSession.sparkContext.defaultParallelism)
+    while not _are_stars(stars):
+        by_part = _large_star(stars).withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts))).groupBy("part")
+        stars = materialize(by_part.applyInArrow(_contract, edges.schema), "edges")
+    return stars.withColumnRenamed("other", "root").distinct()
+
+
+def least_linked(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links in ascending order, and the least node that each is connected to.
+
+    These stars connect what the links connect, with one row per node however many links there are.
+    """
+    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return nodes, nodes[roots]
 
 
 def _label_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -63,31 +92,25 @@ def _label_tile(tile: pd.DataFrame) -> pd.DataFrame:
     return tile[["cell_y", "cell_x"]].assign(label=tile["cell"].map(labels))
 
 
-def _downhill(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its greater to its lesser end."""
-    ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-    return edges.where("node != other").select(*ends).distinct()
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.union(edges.select("other", "node"))
+def _contract(edges: pa.Table) -> pa.Table:
+    """Stars in place of some edges, each leading from its greater to its lesser end."""
+    nodes, roots = least_linked(edges["node"].to_numpy(), edges["other"].to_numpy())
+    return pa.table({"node": nodes, "other": roots}).filter(nodes != roots)
 
 
-def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return lookup(edges, least, "node", "inner")
+def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _contract(pa.table(batch)).to_batches()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    greater = _with_least_neighbour(_both_ways(edges)).where("other > node")
-    return _downhill(greater.selectExpr("other AS node", "least AS other"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    return _downhill(_with_least_neighbour(edges).selectExpr("explode(array(node, other)) AS node", "least AS other"))
+    """Move the lesser end of each edge on to its own least neighbour."""
+    least = edges.groupBy("node").agg(F.min("other")).toDF("other", "least")
+    return lookup(edges, least, "other", "left").select("node", F.coalesce("least", "other").alias("other"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """No node has a lesser neighbour and another neighbour besides."""
-    neighbours = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("least"))
-    return neighbours.where("least < node AND degree > 1").isEmpty()
+    ends = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+    neighbours = ends.groupBy("node").agg(F.min("other").alias("least"), F.max("other").alias("greatest"))
+    return neighbours.where("least < node AND least < greatest").isEmpty()

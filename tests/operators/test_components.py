@@ -12,6 +12,14 @@ def test_a_long_chain_a_star_and_a_loop(spark):
     assert roots == dict.fromkeys(range(101, 164), 100) | dict.fromkeys([*range(301, 400), 500], 300) | {9: 8}
 
 
+def test_a_path_that_no_task_sees_much_of_takes_several_passes(spark, monkeypatch, configure, nothing_broadcast):
+    monkeypatch.setattr(components, "EDGES_PER_PART", 10)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    path = random.Random(3).sample(range(-150, 150), 300)
+    roots = connected_components(spark.createDataFrame(sorted(pairwise(path)), "node bigint, other bigint"))
+    assert sorted(roots.collect()) == [(node, -150) for node in range(-149, 150)]
+
+
 def test_areas_of_cells_equal_a_flood_fill_across_many_tiles(spark, monkeypatch):
     monkeypatch.setattr(components, "TILE_BITS", 3)
     cells = random.Random(2).sample(list(product(range(-20, 20), repeat=2)), 600)
