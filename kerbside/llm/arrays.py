@@ -65,19 +65,3 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One Arrow list per row of a matrix."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
-
-
-def least_linked(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of some links in ascending order, and the least node that each is connected to.
-
-    These stars connect what the links connect, with one row per node however many links there are.
-    """
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-        ends = roots[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return nodes, nodes[roots]

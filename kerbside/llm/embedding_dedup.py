@@ -19,9 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import from_bytes, least_linked, to_bytes, to_lists
+from kerbside.llm.arrays import from_bytes, to_bytes, to_lists
 from kerbside.llm.quantiser import Quantiser, fit_quantiser
-from kerbside.operators.components import connected_components
+from kerbside.operators.components import connected_components, least_linked
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import latest_per_key
 from kerbside.workspace import materialize

@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import bounded_slices, least_linked, offsets_of, ranges, row_sums
+from kerbside.llm.arrays import bounded_slices, offsets_of, ranges, row_sums
 from kerbside.llm.tables import row_key, unused_name
 from kerbside.llm.words import hash_strings, per_text, split_words
-from kerbside.operators.components import connected_components
+from kerbside.operators.components import connected_components, least_linked
 from kerbside.operators.joins import lookup
 from kerbside.operators.ranking import top_per_key
 from kerbside.workspace import materialize

@@ -6,10 +6,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as some
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import bounded_slices, least_linked, offsets_of, row_sums
+from kerbside.llm.arrays import bounded_slices, offsets_of, row_sums
 from kerbside.llm.ngram_counts import pack, unpack
 from kerbside.llm.spans import SPANS_TYPE, find_all, replace_spans
 from kerbside.llm.words import Words, split_runs, split_words
+from kerbside.operators.components import least_linked
 from tests.llm.corpus import documents, least_reachable, table, words_of
 
 quick = settings(deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
