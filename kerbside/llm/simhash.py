@@ -64,8 +64,8 @@ def drop_near_duplicates(
     """
     key = unused_name(documents, "row")
     firsts = _grouped(documents, shingle_words, max_distance).select(F.col("first").alias(key)).distinct()
-    packed = documents.select(row_key().alias(key), F.struct("*").alias("document"))
-    # The join shares the shuffle that removes repeats, after which no key has more than one row.
+    # With keys of exactly one type, the join shares the shuffle that removes repeats, so texts move only once.
+    packed = documents.select(row_key().cast(firsts.schema[key].dataType).alias(key), F.struct("*").alias("document"))
     return top_per_key(packed, [key], [F.lit(0)], 1).join(firsts, key, "left_semi").select("document.*")
 
 

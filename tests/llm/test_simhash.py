@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -9,6 +10,7 @@ from kerbside.llm.simhash import drop_near_duplicates, link_fingerprints, simhas
 from kerbside.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, least_reachable, prose, table, words_of
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import plan_of
 
 
 def fingerprint(text: str | None, size: int = 3) -> int:
@@ -56,6 +58,11 @@ def test_the_least_id_of_copies_and_near_copies_stays():
     assert rows_of(drop_near_duplicates(table("documents", rows)).select("doc_id")) == [(3,), (4,)]
 
 
+def test_texts_are_shuffled_once(nothing_broadcast):
+    plan = plan_of(drop_near_duplicates(documents(["one", "two"])))
+    assert len(re.findall(r"\) Exchange\nInput .*document#", plan)) == 1
+
+
 def test_an_empty_table(empty):
     assert simhash_groups(empty).isEmpty()
 
