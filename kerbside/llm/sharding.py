@@ -41,9 +41,10 @@ def assign_shards(
 def gather_shards(placed: DataFrame) -> DataFrame:
     """Bring each shard's rows together, in the order of their slots, which mixes the sources.
 
-    Adaptive execution cuts a large shard into several tasks, so no task has to hold a whole one.
+    Tasks get even ranges, so a large shard is spread over several and there are few more files than tasks. A slot
+    that one key has overfilled is cut up by the partitions that its rows come from.
     """
-    return placed.hint("rebalance", "shard").sortWithinPartitions("shard", "slot")
+    return placed.repartitionByRange("shard", "slot", F.spark_partition_id()).sortWithinPartitions("shard", "slot")
 
 
 def write_shards(placed: DataFrame, path: str) -> DataFrame:

@@ -1,9 +1,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbside.llm.queries import shard_placement
-from kerbside.llm.sharding import assign_shards, fill_table, write_shards
+from kerbside.llm.sharding import assign_shards, fill_table, gather_shards, write_shards
 from tests.llm.corpus import assert_native
 from tests.support.compare import rows_of
 from tests.support.plans import plan_of
@@ -33,6 +34,14 @@ def test_rows_go_to_the_owners_of_their_slots_evenly_and_without_a_shuffle(spark
     assert_native(placed)
 
 
+def test_a_key_with_a_third_of_the_rows_is_gathered_by_several_tasks(spark, configure):
+    configure("spark.sql.shuffle.partitions", 12)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    gathered = gather_shards(assign_shards(spark.range(0, 6000, 1, 20).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")))
+    tasks = Counter(row.task for row in gathered.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 6000 and max(tasks.values()) < 1000
+
+
 def test_odd_rows_come_back_from_their_shards(odd, tmp_path):
     placed = assign_shards(odd.withColumns({"shard": odd.text, "slot": odd.text}))
     stored = write_shards(placed, str(tmp_path / "shards"))
