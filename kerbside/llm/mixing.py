@@ -73,7 +73,7 @@ def mixture_report(documents: DataFrame, mixture: Mixture) -> DataFrame:
     """What `mix_sources` takes of each document, also of those that it leaves out.
 
     The columns are `doc_id`, its `size` in words, its source's `source_size` and `target`, the words `taken`,
-    the number of `copies`, `source` and `rate`. Repeats of a row are reported as one, with their copies added up.
+    the number of `copies`, `source` and `rate`. Each repeat of a row is reported on its own.
     """
     sized = _measured(documents)
     plans = _plans(sized, mixture)
@@ -115,8 +115,10 @@ def _document_hash() -> Column:
 
 
 def _measured(documents: DataFrame) -> DataFrame:
+    """The rows without their texts. `row` tells repeats apart and has no part in any draw."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")
-    return materialize(documents.select("doc_id", "source", size, _document_hash().alias("hash")), "sizes")
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(documents.select(row, "doc_id", "source", size, _document_hash().alias("hash")), "sizes")
 
 
 def _plans(sized: DataFrame, mixture: Mixture) -> DataFrame:

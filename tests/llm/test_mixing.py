@@ -46,6 +46,12 @@ def test_odd_rows(odd):
     assert [copies[doc_id] for doc_id in range(1, 7)] == [0, 3, 0, 3, 3, 9]
 
 
+def test_each_repeat_of_a_row_is_reported_on_its_own_and_within_the_ceiling():
+    corpus = table("documents", [(1, "two words", None, "small")] * 2 + [(2, "word " * 96, None, "large")])
+    report = mixture_report(corpus, MIXTURE).where("source = 'small'")
+    assert rows_of(report.select("doc_id", "size", "source_size", "target", "taken")) == [(1, 2, 4, 12.0, 6)] * 2
+
+
 def test_empty_tables(empty):
     assert mix_sources(empty, MIXTURE).isEmpty() and mixture_report(empty, MIXTURE).isEmpty()
 
