@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.operators.joins import KeySet, lookup
+from kerbside.operators import joins
+from kerbside.operators.joins import KeySet, lookup, sparse_lookup
 from tests.support.compare import rows_of
 from tests.support.plans import plan_of
 
@@ -24,6 +25,14 @@ def test_a_shuffled_lookup_equals_a_plain_join(skewed, names, nothing_broadcast,
     assert rows_of(lookup(skewed, names, "key", how)) == rows_of(skewed.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("filter_words", [1, joins._FILTER_WORDS])
+def test_a_sparse_lookup_equals_a_plain_join(skewed, names, nothing_broadcast, monkeypatch, how, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    narrower = names.withColumn("key", F.col("key").cast("int"))
+    assert rows_of(sparse_lookup(skewed, narrower, ["key"], how)) == rows_of(skewed.join(names, "key", how))
+
+
 def test_a_table_is_broadcast_only_within_the_size_limit(skewed, names, configure):
     assert "BroadcastExchange" in plan_of(lookup(skewed, names, "key", "left"))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
