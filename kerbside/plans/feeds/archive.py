@@ -1,5 +1,6 @@
 """Folding the many small extracts that polling leaves behind into one archive per feed."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from kerbside.sources.tables import Tables
 from kerbside.threads import side_by_side
 from kerbside.workspace import open_store
 
+# About this many rows are sorted by one task, which writes one file for each day among them.
+ROWS_PER_TASK = 500_000
+
 
 def archive_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add the extracts not yet archived to each feed's archive, and return the archives' size per feed and day.
@@ -30,33 +34,43 @@ def archive_feeds(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def _add_extracts(tables: Tables, archive: FeedArchive) -> None:
-    """The merged days are stored and noted before they replace the old ones, so a stop at any point loses none."""
+    """What the touched days hold is copied and noted before they are replaced, so a stop at any point loses none."""
     feed, archived = archive.feed, _settle(archive)
     arrivals = tables.arrivals(feed.table, archived)
     if arrivals.listing == archived:
         return
     new = arrivals.new().withColumn(STAMP_DATE, day_of(feed.stamp))
-    days = [day for (day,) in new.select(STAMP_DATE).distinct().collect()]
-    merged = new.unionByName(archive.read().where(F.col(STAMP_DATE).isin(days)))
+    new_rows = dict(new.groupBy(STAMP_DATE).count().collect())
     draft = archive.root.new_folder("days")
-    latest_per_key(merged, [feed.key, feed.stamp], [feed.stamp]).write.mode("append").parquet(draft.path)
-    archive.note({"archived": archived, "draft": draft.name, "drafted": arrivals.listing})
-    _settle(archive)
+    archive.read().where(F.col(STAMP_DATE).isin(list(new_rows))).write.mode("append").parquet(draft.path)
+    archive.note({"archived": archived, "draft": draft.name})
+    held = _read_draft(archive, draft.name)
+    _replace_days(archive, new.unionByName(held), sum(new_rows.values()) + held.count())
+    archive.note({"archived": arrivals.listing})
     draft.remove()
 
 
 def _settle(archive: FeedArchive) -> Listing | None:
-    """Put the days of a noted draft in place, and return the extracts that are then archived."""
+    """Put back the days that a stopped run was replacing, and return the extracts that are archived."""
     state = archive.state()
     if "draft" in state:
-        days = archive.root.spark.read.schema(archive.schema).parquet((archive.root / state["draft"]).path)
-        in_order = days.hint("rebalance", STAMP_DATE).sortWithinPartitions(STAMP_DATE, archive.feed.key)
-        write_partitions(in_order, archive.folder, [STAMP_DATE])
-        state = {"archived": state["drafted"]}
-        archive.note(state)
+        held = _read_draft(archive, state["draft"])
+        _replace_days(archive, held, held.count())
+        archive.note({"archived": state["archived"]})
     return Listing.from_json(state.get("archived"))
 
 
+def _read_draft(archive: FeedArchive, name: str) -> DataFrame:
+    return archive.root.spark.read.schema(archive.schema).parquet((archive.root / name).path)
+
+
+def _replace_days(archive: FeedArchive, rows: DataFrame, row_count: int) -> None:
+    """One shuffle and one sort serve to drop the repeats, to gather the days and to order their files by key."""
+    version = [STAMP_DATE, archive.feed.key, archive.feed.stamp]
+    in_ranges = rows.repartitionByRange(max(math.ceil(row_count / ROWS_PER_TASK), 1), *version)
+    write_partitions(latest_per_key(in_ranges, version, [archive.feed.stamp]), archive.folder, [STAMP_DATE])
+
+
 def _sizes(archive: FeedArchive) -> DataFrame:
     table, key, stamp = archive.feed
     days = archive.read().groupBy(F.lit(table).alias("feed"), STAMP_DATE)

@@ -34,7 +34,7 @@ class FeedArchive:
         return parsed(f"{SCHEMAS[self.feed.table]}, {STAMP_DATE} date")
 
     def state(self) -> dict[str, Any]:
-        """The listing of what is `archived`. While days are being replaced it also names their `draft`."""
+        """The listing of what is `archived`. While days are replaced, `draft` names a copy of their old rows."""
         stored = self.folder / _STATE_FILE
         return stored.read_json() if stored.exists() else {}
 

@@ -105,11 +105,14 @@ class Tables:
         listing = until or self.listing(name)
         return Arrivals(partial(self._read_parts, name), listing, since if listing.extends(since) else None)
 
+    def first_receipts(self, feed: Feed) -> DataFrame:
+        """The least `arrived_at` that was noted for each key and stamp of a feed."""
+        receipts = self.read("feed_arrivals").where(F.col("feed") == feed.table).withColumnRenamed("stamp", feed.stamp)
+        return receipts.groupBy(feed.key, feed.stamp).agg(F.min("arrived_at").alias("arrived_at"))
+
     def with_arrival(self, feed: Feed, versions: DataFrame) -> DataFrame:
         """Add `arrived_at`: when a version was first received, or its stamp if that was not noted."""
-        receipts = self.read("feed_arrivals").where(F.col("feed") == feed.table).withColumnRenamed("stamp", feed.stamp)
-        first = receipts.groupBy(feed.key, feed.stamp).agg(F.min("arrived_at").alias("arrived_at"))
-        received = lookup(versions, first, [feed.key, feed.stamp], "left")
+        received = lookup(versions, self.first_receipts(feed), [feed.key, feed.stamp], "left")
         return received.withColumn("arrived_at", F.coalesce("arrived_at", feed.stamp))
 
     def current_orders(self, ids: KeySet | None = None) -> DataFrame:
@@ -184,7 +187,7 @@ class Tables:
         """A feed's archive and the extracts after it; without an archive, or while it changes, all extracts."""
         archive = FeedArchive(SharedPath(self.spark, self._data_dir), feed)
         state = archive.state()
-        if state and "draft" not in state:
+        if state.get("archived") and "draft" not in state:
             archived = archive.read().drop(STAMP_DATE)
             if archive.state() == state:
                 return archived.unionByName(self.arrivals(feed.table, Listing.from_json(state["archived"])).new())

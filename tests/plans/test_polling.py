@@ -1,12 +1,14 @@
 """Polling by stamp, archiving its extracts, and the loop from the sources to the search index."""
 
 import json
+import re
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 import tests
 from kerbside import jobs
@@ -19,6 +21,7 @@ from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sources.schemas import ORDER_FEED
 from kerbside.sources.tables import Tables
 from tests.support.compare import rows_of
+from tests.support.plans import plan_of
 from tests.support.tables import at, order
 
 cloudpickle.register_pickle_by_value(tests)
@@ -96,6 +99,38 @@ def test_the_archive_holds_each_version_once_rewrites_only_touched_days_and_surv
     assert files_of(16) == untouched and len(files_of(15)) == 1
 
 
+def test_archived_rows_are_shuffled_and_sorted_once_and_a_busy_day_is_split(source, monkeypatch):
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def note_and_open(writer, rows):
+        plans.append(plan_of(rows))
+        open_writer(writer, rows)
+
+    source.add("delivery_orders", [order(key, at("09:00")) for key in range(30)] * 2)
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_and_open)
+    monkeypatch.setattr(archive, "ROWS_PER_TASK", 20)
+    assert rows_of(source.run(jobs.archive_feeds).select("versions", "records")) == [(30, 30)]
+    of_orders = "".join(plan for plan in plans if "order_status" in plan)
+    assert re.findall(r"^\(\d+\) (Exchange|Sort)$", of_orders, re.MULTILINE) == ["Exchange", "Sort"]
+    assert len(list(Path(source.store_dir).glob("feed_archive/delivery_orders.parquet/*/part-*"))) == 3
+
+
+def test_a_day_that_a_stop_left_incomplete_is_restored(source, monkeypatch):
+    write_partitions = archive.write_partitions
+
+    def write_one_row_and_stop(rows, *where):
+        write_partitions(rows.limit(1), *where)
+        raise OSError("stopped by the test")
+
+    source.add("delivery_orders", [order(key, at("09:00")) for key in (1, 2, 3)])
+    source.run(jobs.archive_feeds)
+    source.add("delivery_orders", [order(4, at("09:00"))])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(archive, "write_partitions", write_one_row_and_stop)
+        source.run(jobs.archive_feeds)
+    assert rows_of(source.run(jobs.archive_feeds).select("versions", "records")) == [(4, 4)]
+
+
 def test_a_cycle_reads_the_archive_instead_of_the_extracts_that_it_holds(spark, source, written_plans):
     source.add_one_of_each()
     source.add("delivery_orders", [order(1, at("10:00"))], subfolder="changes-0000000001")
