@@ -94,20 +94,23 @@ def _closest(origins: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.n
 def _candidates(searches: DataFrame, origin_id: str, targets: DataFrame, count: int, within_m: float) -> DataFrame:
     """Pair each origin with a few targets that include its nearest, by descending through ever finer cells.
 
-    Crowded places are divided further, so the pairs per origin stay few however dense the targets are.
+    Crowded places are divided further, so the pairs per origin stay few however dense the targets are. Each
+    level is stored, or one task would hold the sorts of all levels at once.
     """
     coded = targets.withColumns({"code": geohash(Point.of(), MAX_GEOHASH_LENGTH), **Point.of().in_space()})
     targets = materialize(coded.drop("place"), "targets")
     first, last = _geohash_lengths(targets)
-    coarsest = [row.cell for row in _boxes(targets, first).select("cell").collect()]
-    searches = searches.withColumns(Point.of("origin").in_space()).withColumn("cell", F.explode(F.lit(coarsest)))
-    searches = lookup(searches, _boxes(targets, first), "cell", "inner")
+    packed = F.collect_list("box").alias("boxes")
+    searches = searches.withColumns({**Point.of("origin").in_space(), "reach": F.lit(float(within_m))})
+    coarsest = searches.withColumn("boxes", _boxes(targets, first).agg(packed).scalar())
+    cells = materialize(_within_reach(coarsest, origin_id, count), "cells")
     for length in range(first, last):
-        parents = _promising(searches, origin_id, count, within_m).withColumnRenamed("cell", "parent")
-        subcells = _boxes(targets, length + 1).withColumn("parent", F.substring("cell", 1, length))
-        searches = lookup(parents, subcells, "parent", "inner")
-    members = targets.withColumn("cell", F.substring("code", 1, last)).drop(*AXES)
-    return lookup(_promising(searches, origin_id, count, within_m), members, "cell", "inner")
+        subcells = _boxes(targets, length + 1).groupBy(F.substring("box.cell", 1, length).alias("cell")).agg(packed)
+        finer = _within_reach(lookup(cells, subcells, "cell", "inner"), origin_id, count)
+        cells = materialize(_promising(finer, origin_id, count), "cells")
+    members = targets.withColumn("cell", F.substring("code", 1, last))
+    pairs = lookup(cells, members.withColumnsRenamed({axis: f"target_{axis}" for axis in AXES}), "cell", "inner")
+    return pairs.where(_is_in_reach(_length([F.col(f"target_{axis}") - F.col(axis) for axis in AXES])))
 
 
 def _geohash_lengths(targets: DataFrame) -> tuple[int, int]:
@@ -125,27 +128,51 @@ def _geohash_lengths(targets: DataFrame) -> tuple[int, int]:
 
 
 def _boxes(targets: DataFrame, length: int) -> DataFrame:
-    """Per cell, the number of its targets and the box in space around them."""
+    """Per cell, a `box` of its name, the number of its targets and their bounds in space."""
     lower = [F.min(axis).alias(f"min_{axis}") for axis in AXES]
     upper = [F.max(axis).alias(f"max_{axis}") for axis in AXES]
     cell = F.substring("code", 1, length).alias("cell")
-    return targets.groupBy(cell).agg(F.count("*").alias("targets"), *lower, *upper)
+    return targets.groupBy(cell).agg(F.count("*").alias("targets"), *lower, *upper).select(F.struct("*").alias("box"))
 
 
-def _promising(searches: DataFrame, origin_id: str, count: int, within_m: float) -> DataFrame:
-    """Drop each origin's cells that begin beyond a distance within which `count` targets are sure to lie."""
-    sides = [(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}")) for axis in AXES]
-    near = _length([F.greatest(*side, F.lit(0.0)) for side in sides])
-    far = _length([F.least(*side) for side in sides])
+def _within_reach(searches: DataFrame, origin_id: str, count: int) -> DataFrame:
+    """A row for each of a row's `boxes` that may hold one of the nearest targets. The others never become rows.
+
+    `reach` shrinks to a distance within which `count` targets are sure to lie.
+    """
+
+    def measured(box: Column) -> Column:
+        sides = [(box[f"min_{axis}"] - F.col(axis), F.col(axis) - box[f"max_{axis}"]) for axis in AXES]
+        near = _length([F.greatest(*side, F.lit(0.0)) for side in sides]).alias("near")
+        far = _length([F.least(*side) for side in sides]).alias("far")
+        return F.struct(far, near, box["targets"].alias("targets"), box["cell"].alias("cell"))
+
+    def per_target(box: Column) -> Column:
+        return F.array_repeat(box["far"], F.least(box["targets"], F.lit(count)).cast("int"))
+
+    sure = F.get(F.flatten(F.transform(F.slice("boxes", 1, count), per_target)), count - 1)
+    kept = F.filter("boxes", lambda box: _is_in_reach(box["near"]))
+    return (
+        searches.withColumn("boxes", F.sort_array(F.transform("boxes", measured)))
+        .withColumn("reach", F.least("reach", sure))
+        .select(origin_id, "origin", *AXES, "reach", F.inline(kept))
+    )
+
+
+def _promising(cells: DataFrame, origin_id: str, count: int) -> DataFrame:
+    """Shrink each origin's `reach` by what all its cells hold together, and drop those that begin beyond it."""
     origin = Window.partitionBy(origin_id)
     return (
-        searches.withColumns({"near": near, "far": far})
-        .withColumn("enough", F.sum("targets").over(origin.orderBy("far")) >= count)
-        .withColumn("sure", F.min(F.when(F.col("enough"), F.col("far"))).over(origin))
-        .where(F.col("near") <= F.least("sure", F.lit(within_m)) + _SLACK_M)
-        .select(origin_id, "origin", *AXES, "cell")
+        cells.withColumn("enough", F.sum("targets").over(origin.orderBy("far")) >= count)
+        .withColumn("reach", F.min(F.least("reach", F.when(F.col("enough"), F.col("far")))).over(origin))
+        .where(_is_in_reach(F.col("near")))
+        .select(origin_id, "origin", *AXES, "reach", "cell")
     )
 
 
+def _is_in_reach(metres: Column) -> Column:
+    return metres <= F.col("reach") + _SLACK_M
+
+
 def _length(components: list[Column]) -> Column:
     return F.sqrt(reduce(operator.add, [component * component for component in components]))

@@ -5,6 +5,7 @@ from kerbside.operators import nearest as module
 from kerbside.operators.nearest import nearest
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.geo import metres
+from tests.support.plans import plan_of
 
 # Towns far apart, one on the date line and one at the pole.
 TOWNS = np.array([(12.9, 77.6), (12.92, 77.63), (-33.9, 18.4), (-16.8, 180.0), (89.99, 0.0)])
@@ -42,3 +43,18 @@ def test_the_pairs_per_origin_stay_few_among_dense_targets(spark):
         "id AS outlet", "struct(12.89 + rand(3) / 30 AS latitude, 77.59 + rand(4) / 30 AS longitude) AS origin"
     )
     assert module._candidates(origins, "outlet", targets, 3, 3000).count() < 100 * 50
+
+
+def test_no_job_of_the_descent_sorts_more_than_one_level(spark, monkeypatch):
+    plans, materialize = [], module.materialize
+
+    def note_and_materialize(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(module, "materialize", note_and_materialize)
+    targets = spark.range(2000).selectExpr("id", "12 + pow(rand(1), 4) AS latitude", "77 + pow(rand(2), 4) longitude")
+    origins = spark.range(1).selectExpr("id AS outlet", "struct(12.1D AS latitude, 77.1D AS longitude) AS origin")
+    plans.append(plan_of(module._candidates(origins, "outlet", targets, 3, 3000)))
+    levels = [plan.count("[sum(targets") for plan in plans]
+    assert max(levels) == 1 < sum(levels)
