@@ -103,8 +103,11 @@ class KeyedTable:
             raise ForgottenChangesError(f"{self.layout.name} no longer knows all removals after commit {commit_number}")
         is_new = F.col(COMMIT) > commit_number
         parts = self._state["parts"]
-        ids = KeySet(self._scan(parts).where(is_new), self.layout.key[0]) if commit_number else None
-        return self._resolve(parts, ids).where(is_new)
+        newer = {name: row_count for name, row_count in parts.items() if _commit_of(name) > commit_number}
+        # Only a greater version lets an older row win over a new one.
+        if newer == parts or not self.layout.version:
+            return self._resolve(newer).where(is_new)
+        return self._resolve(parts, KeySet(self._scan(newer).where(is_new), self.layout.key[0])).where(is_new)
 
     def history(self, notes_schema: str) -> DataFrame:
         """The notes of all commits, one row each."""
@@ -222,6 +225,11 @@ def unused_folders(table_folder: SharedPath) -> list[str]:
     return [(rows / name).path for name in settled if name not in in_use]
 
 
+def _commit_of(part: str) -> int:
+    """The commit that added a row folder. None of its rows is newer."""
+    return int(part.partition("/commit=")[2] or part.partition("-")[0])
+
+
 def _commit_name(number: int) -> str:
     return f"commits/{number:010d}"
 

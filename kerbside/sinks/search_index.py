@@ -2,15 +2,15 @@
 
 import json
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from http import HTTPStatus
-from itertools import batched
+from itertools import batched, islice
 from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegralType, StructType
 
@@ -20,14 +20,15 @@ from kerbside.sinks.documents import field_kind
 Transport = Callable[[str, str, str], tuple[int, str]]
 
 RECEIPT_SCHEMA = "doc_id string, version bigint, status int, attempts int"
+_RECEIPT = pa.struct({"doc_id": pa.string(), "version": pa.int64(), "status": pa.int32(), "attempts": pa.int32()})
 
-_WORTH_RETRYING = (
+_WORTH_RETRYING = {
     HTTPStatus.REQUEST_TIMEOUT,
     HTTPStatus.TOO_MANY_REQUESTS,
     HTTPStatus.BAD_GATEWAY,
     HTTPStatus.SERVICE_UNAVAILABLE,
     HTTPStatus.GATEWAY_TIMEOUT,
-)
+}
 
 
 class PublishError(RuntimeError):
@@ -87,36 +88,63 @@ class SearchIndex:
         store, such as one that has been rebuilt since; that raises.
         """
 
-        def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                for chunk in batched(frame.itertuples(index=False), self.documents_per_request):
-                    yield pd.DataFrame(self.send(list(chunk)))
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for receipts in self._deliver(row for batch in batches for row in _documents_in(batch)):
+                yield pa.RecordBatch.from_struct_array(pa.array(receipts, _RECEIPT))
 
-        return documents.select(*Document._fields).mapInPandas(send, RECEIPT_SCHEMA)
+        return documents.select(*Document._fields).mapInArrow(send, RECEIPT_SCHEMA)
 
     def send(self, pending: list[Document]) -> list[tuple]:
-        """Send documents in one request, and again those that the index was too busy for."""
-        receipts = []
-        for attempt in self._attempts():
-            status, answer = self._request("POST", f"{self.name}/_bulk", "".join(map(_bulk_lines, pending)))
-            if status == HTTPStatus.OK:
-                results = [result for item in json.loads(answer)["items"] for result in item.values()]
-            else:
-                results = [{"status": status, "error": answer}] * len(pending)
-            sent, pending = pending, []
-            for row, result in zip(sent, results, strict=True):
-                if result["status"] in _WORTH_RETRYING:
-                    pending.append(row)
-                elif result["status"] == HTTPStatus.CONFLICT:
-                    raise PublishError(f"{self.name} is ahead of the store at {row.doc_id}; publish to a new index")
-                elif "error" not in result:
-                    receipts.append((row.doc_id, row.version, result["status"], attempt))
-                else:
-                    raise PublishError(f"{self.name} refused document {row.doc_id}: {result['error']}")
+        """Send documents, and again those that the index was too busy for."""
+        return [receipt for receipts in self._deliver(pending) for receipt in receipts]
+
+    def _deliver(self, documents: Iterable[Document]) -> Iterator[list[tuple]]:
+        """The receipts of each request.
+
+        Documents that are turned away wait until they fill a request, so that a few do not hold up all others.
+        Nothing new is sent from then until the index has taken them.
+        """
+        waiting: list[Document] = []
+        for chunk in batched(documents, self.documents_per_request):
+            receipts, turned_away = self._post(chunk, attempt=1)
+            yield receipts
+            waiting += turned_away
+            if len(waiting) >= self.documents_per_request:
+                yield from self._retry(waiting)
+                waiting = []
+        if waiting:
+            yield from self._retry(waiting)
+
+    def _retry(self, pending: list[Document]) -> Iterator[list[tuple]]:
+        for attempt in islice(self._attempts(), 1, None):
+            due, pending = pending, []
+            for chunk in batched(due, self.documents_per_request):
+                receipts, turned_away = self._post(chunk, attempt)
+                yield receipts
+                pending += turned_away
             if not pending:
-                return receipts
+                return
         raise PublishError(f"{self.name} did not take {len(pending)} documents in {self.retries + 1} attempts")
 
+    def _post(self, sent: Sequence[Document], attempt: int) -> tuple[list[tuple], list[Document]]:
+        """The receipts of one request, and the documents that the index was too busy for."""
+        status, answer = self._request("POST", f"{self.name}/_bulk", "".join(map(_bulk_lines, sent)))
+        if status == HTTPStatus.OK:
+            results = [result for item in json.loads(answer)["items"] for result in item.values()]
+        else:
+            results = [{"status": status, "error": answer}] * len(sent)
+        receipts, turned_away = [], []
+        for row, result in zip(sent, results, strict=True):
+            if result["status"] in _WORTH_RETRYING:
+                turned_away.append(row)
+            elif result["status"] == HTTPStatus.CONFLICT:
+                raise PublishError(f"{self.name} is ahead of the store at {row.doc_id}; publish to a new index")
+            elif "error" not in result:
+                receipts.append((row.doc_id, row.version, result["status"], attempt))
+            else:
+                raise PublishError(f"{self.name} refused document {row.doc_id}: {result['error']}")
+        return receipts, turned_away
+
     def _put(self, path: str, body: dict) -> tuple[int, str]:
         for _ in self._attempts():
             status, answer = self._request("PUT", path, json.dumps(body))
@@ -137,11 +165,15 @@ class SearchIndex:
             yield retry + 2
 
 
+def _documents_in(batch: pa.RecordBatch) -> Iterator[Document]:
+    return map(Document, *[column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns])
+
+
 def _bulk_lines(row: Document) -> str:
-    target = {"_id": row.doc_id, "version": row.version, "version_type": "external_gte"}
-    if pd.isna(row.document):
-        return f"{json.dumps({'delete': target})}\n"
-    return f"{json.dumps({'index': target})}\n{row.document}\n"
+    target = f'{{"_id": {json.dumps(row.doc_id)}, "version": {row.version}, "version_type": "external_gte"}}'
+    if row.document is None:
+        return f'{{"delete": {target}}}\n'
+    return f'{{"index": {target}}}\n{row.document}\n'
 
 
 def _field_type(data_type: DataType) -> str:

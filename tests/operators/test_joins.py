@@ -70,3 +70,11 @@ def test_a_key_set_cuts_rows_down_and_hands_its_range_to_the_scan(spark, skewed,
 def test_an_empty_key_set_reads_nothing(skewed):
     kept = KeySet(skewed.where("key < 0"), "key").restrict(skewed)
     assert "Range" not in plan_of(kept)
+
+
+def test_a_key_set_too_large_to_broadcast_thins_the_rows_before_their_shuffle(skewed, names, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 100)
+    some = names.where("key % 2 = 0")
+    restricted = KeySet(some, "key").restrict(skewed)
+    assert "bit_or" in plan_of(restricted)
+    assert rows_of(restricted) == rows_of(skewed.join(some, "key", "left_semi"))

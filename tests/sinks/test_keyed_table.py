@@ -74,6 +74,16 @@ def test_old_removals_are_forgotten_when_the_whole_table_is_folded(store, rows,
         table.changes_since(1)
 
 
+def test_changes_are_read_from_the_newer_folders_only(store, rows):
+    table = KeyedTable(store, PLAIN)
+    table.upsert(rows((1, 0, "old"), (2, 0, "old")))
+    old_files = set(table.read().inputFiles())
+    table.upsert_in_steps(rows((1, 0, "new"), (3, 1, "newest")), F.col("stamp"), [(1, {}), (1, {})])
+    assert rows_of(table.changes_since(1)) == [(1, 0, "new", 2, True), (3, 1, "newest", 3, True)]
+    assert rows_of(table.changes_since(2)) == [(3, 1, "newest", 3, True)]
+    assert old_files.isdisjoint(table.changes_since(1).inputFiles())
+
+
 def test_a_reader_keeps_the_state_that_it_opened(store, rows):
     table = KeyedTable(store, PLAIN)
     table.upsert(rows((1, 1, "before")))

@@ -5,6 +5,7 @@ import json
 from dataclasses import dataclass
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 from urllib import request
 from urllib.error import HTTPError
 
@@ -17,9 +18,10 @@ import tests
 from kerbside.files import SharedPath
 from kerbside.functions.geo import GEO_POINT
 from kerbside.jobs import publish_board
+from kerbside.sinks import search_index
 from kerbside.sinks.keyed_table import KeyedTable, Layout
 from kerbside.sinks.publishing import publish_changes
-from kerbside.sinks.search_index import HttpTransport, PublishError, SearchIndex
+from kerbside.sinks.search_index import Document, HttpTransport, PublishError, SearchIndex
 from tests.support.compare import rows_of
 
 cloudpickle.register_pickle_by_value(tests)
@@ -113,6 +115,26 @@ def test_timeouts_and_overload_are_retried(publish):
     assert [attempts for *_, attempts in receipts] == [2, 3]
 
 
+def test_a_document_that_is_turned_away_does_not_hold_up_the_next_requests(spark, service):
+    rows = [(str(key), 1, json.dumps({"note": "fine" if key else "busy"})) for key in range(6)]
+    documents = spark.createDataFrame(rows, Document._fields).coalesce(1)
+    receipts = SearchIndex("map", service, documents_per_request=2).publish(documents).collect()
+    assert [(row.doc_id, row.attempts) for row in receipts] == [*[(doc_id, 1) for doc_id in "12345"], ("0", 2)]
+
+
+def test_an_overloaded_index_gets_nothing_new_until_it_has_recovered(monkeypatch):
+    events = []
+
+    def recovering(method, path, body):
+        ids = [json.loads(line)["delete"]["_id"] for line in body.splitlines()]
+        events.append("".join(ids))
+        return 429 if len(events) < 4 else 200, json.dumps({"items": [{"delete": {"status": 200}}] * len(ids)})
+
+    monkeypatch.setattr(search_index, "time", SimpleNamespace(sleep=events.append))
+    SearchIndex("map", recovering, documents_per_request=2).send([Document(doc_id, 1, None) for doc_id in 'ab"d'])
+    assert events == ["ab", 0.1, "ab", 0.2, "ab", '"d']
+
+
 def test_after_a_refusal_the_same_rows_are_sent_again(publish):
     with pytest.raises(PySparkException, match="refused document 2_2025-03-17: unreadable"):
         publish((1, DAY, "fine", None, None), (2, DAY, "bad", None, None))
