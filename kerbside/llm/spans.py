@@ -38,24 +38,14 @@ def find_all(text: Column, pattern: str) -> Column:
     )
 
 
-def find_at(text: Column, pattern: str, places: Column) -> Column:
-    """The `start` and `end` of some of the matches of `find_all`, by their ascending places, counted from 0."""
+def cut_up(text: Column, pattern: str) -> Column:
+    """Each `passage` with its `end`, for a pattern whose matches follow one another without a gap."""
 
-    def locate(matches: Column, widths: Column, bounds: Column) -> Column:
-        def since_previous(place: Column, index: Column) -> Column:
-            return F.aggregate(F.slice(widths, bounds[index] + 2, place - bounds[index]), F.lit(0), lambda a, b: a + b)
+    def locate(passages: Column) -> Column:
+        ends = running(F.transform(passages, lambda passage: F.length(passage)), operator.add)
+        return F.zip_with(passages, ends, lambda passage, end: F.struct(passage.alias("passage"), end.alias("end")))
 
-        def as_span(place: Column, end: Column) -> Column:
-            return F.struct((end - F.length(matches[place])).alias("start"), end.alias("end"))
-
-        return F.zip_with(places, running(F.transform(places, since_previous), operator.add), as_span)
-
-    def measure(matches: Column) -> Column:
-        with_gaps = F.zip_with(F.split(text, pattern), matches, lambda gap, found: F.length(gap) + F.length(found))
-        previous = F.array_prepend(places, -1)
-        return once(with_gaps, lambda widths: once(previous, lambda bounds: locate(matches, widths, bounds)))
-
-    return once(F.regexp_extract_all(text, F.lit(pattern), 0), measure)
+    return once(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

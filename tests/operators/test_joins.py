@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.operators import joins
-from kerbside.operators.joins import KeySet, lookup, sparse_lookup
+from kerbside.operators.joins import KeySet, likely_matches, lookup, sparse_lookup
 from tests.support.compare import rows_of
 from tests.support.plans import plan_of
 
@@ -33,6 +33,13 @@ def test_a_sparse_lookup_equals_a_plain_join(skewed, names, nothing_broadcast, m
     assert rows_of(sparse_lookup(skewed, narrower, ["key"], how)) == rows_of(skewed.join(names, "key", how))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 * 2**20])
+def test_likely_matches_in_a_small_table_are_exactly_the_rows_that_match(skewed, names, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    found = likely_matches(skewed, names.union(names), ["key"])
+    assert rows_of(found.select(*skewed.columns)) == rows_of(skewed.where("key < 25"))
+
+
 def test_a_table_is_broadcast_only_within_the_size_limit(skewed, names, configure):
     assert "BroadcastExchange" in plan_of(lookup(skewed, names, "key", "left"))
     configure("spark.sql.autoBroadcastJoinThreshold", 100)
