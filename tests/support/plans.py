@@ -3,12 +3,16 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+# All threads share one standard output, so only one may redirect it at a time.
+_STDOUT_LOCK = Lock()
+
 
 def plan_of(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
 
