@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.clock import CYCLE_INTERVAL, parse_time
 from kerbside.functions.times import changed_since, moment
 from kerbside.operators.joins import KeySet
+from kerbside.plans.boards.shared_scans import SharedScans
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable, Layout
 from kerbside.sources.arrivals import Listing
@@ -58,6 +59,8 @@ class Cycle:
         self._positions = {table: parse_time(stamp) for table, stamp in notes.get("positions", {}).items()}
         self._read = {table: Listing.from_json(listing) for table, listing in notes.get("read", {}).items()}
         self.takes_everything = not notes and first_position is None
+        self._shared = SharedScans.current()
+        self._is_empty = bool(board.feeds)
         self._changes = {feed: self._pull(feed) for feed in board.feeds}
 
     def stored(self, ids: KeySet | None = None) -> DataFrame:
@@ -81,6 +84,16 @@ class Cycle:
         (key,) = self._board.key
         return KeySet(reduce(DataFrame.union, [rows.select(key) for rows in (*self._changes.values(), *also)]), key)
 
+    def pings(self, since: datetime | None = None, day: date | None = None) -> DataFrame:
+        """Timed pings that include each rider's latest `since` a time, and the last received of a day or of today.
+
+        A board on its own gets them all, as does an empty cycle, whose plan reads nothing. Boards that are
+        refreshed together get just these few, for which each file is read once.
+        """
+        if self._shared is None or self._is_empty:
+            return self._tables.timed_pings()
+        return self._shared.last_pings(self._board.name, self._tables, day or self._now.date(), since)
+
     def publish(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Commit the rows together with the positions, leave a heartbeat and return the whole board.
 
@@ -101,4 +114,5 @@ class Cycle:
             rows = rows.unionByName(arrivals.earlier().where(stamp >= moment(position)))
         count, newest = rows.agg(F.count("*"), F.max(F.when(stamp <= moment(self._now), stamp))).first()
         self._positions[feed.table] = max(filter(None, [position, newest]), default=None)
+        self._is_empty &= not count
         return rows if count else rows.where(F.lit(False))

@@ -68,7 +68,7 @@ def order_fact_board(
     )
     riders = tables.riders().select("rider_id", "rider_name", "allotted_phone", *RIDER_CODES)
     outlets = tables.sellers().drop("slas", "address")
-    located_riders = riders.join(_positions_since(tables, now - freshness), "rider_id", "left")
+    located_riders = riders.join(_positions_since(cycle, now - freshness), "rider_id", "left")
     # The version to show is chosen on four narrow columns, so that the other wide ones meet none of the joins.
     shown_versions = (
         cycle.changes(ORDER_FEED)
@@ -95,9 +95,9 @@ def order_fact_board(
     return cycle.publish(orders.withColumns(shown | label_columns(*ORDER_CODES, *SELLER_CODES, *RIDER_CODES)))
 
 
-def _positions_since(tables: Tables, earliest: datetime) -> DataFrame:
+def _positions_since(cycle: Cycle, earliest: datetime) -> DataFrame:
     """The latest position of each rider who has reported since `earliest`. Older pings are not even read."""
-    fresh = tables.timed_pings().where(F.col("update_timestamp") >= moment(earliest))
+    fresh = cycle.pings(earliest).where(F.col("update_timestamp") >= moment(earliest))
     return latest_per_key(fresh, ["rider_id"], ["update_timestamp", "location_id"]).select(
         "rider_id",
         F.col("update_timestamp").alias("ping_time"),

@@ -29,6 +29,7 @@ from kerbside.plans.boards import (
     verifications,
 )
 from kerbside.plans.boards.cycle import Board
+from kerbside.plans.boards.shared_scans import SharedScans
 from kerbside.sinks.heartbeats import Heartbeats
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sinks.publishing import publish_changes, publish_heartbeat
@@ -83,8 +84,6 @@ def refresh_all_boards(
     """
     chosen = [BOARDS[name] for name in dict.fromkeys(boards)]
     store, stop = open_store(spark, store_dir), Event()
-    refresher = Refresher(store, data_dir, locations_dir, first_position, now if look_back else None, index)
-    refresher.check_sources(chosen)
 
     def keep_fresh(board: Board) -> Exception | None:
         for cycle_time in cycle_times(now, interval or board.interval, cycles, stop):
@@ -92,7 +91,9 @@ def refresh_all_boards(
         return failure
 
     in_thread = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(BOARDS)) as pool:
+    with scratch_scope(), ThreadPoolExecutor(len(BOARDS)) as pool:
+        refresher = Refresher(store, data_dir, locations_dir, first_position, now if look_back else None, index)
+        refresher.check_sources(chosen)
         try:
             running = [pool.submit(in_thread(keep_fresh), board) for board in chosen]
             failures = [failure for outcome in running if (failure := outcome.result())]
@@ -119,6 +120,10 @@ class Refresher:
     look_back_from: datetime | None = None
     index: Transport | None = None
     _sound_sources: set[str] = field(default_factory=set, init=False)
+    _shared: SharedScans = field(init=False)
+
+    def __post_init__(self) -> None:
+        self._shared = SharedScans(self.store.spark)
 
     def check_sources(self, boards: Iterable[Board]) -> None:
         """Check the boards' sources once for all. One that is not as declared fails the attempts that need it."""
@@ -132,7 +137,7 @@ class Refresher:
     def attempt(self, board: Board, cycle_time: datetime) -> Exception | None:
         """Run one cycle of a board and return its failure, if any. A committed cycle is only reported again."""
         try:
-            with scratch_scope():
+            with scratch_scope(), self._shared.used_by(board.name):
                 self._refresh(board, cycle_time)
                 if self.index:
                     table = KeyedTable(self.store, board)

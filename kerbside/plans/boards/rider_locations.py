@@ -53,8 +53,10 @@ def rider_location_board(
 def _latest_pings(cycle: Cycle) -> DataFrame:
     """Each rider's latest ping. The board stands for the files that earlier cycles have read."""
     arrivals = cycle.take("rider_locations")
-    pings = arrivals.new().where(is_timed_ping())
-    if not arrivals.from_start:
+    if arrivals.from_start:
+        pings = cycle.pings()
+    else:
+        pings = arrivals.new().where(is_timed_ping())
         pings = pings.union(cycle.stored().select(*pings.columns))
     return latest_per_key(pings, ["rider_id"], ["update_timestamp", "location_id"])
 

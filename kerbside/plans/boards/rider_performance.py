@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.clock import AS_OF
+from kerbside.clock import AS_OF, midnight
 from kerbside.functions.codes import label, label_columns
 from kerbside.functions.geo import COORDINATES, GEO_POINT, Point, distance_m
 from kerbside.functions.riders import (
@@ -71,6 +71,7 @@ def rider_performance_board(
     """
     day = day or now.date()
     tables = Tables(spark, data_dir, rider_locations=locations_dir)
+    cycle = Cycle(BOARD, tables, store_dir, now)
     orders = tables.current_orders_on("scheduled_time", day, day)
     riders = (
         tables.riders()
@@ -80,7 +81,7 @@ def rider_performance_board(
         .join(orders.groupBy("rider_id").agg(*workload()), "rider_id", "left")
         .join(_attendance(tables, day), "rider_id", "left")
         .join(_open_sessions(tables, day), "rider_id", "left")
-        .join(_last_received_pings(tables, day), "rider_id", "left")
+        .join(_last_received_pings(cycle, day), "rider_id", "left")
         .fillna({"order_count": 0, "cancelled_orders": 0, "session_state": "Session_OFF"})
     )
     ping = Point(F.col("ping_latitude"), F.col("ping_longitude"))
@@ -94,7 +95,7 @@ def rider_performance_board(
         "curr_time": moment(now),
     }
     rows = riders.withColumns(shown | label_columns("shift_type"))
-    cycle, in_city = Cycle(BOARD, tables, store_dir, now), F.lower("city") == city.lower()
+    in_city = F.lower("city") == city.lower()
     return cycle.publish(rows, replacing=cycle.stored().where(in_city)).where(in_city).drop(*MAP_COLUMNS)
 
 
@@ -115,7 +116,7 @@ def _open_sessions(tables: Tables, day: date) -> DataFrame:
     return running.select("rider_id").distinct().withColumn("session_state", F.lit("Session_ON"))
 
 
-def _last_received_pings(tables: Tables, day: date) -> DataFrame:
-    pings = tables.timed_pings().where(on_day("update_timestamp", day))
+def _last_received_pings(cycle: Cycle, day: date) -> DataFrame:
+    pings = cycle.pings(midnight(day), day).where(on_day("update_timestamp", day))
     position = [nan_to_null(name).alias(f"ping_{name}") for name in COORDINATES]
     return latest_per_key(pings, ["rider_id"], ["location_id"]).select("rider_id", *position)
