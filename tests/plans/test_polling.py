@@ -20,7 +20,7 @@ from kerbside.plans.feeds.replay import replayed_board
 from kerbside.sinks.keyed_table import KeyedTable
 from kerbside.sources.schemas import ORDER_FEED
 from kerbside.sources.tables import Tables
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
 from tests.support.tables import at, order
 
@@ -79,6 +79,32 @@ def test_a_position_on_the_stamp_misses_what_arrives_after_a_newer_version(sourc
     assert [row.verdict for row in slower.orderBy("record_id").collect()] == ["absent", "current", "current", "current"]
 
 
+def test_the_replay_shuffles_whole_rows_once_and_joins_no_receipts_to_them(source, nothing_broadcast, written_plans):
+    source.add("delivery_orders", [order(1, at("09:00")), order(1, at("09:05"))])
+    records = source.run(jobs.board_after_cycles)
+    (plan,) = written_plans["replayed_delivery_orders"]
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan, re.MULTILINE)
+    assert sum("locality" in columns for columns in shuffled) == 1
+    assert "feed_arrivals" not in plan + plan_of(records)
+
+
+@pytest.mark.parametrize("first_position", [None, at("08:00")])
+def test_the_replay_stores_repeats_once_and_keeps_versions_without_key_or_stamp(source, first_position):
+    unstamped = [order(key, at("09:00"), order_status=4) | {"last_updated": None} for key in (1, 2)]
+    stamped = [order(1, at("09:00"), locality="Quay"), order(None, at("09:01")), order(None, at("09:02:30"))]
+    source.add("delivery_orders", (unstamped + stamped) * 2)
+    records = source.run(jobs.board_after_cycles, first_position=first_position)
+    assert set(rows_of(records.drop("feed"))) == {
+        (None, None, None, None, at("09:02:30"), 1, 0, "absent"),
+        (1, at("09:00"), 1, at("09:00"), at("09:00"), 1, 0, "current"),
+        (2, None, None if first_position else 4, None, None, None, 0, "absent"),
+    }
+    board = KeyedTable(source.store, replayed_board(ORDER_FEED)).read()
+    expected = [(None, at("09:02:30"), None, at("09:03")), (1, at("09:00"), "Quay", at("09:00"))]
+    expected += [] if first_position else [(2, None, None, None)]
+    assert_same_rows(rows_of(board.select("order_id", "last_updated", "locality", "stored_at")), expected)
+
+
 def test_the_archive_holds_each_version_once_rewrites_only_touched_days_and_survives_a_stop(source, monkeypatch):
     def files_of(day: int) -> list[Path]:
         folder = Path(source.store_dir, "feed_archive/delivery_orders.parquet", f"stamp_date=2025-03-{day}")
