refresh_all_boards: work out each result from the order feed only once

Symptom: One refresh over 0.12 GB of sources read 22.0 M rows.
Evidence: Six boards each scanned the 0.79 M order versions for the same count and newest stamp, and the performance board searched the feed twice for the same orders of the day.
Fix: Boards that ask the same of the same files share one answer, and the day's orders are stored once in five columns for both of their counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 965 s, shuffle 2.99 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3237 -> 2934 s, shuffle 23.45 -> 23.48 GB, spill 0.26 -> 0.30 GB, read 26.81 -> 18.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 1376 -> 1678 MB; with hot keys, at 1 GB of input CPU 934 -> 717 s, shuffle 2.50 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -112,7 +112,11 @@ class Cycle:
             rows = rows.where(changed_since(stamp, self._first_position, self._board.inclusive))
         elif self._board.inclusive and position:
             rows = rows.unionByName(arrivals.earlier().where(stamp >= moment(position)))
-        count, newest = rows.agg(F.count("*"), F.max(F.when(stamp <= moment(self._now), stamp))).first()
+        summary = rows.agg(F.count("*"), F.max(F.when(stamp <= moment(self._now), stamp)))
+        if self._shared:
+            count, newest = self._shared.summary(self._board.name, feed.table, arrivals.listing, summary)
+        else:
+            count, newest = summary.first()
         self._positions[feed.table] = max(filter(None, [position, newest]), default=None)
         self._is_empty &= not count
         return rows if count else rows.where(F.lit(False))

@@ -24,6 +24,7 @@ from kerbside.operators.ranking import latest_per_key
 from kerbside.plans.boards.cycle import Board, Cycle
 from kerbside.plans.riders.productivity import productivity
 from kerbside.sources.tables import Tables
+from kerbside.workspace import materialize
 
 # Stored for the map and to tell how old a row is, beside the columns of the report.
 MAP_COLUMNS = ("rider_location", "cluster_location", "board_date", "curr_time")
@@ -73,6 +74,8 @@ def rider_performance_board(
     tables = Tables(spark, data_dir, rider_locations=locations_dir)
     cycle = Cycle(BOARD, tables, store_dir, now)
     orders = tables.current_orders_on("scheduled_time", day, day)
+    # They are counted by rider and by cluster, each of which would search the whole feed for them again.
+    orders = materialize(orders.select("rider_id", "cluster_id", "seller_id", "order_status", "order_source"), "orders")
     riders = (
         tables.riders()
         .where(is_active_person())

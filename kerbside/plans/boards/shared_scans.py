@@ -9,7 +9,7 @@ from datetime import date, datetime
 from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.clock import midnight
@@ -17,12 +17,19 @@ from kerbside.files import OwnFolder
 from kerbside.functions.riders import is_timed_ping
 from kerbside.functions.times import changed_since, on_day
 from kerbside.sources.arrivals import Listing
+from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.tables import Tables
 from kerbside.workspace import scratch_folder
 
 _in_use: ContextVar[SharedScans | None] = ContextVar("shared_scans", default=None)
 
 
+class _Summary(NamedTuple):
+    listing: Listing
+    query: DataFrame
+    row: Row
+
+
 class _LastPings(NamedTuple):
     """What `_last_pings` keeps for a `day` of the pings in a `listing`: of all, or of those `since` a time."""
 
@@ -47,6 +54,8 @@ class SharedScans:
         self._pings_lock = Lock()
         self._pings: _LastPings | None = None
         self._read_by: dict[str, OwnFolder] = {}
+        self._summary_locks = {table: Lock() for table in SCHEMAS}
+        self._summaries: dict[str, dict[str, _Summary]] = {table: {} for table in SCHEMAS}
 
     @staticmethod
     def current() -> SharedScans | None:
@@ -64,6 +73,14 @@ class SharedScans:
                 with self._pings_lock:
                     self._remove_if_unused(self._read_by.pop(board))
 
+    def summary(self, board: str, table: str, listing: Listing, query: DataFrame) -> Row:
+        """The one row of a query over a table. It is not run if a board has just asked the same of the same files."""
+        with self._summary_locks[table]:
+            asked = self._summaries[table]
+            same = (last.row for last in asked.values() if last.listing == listing and last.query.sameSemantics(query))
+            asked[board] = _Summary(listing, query, next(same, None) or query.first())
+            return asked[board].row
+
     def last_pings(self, board: str, tables: Tables, day: date, since: datetime | None) -> DataFrame:
         """At most two pings per rider, as `Cycle.pings` describes. They can be read until the board's cycle ends."""
         with self._pings_lock:

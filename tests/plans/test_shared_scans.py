@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from kerbside import jobs
 from kerbside.plans.boards.refresh import BOARD_JOBS, BOARDS, Refresher
+from kerbside.sinks.keyed_table import KeyedTable
 from tests.support.compare import rows_of
 from tests.support.tables import at, order, ping
 
@@ -32,6 +33,10 @@ def refresh(refresher: Refresher, boards: list[str], now: datetime) -> None:
     assert [refresher.attempt(BOARDS[name], now) for name in boards] == [None] * len(boards)
 
 
+def positions(source, boards: list[str]) -> list[str | None]:
+    return [KeyedTable(source.store, BOARDS[name]).notes["positions"]["delivery_orders"] for name in boards]
+
+
 def test_old_pings_are_read_once_for_all_boards_and_cycles_and_only_the_newest_result_stays(spark, source, files_read):
     def kept() -> set[Path]:
         return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("kerbside-pings-*/*"))
@@ -76,3 +81,36 @@ def test_shared_pings_give_the_same_boards_with_odd_late_and_cleared_rows_and_ov
             BOARD_JOBS[name](spark, source.data_dir, alone, now=now)
             expected = rows_of(jobs.read_board(spark, alone, board=name))
             assert expected and rows_of(jobs.read_board(spark, source.store_dir, board=name)) == expected, (name, now)
+
+
+def test_boards_on_one_feed_find_their_new_position_in_one_scan(spark, source, monkeypatch):
+    frame, scanned = type(spark.range(0)), []
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda rows: scanned.append(rows.inputFiles()) or first(rows))
+    boards = ["slot_board", "clean_order_board", "geo_exception_board"]
+    source.add("delivery_orders", [order(1, at("09:00"))])
+    source.run(jobs.refresh_all_boards, boards=boards)
+    assert len(scanned) == 1
+    assert positions(source, boards) == ["2025-03-17T09:00:00"] * 3
+
+
+def test_a_board_that_takes_other_rows_or_newer_files_gets_a_position_of_its_own(source):
+    boards = ["clean_order_board", "slot_board", "geo_exception_board"]
+    source.add_one_of_each(chain_id=85)
+    booked, unstamped = order(1, at("09:00"), awb="scheduled"), order(2, at("09:00")) | {"last_updated": None}
+    source.add("delivery_orders", [booked, booked, unstamped])
+    refresher = Refresher(source.store, source.data_dir, first_position=at("09:00"))
+    refresh(refresher, boards[:2], at("10:00"))
+    source.add("delivery_orders", [order(3, at("09:30")), order(4, at("23:00"))])
+    refresh(refresher, boards[2:], at("10:00"))
+    assert KeyedTable(source.store, BOARDS["slot_board"]).last_written == 1
+    assert positions(source, boards) == ["2025-03-17T09:00:00", "2025-03-17T09:00:00", "2025-03-17T09:30:00"]
+
+
+def test_the_performance_board_counts_by_rider_and_cluster_without_reading_the_feed_again(source, written_plans):
+    source.add_one_of_each()
+    moved_to_tomorrow = [order(3, at("09:00")), order(3, at("09:05"), scheduled_time=at("08:00", 18))]
+    source.add("delivery_orders", [order(1, at("09:00")), order(2, at("09:00"), rider_id=None), *moved_to_tomorrow] * 2)
+    board = source.run(jobs.rider_performance_board)
+    assert rows_of(board.select("order_count", "cluster_orders", "cluster_riders")) == [(1, 2, 1)]
+    assert "delivery_orders.parquet" not in written_plans["rider_performance_board"][0]
